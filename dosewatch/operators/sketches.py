@@ -61,9 +61,10 @@ def heavy_hitters(rows: DataFrame, column: str, share: float) -> DataFrame:
         .groupBy("_merge_group")
         .agg(*exprs(f"approx_top_k_accumulate({column}, {tracked}) AS part", "count(*) AS rows"))
     )
+    # Grouping by a constant gives no row for no input, where Spark cannot merge zero sketches.
     return (
-        partial.selectExpr(f"approx_top_k_combine(part, {tracked}) AS sketch", "sum(rows) AS total")
-        .where("total > 0")
+        partial.groupBy(F.lit(True))
+        .agg(*exprs(f"approx_top_k_combine(part, {tracked}) AS sketch", "sum(rows) AS total"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {reported}))", "total")
         .where(f"count >= {0.75 * share} * total")
     )
