@@ -129,7 +129,7 @@ def polypharmacy_periods(
 ) -> DataFrame:
     """The runs of days on which a patient had many distinct products at once."""
     several, excessive = tiers
-    products = coverage(medications, ["patient_id", "code"], study_end)
+    products = _by_patient(coverage(medications, ["patient_id", "code"], study_end))
     crowded = overlay_spans(products, ["patient_id"], drugs="1").where(f"drugs >= {several}")
     periods = summarise_runs(
         crowded,
@@ -150,7 +150,7 @@ def interaction_exposure_days(
     """
     finding = ["patient_id", "rule_id"]
     roles = "explode(IF(in_a AND in_b, array('both'), array(IF(in_a, 'a', 'b'), 'any'))) AS role"
-    products = coverage(classified, [*TREATMENT, "code"], study_end)
+    products = _by_patient(coverage(classified, [*TREATMENT, "code"], study_end))
     in_roles = with_rule_sides(products, rules).selectExpr("*", roles)
     pieces = overlay_spans(
         merge_spans(in_roles, [*finding, "role", "code"]),
@@ -198,3 +198,8 @@ def acute_visit_rates(
         "zeroifnull(count) AS acute_visits",
         f"1000 * {DAYS_PER_YEAR}D * zeroifnull(count) / exposed_days AS rate",
     )
+
+
+def _by_patient(spans: DataFrame) -> DataFrame:
+    """One shuffle for all later steps. More fills mean fewer, longer spans, so no patient is huge."""
+    return spans.repartition("patient_id")

@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 
 from dosewatch.analyses.visits import acute_visits, of_known_patients
 from dosewatch.functions.clinical import ACUTE_CLASSES, POLYPHARMACY_TIERS, polypharmacy_tier
-from dosewatch.operators.intervals import contains, count_active, count_points, join_active
+from dosewatch.operators.intervals import (
+    contains,
+    count_active,
+    count_points,
+    join_active,
+    without_overlap,
+)
 from dosewatch.operators.joins import lookup_join, union_all
 from dosewatch.operators.ordered import top_rows
 from dosewatch.operators.skew import in_oversized_group, reuse
@@ -34,21 +40,23 @@ def count_exposures(
 
     With `per`, there is one row per visit and value of these medication columns.
     """
-    keys = ["patient_id", *per]
-    fills = medications.selectExpr("id", *keys, "start", "stop")
-    probes = visits
-    if per:
-        taken = fills.groupBy(*keys).agg(F.expr("min(start) AS _since"))
-        probes = lookup_join(visits, taken, ["patient_id"]).where("_since <= encounter_start")
-        probes = reuse(probes.drop("_since"))
-    active = count_active(probes, fills, keys, "encounter_start", "_active")
-    own = _prescribed_at_visit(visits, medications, per).groupBy("encounter_id", *per).count()
-    return (
-        active.where("_active > 0")
-        .join(own, ["encounter_id", *per], "left")
-        .selectExpr(*visits.columns, *per, f"_active - zeroifnull(count) AS {name}")
-        .where(f"{name} > 0")
-    )
+    fills = medications.selectExpr("id", "patient_id", *per, "start", "stop")
+    return _count_net(visits, fills, _prescribed_at_visit(visits, medications, per), per, name)
+
+
+def count_exposed_products(
+    visits: DataFrame, medications: DataFrame, per: Sequence[str]
+) -> DataFrame:
+    """Like `count_exposures`, but with the number of distinct codes among them, as `products`."""
+    product = ["patient_id", *per, "code"]
+    fills = medications.selectExpr("id", *product, "start", "stop")
+    # Once a code's fills no longer overlap, counting active fills counts distinct codes.
+    supply = reuse(without_overlap(fills, product).drop("code"))
+    own = _prescribed_at_visit(visits, medications, [*per, "code"])
+    own = reuse(own.groupBy("encounter_id", "encounter_start", *product).count())
+    # A code drops out if the visit itself prescribed every one of its active fills.
+    only_own = count_active(own, fills, product, "encounter_start", "all").where("all = count")
+    return _count_net(visits, supply, only_own, per, "products")
 
 
 def visit_burden(
@@ -155,6 +163,24 @@ def _list_then_count(visits: DataFrame, medications: DataFrame) -> DataFrame:
     return _list_exposures(visits, medications).selectExpr("*", count)
 
 
+def _count_net(
+    visits: DataFrame, intervals: DataFrame, excluded: DataFrame, per: Sequence[str], name: str
+) -> DataFrame:
+    """Per visit and value of `per`: the active `intervals` less the `excluded` rows, if above 0."""
+    keys, probes = ["patient_id", *per], visits
+    if per:
+        taken = intervals.groupBy(*keys).agg(F.expr("min(start) AS _since"))
+        probes = lookup_join(visits, taken, ["patient_id"]).where("_since <= encounter_start")
+        probes = reuse(probes.drop("_since"))
+    return (
+        count_active(probes, intervals, keys, "encounter_start", "_active")
+        .where("_active > 0")
+        .join(excluded.groupBy("encounter_id", *per).count(), ["encounter_id", *per], "left")
+        .selectExpr(*visits.columns, *per, f"_active - zeroifnull(count) AS {name}")
+        .where(f"{name} > 0")
+    )
+
+
 def _prescribed_at_visit(
     visits: DataFrame, medications: DataFrame, details: Sequence[str]
 ) -> DataFrame:

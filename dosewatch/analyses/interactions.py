@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dosewatch.analyses.exposure import count_exposures
+from dosewatch.analyses.exposure import count_exposed_products
 from dosewatch.analyses.visits import of_known_patients
 from dosewatch.functions.sql import constant_table, exprs, literal
 from dosewatch.operators.intervals import count_overlaps, join_active
@@ -216,14 +216,26 @@ def visits_during_interactions(
     `code_pairs` is the number of such unordered pairs of codes, which follows from how many codes
     stand on each side and on both.
     """
-    exposed = count_exposures(visits, classified, per=["drug_class", "code"])
+    # Codes are counted per class. Only one whose descriptions fall into several is kept apart.
+    classes = classified.groupBy("code").agg(F.expr("min(drug_class) != max(drug_class) AS mixed"))
+    mixed = reuse(classes.where("mixed").selectExpr("code", "code AS mixed_code"))
+    fills = lookup_join(classified, mixed, ["code"], "left").selectExpr(
+        "id", "patient_id", "encounter_id", "code", "start", "stop", "(drug_class, mixed_code) kind"
+    )
+    exposed = count_exposed_products(visits, reuse(fills), ["kind"]).select("*", "kind.*")
     finding = ["encounter_id", "rule_id", "patient_id", "encounter_start", "interaction_risk"]
     return (
         with_rule_sides(exposed, rules)
-        .groupBy(*finding, "code")
-        .agg(*exprs("bool_or(in_a) AS in_a", "bool_or(in_b) AS in_b"))
+        .groupBy(*finding, "mixed_code")
+        .agg(
+            *exprs(
+                "sum(IF(in_a, products, 0)) AS a",
+                "sum(IF(in_b, products, 0)) AS b",
+                "mixed_code IS NOT NULL OR bool_and(in_a AND in_b) AS same_codes",
+            )
+        )
         .groupBy(*finding)
-        .agg(*exprs("count_if(in_a) AS a", "count_if(in_b) AS b", "count_if(in_a AND in_b) AS ab"))
+        .agg(*exprs("sum(a) AS a", "sum(b) AS b", "sum(IF(same_codes, least(a, b), 0)) AS ab"))
         .selectExpr(*finding, "a * b - ab * (ab + 1) div 2 AS code_pairs")
         .where("code_pairs > 0")
     )

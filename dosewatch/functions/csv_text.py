@@ -50,8 +50,9 @@ VALUE_TYPES = tuple(_FORMS)
 def split_line(line: str) -> str:
     """The unquoted fields of a line, however many. Quotes are doubled; a backslash is text."""
     quoted = f"regexp_extract_all(concat({line}, ','), {literal(_FIELD_AND_COMMA)}, 1)"
-    unquote = """IF(f LIKE '"%"', replace(substring(f, 2, length(f) - 2), '""', '"'), f)"""
-    return f"""IF(contains({line}, '"'), transform({quoted}, f -> {unquote}), split({line}, ','))"""
+    inside = """replace(substring(f, 2, length(f) - 2), '""', '"')"""
+    unquoted = f"""transform({quoted}, f -> IF(startswith(f, '"'), {inside}, f))"""
+    return f"""IF(contains({line}, '"'), {unquoted}, split({line}, ','))"""
 
 
 def null_if_marker(text: str) -> str:

@@ -10,16 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from dosewatch.functions import csv_text
-from dosewatch.functions.sql import exprs, literal
-from dosewatch.ingest.records import (
-    FILE,
-    PLACE,
-    field_text,
-    header_names,
-    loaded_columns,
-    of_tables,
-    per_file,
-)
+from dosewatch.functions.sql import exprs, literal, once
+from dosewatch.ingest.records import FILE, PLACE, header_names, loaded_columns, of_tables, per_file
 from dosewatch.operators.joins import lookup_join
 from dosewatch.operators.skew import reuse
 from dosewatch.schema import ENCOUNTERS, PATIENTS, TABLES, TEXT, Table
@@ -37,7 +29,7 @@ def field_faults(records: DataFrame, tables: Sequence[Table]) -> DataFrame:
     return (
         records.selectExpr("*", rules)
         .where("get(positions, rule.index) > 0")
-        .selectExpr(*PLACE, "rule.name AS column_name", f"{_fault(tables)} AS fault")
+        .selectExpr(*PLACE, "rule.name AS column_name", f"{once(_fault(tables))} AS fault")
         .where("fault IS NOT NULL")
     )
 
@@ -87,10 +79,7 @@ def duplicate_id_faults(records: DataFrame) -> DataFrame:
 
 def orphan_records(records: DataFrame) -> DataFrame:
     """One row per foreign key whose value, `missing_id`, is no Id in the record's own delivery."""
-    foreign_keys = ", ".join(
-        f"'{header}', '{parent.file_name}', {_text_under(header, ALL_TABLES)}"
-        for header, parent in PARENTS.items()
-    )
+    foreign_keys = ", ".join(f"'{key}', '{to.file_name}', {key}" for key, to in PARENTS.items())
     children = records.selectExpr(
         *PLACE, f"stack({len(PARENTS)}, {foreign_keys}) AS (column_name, parent_file, missing_id)"
     ).where("missing_id IS NOT NULL")
@@ -102,12 +91,7 @@ def orphan_records(records: DataFrame) -> DataFrame:
 
 
 def _record_ids(records: DataFrame, tables: Sequence[Table]) -> DataFrame:
-    ids = of_tables(records, tables).selectExpr(*PLACE, f"{_text_under('Id', tables)} AS record_id")
-    return ids.where("record_id IS NOT NULL")
-
-
-def _text_under(header: str, tables: Sequence[Table]) -> str:
-    return per_file(tables, lambda table: field_text(table, header))
+    return of_tables(records, tables).where("Id IS NOT NULL").selectExpr(*PLACE, "Id AS record_id")
 
 
 def _column_rules(table: Table) -> str:

@@ -2,7 +2,8 @@
 
 A record is a non-empty line after the header. It has its place in the export and `fields`: the
 texts of its table's loaded columns, in the table's order. Every other column, such as names,
-identity numbers, addresses and billing, is dropped in this first step.
+identity numbers, addresses and billing, is dropped in this first step. The keys are repeated as
+columns of their own, so that checking them does not mean reading all fields.
 """
 
 from __future__ import annotations
@@ -17,15 +18,15 @@ from dosewatch.functions import csv_text
 from dosewatch.functions.sql import literal, literals, once
 from dosewatch.operators.joins import lookup_join
 from dosewatch.operators.skew import reuse
-from dosewatch.schema import NUMBER, SERIAL, TEXT, Field, Table
+from dosewatch.schema import ID_LENGTH, NUMBER, SERIAL, TEXT, Field, Table
 
 FILE = ["delivery_id", "file_name"]
 PLACE = [*FILE, "line_no"]
 IS_RECORD = "line_no > 1 AND line_text != ''"
 LINE_FIELDS = csv_text.split_line("line_text")
 
-# Header names that are not simply the stored name in upper case.
-_HEADERS = {"id": "Id", "patient_id": "PATIENT", "encounter_id": "ENCOUNTER"}
+# The header names of the keys. Any other column's is its stored name in upper case.
+KEY_HEADERS = {"id": "Id", "patient_id": "PATIENT", "encounter_id": "ENCOUNTER"}
 # A reading is exported as one value of mixed type, with a tag that says which.
 _SPLIT_VALUE = ("value_numeric", "value_text")
 _TAGGED_VALUE = (Field("VALUE"), Field("TYPE"))
@@ -82,31 +83,42 @@ def parse_records(lines: DataFrame, tables: Sequence[Table]) -> DataFrame:
         lookup_join(lines.where(IS_RECORD), layouts, FILE, "left")
         .selectExpr(*PLACE, "positions", f"{once(LINE_FIELDS)} AS texts")
         .selectExpr(*PLACE, "positions", f"{once(fields)} AS fields")
+        .selectExpr("*", *(_key_column(tables, header) for header in KEY_HEADERS.values()))
     )
 
 
-def field_text(table: Table, header: str) -> str:
-    """SQL for a record's text under a header name; null if the table has no such column."""
-    for index, column in enumerate(loaded_columns(table)):
-        if column.name == header:
-            return csv_text.cut_padding(f"get(fields, {index})", column.limit)
-    return "string(NULL)"
-
-
 def typed_columns(table: Table) -> list[str]:
     """SQL for the stored columns of a faultless record, except an id that the loader assigns."""
 
     def value(field: Field) -> str:
         if field.name in _SPLIT_VALUE:
             return _split_value(table)[field.name]
-        text = field_text(table, _header(field))
-        return text if field.type == TEXT else csv_text.convert(text, field.type)
+        text = _field_text(table, _header(field))
+        if field.type == TEXT:
+            return csv_text.cut_padding(text, field.limit)
+        return csv_text.convert(text, field.type)
 
     return [f"{value(field)} AS {field.name}" for field in table.fields if field.type != SERIAL]
 
 
+def _field_index(table: Table, header: str) -> int:
+    """Where a column stands in `fields`; -1, which reads as null, if the table has none such."""
+    names = [column.name for column in loaded_columns(table)]
+    return names.index(header) if header in names else -1
+
+
+def _field_text(table: Table, header: str) -> str:
+    return f"get(fields, {_field_index(table, header)})"
+
+
+def _key_column(tables: Sequence[Table], header: str) -> str:
+    indexes = ", ".join(f"'{table.file_name}', {_field_index(table, header)}" for table in tables)
+    text = f"get(fields, map({indexes})[file_name])"
+    return f"{csv_text.cut_padding(text, ID_LENGTH)} AS {header}"
+
+
 def _split_value(table: Table) -> dict[str, str]:
-    text, is_numeric = field_text(table, "VALUE"), f"{field_text(table, 'TYPE')} = 'numeric'"
+    text, is_numeric = _field_text(table, "VALUE"), f"{_field_text(table, 'TYPE')} = 'numeric'"
     readable, number = csv_text.is_readable(text, NUMBER), csv_text.convert(text, NUMBER)
     return {
         "value_numeric": f"IF({is_numeric} AND {readable}, {number}, NULL)",
@@ -115,4 +127,4 @@ def _split_value(table: Table) -> dict[str, str]:
 
 
 def _header(field: Field) -> str:
-    return _HEADERS.get(field.name, field.name.upper())
+    return KEY_HEADERS.get(field.name, field.name.upper())

@@ -22,7 +22,7 @@ from dosewatch.operators.skew import find_slices, slice_rows
 IS_PROPER = "(stop IS NULL OR start <= stop)"
 
 # A point is compared with every interval that reaches its slice, so these slices are kept thinner.
-_POINT_SLICE_DIVISOR = 100
+_POINT_SLICE_DIVISOR = 40
 # At one instant, intervals open first, then points are seen, then intervals close.
 _OPEN, _POINT, _CLOSE = 0, 1, 2
 _SWEEP_ORDER = ("_time", "_phase")

@@ -23,7 +23,7 @@ SMALL_INPUT_SETTING = "spark.dosewatch.smallInputBytes"
 DEFAULT_SMALL_INPUT_BYTES = 8 * 1024 * 1024
 # The number of rows that a slice aims for; a group is cut from twice that size.
 SLICE_ROWS_SETTING = "spark.dosewatch.sliceRows"
-DEFAULT_SLICE_ROWS = 50_000
+DEFAULT_SLICE_ROWS = 20_000
 
 # Bounds on what is collected into a plan. Beyond them slices grow, and the remaining groups, each
 # under a thousandth of the rows, stay whole.

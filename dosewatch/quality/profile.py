@@ -91,14 +91,19 @@ def value_counts(tables: Tables, columns: Columns = CATEGORICAL_COLUMNS) -> Data
 
 
 def duplicate_keys(tables: Tables) -> DataFrame:
-    """Per table without source ids: how often its natural key repeats, and the repeats disagree."""
+    """Per table without source ids: how often its natural key repeats, and the repeats disagree.
+
+    The other columns are compared by a 64-bit fingerprint, so that long texts are not shuffled.
+    """
 
     def of_table(name: str) -> DataFrame:
         table = TABLES[name]
-        # Exact copies collapse first, under all their columns, so no key gathers its rows.
-        variants = tables[name].groupBy(*table.columns[1:]).count()
-        keys = variants.groupBy("patient_id", "encounter_id", "code", table.event_time).agg(
-            *exprs("sum(count) AS rows", "count(*) AS variants")
+        key = ["patient_id", "encounter_id", "code", table.event_time]
+        # The hash skips nulls, so it is also told where they are.
+        rest = ", ".join(f"{c}, {c} IS NULL" for c in table.columns[1:] if c not in key)
+        rows = tables[name].selectExpr(*key, f"xxhash64({rest}) AS fingerprint")
+        keys = rows.groupBy(*key).agg(
+            *exprs("count(*) AS rows", "min(fingerprint) != max(fingerprint) AS conflicting")
         )
         return keys.selectExpr(
             f"'{name}' AS table_name",
@@ -106,7 +111,7 @@ def duplicate_keys(tables: Tables) -> DataFrame:
             "count(*) AS distinct_keys",
             "count_if(rows > 1) AS repeated_keys",
             "zeroifnull(sum(rows - 1)) AS duplicate_rows",
-            "count_if(variants > 1) AS conflicting_keys",
+            "count_if(conflicting) AS conflicting_keys",
         )
 
     return union_all(of_table(name) for name, table in TABLES.items() if table.numbered)

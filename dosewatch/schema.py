@@ -16,6 +16,8 @@ INTEGER = "int"
 MONEY = "decimal(10,2)"
 SERIAL = "bigint"
 
+ID_LENGTH = 36
+
 
 @dataclass(frozen=True)
 class Field:
@@ -58,10 +60,10 @@ class Table:
         return next((name for name in ("start", "date") if name in self.columns), None)
 
 
-_SOURCE_ID = Field("id", limit=36, required=True)
+_SOURCE_ID = Field("id", limit=ID_LENGTH, required=True)
 _SERIAL_ID = Field("id", SERIAL, required=True)
-_PATIENT = Field("patient_id", limit=36, required=True)
-_ENCOUNTER = Field("encounter_id", limit=36, required=True)
+_PATIENT = Field("patient_id", limit=ID_LENGTH, required=True)
+_ENCOUNTER = Field("encounter_id", limit=ID_LENGTH, required=True)
 _CODE = Field("code", limit=20, required=True)
 
 PATIENTS = Table(
@@ -133,7 +135,7 @@ OBSERVATIONS = Table(
     (
         _SERIAL_ID,
         _PATIENT,
-        Field("encounter_id", limit=36),
+        Field("encounter_id", limit=ID_LENGTH),
         Field("date", TIMESTAMP, required=True),
         Field("category", limit=20),
         _CODE,

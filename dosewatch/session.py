@@ -13,6 +13,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM does not compile a longer method, which then runs ten times slower than split code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # These jobs add no classes of their own, and isolation slows down compiling every stage.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column makes building a plan ten times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
