@@ -201,5 +201,5 @@ def acute_visit_rates(
 
 
 def _by_patient(spans: DataFrame) -> DataFrame:
-    """One shuffle for all later steps. More fills mean fewer, longer spans, so no patient is huge."""
+    """One shuffle for all later steps. Many fills merge into few spans, so no patient is huge."""
     return spans.repartition("patient_id")

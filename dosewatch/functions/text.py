@@ -25,17 +25,30 @@ def plain_number(value: str) -> str:
     """A double as the shortest decimal that identifies it, without an exponent.
 
     Spark's own text is right from 0.001 up to 10 million. Outside that range it has an exponent
-    and, before Java 19, sometimes more digits than needed.
+    and, before Java 19, sometimes more digits than needed. Beyond about 1E25, or under 1E-23, such
+    a Java may still give a seventeenth digit that identifies the double but is not the nearest.
     """
-    attempts = ", ".join(f"format_string('%.{places}e', abs({value}))" for places in range(17))
-    shortest = f"slice(filter(array({attempts}), s -> double(s) = abs({value})), 1, 1)"
+    size = f"abs({value})"
+    unsigned = f"IF({size} BETWEEN 1E16 AND 9.2E18, {_whole(size)}, {_spelled_out(size)})"
+    signed = f"concat(IF({value} < 0, '-', ''), {unsigned})"
+    return f"IF(contains(string({value}), 'E'), {signed}, string({value}))"
+
+
+def _spelled_out(size: str) -> str:
+    """Find the fewest digits that give the double back, and move the point by the exponent."""
+    attempts = f"transform(sequence(0, 16), n -> format_string(concat('%.', n, 'e'), {size}))"
     digits = "replace(substring_index(s, 'e', 1), '.', '')"
-    exponent = "int(substring_index(s, 'e', -1))"
-    spelled_out = f"""CASE
-        WHEN {exponent} < 0 THEN concat('0.', repeat('0', -1 - {exponent}), {digits})
-        WHEN {exponent} + 1 >= length({digits})
-            THEN concat(rpad({digits}, {exponent} + 1, '0'), '.0')
-        ELSE concat(left({digits}, {exponent} + 1), '.', substring({digits}, {exponent} + 2))
+    point = "(int(substring_index(s, 'e', -1)) + 1)"
+    plain = f"""CASE
+        WHEN {point} <= 0 THEN concat('0.', repeat('0', -{point}), {digits})
+        WHEN {point} >= length({digits}) THEN concat(rpad({digits}, {point}, '0'), '.0')
+        ELSE concat(left({digits}, {point}), '.', substring({digits}, {point} + 1))
     END"""
-    signed = f"concat(IF({value} < 0, '-', ''), get(transform({shortest}, s -> {spelled_out}), 0))"
-    return f"IF(contains(string({value}), 'E'), {signed}, string({value}))"
+    return f"get(transform(filter({attempts}, s -> double(s) = {size}), s -> {plain}), 0)"
+
+
+def _whole(size: str) -> str:
+    """Shorten a large whole number from its exact digits; Java's are already off in this range."""
+    exact = f"CAST(bigint({size}) AS decimal(20))"
+    attempts = ", ".join(f"round({exact}, {places})" for places in range(-4, 1))
+    return f"concat(string(get(filter(array({attempts}), n -> double(n) = {size}), 0)), '.0')"

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from dosewatch.functions.clinical import is_acute, years_between
 from dosewatch.functions.sql import exprs, literals
-from dosewatch.models.classifier import train_risk_model, with_probability
+from dosewatch.models.classifier import train_risk_model, with_risk
 from dosewatch.operators.joins import union_all
 from dosewatch.sources.folder import Tables
 
@@ -77,5 +77,5 @@ def train(cohorts: DataFrame) -> PipelineModel:
 
 def score(cohort: DataFrame, model: PipelineModel) -> DataFrame:
     """The `risk` of each member, beside whether they have had an acute visit that year."""
-    scored = with_probability(cohort, model, FEATURES, "risk")
+    scored = with_risk(cohort, model, FEATURES)
     return scored.select("patient_id", "had_acute_visit", "risk")

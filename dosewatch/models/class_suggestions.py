@@ -59,17 +59,18 @@ def suggest_classes(
 def _with_ingredient(usage: DataFrame) -> DataFrame:
     """Each unclassified description with its `fills` and likeliest ingredient, as `keyword`.
 
-    That is a word which no classified product uses, so it names no dose form and would reclassify
-    nothing. One that stands before a dose is preferred, then the longest.
+    That is the longest word that stands before a dose. Failing that, it is the longest word that no
+    classified product uses, which rules out dose forms.
     """
     products = usage.groupBy("description", "drug_class").agg(F.expr("sum(count) AS fills"))
     words = products.selectExpr(
         "*", f"explode(array_distinct(regexp_extract_all(lower(description), {_WORD}))) AS word"
     )
-    taken = words.where("drug_class IS NOT NULL").select("word").distinct()
+    known = words.where("drug_class IS NOT NULL").selectExpr("word", "true AS known").distinct()
     dosed = f"array_contains(regexp_extract_all(lower(description), {_WORD_BEFORE_DOSE}), word)"
     ingredients = (
-        lookup_join(words.where("drug_class IS NULL"), taken, ["word"], "left_anti")
+        lookup_join(words.where("drug_class IS NULL"), known, ["word"], "left")
+        .where(f"{dosed} OR known IS NULL")
         .groupBy("description")
         .agg(F.expr(f"max(struct({dosed}, length(word), word)).word AS keyword"))
     )
@@ -85,10 +86,9 @@ def _by_stem(products: DataFrame, drug_keywords: DataFrame) -> DataFrame:
         .groupBy("stem", "stem_class")
         .agg(*exprs("count(DISTINCT keyword) AS votes", "'known_stem' AS basis"))
     )
-    families = (
-        new_stems.groupBy("stem")
-        .agg(*exprs("concat(stem, '_group') AS stem_class", "count(*) votes", "'new_stem' AS basis"))
-        .where("votes > 1")
+    families = new_stems.groupBy("stem").count().where("count > 1")
+    families = families.selectExpr(
+        "stem", "concat(stem, '_group') AS stem_class", "count AS votes", "'new_stem' AS basis"
     )
     merit = "struct(basis = 'known_stem', votes, length(stem), stem_class, stem, basis)"
     return (
@@ -106,7 +106,7 @@ def _stems(words: DataFrame) -> DataFrame:
 
 
 def _by_indication(usage: DataFrame) -> DataFrame:
-    """Per unclassified description: the class whose mix of reasons has the greatest cosine to it."""
+    """Per unclassified description: the class with the most similar mix of reasons, by cosine."""
 
     def unit_vectors(rows: DataFrame, owner: str, weight: str) -> DataFrame:
         counts = rows.where("reasoncode IS NOT NULL").groupBy(owner, "reasoncode")

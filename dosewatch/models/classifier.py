@@ -10,7 +10,6 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
-from dosewatch.operators.joins import union_all
 from dosewatch.sources.releases import Releases
 
 # Feature names with their SQL, none of which may be null.
@@ -19,11 +18,6 @@ Features = Mapping[str, str]
 _MODEL = "model"
 
 
-def fit_logistic(examples: DataFrame, features: Features, label: str, **settings) -> PipelineModel:
-    """Fit the boolean column `label`; `settings` go to `LogisticRegression`."""
-    return _fit(_training_rows(examples, features, label), features, settings)
-
-
 def train_risk_model(examples: DataFrame, features: Features, label: str) -> PipelineModel:
     """A lightly regularised model that is defined even if an outcome, or every example, is absent.
 
@@ -32,17 +26,18 @@ def train_risk_model(examples: DataFrame, features: Features, label: str) -> Pip
     prior = examples.sparkSession.range(2, numPartitions=1).selectExpr(
         "double(id) AS label", "0.1D AS weight", *(f"0D AS {name}" for name in features)
     )
-    observed = _training_rows(examples, features, label).selectExpr("*", "1D AS weight")
-    settings = {"weightCol": "weight", "regParam": 1e-3, "tol": 1e-6}
-    return _fit(union_all([observed, prior]), features, settings)
+    observed = examples.selectExpr(
+        f"double({label}) AS label", "1D AS weight", *_feature_columns(features)
+    )
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    regression = LogisticRegression(family="binomial", weightCol="weight", regParam=1e-3)
+    return PipelineModel([assembler, regression.fit(assembler.transform(observed.union(prior)))])
 
 
-def with_probability(
-    rows: DataFrame, model: PipelineModel, features: Features, name: str
-) -> DataFrame:
-    """Add the model's probability of the outcome as `name`."""
+def with_risk(rows: DataFrame, model: PipelineModel, features: Features) -> DataFrame:
+    """Add the model's probability of the outcome as `risk`."""
     scored = model.transform(rows.selectExpr("*", *_feature_columns(features)))
-    return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))
+    return scored.select(*rows.columns, vector_to_array("probability")[1].alias("risk"))
 
 
 def save_model(model: PipelineModel, target: Releases) -> None:
@@ -58,13 +53,3 @@ def load_model(target: Releases) -> PipelineModel:
 
 def _feature_columns(features: Features) -> list[str]:
     return [f"double({expression}) AS {name}" for name, expression in features.items()]
-
-
-def _training_rows(examples: DataFrame, features: Features, label: str) -> DataFrame:
-    return examples.selectExpr(f"double({label}) AS label", *_feature_columns(features))
-
-
-def _fit(rows: DataFrame, features: Features, settings: Mapping) -> PipelineModel:
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    regression = LogisticRegression(family="binomial", **settings)
-    return PipelineModel([assembler, regression.fit(assembler.transform(rows))])

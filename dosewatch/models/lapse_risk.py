@@ -20,7 +20,7 @@ from dosewatch.analyses.adherence import (
 )
 from dosewatch.functions.clinical import years_between
 from dosewatch.functions.sql import literal
-from dosewatch.models.classifier import train_risk_model, with_probability
+from dosewatch.models.classifier import train_risk_model, with_risk
 from dosewatch.operators.joins import lookup_join
 from dosewatch.operators.ordered import accumulate, previous, total
 from dosewatch.operators.skew import reuse
@@ -75,7 +75,7 @@ def train(described: DataFrame, until: date = TRAINED_UNTIL) -> PipelineModel:
 
 def score(described: DataFrame, model: PipelineModel) -> DataFrame:
     """The `risk` of each described fill, beside its outcome if that is known."""
-    scored = with_probability(described, model, FEATURES, "risk")
+    scored = with_risk(described, model, FEATURES)
     return scored.selectExpr("id AS medication_id", "patient_id", "lapsed", "risk")
 
 

@@ -2,25 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dosewatch.functions.clinical import DAYS_PER_YEAR
 from dosewatch.functions.sql import literal
-from dosewatch.models.classifier import fit_logistic, with_probability
 from dosewatch.sources.scratch import materialize
 
 INDEX_DATE = date(2020, 1, 1)
 
-FEATURES = {
+TERMS = {
+    "intercept": "1",
     "decades": f"age_days / (10D * {DAYS_PER_YEAR})",
     "is_female": "gender = 'F'",
     "log_visits": "log1p(zeroifnull(visits))",
     "log_diagnoses": "log1p(zeroifnull(diagnoses))",
 }
 
+_MAX_STEPS = 100
+# Newton's method squares its error with each step, so a step this short leaves none worth noting.
+_FINAL_STEP = 1e-7
+_LONGEST_STEP = 4.0
+
 
 def propensity_weights(
     patients: DataFrame,
@@ -42,21 +49,44 @@ def propensity_weights(
     def history(records: DataFrame, measure: str) -> DataFrame:
         return records.where(f"date(start) < {index}").groupBy("patient_id").agg(F.expr(measure))
 
+    age = f"datediff({index}, birthdate) AS age_days"
+    terms = (f"double({expression}) AS {name}" for name, expression in TERMS.items())
     study = materialize(
-        members.selectExpr("id AS patient_id", "gender", f"datediff({index}, birthdate) age_days")
+        members.selectExpr("id AS patient_id", "gender", age)
         .join(users.groupBy("patient_id").count(), "patient_id", "left")
         .join(history(encounters, "count(*) AS visits"), "patient_id", "left")
         .join(history(conditions, "count(DISTINCT code) AS diagnoses"), "patient_id", "left")
-        .selectExpr("* EXCEPT (count)", "count IS NOT NULL AS treated")
+        .selectExpr("patient_id", "count IS NOT NULL AS treated", *terms)
+    )
+    (comparable,) = study.selectExpr("min(treated) < max(treated)").first()
+    propensity = _probability(_fit(study)) if comparable else "double(NULL)"
+    return study.selectExpr("patient_id", "treated", f"{propensity} AS propensity").selectExpr(
+        "*", "try_divide(1, IF(treated, propensity, 1 - propensity)) AS weight"
     )
-    size, treated = study.selectExpr("count(*)", "count_if(treated)").first()
-    if treated in (0, size):
-        scored = study.selectExpr("*", "double(NULL) AS propensity")
-    else:
-        # MLlib averages the loss over the rows, so the penalty is divided by their number.
-        model = fit_logistic(
-            study, FEATURES, "treated", regParam=1 / size, standardization=False, tol=1e-13
-        )
-        scored = with_probability(study, model, FEATURES, "propensity")
-    weight = "try_divide(1, IF(treated, propensity, 1 - propensity)) AS weight"
-    return scored.selectExpr("patient_id", "treated", "propensity", weight)
+
+
+def _fit(study: DataFrame) -> np.ndarray:
+    """Minimise the penalised log loss by Newton's method, with one aggregation per step.
+
+    Weights divide by small probabilities and so magnify any error in the fit. With five terms this
+    takes a quarter of the passes of MLlib's solver, and ends at the optimum instead of near it.
+    """
+    gradient = ", ".join(f"sum((p - int(treated)) * {term})" for term in TERMS)
+    curvature = ", ".join(f"sum(p * (1 - p) * ({a} * {b}))" for a in TERMS for b in TERMS)
+    penalty = np.diag([float(term != "intercept") for term in TERMS])
+    coefficients = np.zeros(len(TERMS))
+    for _ in range(_MAX_STEPS):
+        scored = study.selectExpr("*", f"{_probability(coefficients)} AS p")
+        slope, bend = scored.selectExpr(f"array({gradient})", f"array({curvature})").first()
+        hessian = np.reshape(bend, penalty.shape) + penalty
+        step = np.linalg.solve(hessian, slope + penalty @ coefficients)
+        length = np.abs(step).max()
+        coefficients -= step / max(1.0, length / _LONGEST_STEP)
+        if length < _FINAL_STEP:
+            return coefficients
+    raise ArithmeticError("The propensity model did not converge.")
+
+
+def _probability(coefficients: Sequence[float]) -> str:
+    score = " + ".join(f"{value:.17e} * {term}" for value, term in zip(coefficients, TERMS))
+    return f"1 / (1 + exp(-({score})))"

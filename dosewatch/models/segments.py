@@ -28,7 +28,7 @@ def patient_segments(conditions: DataFrame, segments: int = 6, seed: int = 0) ->
     mixes = materialize(patients.groupBy("codes").agg(F.expr("count(*) AS patients")))
     if mixes.isEmpty():
         return patients.selectExpr("patient_id", "0 AS segment", "0D AS distance")
-    assigned = _use_every_segment(_cluster(mixes, segments, seed), segments)
+    assigned = use_every_segment(_cluster(mixes, segments, seed), segments)
     placed = lookup_join(patients, _distances(assigned), ["codes"])
     return placed.select("patient_id", "segment", "distance")
 
@@ -43,7 +43,7 @@ def _cluster(mixes: DataFrame, segments: int, seed: int) -> DataFrame:
     return materialize(model.transform(mixes).select("codes", "patients", "segment"))
 
 
-def _use_every_segment(assigned: DataFrame, segments: int) -> DataFrame:
+def use_every_segment(assigned: DataFrame, segments: int) -> DataFrame:
     """K-means can leave a segment empty; give each such segment a mix that another can spare."""
     rank = "row_number() OVER (PARTITION BY segment ORDER BY patients DESC, codes) AS rank"
     leading = assigned.selectExpr("*", rank).where(f"rank <= {segments}").collect()

@@ -94,7 +94,9 @@ def _accumulate_in_slices(
 
     def summary(result: Running) -> Column:
         value = F.expr(result.value)
-        return final_value(value, F.struct(*order)) if result.positional else result.aggregate(value)
+        if result.positional:
+            return final_value(value, F.struct(*order))
+        return result.aggregate(value)
 
     earlier_slices = _earlier_rows(keys, ["_slice"], descending)
     carried = (

@@ -71,7 +71,7 @@ def _count_outputs(spark: SparkSession, outputs: dict[str, DataFrame]) -> DataFr
         return "patient_id" if "patient_id" in outputs[name].columns else None
 
     rows = (
-        output.selectExpr(f"'{name}' AS output_name", f"{patient_column(name) or 'NULL'} AS patient")
+        output.selectExpr(f"'{name}' AS output_name", f"{patient_column(name) or 'NULL'} patient")
         for name, output in outputs.items()
     )
     # One more row per output keeps an empty one listed, and says whether it is about patients.

@@ -13,6 +13,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from dosewatch.sources.folder import Folder
 from dosewatch.sources.scratch import scratch_scope
@@ -41,14 +42,15 @@ class Releases:
             raise FileNotFoundError(f"Nothing has been published under {self.root.path}")
         return published[max(published)]
 
-    def union(self, name: str, schema: str) -> DataFrame:
-        """The rows that all releases hold for one table; none if there is no release."""
-        paths = [release.table_path(name) for release in self.published().values()]
+    def union(self, name: str, schema: str | StructType, since: int = 0) -> DataFrame:
+        """One table's rows in all releases from number `since` on; none if there is no release."""
+        releases = (folder for number, folder in self.published().items() if number >= since)
+        paths = [release.table_path(name) for release in releases]
         return self.root.spark.read.schema(schema).parquet(*paths)
 
     @contextmanager
     def draft(self, number: int | None = None) -> Iterator[Folder]:
-        """A folder to write into, published as `number` (default: the next) unless the block fails."""
+        """A folder to fill, published as `number` (default: the next) unless the block fails."""
         if number is None:
             number = max(self.published(), default=-1) + 1
         name = f"{number:010d}-{uuid.uuid4().hex[:12]}"

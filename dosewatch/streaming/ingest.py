@@ -101,7 +101,7 @@ def current_medications(target: Releases) -> DataFrame:
 def set_aside_changes(target: Releases) -> DataFrame:
     """The messages that did not count, each once, with the `reason`."""
     schema = f"{SCHEMAS['medication_changes']}, reason string"
-    return target.union("rejected_changes", schema).distinct()
+    return target.union("rejected_changes", schema, since=1).distinct()
 
 
 def _medication_states(target: Releases) -> PatchedTable:

@@ -59,7 +59,7 @@ def score_daily_readings(
     kept on disk, partitioned by the whole key, which spreads even one patient's readings evenly.
     """
     arrivals = observations.selectExpr("date", "category", "units", "false AS is_new_key")
-    new_keys = observations.select(*_READING_KEY).distinct().selectExpr("date", "true AS is_new_key")
+    new_keys = observations.select(*_READING_KEY).distinct().selectExpr("date", "true is_new_key")
     scorecard = (
         union_all([arrivals, new_keys])
         .groupBy(*exprs("date(date) AS day"))

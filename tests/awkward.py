@@ -160,13 +160,15 @@ class _Maker:
         if dated:
             times = {name: time and time.date() for name, time in times.items()}
         patient_id = self.pick([visit["patient_id"]] * 9 + [self.patient_id()])
-        return {"patient_id": patient_id, "encounter_id": self.pick([visit["id"]] * 19 + ["?"]), **times}
+        encounter_id = self.pick([visit["id"]] * 19 + ["unknown"])
+        return {"patient_id": patient_id, "encounter_id": encounter_id, **times}
 
     def numbered(self, make, count: int) -> list[dict]:
         """Rows under shuffled ids with gaps; every tenth is there twice."""
         rows = [make() for _ in range(count)]
         rows += rows[::10]
-        return [{**row, "id": n} for row, n in zip(rows, self.rng.sample(range(2 * count), len(rows)))]
+        ids = self.rng.sample(range(2 * count), len(rows))
+        return [{**row, "id": number} for row, number in zip(rows, ids)]
 
     def patients(self) -> list[dict]:
         amounts = [Decimal("5000.50"), Decimal("0.00"), Decimal("-0.05"), Decimal("-7.00"), None]
@@ -254,12 +256,13 @@ class _Maker:
             target = self.pick([7, self.rng.randrange(30), self.rng.randrange(1500)])
             made = datetime(2025, 1, self.rng.randint(1, 4))
             when = {"changed_at": made, "received_at": self.moment()}
-            feed.append({"change_id": change_id, "medication_id": target, "op": op, **when, **values})
+            feed.append({"change_id": change_id, "medication_id": target, "op": op} | when | values)
         return feed + feed[::7]
 
     def export(self) -> list[tuple]:
         """Deliveries 1 to 4 are sound. Each later one has a fault of its own kind."""
-        faults = [None] * 4 + ["values", "column", "file", "header", "orphan", "twice", "copy", None]
+        kinds = ["values", "column", "file", "header", "orphan", "twice", "copy", "copied"]
+        faults = [None] * 4 + kinds
         lines = [(99, "notes.csv", 1, "REMARK,,REMARK"), (99, "notes.csv", 2, "a,b,c")]
         for delivery, fault in enumerate(faults, start=1):
             for table in schema.TABLES.values():

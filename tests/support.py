@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
@@ -33,13 +36,18 @@ _ARROW_TYPES = {
 }
 
 
+def day(offset: float) -> datetime:
+    """The time `offset` days after the start of 2020."""
+    return datetime(2020, 1, 1) + timedelta(offset)
+
+
 def sample_dir(name: str) -> str:
     """One of the sample data sets under TEST_DATA_DIR."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
 def arrow_table(schema: str, rows: Iterable[Sequence | Mapping]) -> pa.Table:
-    """Rows, as tuples or as dicts that may leave columns out, under a schema in Spark's notation."""
+    """Rows, as tuples or dicts that may leave columns out, under a schema in Spark's notation."""
     columns = dict(column.split(" ") for column in schema.split(", "))
     named = [row if isinstance(row, Mapping) else dict(zip(columns, row)) for row in rows]
     return pa.Table.from_pylist(named, pa.schema({n: _ARROW_TYPES[t] for n, t in columns.items()}))
@@ -59,14 +67,45 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[Sequence | Mapping]
     return str(folder)
 
 
+def add_file(folder: Path, table: str, rows: Iterable[Sequence | Mapping]) -> None:
+    """Add one more file to a table that is a folder of files, as a new arrival would."""
+    parts = folder / f"{table}.parquet"
+    parts.mkdir(parents=True, exist_ok=True)
+    name = f"part-{len(list(parts.iterdir()))}.parquet"
+    pq.write_table(arrow_table(SCHEMAS[table], rows), parts / name)
+
+
+def write_file(path: Path, *lines: str, ending: str = "\n", encoding: str = "utf-8") -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(ending.join(lines).encode(encoding))
+
+
+def write_deliveries(folder: Path, export_lines: list[tuple]) -> None:
+    """Lay export lines out as files, with an empty line for each number that is missing."""
+    files = defaultdict(dict)
+    for delivery_id, file_name, line_no, text in export_lines:
+        files[folder / f"delivery {delivery_id}" / file_name][line_no] = text
+    for path, lines in files.items():
+        write_file(path, *(lines.get(number, "") for number in range(1, max(lines) + 1)))
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The text of a DataFrame's physical plan, with every scan's columns and filters in full."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def query(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
-    """The columns and rows of a DuckDB statement over a folder's input tables."""
+    """The columns and rows of a DuckDB statement over a folder; absent tables are empty."""
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             path = Path(data_dir) / f"{name}.parquet"
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+            else:
+                connection.register(name, arrow_table(SCHEMAS[name], []))
         result = connection.sql(sql)
         return list(result.columns), result.fetchall()
 

@@ -7,7 +7,13 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from dosewatch.plans.catalog import defined_in_sql, jobs
-from tests.support import AS_IF_HUGE, assert_matches_definition, configured, sample_dir
+from tests.support import (
+    AS_IF_HUGE,
+    assert_matches_definition,
+    configured,
+    physical_plan,
+    sample_dir,
+)
 
 # Operators that would mean all pairs of rows, or rows passing through Python.
 FORBIDDEN_OPERATORS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas", "InArrow")
@@ -19,7 +25,7 @@ def check_job(spark, name: str, data_dir: str) -> None:
         assert_matches_definition(result, name, data_dir)
     else:
         result.collect()
-    plan = result._jdf.queryExecution().executedPlan().toString()
+    plan = physical_plan(result)
     assert not [operator for operator in FORBIDDEN_OPERATORS if operator in plan]
 
 
