@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from dosewatch.analyses.exposure import count_exposed_products
 from dosewatch.analyses.visits import of_known_patients
 from dosewatch.functions.sql import constant_table, exprs, literal
-from dosewatch.operators.intervals import count_overlaps, join_active
+from dosewatch.operators.intervals import count_overlaps, count_spanning, join_active
 from dosewatch.operators.joins import lookup_join, union_all
 from dosewatch.operators.skew import reuse
 from dosewatch.schema import SCHEMAS
@@ -172,14 +172,17 @@ def interactions_from_rules(classified: DataFrame, rules: DataFrame) -> DataFram
 def count_interactions(classified: DataFrame, rules: DataFrame) -> DataFrame:
     """The number of interacting `pairs` per patient and risk, for those who have any.
 
-    A sweep counts the pairs without forming them. Only the rare fills that stop before they start
-    have no place in a sweep, and are matched one by one.
+    A sweep counts the pairs without forming them. A fill that stops before it starts has no place
+    in a sweep; it pairs with the fills that span it, and those are counted apart.
     """
     fills = reuse(classified.selectExpr(*FILL_COLUMNS))
     sided = with_rule_sides(fills, rules)
     swept = count_overlaps(sided, ["patient_id", "rule_id"], side="in_a", partner="in_b")
-    inverted = interacting_pairs(fills, fills.where("stop < start"), rules)
-    counts = union_all([swept, inverted.selectExpr("patient_id", "rule_id", "1 AS pairs")])
+    inverted = sided.where("stop < start").selectExpr(
+        "id AS inverted_id", "patient_id", "rule_id", "partner_class", "stop low", "start high"
+    )
+    partners = fills.withColumnRenamed("drug_class", "partner_class")
+    counts = union_all([swept, count_spanning(inverted, partners, ["patient_id", "partner_class"])])
     risks = rules.select("rule_id", "interaction_risk")
     return (
         lookup_join(counts.where("pairs > 0"), risks, ["rule_id"])

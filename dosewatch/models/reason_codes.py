@@ -23,6 +23,7 @@ from dosewatch.operators.skew import reuse
 TRAINED_UNTIL = date(2023, 1, 1)
 
 _TREATMENT = ["patient_id", "code"]
+MANY_DIAGNOSES = 40
 
 
 def impute_reason_codes(
@@ -35,8 +36,7 @@ def impute_reason_codes(
     treatments = reuse(others.select(*_TREATMENT).distinct())
 
     habits = training.groupBy(*_TREATMENT).agg(F.expr("max_by(reasoncode, (start, id)) AS habit"))
-    diagnoses = conditions.selectExpr("patient_id", "code AS reasoncode").distinct()
-    plausible = lookup_join(treatments.join(diagnoses, "patient_id"), uses, ["code", "reasoncode"])
+    plausible = _diagnosed_uses(treatments, uses, conditions)
     overall = _most_frequent(uses.groupBy("reasoncode").agg(F.expr("sum(count) AS count")), [], "_")
     evidence = treatments.join(habits, _TREATMENT, "left").join(
         _most_frequent(plausible, _TREATMENT, "diagnosed"), _TREATMENT, "left"
@@ -51,6 +51,21 @@ def impute_reason_codes(
     return lookup_join(fills, guesses, _TREATMENT).drop(*_TREATMENT)
 
 
+def _diagnosed_uses(treatments: DataFrame, uses: DataFrame, conditions: DataFrame) -> DataFrame:
+    """Each treatment with those of its product's `uses` that the patient has been diagnosed with.
+
+    Most patients have a few diagnoses, so these are the candidates. For one with many, such as a
+    shared record, the candidates are the product's uses instead.
+    """
+    diagnoses = conditions.selectExpr("patient_id", "code AS reasoncode").distinct()
+    has_many = f"count(*) OVER (PARTITION BY patient_id) > {MANY_DIAGNOSES} AS has_many"
+    diagnoses = reuse(diagnoses.selectExpr("*", has_many))
+    few, many = diagnoses.where("NOT has_many"), diagnoses.where("has_many")
+    by_diagnosis = lookup_join(treatments.join(few, "patient_id"), uses, ["code", "reasoncode"])
+    by_use = lookup_join(treatments.join(many, "patient_id", "left_semi"), uses, ["code"])
+    return by_diagnosis.unionByName(by_use.join(many, ["patient_id", "reasoncode"]))
+
+
 def _most_frequent(counts: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Per key, the reason with the greatest `count`; ties go to the smallest code."""
     return counts.groupBy(*keys).agg(F.expr(f"min((-count, reasoncode)).reasoncode AS {name}"))

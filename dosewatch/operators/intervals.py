@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from dosewatch.functions.sql import exprs
 from dosewatch.operators.joins import salt_oversized_keys, union_all
 from dosewatch.operators.ordered import accumulate, greatest, least, total
-from dosewatch.operators.skew import find_slices, slice_rows
+from dosewatch.operators.skew import find_slices, in_oversized_group, slice_rows
 
 IS_PROPER = "(stop IS NULL OR start <= stop)"
 
@@ -26,6 +26,8 @@ _POINT_SLICE_DIVISOR = 40
 # At one instant, intervals open first, then points are seen, then intervals close.
 _OPEN, _POINT, _CLOSE = 0, 1, 2
 _SWEEP_ORDER = ("_time", "_phase")
+# Time is divided into aligned cells of several widths, each 2^8 times the one before.
+_CELL_BITS = 8
 
 
 def contains(at: str) -> str:
@@ -109,6 +111,35 @@ def count_overlaps(intervals: DataFrame, keys: Sequence[str], side: str, partner
     return openings.agg(F.expr(f"sum(IF({partner}, _open_true, _open_false)) AS pairs"))
 
 
+def count_spanning(ranges: DataFrame, intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows whose `pairs` add up, per row of `ranges`, to the intervals that contain all of it.
+
+    A range runs from the timestamp `low` to `high`. In an ordinary group the matches are simply
+    listed. In an oversized one, all time up to `low` is written as a few aligned cells; among the
+    intervals that start in one of them, what is left to count is whether they contain `high`.
+    """
+    crowded = in_oversized_group(intervals, keys)
+    ordinary = F.lit(True) if crowded is None else ~crowded
+    listed = join_active(ranges.where(ordinary), intervals.where(ordinary), keys, "high")
+    listed = listed.where("start <= low").selectExpr(*ranges.columns, "1L AS pairs")
+    if crowded is None:
+        return listed
+
+    widths = f"explode(sequence(0, 63, {_CELL_BITS})) AS _width"
+    starts = intervals.where(crowded).selectExpr("*", widths)
+    starts = starts.selectExpr("*", f"shiftright({_microseconds('start')}, _width) AS _cell")
+    # At each width: the cells before the one just past `low`, within the same wider cell.
+    cells = (
+        ranges.where(crowded)
+        .selectExpr("*", widths)
+        .selectExpr("*", f"shiftright({_microseconds('low')} + 1, _width) AS _past")
+        .selectExpr("*", f"explode(sequence(_past & -{2**_CELL_BITS}, _past)) AS _cell")
+        .where("_cell < _past")
+    )
+    counted = count_active(cells, starts, [*keys, "_width", "_cell"], "high", "pairs")
+    return listed.unionByName(counted.where("pairs > 0").select(*listed.columns))
+
+
 def without_overlap(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Trim each timestamp interval to what no earlier one of its group covers.
 
@@ -123,6 +154,11 @@ def without_overlap(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _microseconds(time: str) -> str:
+    """A zone-less timestamp as a non-negative whole number, whatever the session's time zone."""
+    return f"bigint(CAST({time} - TIMESTAMP_NTZ '0000-01-01' AS decimal(20, 6)) * 1000000)"
+
+
 def _end_points(intervals: DataFrame, columns: Sequence[str]) -> DataFrame:
     ends = f"stack(2, start, {_OPEN}, 1, stop, {_CLOSE}, -1) AS (_time, _phase, _step)"
     events = intervals.where(IS_PROPER).selectExpr(*columns, "xxhash64(*) AS _tie", ends)

@@ -25,6 +25,7 @@ _SCORECARD_SCHEMA = (
     "day date, readings bigint, duplicate_readings bigint, measurements bigint, "
     "missing_units bigint, missing_rate double"
 )
+_DAILY_COUNTS = ["readings", "duplicate_readings", "measurements", "missing_units"]
 _READING_KEY = ["patient_id", "encounter_id", "code", "date"]
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -57,33 +58,39 @@ def score_daily_readings(
 
     A repeat may arrive any time after its original, so the state holds every key ever seen. It is
     kept on disk, partitioned by the whole key, which spreads even one patient's readings evenly.
+    Each batch yields only its own counts, which are added to the scorecard before it.
     """
-    arrivals = observations.selectExpr("date", "category", "units", "false AS is_new_key")
-    new_keys = observations.select(*_READING_KEY).distinct().selectExpr("date", "true is_new_key")
-    scorecard = (
-        union_all([arrivals, new_keys])
-        .groupBy(*exprs("date(date) AS day"))
-        .agg(
-            *exprs(
-                "count_if(NOT is_new_key) AS readings",
-                "count_if(NOT is_new_key) - count_if(is_new_key) AS duplicate_readings",
-                f"count_if({IS_MEASUREMENT}) AS measurements",
-                f"count_if({IS_MEASUREMENT} AND units IS NULL) AS missing_units",
-            )
-        )
-        .selectExpr("*", f"zeroifnull({percent('missing_units', 'measurements')}) AS missing_rate")
+    arrivals = observations.selectExpr(
+        "date",
+        "1 AS readings",
+        "1 AS duplicate_readings",
+        f"IF({IS_MEASUREMENT}, 1, 0) AS measurements",
+        f"IF({IS_MEASUREMENT} AND units IS NULL, 1, 0) AS missing_units",
     )
+    # Every reading counts as a repeat, and each new key takes one back. Unlike `dropDuplicates`,
+    # an aggregation merges a flood of copies before the shuffle. A batch's time is its own and
+    # survives a replay, so a key is new if it has seen only one.
+    new_keys = (
+        observations.selectExpr(*_READING_KEY, "current_timestamp() AS batch_time")
+        .groupBy(*_READING_KEY)
+        .agg(*exprs("min(batch_time) = max(batch_time) AS is_new"))
+        .selectExpr("date", "IF(is_new, -1, 0) AS duplicate_readings")
+    )
+    counts = union_all([arrivals, new_keys]).selectExpr("date(date) AS day", *_DAILY_COUNTS)
+
+    def add_up(batch: DataFrame, release: Folder) -> None:
+        days = union_all([batch, daily_scorecard(target)]).groupBy("day")
+        totals = days.agg(*exprs(*(f"sum({count}) AS {count}" for count in _DAILY_COUNTS)))
+        rate = f"zeroifnull({percent('missing_units', 'measurements')}) AS missing_rate"
+        release.write(_SCORECARD, totals.selectExpr("*", rate))
+
     with _state_on_disk(observations.sparkSession):
-        return publish_batches(
-            scorecard, target, lambda days, out: out.write(_SCORECARD, days), pace, "complete"
-        )
+        return publish_batches(counts, target, add_up, pace, output_mode="update")
 
 
 def daily_scorecard(target: Releases) -> DataFrame:
     """The scorecard as of the last batch; empty before the first."""
-    if not target.published():
-        return target.union(_SCORECARD, _SCORECARD_SCHEMA)
-    return target.latest()[_SCORECARD]
+    return target.union(_SCORECARD, _SCORECARD_SCHEMA, since=max(target.published(), default=0))
 
 
 @contextmanager

@@ -19,7 +19,7 @@ from dosewatch.operators.joins import lookup_join
 from dosewatch.operators.keywords import match_keywords
 from dosewatch.operators.medians import exact_median
 from dosewatch.operators.spans import merge_spans
-from tests.support import AS_IF_HUGE, assert_same_rows, configured, frame, physical_plan
+from tests.support import AS_IF_HUGE, assert_same_rows, configured, day, frame, physical_plan
 
 KEYS = ["hot"] * 6 + ["warm"] * 2 + ["a", "b"]
 INTERVALS = "id bigint, key string, start bigint, stop bigint"
@@ -106,6 +106,27 @@ def test_count_points(spark, either_way, points, spans):
     assert_same_rows(intervals.count_points(*sides, ["key"], "time", by=["id"]), expected)
 
 
+def test_count_spanning(spark, either_way, rng):
+    # Times that differ only in their lowest, middle or highest bits.
+    steps = [0, 1, 255, 256, 257, 2**16, 2**32 - 1, 2**32, 2**47, -(2**55)]
+    times = [day(0) + timedelta(microseconds=a + b) for a in steps for b in steps[:-1]]
+    ranges = [(n, rng.choice(KEYS), *sorted(rng.sample(times, 2))) for n in range(30)]
+    stops = rng.choices([*times, *[None] * 9], k=100)
+    spans = [(n, rng.choice(KEYS), rng.choice(times), stop) for n, stop in enumerate(stops)]
+    counts = intervals.count_spanning(
+        frame(spark, "range int, key string, low timestamp_ntz, high timestamp_ntz", ranges),
+        frame(spark, "id int, key string, start timestamp_ntz, stop timestamp_ntz", spans),
+        ["key"],
+    )
+    expected = Counter(
+        n
+        for n, key, *ends in ranges
+        for span in spans
+        if all(matches((n, key, end), span) for end in ends)
+    )
+    assert_same_rows(counts.groupBy("range").sum("pairs"), expected.items())
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_lookup_join_equals_a_plain_join(spark, points, how):
     facts = frame(spark, POINTS, points + [(n, None, 0) for n in range(100, 130)])
