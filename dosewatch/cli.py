@@ -11,9 +11,12 @@ from typing import get_args, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dosewatch.functions.sql import constant_table
 from dosewatch.plans.catalog import jobs
 from dosewatch.plans.locations import open_tables
+from dosewatch.schema import TABLES
 from dosewatch.session import build_session
+from dosewatch.sources.database import Database, write_tables
 
 _PARSERS = {str: str, int: int, float: float, date: date.fromisoformat}
 
@@ -36,7 +39,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("dosewatch", description="Medication-safety analytics.")
     commands = parser.add_subparsers(metavar="job", required=True)
-    for name, job in {**jobs(), "sql": run_sql}.items():
+    for name, job in {**jobs(), "sql": run_sql, "to_database": copy_to_database}.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -54,6 +57,17 @@ def run_sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
     return spark.sql(statement)
 
 
+def copy_to_database(spark: SparkSession, data_dir: str, replace: bool = True) -> DataFrame:
+    """Copy all seven tables, in one transaction, to the database that DOSEWATCH_JDBC_URL names."""
+    database = Database.from_environment()
+    if database is None:
+        raise SystemExit("Set DOSEWATCH_JDBC_URL, and DOSEWATCH_JDBC_USER and _PASSWORD if needed.")
+    source = open_tables(spark, data_dir)
+    written = write_tables({name: source[name] for name in TABLES}, database, replace)
+    counts = ({"table_name": name, "rows_written": rows} for name, rows in written.items())
+    return constant_table(spark, counts, "table_name string, rows_written bigint")
+
+
 def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
     """Offer each parameter after the session and the folder that can be written as text."""
     hints = get_type_hints(job)

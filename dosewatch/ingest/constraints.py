@@ -14,13 +14,15 @@ from dosewatch.functions.sql import exprs, literal, once
 from dosewatch.ingest.records import FILE, PLACE, header_names, loaded_columns, of_tables, per_file
 from dosewatch.operators.joins import lookup_join
 from dosewatch.operators.skew import reuse
-from dosewatch.schema import ENCOUNTERS, PATIENTS, TABLES, TEXT, Table
+from dosewatch.schema import TABLES, TEXT, Table
 
 ALL_TABLES = tuple(TABLES.values())
 # The tables whose primary key comes from the export.
 KEYED_TABLES = tuple(table for table in ALL_TABLES if not table.numbered)
 # The table in which the value of each foreign key column must be an Id.
-PARENTS = {"PATIENT": PATIENTS, "ENCOUNTER": ENCOUNTERS}
+PARENTS = {c.name: TABLES[c.parent] for t in ALL_TABLES for c in loaded_columns(t) if c.parent}
+
+_IS_PRESENT = "NOT array_contains(absent, rule.name)"
 
 
 def field_faults(records: DataFrame, tables: Sequence[Table]) -> DataFrame:
@@ -28,7 +30,7 @@ def field_faults(records: DataFrame, tables: Sequence[Table]) -> DataFrame:
     rules = f"explode({per_file(tables, _column_rules)}) AS rule"
     return (
         records.selectExpr("*", rules)
-        .where("get(positions, rule.index) > 0")
+        .where(_IS_PRESENT)
         .selectExpr(*PLACE, "rule.name AS column_name", f"{once(_fault(tables))} AS fault")
         .where("fault IS NOT NULL")
     )
@@ -36,7 +38,7 @@ def field_faults(records: DataFrame, tables: Sequence[Table]) -> DataFrame:
 
 def record_faults(table: Table) -> str:
     """SQL for an array of all (column_name, fault) of one record, absent columns included."""
-    fault = f"IF(get(positions, rule.index) > 0, {_fault([table])}, 'no_column')"
+    fault = f"IF({_IS_PRESENT}, {_fault([table])}, 'no_column')"
     verdict = f"struct(rule.name AS column_name, {fault} AS fault)"
     return f"filter(transform({_column_rules(table)}, rule -> {verdict}), v -> v.fault IS NOT NULL)"
 

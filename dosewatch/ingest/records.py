@@ -17,16 +17,17 @@ from pyspark.sql import functions as F
 from dosewatch.functions import csv_text
 from dosewatch.functions.sql import literal, literals, once
 from dosewatch.operators.joins import lookup_join
-from dosewatch.operators.skew import reuse
+from dosewatch.operators.skew import reuse, spread
 from dosewatch.schema import ID_LENGTH, NUMBER, SERIAL, TEXT, Field, Table
 
 FILE = ["delivery_id", "file_name"]
 PLACE = [*FILE, "line_no"]
 IS_RECORD = "line_no > 1 AND line_text != ''"
-LINE_FIELDS = csv_text.split_line("line_text")
 
 # The header names of the keys. Any other column's is its stored name in upper case.
 KEY_HEADERS = {"id": "Id", "patient_id": "PATIENT", "encounter_id": "ENCOUNTER"}
+
+_LINE_FIELDS = once(csv_text.split_line("line_text"))
 # A reading is exported as one value of mixed type, with a tag that says which.
 _SPLIT_VALUE = ("value_numeric", "value_text")
 _TAGGED_VALUE = (Field("VALUE"), Field("TYPE"))
@@ -55,7 +56,14 @@ def of_tables(rows: DataFrame, tables: Sequence[Table]) -> DataFrame:
 
 def headers(lines: DataFrame) -> DataFrame:
     """The `header` of each file that has one, as an array of names."""
-    return lines.where("line_no = 1").selectExpr(*FILE, f"{LINE_FIELDS} AS header")
+    return lines.where("line_no = 1").selectExpr(*FILE, f"{_LINE_FIELDS} AS header")
+
+
+def split_records(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Each record with the `texts` of all its fields, and its file's row of `layouts` or nulls."""
+    records = spread(lines.where(IS_RECORD), *FILE, "line_no div 2000")
+    described = lookup_join(records, layouts, FILE, "left")
+    return described.selectExpr("* EXCEPT (line_text)", f"{_LINE_FIELDS} AS texts")
 
 
 def export_files(lines: DataFrame) -> DataFrame:
@@ -72,17 +80,19 @@ def header_names(tables: Sequence[Table]) -> str:
 def parse_records(lines: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """The records of these tables' files, all in one pass.
 
-    `positions` gives each loaded column's position in the file's header, from 1; a column that the
-    header lacks has position 0 and a null field.
+    `absent` names the loaded columns that the file's header lacks; their fields are null. In a
+    file without a header, `absent` and `fields` are null themselves.
     """
-    lines = of_tables(lines, tables)
-    positions = f"transform({header_names(tables)}, name -> int(array_position(header, name)))"
-    layouts = reuse(headers(lines).selectExpr(*FILE, f"{positions} AS positions"))
-    fields = f"transform(positions, p -> {csv_text.null_if_marker('get(texts, p - 1)')})"
+    lines, names = of_tables(lines, tables), header_names(tables)
+    layouts = headers(lines).selectExpr(
+        *FILE,
+        f"transform({names}, name -> int(array_position(header, name)) - 1) AS positions",
+        f"array_except({names}, header) AS absent",
+    )
+    fields = f"transform(positions, p -> {csv_text.null_if_marker('get(texts, p)')})"
     return (
-        lookup_join(lines.where(IS_RECORD), layouts, FILE, "left")
-        .selectExpr(*PLACE, "positions", f"{once(LINE_FIELDS)} AS texts")
-        .selectExpr(*PLACE, "positions", f"{once(fields)} AS fields")
+        split_records(lines, reuse(layouts))
+        .selectExpr(*PLACE, "absent", f"{once(fields)} AS fields")
         .selectExpr("*", *(_key_column(tables, header) for header in KEY_HEADERS.values()))
     )
 

@@ -56,6 +56,13 @@ def reuse(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Share a small input among all cores before costly per-row work; a large one already is."""
+    if not is_small(rows):
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *map(F.expr, keys))
+
+
 @dataclass(frozen=True)
 class Slices:
     """Cut points of the oversized groups. Every other group is one slice, numbered 0.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dosewatch.plans.locations import open_tables, open_target
-from dosewatch.quality import log, rules, scorecard
+from dosewatch.quality import integrity, log, rules, scorecard
 
 
 def validation_log(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -48,9 +48,14 @@ def quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecard.quality_trend(open_tables(spark, data_dir))
 
 
+def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored rows break each required column, length limit, primary and foreign key."""
+    return integrity.constraint_audit(open_tables(spark, data_dir))
+
+
 def encounter_patient_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event records that are filed under another patient's visit."""
-    return rules.encounter_patient_mismatches(open_tables(spark, data_dir))
+    return integrity.encounter_patient_mismatches(open_tables(spark, data_dir))
 
 
 def missing_units_on_measurement(spark: SparkSession, data_dir: str) -> DataFrame:

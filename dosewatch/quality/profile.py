@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dosewatch.functions.csv_text import null_if_marker
-from dosewatch.functions.sql import aggregate_to_rows, exprs, once, percent
-from dosewatch.ingest.records import FILE, IS_RECORD, LINE_FIELDS, headers
+from dosewatch.functions.sql import aggregate_to_rows, exprs, percent
+from dosewatch.ingest.records import FILE, headers, split_records
 from dosewatch.operators.joins import lookup_join, union_all
 from dosewatch.operators.sketches import approx_distinct_per_column
 from dosewatch.operators.skew import reuse
@@ -127,8 +127,7 @@ def export_columns(lines: DataFrame) -> DataFrame:
     layouts = reuse(headers(lines).selectExpr(*FILE, columns))
     value = null_if_marker("get(texts, position - 1)")
     fields = (
-        lookup_join(lines.where(IS_RECORD), layouts, FILE)
-        .selectExpr("file_name", "columns", f"{once(LINE_FIELDS)} AS texts")
+        split_records(lines, layouts)
         .selectExpr("file_name", "texts", "inline(columns)")
         .selectExpr("file_name", "column_name", f"{value} AS value", "1 AS records")
     )

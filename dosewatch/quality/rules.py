@@ -199,21 +199,3 @@ def without_violations(tables: Tables, name: str, rules: Sequence[Rule] = RULES)
     flagged = " OR ".join(["false", *(rule.violated for rule in own)])
     passed = checked_rows(tables, name, own).where(f"({flagged}) IS NOT TRUE")
     return passed.selectExpr(*tables[name].columns)
-
-
-def encounter_patient_mismatches(tables: Tables) -> DataFrame:
-    """Event records filed under another patient's visit, which no foreign key can catch."""
-    events = union_all(
-        tables[name].selectExpr(
-            f"'{name}' AS table_name", "string(id) AS record_id", "patient_id", "encounter_id"
-        )
-        for name in ("conditions", "medications", "observations", "careplans", "allergies")
-    ).where("encounter_id IS NOT NULL")
-    owners = tables["encounters"].selectExpr(
-        "id AS encounter_id", "patient_id AS encounter_patient_id"
-    )
-    return (
-        lookup_join(events, owners, ["encounter_id"])
-        .where("patient_id != encounter_patient_id")
-        .selectExpr(*events.columns, "encounter_patient_id")
-    )

@@ -21,12 +21,17 @@ ID_LENGTH = 36
 
 @dataclass(frozen=True)
 class Field:
-    """A stored column. `limit` is the greatest length of a text, in characters."""
+    """A stored column.
+
+    `limit` is the greatest length of a text, in characters. A foreign key names the `parent` table
+    in which its value must be an id.
+    """
 
     name: str
     type: str = TEXT
     limit: int | None = None
     required: bool = False
+    parent: str | None = None
 
 
 @dataclass(frozen=True)
@@ -62,8 +67,8 @@ class Table:
 
 _SOURCE_ID = Field("id", limit=ID_LENGTH, required=True)
 _SERIAL_ID = Field("id", SERIAL, required=True)
-_PATIENT = Field("patient_id", limit=ID_LENGTH, required=True)
-_ENCOUNTER = Field("encounter_id", limit=ID_LENGTH, required=True)
+_PATIENT = Field("patient_id", limit=ID_LENGTH, required=True, parent="patients")
+_ENCOUNTER = Field("encounter_id", limit=ID_LENGTH, required=True, parent="encounters")
 _CODE = Field("code", limit=20, required=True)
 
 PATIENTS = Table(
@@ -135,7 +140,7 @@ OBSERVATIONS = Table(
     (
         _SERIAL_ID,
         _PATIENT,
-        Field("encounter_id", limit=ID_LENGTH),
+        Field("encounter_id", limit=ID_LENGTH, parent="encounters"),
         Field("date", TIMESTAMP, required=True),
         Field("category", limit=20),
         _CODE,
@@ -180,6 +185,7 @@ ALLERGIES = Table(
     ),
 )
 
+# Parents come before the tables that refer to them.
 TABLES = {
     table.name: table
     for table in (PATIENTS, ENCOUNTERS, CONDITIONS, MEDICATIONS, OBSERVATIONS, CAREPLANS, ALLERGIES)

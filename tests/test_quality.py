@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
@@ -13,7 +14,7 @@ from dosewatch.quality import scorecard
 from dosewatch.quality.log import validation_log
 from dosewatch.quality.rules import RULES, select_rules, stop_before_start, violations
 from dosewatch.schema import TABLES
-from tests.support import assert_same_rows, day, frame
+from tests.support import assert_same_rows, day, frame, write_tables
 
 BORN = date(1880, 1, 1)
 
@@ -82,6 +83,28 @@ def test_an_unknown_rule_is_an_error():
         select_rules(name="stop_before_start", table="allergies")
 
 
+def test_the_audit_counts_the_rows_that_break_each_constraint(spark, awkward, tmp_path):
+    extra = [{"id": "p1", "gender": "FM"}, {"id": "p1", "gender": "F  "}, {}, {}]
+    tables, expected = awkward | {"patients": awkward["patients"] + extra}, []
+    ids = {name: Counter(row.get("id") for row in tables[name]) for name in TABLES}
+    for name, table in TABLES.items():
+        for field in table.fields:
+            values = [row.get(field.name) for row in tables[name]]
+            given = [value for value in values if value is not None]
+            counts = {}
+            if field.required:
+                counts["required"] = values.count(None)
+            if field.limit:
+                counts["max_length"] = sum(len(text.rstrip(" ")) > field.limit for text in given)
+            if field.parent:
+                counts["foreign_key"] = sum(value not in ids[field.parent] for value in given)
+            if field.name == "id":
+                counts["primary_key"] = sum(ids[name][value] > 1 for value in given)
+            expected += [(name, field.name, *count) for count in counts.items()]
+    assert len({kind for _, _, kind, count in expected if count}) == 4
+    assert_same_rows(validation.constraint_audit(spark, write_tables(tmp_path, tables)), expected)
+
+
 def test_a_new_run_replaces_the_log(spark, awkward_dir, empty_dir, tmp_path):
     validation.validation_log(spark, awkward_dir, str(tmp_path))
     written = open_tables(spark, str(tmp_path))["validation_log"]

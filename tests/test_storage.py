@@ -9,12 +9,12 @@ from py4j.protocol import Py4JJavaError
 
 from dosewatch import schema
 from dosewatch.parallel import run_together
-from dosewatch.sources.database import Database, read_table, write_table
+from dosewatch.sources.database import Database, read_table, write_tables
 from dosewatch.sources.folder import Folder
 from dosewatch.sources.patched import PatchedTable
 from dosewatch.sources.releases import Releases
 from dosewatch.sources.scratch import materialize, scratch_scope
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, sample_dir
 
 PERSON = {"birthdate": date(1871, 11, 11), "race": "other", "ethnicity": "none", "gender": "F"}
 
@@ -69,12 +69,14 @@ def test_a_failing_parallel_step_is_named(spark):
         run_together(spark, {"fine": lambda: 1, "broken": lambda: 1 / 0})
 
 
-@pytest.mark.parametrize("name", schema.TABLES)
-def test_every_table_comes_back_from_the_database_unchanged(spark, awkward_dir, name):
-    database, table = Database.in_process(spark, "copies"), schema.TABLES[name]
-    rows = Folder(spark, awkward_dir)[name]
-    assert write_table(rows, table, database) == rows.count()
-    assert_same_rows(read_table(spark, table, database), rows.collect())
+def test_all_tables_come_back_from_the_database_with_their_foreign_keys(spark):
+    database, source = Database.in_process(spark, "copies"), Folder(spark, sample_dir("sf0.001"))
+    tables = {name: source[name] for name in schema.TABLES}
+    assert write_tables(tables, database) == {name: rows.count() for name, rows in tables.items()}
+    with pytest.raises(Py4JJavaError, match="foreign key"):
+        write_tables(tables | {"encounters": tables["encounters"].limit(1)}, database)
+    for name, table in schema.TABLES.items():
+        assert_same_rows(read_table(spark, table, database), tables[name].collect())
 
 
 def test_database_writes_are_repeatable_and_all_or_nothing(spark):
@@ -82,7 +84,7 @@ def test_database_writes_are_repeatable_and_all_or_nothing(spark):
 
     def write(*people: dict, replace: bool = True) -> int:
         rows = frame(spark, "patients", [PERSON | person for person in people])
-        return write_table(rows, schema.PATIENTS, database, replace)
+        return write_tables({"patients": rows}, database, replace)["patients"]
 
     write({"id": "old"})
     # The same row twice is what a retried task leaves in the staging table.
