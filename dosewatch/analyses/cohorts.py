@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dosewatch.analyses.coverage import TREATMENT
-from dosewatch.functions.clinical import years_between
-from dosewatch.functions.sql import exprs
-from dosewatch.operators.intervals import contains
+from dosewatch.analyses.coverage import TREATMENT, coverage
+from dosewatch.functions.clinical import STUDY_END, is_acute, years_between
+from dosewatch.functions.sql import exprs, literal
+from dosewatch.operators.intervals import contains, count_points
 from dosewatch.operators.joins import lookup_join, union_all
 from dosewatch.operators.ordered import number_rows
 from dosewatch.operators.skew import reuse
@@ -86,6 +88,47 @@ def matched_controls(cases: DataFrame, patients: DataFrame, seed: int = 0) -> Da
     return couples.where("case_id IS NOT NULL").select("case_id", *stratum, "control_id")
 
 
+def self_controlled_rates(
+    classified: DataFrame, patients: DataFrame, encounters: DataFrame, study_end: date = STUDY_END
+) -> DataFrame:
+    """Per class: the rate of acute visits on it, relative to the same patients' time off it.
+
+    Sicker people get both more drugs and more visits, which a comparison within each patient
+    cancels out. `rate_ratio` is the Mantel-Haenszel estimate over patients. Time counts from the
+    first visit until death or the study's end. A treatment's first day counts as off it, so that
+    the visit which led to it is not blamed on it.
+    """
+    last_day = f"least(deathdate, {literal(study_end)}) AS left"
+    visits = encounters.selectExpr("id", "patient_id", "date(start) AS day", f"{is_acute()} acute")
+    visits = lookup_join(visits, patients.selectExpr("id AS patient_id", last_day), ["patient_id"])
+    visits = reuse(visits.where("day <= left"))
+    observed = visits.groupBy("patient_id", "left").agg(
+        *exprs("min(day) AS entered", "count_if(acute) AS visits")
+    )
+    spans = reuse(
+        coverage(classified, TREATMENT, study_end)
+        .join(observed, "patient_id")
+        .selectExpr(
+            *TREATMENT,
+            "visits",
+            "datediff(left, entered) + 1 AS days",
+            "greatest(date_add(first_day, 1), entered) AS start",
+            "least(last_day, left) AS stop",
+        )
+    )
+    strata = (
+        count_points(spans, visits.where("acute"), ["patient_id"], "day", by=spans.columns)
+        .groupBy(*TREATMENT, "visits", "days")
+        .agg(*exprs("sum(points) AS visits_on", "sum(datediff(stop, start) + 1) AS days_on"))
+        .selectExpr("*", "visits - visits_on AS visits_off", "days - days_on AS days_off")
+    )
+    totals = (f"sum({n}) AS {n}" for n in ("days_on", "visits_on", "days_off", "visits_off"))
+    ratio = "try_divide(sum(visits_on * days_off / days), sum(visits_off * days_on / days))"
+    return strata.groupBy("drug_class").agg(
+        *exprs("count(*) AS patients", *totals, f"{ratio} AS rate_ratio")
+    )
+
+
 def lab_change_after_start(
     classified: DataFrame, observations: DataFrame, within_days: int = 365
 ) -> DataFrame:

@@ -140,6 +140,22 @@ def polypharmacy_periods(
     return periods.withColumnsRenamed({"first_day": "period_start", "last_day": "period_end"})
 
 
+def therapeutic_duplication(
+    classified: DataFrame, min_days: int = 14, study_end: date = STUDY_END
+) -> DataFrame:
+    """The periods in which a patient had several products of one class at once.
+
+    A short overlap is usually a change of product, so a period must last `min_days`.
+    """
+    products = _by_patient(coverage(classified, [*TREATMENT, "code"], study_end))
+    doubled = overlay_spans(products, TREATMENT, products="1").where("products > 1")
+    return (
+        summarise_runs(doubled, TREATMENT, "max(products) AS peak_products")
+        .where(f"{SPAN_DAYS} >= {min_days}")
+        .withColumnsRenamed({"first_day": "period_start", "last_day": "period_end"})
+    )
+
+
 def interaction_exposure_days(
     classified: DataFrame, rules: DataFrame, study_end: date = STUDY_END
 ) -> DataFrame:

@@ -158,9 +158,9 @@ def _list_exposures(visits: DataFrame, medications: DataFrame) -> DataFrame:
 
 
 def _list_then_count(visits: DataFrame, medications: DataFrame) -> DataFrame:
-    # The patient in the window's key lets it use the partitioning that the join left behind.
-    count = f"count(*) OVER (PARTITION BY patient_id, encounter_id) AS {COUNT}"
-    return _list_exposures(visits, medications).selectExpr("*", count)
+    # With the patient and time in its key, the window can use the partitions of the join.
+    count = "count(*) OVER (PARTITION BY patient_id, encounter_start, encounter_id)"
+    return _list_exposures(visits, medications).selectExpr("*", f"{count} AS {COUNT}")
 
 
 def _count_net(

@@ -178,11 +178,12 @@ def count_interactions(classified: DataFrame, rules: DataFrame) -> DataFrame:
     fills = reuse(classified.selectExpr(*FILL_COLUMNS))
     sided = with_rule_sides(fills, rules)
     swept = count_overlaps(sided, ["patient_id", "rule_id"], side="in_a", partner="in_b")
+    partner = ["patient_id", "partner_class"]
     inverted = sided.where("stop < start").selectExpr(
-        "id AS inverted_id", "patient_id", "rule_id", "partner_class", "stop low", "start high"
+        "id AS inverted_id", "rule_id", *partner, "stop AS low", "start AS high"
     )
     partners = fills.withColumnRenamed("drug_class", "partner_class")
-    counts = union_all([swept, count_spanning(inverted, partners, ["patient_id", "partner_class"])])
+    counts = union_all([swept, count_spanning(inverted, partners, partner)])
     risks = rules.select("rule_id", "interaction_risk")
     return (
         lookup_join(counts.where("pairs > 0"), risks, ["rule_id"])
@@ -222,8 +223,9 @@ def visits_during_interactions(
     # Codes are counted per class. Only one whose descriptions fall into several is kept apart.
     classes = classified.groupBy("code").agg(F.expr("min(drug_class) != max(drug_class) AS mixed"))
     mixed = reuse(classes.where("mixed").selectExpr("code", "code AS mixed_code"))
+    kind = "struct(drug_class, mixed_code) AS kind"
     fills = lookup_join(classified, mixed, ["code"], "left").selectExpr(
-        "id", "patient_id", "encounter_id", "code", "start", "stop", "(drug_class, mixed_code) kind"
+        "id", "patient_id", "encounter_id", "code", "start", "stop", kind
     )
     exposed = count_exposed_products(visits, reuse(fills), ["kind"]).select("*", "kind.*")
     finding = ["encounter_id", "rule_id", "patient_id", "encounter_start", "interaction_risk"]

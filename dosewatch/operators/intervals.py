@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from dosewatch.functions.sql import exprs
 from dosewatch.operators.joins import salt_oversized_keys, union_all
 from dosewatch.operators.ordered import accumulate, greatest, least, total
-from dosewatch.operators.skew import find_slices, in_oversized_group, slice_rows
+from dosewatch.operators.skew import find_slices, in_oversized_group, is_small, slice_rows, spread
 
 IS_PROPER = "(stop IS NULL OR start <= stop)"
 
@@ -41,14 +41,22 @@ def join_active(points: DataFrame, intervals: DataFrame, keys: Sequence[str], at
     An oversized key is spread over a grid. Its points are cut along time, and an interval goes
     only to the slices that it touches; its intervals are salted as well if they are many.
     """
-    rows_per_slice = max(2, slice_rows(points.sparkSession) // _POINT_SLICE_DIVISOR)
+    spark, intervals = points.sparkSession, intervals.where(IS_PROPER)
+    if is_small(points) and is_small(intervals):
+        return spread(points, *keys, at).join(F.broadcast(intervals), keys).where(contains(at))
+
     hashed = points.selectExpr("*", "xxhash64(*) AS _tie")
-    slices = find_slices(hashed, keys, [at, "_tie"], rows_per_slice)
-    intervals, points, cell = salt_oversized_keys(intervals.where(IS_PROPER), hashed, keys)
+    points_per_slice = max(2, slice_rows(spark) // _POINT_SLICE_DIVISOR)
+    slices = find_slices(hashed, keys, [at, "_tie"], points_per_slice)
+    intervals, points, cell = salt_oversized_keys(intervals, hashed, keys)
     if slices is not None:
         points = points.withColumn("_slice", slices.of_row())
         intervals = intervals.withColumn("_slice", F.explode(slices.of_range("start", "stop")))
         cell.append("_slice")
+    if cell:
+        # Spark sizes tasks by their input, and would merge cells that produce far more than that.
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        points, intervals = (side.repartition(tasks, *keys, *cell) for side in (points, intervals))
     return points.join(intervals, [*keys, *cell]).where(contains(at)).drop("_tie", *cell)
 
 

@@ -45,7 +45,8 @@ def frequent_itemsets(baskets: DataFrame, min_holders: int) -> DataFrame:
     many of their baskets hold a set, which is why FP-growth does not apply. Sets grow by one item
     per pass, and only frequent ones are extended.
     """
-    candidates = _extend(baskets.selectExpr("owner", "slice(items, 1, 0) itemset", "items rest"))
+    empty_sets = baskets.selectExpr("owner", "slice(items, 1, 0) AS itemset", "items AS rest")
+    candidates = _extend(empty_sets)
     levels = []
     while True:
         holders = candidates.groupBy("itemset").agg(F.expr("count(DISTINCT owner) AS holders"))

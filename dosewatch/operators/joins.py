@@ -31,10 +31,11 @@ def salt_oversized_keys(
     """Scatter the oversized keys of `many`, and copy those keys' rows of `few` to each part.
 
     Returns both sides and the columns to add to the join keys. The salt is a hash of the whole
-    row, so `many` should include an id if its rows can otherwise be equal.
+    row, so `many` should include an id if its rows can otherwise be equal. A stream cannot be
+    sampled, and is left to Spark's adaptive handling of skewed joins.
     """
     hashed = many.selectExpr("*", "xxhash64(*) AS _row_hash")
-    parts = find_slices(hashed, keys, ["_row_hash"])
+    parts = None if many.isStreaming or is_small(many) else find_slices(hashed, keys, ["_row_hash"])
     if parts is None:
         return many, few, []
     scattered = hashed.withColumn("_salt", parts.of_row()).drop("_row_hash")

@@ -10,12 +10,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dosewatch.functions.sql import exprs
 from dosewatch.operators.joins import union_all
-from dosewatch.operators.skew import Slices, find_slices
+from dosewatch.operators.skew import Slices, find_slices, is_small
 
 
 @dataclass(frozen=True)
@@ -71,7 +71,7 @@ def accumulate(
     still be sliced.
     """
     sliced_order = [*order, tiebreak] if tiebreak else order
-    slices = find_slices(rows, keys, sliced_order)
+    slices = None if is_small(rows) else find_slices(rows, keys, sliced_order)
     if slices is not None:
         return _accumulate_in_slices(rows, slices, descending, results)
     earlier = _earlier_rows(keys, order, descending)
@@ -130,7 +130,7 @@ def _accumulate_in_slices(
     )
 
 
-def _earlier_rows(keys: Sequence[str], order: Sequence[str], descending: bool):
+def _earlier_rows(keys: Sequence[str], order: Sequence[str], descending: bool) -> WindowSpec:
     ordering = map(F.desc, order) if descending else order
     return Window.partitionBy(*keys).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)
 
@@ -178,5 +178,6 @@ def top_rows(rows: DataFrame, k: int, *order: str) -> DataFrame:
     """The `k` first rows by ascending `order` expressions, with their `position` from 1."""
     sort_key = ", ".join(f"{expression} AS _{index}" for index, expression in enumerate(order))
     best = rows.orderBy(*exprs(*order)).limit(k)
-    ranked = best.selectExpr(f"sort_array(collect_list(struct({sort_key}, struct(*) AS row))) top")
-    return ranked.selectExpr("posexplode(top.row)").selectExpr("pos + 1 AS position", "col.*")
+    ranked = f"sort_array(collect_list(struct({sort_key}, struct(*) AS row))).row AS ranked"
+    numbered = best.selectExpr(ranked).selectExpr("posexplode(ranked) AS (index, row)")
+    return numbered.selectExpr("index + 1 AS position", "row.*")

@@ -128,10 +128,9 @@ def find_slices(
 ) -> Slices | None:
     """Cut the oversized groups of `rows` along `order`; None if every group fits a task.
 
-    Rows that tie on `order` share a slice, so it should end in something unique.
+    Rows that tie on `order` share a slice, so it should end in something unique. The search costs
+    one pass over these columns.
     """
-    if rows.isStreaming or is_small(rows):
-        return None
     size = rows_per_slice or slice_rows(rows.sparkSession)
     sample, stride = _sample_positions(rows, keys, order, size)
     sample.persist()

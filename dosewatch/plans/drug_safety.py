@@ -49,6 +49,14 @@ def acute_visits_during_interactions(spark: SparkSession, data_dir: str) -> Data
     return interactions.visits_during_interactions(visits, classified_fills(tables), rules)
 
 
+def therapeutic_duplication(
+    spark: SparkSession, data_dir: str, min_days: int = 14, study_end: date = STUDY_END
+) -> DataFrame:
+    """Periods of two weeks or more in which a patient had several products of one class."""
+    fills = classified_fills(open_tables(spark, data_dir))
+    return coverage.therapeutic_duplication(fills, min_days, study_end)
+
+
 def allergy_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fills that started while the patient had a recorded allergy to an ingredient."""
     tables = open_tables(spark, data_dir)
@@ -63,6 +71,14 @@ def medication_indications(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def medication_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fill with the `drug_class` that the keyword list gives it, if any."""
+    tables = open_tables(spark, data_dir)
+    fills = tables["medications"]
+    classified = drugs.with_drug_class(fills, tables["drug_keywords"], keep_unclassified=True)
+    return classified.select(*fills.columns, "drug_class")
+
+
 def codes_per_ingredient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which ingredient keywords occur in the data, and under how many product codes."""
     tables = open_tables(spark, data_dir)

@@ -65,19 +65,16 @@ def _write_findings(tables: Tables, out: Folder, policy: AdherencePolicy) -> dic
 
 
 def _count_outputs(spark: SparkSession, outputs: dict[str, DataFrame]) -> DataFrame:
-    def patient_column(name: str) -> str | None:
-        if name == "patients":
-            return "id"
-        return "patient_id" if "patient_id" in outputs[name].columns else None
-
+    patient = {name: "patient_id" for name, rows in outputs.items() if "patient_id" in rows.columns}
+    patient["patients"] = "id"
     rows = (
-        output.selectExpr(f"'{name}' AS output_name", f"{patient_column(name) or 'NULL'} patient")
+        output.selectExpr(f"'{name}' AS output_name", f"{patient.get(name, 'NULL')} AS patient")
         for name, output in outputs.items()
     )
     # One more row per output keeps an empty one listed, and says whether it is about patients.
     listed = constant_table(
         spark,
-        ({"output_name": name, "has_patients": bool(patient_column(name))} for name in outputs),
+        ({"output_name": name, "has_patients": name in patient} for name in outputs),
         "output_name string, has_patients boolean",
     )
     return (

@@ -11,10 +11,8 @@ from dosewatch.sources.scratch import new_folder
 
 
 def open_tables(spark: SparkSession, data_dir: str) -> Folder:
-    """The tables in a folder, or in its latest release if a job has published there."""
-    folder = Folder(spark, str(data_dir))
-    published = Releases(folder).published()
-    return published[max(published)] if published else folder
+    """The tables in a folder, or those last published there if it is the target of jobs."""
+    return Releases(Folder(spark, str(data_dir))).current()
 
 
 def open_target(spark: SparkSession, target: str | None, purpose: str) -> Releases:

@@ -44,6 +44,16 @@ def matched_controls(spark: SparkSession, data_dir: str, seed: int = 0) -> DataF
     return cohorts.matched_controls(cases, tables["patients"], seed)
 
 
+def self_controlled_visit_rates(
+    spark: SparkSession, data_dir: str, study_end: date = STUDY_END
+) -> DataFrame:
+    """Per drug class: the rate of acute visits on it against the same patients' time off it."""
+    tables = open_tables(spark, data_dir)
+    return cohorts.self_controlled_rates(
+        classified_fills(tables), tables["patients"], tables["encounters"], study_end
+    )
+
+
 def lab_change_after_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lab values just before and just after patients first start a drug class."""
     tables = open_tables(spark, data_dir)

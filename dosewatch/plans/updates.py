@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dosewatch.corrections import changes, refresh
+from dosewatch.functions.sql import literal
 from dosewatch.plans.locations import open_tables, open_target
 
 
-def medication_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Publish the corrected medications table, beside the messages that did not count."""
+def medication_upsert(
+    spark: SparkSession, data_dir: str, target: str | None = None, as_of: date = date.max
+) -> DataFrame:
+    """Publish the corrected medications table, beside the messages that did not count.
+
+    With `as_of`, later changes are left out, which gives the table as it stood on that day.
+    """
     tables = open_tables(spark, data_dir)
-    feed = tables["medication_changes"]
+    feed = tables["medication_changes"].where(f"date(changed_at) <= {literal(as_of)}")
     with open_target(spark, target, "medications").draft() as release:
         release.write("rejected_changes", changes.rejected_changes(feed))
         return release.write("medications", changes.apply_changes(tables["medications"], feed))

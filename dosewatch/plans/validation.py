@@ -58,20 +58,27 @@ def encounter_patient_mismatches(spark: SparkSession, data_dir: str) -> DataFram
     return integrity.encounter_patient_mismatches(open_tables(spark, data_dir))
 
 
+def rule_violations(
+    spark: SparkSession,
+    data_dir: str,
+    rule: str | None = None,
+    table: str | None = None,
+    category: str | None = None,
+) -> DataFrame:
+    """What one rule, one table's rules or all rules find, without writing a log."""
+    return rules.violations(open_tables(spark, data_dir), rules.select_rules(rule, table, category))
+
+
 def missing_units_on_measurement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lab and vital-sign readings that have no unit."""
-    return _violations(spark, data_dir, name="missing_units_on_measurement")
+    return rule_violations(spark, data_dir, rule="missing_units_on_measurement")
 
 
 def consistency_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records whose dates contradict each other or the patient's death."""
-    return _violations(spark, data_dir, category=rules.CONSISTENCY)
+    return rule_violations(spark, data_dir, category=rules.CONSISTENCY)
 
 
 def plausibility_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Negative money, extreme ages, and heights or pain scores outside their scales."""
-    return _violations(spark, data_dir, category=rules.PLAUSIBILITY)
-
-
-def _violations(spark: SparkSession, data_dir: str, **wanted: str) -> DataFrame:
-    return rules.violations(open_tables(spark, data_dir), rules.select_rules(**wanted))
+    return rule_violations(spark, data_dir, category=rules.PLAUSIBILITY)

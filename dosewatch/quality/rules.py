@@ -146,11 +146,19 @@ RULES = (
 )
 
 
-def select_rules(**wanted: str) -> list[Rule]:
-    """The standard rules with the given `name`, `table` or `category`."""
-    rules = [r for r in RULES if all(getattr(r, key) == value for key, value in wanted.items())]
+def select_rules(
+    name: str | None = None, table: str | None = None, category: str | None = None
+) -> list[Rule]:
+    """The standard rules that match whichever of `name`, `table` and `category` are given."""
+    rules = [
+        rule
+        for rule in RULES
+        if name in (None, rule.name)
+        and table in (None, rule.table)
+        and category in (None, rule.category)
+    ]
     if not rules:
-        raise ValueError(f"No rule matches {wanted}")
+        raise ValueError(f"No rule has {name=}, {table=} and {category=}")
     return rules
 
 

@@ -39,7 +39,7 @@ class Folder:
         return reader.parquet(self.table_path(name))
 
     def __contains__(self, name: str) -> bool:
-        return self.child(name + _SUFFIX).exists()
+        return Folder(self.spark, self.table_path(name)).exists()
 
     def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write a new table and return it as read back. An existing table is never replaced."""
@@ -70,11 +70,15 @@ class Folder:
         file_system, path = self._locate()
         if not file_system.exists(path):
             return []
-        return sorted(status.getPath().getName() for status in file_system.listStatus(path))
-
-    def size(self) -> int:
-        """Bytes stored under this folder."""
-        file_system, path = self._locate()
+        # Joined inside the JVM, since a call per entry is slow for a stream's many releases.
+        jvm = self.spark._jvm
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
+        listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return sorted(entry.rpartition("/")[2] for entry in listing.splitlines())
+
+    def table_size(self, name: str) -> int:
+        """The bytes that a table takes up."""
+        file_system, path = hadoop_path(self.spark, self.table_path(name))
         return file_system.getContentSummary(path).getLength()
 
     def touch(self, name: str) -> None:

@@ -17,9 +17,9 @@ from dosewatch.sources.releases import Releases
 class PatchedTable:
     """A full snapshot, followed by patches that each replace all rows of some keys.
 
-    An update writes only its own rows. Once there are `max_patches` patches, or they have grown to
-    `max_patch_share` of the snapshot's size, the next update writes a new snapshot instead, which
-    keeps reading cheap.
+    An update writes only its own rows. Once the patches number over `max_patches`, or outgrow
+    `max_patch_share` of the snapshot's size, they are folded into a new snapshot, which keeps
+    reading cheap.
     """
 
     releases: Releases
@@ -40,9 +40,11 @@ class PatchedTable:
             return
         release.write("patch_keys", keys.select(*self.keys))
         release.write("patch_rows", rows)
-        pending = sum(patch.size() for patch in patches)
-        if len(patches) >= self.max_patches or pending > self.max_patch_share * snapshot.size():
-            self.create(self._merge(snapshot, [*patches, release]), release)
+        patches.append(release)
+        pending = sum(patch.table_size("patch_rows") for patch in patches)
+        allowed = self.max_patch_share * snapshot.table_size("snapshot")
+        if len(patches) > self.max_patches or pending > allowed:
+            self.create(self._merge(snapshot, patches), release)
 
     def read(self) -> DataFrame:
         """The table as of the latest release; empty before the first."""
@@ -64,7 +66,8 @@ class PatchedTable:
         if not patches:
             return stored
         keys = list(self.keys)
-        newest = self._stack(patches, "patch_keys").groupBy(*keys).agg(*exprs("max(_patch) _patch"))
+        replaced = self._stack(patches, "patch_keys").groupBy(*keys)
+        newest = replaced.agg(*exprs("max(_patch) AS _patch"))
         patched = self._stack(patches, "patch_rows").join(newest, [*keys, "_patch"], "left_semi")
         untouched = lookup_join(stored, newest, keys, "left_anti")
         return untouched.unionByName(patched.drop("_patch")).select(*stored.columns)

@@ -8,25 +8,39 @@ deleted; earlier releases stay readable until their owner retires them.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from dosewatch.schema import TABLES
 from dosewatch.sources.folder import Folder
 from dosewatch.sources.scratch import scratch_scope
 
 _MARKERS = "_published"
 
 
+@dataclass(frozen=True)
+class _Gathered(Folder):
+    """Tables that lie in several releases, presented as one folder for reading."""
+
+    locations: Mapping[str, str]
+
+    def table_path(self, name: str) -> str:
+        return self.locations.get(name) or super().table_path(name)
+
+    def table_names(self) -> list[str]:
+        return sorted(self.locations)
+
+
 @dataclass(frozen=True)
 class Releases:
     """The releases under one root folder, which has one writer at a time.
 
-    A table that is replaced by each run is read from the `latest` release. A table that grows is
-    the `union` of all releases.
+    A table that each run replaces is read through `current`. A table that grows is the `union` of
+    all releases.
     """
 
     root: Folder
@@ -42,6 +56,20 @@ class Releases:
             raise FileNotFoundError(f"Nothing has been published under {self.root.path}")
         return published[max(published)]
 
+    def current(self) -> Folder:
+        """Every table as last published; the root folder itself if nothing has been.
+
+        A release with all seven record tables starts afresh, so that a log or a finding never
+        outlives the load that it was derived from.
+        """
+        releases, locations = list(self.published().values()), {}
+        for release in reversed(releases):
+            own = {name: release.table_path(name) for name in release.table_names()}
+            locations = own | locations
+            if own.keys() >= TABLES.keys():
+                break
+        return _Gathered(self.root.spark, releases[-1].path, locations) if releases else self.root
+
     def union(self, name: str, schema: str | StructType, since: int = 0) -> DataFrame:
         """One table's rows in all releases from number `since` on; none if there is no release."""
         releases = (folder for number, folder in self.published().items() if number >= since)

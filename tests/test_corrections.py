@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from datetime import date
+
+from dosewatch.corrections.changes import VALUES
 from dosewatch.plans import streams, updates
 from dosewatch.plans.catalog import sql_definition
 from dosewatch.plans.locations import open_tables, open_target
@@ -30,6 +33,14 @@ def test_changes_that_do_not_count_are_set_aside(spark, awkward_dir, tmp_path):
     assert_same_rows(set_aside_changes(open_target(spark, stream, "medications")), rejected)
 
 
+def test_the_table_as_of_a_day_holds_the_versions_valid_then(spark, awkward_dir):
+    table = updates.medication_upsert(spark, awkward_dir, as_of=date(2025, 1, 2))
+    valid = updates.medication_versions(spark, awkward_dir).where(
+        "(valid_from >= '2025-01-03') IS NOT TRUE AND (valid_to < '2025-01-03') IS NOT TRUE"
+    )
+    assert_same_rows(table, valid.select("medication_id", *VALUES, "change_id").collect())
+
+
 def test_a_feed_in_instalments_gives_the_same_adherence(spark, awkward, awkward_dir, tmp_path):
     target, feed = str(tmp_path / "target"), awkward["medication_changes"]
     for number in range(2):

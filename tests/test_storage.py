@@ -40,6 +40,20 @@ def test_a_failed_run_leaves_the_previous_release_current(spark, releases):
     assert releases.union("numbers", "id bigint").count() == 8
 
 
+def test_each_table_comes_from_its_last_release_until_a_full_load(spark, releases):
+    def publish(rows: int, *names: str) -> dict[str, int]:
+        with releases.draft() as release:
+            for name in names:
+                release.write(name, spark.range(rows).toDF("other"))
+        current = releases.current()
+        return {name: current[name].count() for name in current.table_names()}
+
+    publish(1, "patients", "validation_log")
+    assert publish(2, "patients") == {"patients": 2, "validation_log": 1}
+    assert publish(3, *schema.TABLES) == dict.fromkeys(schema.TABLES, 3)
+    assert "validation_log" not in releases.current()
+
+
 def test_patches_replace_whole_keys_and_are_folded_into_a_snapshot(spark, releases):
     table = PatchedTable(releases, "key int, value int", ["key"], max_patches=2, max_patch_share=99)
     assert table.read().isEmpty()
