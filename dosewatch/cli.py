@@ -79,4 +79,5 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
         elif kind is bool:
             command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
         elif kind in _PARSERS:
-            command.add_argument(flag, type=_PARSERS[kind], default=default, help=f"({default})")
+            about = None if default is None else f"default: {default}"
+            command.add_argument(flag, type=_PARSERS[kind], default=default, help=about)

@@ -1,7 +1,7 @@
 """Segments of patients with a similar mix of diagnoses, by k-means.
 
 A patient's vector has length 1, spread evenly over their distinct diagnosis codes. Patients with
-the same codes are clustered as one weighted point.
+the same codes have the same `mix`, and are clustered as one weighted point.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.ml.feature import CountVectorizer, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dosewatch.functions.sql import exprs, literals
+from dosewatch.functions.sql import exprs, literal
 from dosewatch.operators.joins import lookup_join
 from dosewatch.operators.skew import reuse
 from dosewatch.sources.scratch import materialize
@@ -22,14 +22,13 @@ _EVERY_CODE = 2**31 - 1
 
 def patient_segments(conditions: DataFrame, segments: int = 6, seed: int = 0) -> DataFrame:
     """Each diagnosed patient's `segment`, and their squared `distance` from its mean."""
-    patients = reuse(
-        conditions.groupBy("patient_id").agg(F.expr("sort_array(collect_set(code)) AS codes"))
-    )
-    mixes = materialize(patients.groupBy("codes").agg(F.expr("count(*) AS patients")))
+    codes = conditions.groupBy("patient_id").agg(F.expr("sort_array(collect_set(code)) AS codes"))
+    patients = reuse(codes.selectExpr("*", "sha1(to_json(codes)) AS mix"))
+    mixes = materialize(patients.groupBy("mix", "codes").agg(F.expr("count(*) AS patients")))
     if mixes.isEmpty():
         return patients.selectExpr("patient_id", "0 AS segment", "0D AS distance")
     assigned = use_every_segment(_cluster(mixes, segments, seed), segments)
-    placed = lookup_join(patients, _distances(assigned), ["codes"])
+    placed = lookup_join(patients.drop("codes"), _distances(assigned), ["mix"])
     return placed.select("patient_id", "segment", "distance")
 
 
@@ -40,34 +39,34 @@ def _cluster(mixes: DataFrame, segments: int, seed: int) -> DataFrame:
         KMeans(k=segments, seed=seed, weightCol="patients", predictionCol="segment", tol=5e-3),
     ]
     model = Pipeline(stages=steps).fit(mixes)
-    return materialize(model.transform(mixes).select("codes", "patients", "segment"))
+    return materialize(model.transform(mixes).select(*mixes.columns, "segment"))
 
 
 def use_every_segment(assigned: DataFrame, segments: int) -> DataFrame:
     """K-means can leave a segment empty; give each such segment a mix that another can spare."""
-    rank = "row_number() OVER (PARTITION BY segment ORDER BY patients DESC, codes) AS rank"
-    leading = assigned.selectExpr("*", rank).where(f"rank <= {segments}").collect()
-    empty = sorted(set(range(segments)) - {mix.segment for mix in leading})
-    spare = sorted((mix.rank, mix.codes) for mix in leading if mix.rank > 1)
-    moves = " ".join(
-        f"WHEN array({literals(codes)}) THEN {segment}" for (_, codes), segment in zip(spare, empty)
-    )
+    rank = "row_number() OVER (PARTITION BY segment ORDER BY patients DESC, mix) AS rank"
+    leading = assigned.selectExpr(rank, "mix", "segment").where(f"rank <= {segments}").collect()
+    empty = sorted(set(range(segments)) - {row.segment for row in leading})
+    spare = [row.mix for row in sorted(leading) if row.rank > 1]
+    moves = " ".join(f"WHEN {literal(mix)} THEN {segment}" for mix, segment in zip(spare, empty))
     if not moves:
         return assigned
-    return assigned.withColumn("segment", F.expr(f"CASE codes {moves} ELSE segment END"))
+    return assigned.withColumn("segment", F.expr(f"CASE mix {moves} ELSE segment END"))
 
 
 def _distances(assigned: DataFrame) -> DataFrame:
     """Distances from the means of the final segments, which k-means' centres only approach."""
-    entries = assigned.selectExpr("*", "1 / sqrt(size(codes)) AS entry", "explode(codes) AS code")
+    entries = assigned.selectExpr("*", "1 / sqrt(size(codes)) AS entry").selectExpr(
+        "* EXCEPT (codes)", "explode(codes) AS code"
+    )
     in_segment = "OVER (PARTITION BY segment)"
     # A patient's squared entries add up to 1, so `shares` add up to the size of the segment.
     means = (
         entries.groupBy("segment", "code")
-        .agg(*exprs("sum(patients * entry) AS total", "sum(patients / size(codes)) AS shares"))
+        .agg(*exprs("sum(patients * entry) AS total", "sum(patients * entry * entry) AS shares"))
         .selectExpr("segment", "code", f"total / sum(shares) {in_segment} AS mean")
         .selectExpr("*", f"sum(mean * mean) {in_segment} AS squared_norm")
     )
     distance = "greatest(1 - 2 * sum(entry * mean) + max(squared_norm), 0D) AS distance"
     matched = lookup_join(entries, reuse(means), ["segment", "code"])
-    return matched.groupBy("codes", "segment").agg(F.expr(distance))
+    return matched.groupBy("mix", "segment").agg(F.expr(distance))

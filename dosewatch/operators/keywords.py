@@ -16,12 +16,11 @@ def match_keywords(texts: DataFrame, text: str, keywords: DataFrame, keyword: st
     pieces of up to that length, an equi-join on them proposes candidates, and each candidate is
     then checked in full.
     """
-    pieces = ", ".join(
-        f"transform(sequence(1, length(_text) + 1), i -> substring(_text, i, {length}))"
-        for length in range(1, _ANCHOR_LENGTH + 1)
-    )
+    # A lookahead captures overlapping pieces in one pass over the text.
+    lengths = range(1, _ANCHOR_LENGTH + 1)
+    pieces = ", ".join(f"regexp_extract_all(_text, '(?s)(?=(.{{{n}}}))')" for n in lengths)
     anchored_texts = texts.selectExpr("*", f"lower({text}) AS _text").selectExpr(
-        "*", f"explode(array_distinct(concat({pieces}))) AS _anchor"
+        "*", f"explode(array_distinct(concat(array(''), {pieces}))) AS _anchor"
     )
     anchored_keywords = keywords.selectExpr(
         "*",

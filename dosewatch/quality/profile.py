@@ -63,7 +63,7 @@ def approx_cardinality(tables: Tables, columns: Columns = ALL_COLUMNS) -> DataFr
 
 
 def value_counts(tables: Tables, columns: Columns = CATEGORICAL_COLUMNS) -> DataFrame:
-    """Each column's values with their count, share and rank by frequency.
+    """Each column's values with their count, share and rank, the most frequent first.
 
     Ranks are worked out per distinct count, not per value. A column of n rows has at most
     sqrt(2n) distinct counts, so the window stays small even for free text.
@@ -87,7 +87,8 @@ def value_counts(tables: Tables, columns: Columns = CATEGORICAL_COLUMNS) -> Data
         )
     )
     ranked = lookup_join(counts, reuse(ranks), [*_COLUMN, "row_count"])
-    return ranked.select(*_COLUMN, "value", "row_count", "share", "frequency_rank")
+    listed = ranked.select(*_COLUMN, "value", "row_count", "share", "frequency_rank")
+    return listed.orderBy(*_COLUMN, "frequency_rank", "value")
 
 
 def duplicate_keys(tables: Tables) -> DataFrame:

@@ -90,6 +90,8 @@ def validation_report(tables: Tables, log: DataFrame, rules: Sequence[Rule] = RU
         .selectExpr(
             "*", f"IF(section = 'check' AND base = 0, 0, {percent('amount', 'base')}) AS percent"
         )
+        .coalesce(1)
+        .sortWithinPartitions("section", "item", "table_name")
     )
 
 

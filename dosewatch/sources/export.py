@@ -15,7 +15,7 @@ from dosewatch.operators.joins import lookup_join
 from dosewatch.sources.folder import Folder
 from dosewatch.sources.scratch import materialize
 
-CSV_FILES = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true"}
+_CSV_FILES = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true"}
 
 # The digits that end the name of a file's folder, as in `17/` or `delivery_17/`.
 _DELIVERY_NUMBER = r"(\d+)/[^/]*$"
@@ -43,10 +43,12 @@ def read_csv_lines(
     A large file is read in blocks by many tasks. Each task numbers its lines consecutively, and a
     small table of block sizes turns that into line numbers, without sorting the lines.
     """
+    text = spark.read.options(**_CSV_FILES).text(list(paths))
+    if text.isEmpty():
+        # Far more often a wrong folder than a wish to replace the tables by nothing.
+        raise FileNotFoundError(f"There are no CSV lines under {', '.join(paths)}")
     lines = materialize(
-        spark.read.options(**CSV_FILES)
-        .text(list(paths))
-        .selectExpr(
+        text.selectExpr(
             "_metadata.file_path AS path",
             "_metadata.file_name AS file_name",
             "_metadata.file_block_start AS block",

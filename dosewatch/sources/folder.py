@@ -56,10 +56,9 @@ class Folder:
             if database is None:
                 self[name].createOrReplaceTempView(name)
             else:
-                self.spark.sql(
-                    f"CREATE OR REPLACE VIEW {database}.{name} AS"
-                    f" SELECT * FROM parquet.`{self.table_path(name)}`"
-                )
+                file_system, path = hadoop_path(self.spark, self.table_path(name))
+                files = f"parquet.`{file_system.makeQualified(path)}`"
+                self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM {files}")
 
     def exists(self) -> bool:
         file_system, path = self._locate()

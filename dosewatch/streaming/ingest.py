@@ -13,6 +13,7 @@ from dosewatch.corrections.changes import (
     visible_rows,
     winning_changes,
 )
+from dosewatch.functions.sql import constant_table
 from dosewatch.ingest.constraints import record_faults
 from dosewatch.ingest.records import PLACE, parse_records, typed_columns
 from dosewatch.operators.joins import lookup_join
@@ -49,7 +50,9 @@ def load_observation_files(
         return publish_batches(table_stream(source, "export_lines", pace), target, _load, pace)
 
     def load_listed(files: DataFrame, release: Folder) -> None:
-        _load(read_csv_lines(source.spark, [file.path for file in files.collect()]), release)
+        paths = [file.path for file in files.collect()]
+        nothing = constant_table(source.spark, [], SCHEMAS["export_lines"])
+        _load(read_csv_lines(source.spark, paths) if paths else nothing, release)
 
     pace = Pace(max_files=_CSV_FILES_PER_BATCH, interval=interval)
     arrivals = (
@@ -57,7 +60,7 @@ def load_observation_files(
         .options(pathGlobFilter=OBSERVATIONS.file_name, recursiveFileLookup=True, **ANY_FILE_AGE)
         .load(source.path, "binaryFile", _FILE_LIST_SCHEMA)
     )
-    return publish_batches(arrivals.select("path"), target, load_listed, pace)
+    return publish_batches(arrivals.where("length > 0").select("path"), target, load_listed, pace)
 
 
 def loaded_observations(target: Releases) -> DataFrame:

@@ -49,6 +49,12 @@ def test_every_delivery_folder_needs_its_own_number(spark, tmp_path, folders):
         read_export(Folder(spark, str(tmp_path)))
 
 
+def test_a_folder_without_an_export_replaces_nothing(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        loading.full_refresh(spark, str(tmp_path), str(tmp_path / "target"))
+    assert not (tmp_path / "target").exists()
+
+
 def test_a_faulty_file_is_refused_whole_and_reported(spark, tmp_path, caplog):
     source, target = tmp_path / "export", str(tmp_path / "target")
     files = {

@@ -123,8 +123,8 @@ def test_segments_are_compact_and_distances_true(spark, sample):
 
 
 def test_an_empty_segment_gets_a_mix_that_another_can_spare(spark):
-    mixes = [(["a"], 9, 0), (["b"], 1, 0), (["b", "c'"], 2, 0), (["d"], 1, 2)]
-    assigned = frame(spark, "codes array<string>, patients int, segment int", mixes)
+    mixes = [("a", 9, 0), ("b", 1, 0), ("c", 2, 0), ("d", 1, 2)]
+    assigned = frame(spark, "mix string, patients int, segment int", mixes)
     filled = segments.use_every_segment(assigned, 4).collect()
     assert sorted(row.segment for row in filled) == [0, 1, 2, 3]
 
