@@ -15,7 +15,7 @@ from dosewatch.functions.sql import constant_table
 from dosewatch.plans.catalog import jobs
 from dosewatch.plans.locations import open_tables
 from dosewatch.schema import TABLES
-from dosewatch.session import build_session
+from dosewatch.session import build_session, size_shuffles
 from dosewatch.sources.database import Database, write_tables
 
 _PARSERS = {str: str, int: int, float: float, date: date.fromisoformat}
@@ -27,7 +27,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     job, output, file_format, rows = map(options.pop, ("job", "output", "format", "rows"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("dosewatch").setLevel(logging.INFO)
-    result = job(build_session(), **options)
+    spark = build_session()
+    source = open_tables(spark, options["data_dir"])
+    if not source.exists():
+        raise SystemExit(f"There is no folder {source.path}")
+    size_shuffles(spark, sum(map(source.size, source.table_names())) or source.size())
+    result = job(spark, **options)
     if output is None:
         result.show(rows, truncate=60)
     elif file_format == "csv":

@@ -9,24 +9,46 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    # Split a skewed join even where that costs the next operator a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The JVM does not compile a longer method, which then runs ten times slower than split code.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+# Settings that are fixed once the session exists.
+_AT_START = {
+    # Recording the Python call site of every column makes building a plan ten times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # These jobs add no classes of their own, and isolation slows down compiling every stage.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
-    "spark.sql.session.timeZone": "UTC",
-    # Recording the Python call site of every column makes building a plan ten times slower.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+# Settings that give way to the cluster's own.
+_UNLESS_SET = {
+    # Split a skewed join even where that costs the next operator a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM does not compile a longer method, which then runs far slower than split code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# Parquet grows about tenfold when it is decoded, so this much makes a task of a few hundred MB.
+_INPUT_BYTES_PER_TASK = 32 * 1024 * 1024
+_MAX_TASKS = 50_000
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session; `settings` override the recommended ones."""
-    merged = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("dosewatch").config(map=merged).getOrCreate()
+    builder = SparkSession.builder.appName("dosewatch")
+    spark = builder.config(map={**_AT_START, **(settings or {})}).getOrCreate()
+    for key, value in _UNLESS_SET.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
+
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Fit the number of shuffle partitions to the input, unless the session has chosen one.
+
+    Spark merges partitions that turn out small, but its default of 200 never grows.
+    """
+    if spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        cores = spark.sparkContext.defaultParallelism
+        wanted = input_bytes // _INPUT_BYTES_PER_TASK
+        spark.conf.set(_SHUFFLE_PARTITIONS, max(cores, min(wanted, _MAX_TASKS)))

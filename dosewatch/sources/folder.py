@@ -75,9 +75,9 @@ class Folder:
         listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
         return sorted(entry.rpartition("/")[2] for entry in listing.splitlines())
 
-    def table_size(self, name: str) -> int:
-        """The bytes that a table takes up."""
-        file_system, path = hadoop_path(self.spark, self.table_path(name))
+    def size(self, table: str | None = None) -> int:
+        """The bytes that one table takes up, or else the whole folder."""
+        file_system, path = hadoop_path(self.spark, self.table_path(table) if table else self.path)
         return file_system.getContentSummary(path).getLength()
 
     def touch(self, name: str) -> None:

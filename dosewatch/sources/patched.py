@@ -41,8 +41,8 @@ class PatchedTable:
         release.write("patch_keys", keys.select(*self.keys))
         release.write("patch_rows", rows)
         patches.append(release)
-        pending = sum(patch.table_size("patch_rows") for patch in patches)
-        allowed = self.max_patch_share * snapshot.table_size("snapshot")
+        pending = sum(patch.size("patch_rows") for patch in patches)
+        allowed = self.max_patch_share * snapshot.size("snapshot")
         if len(patches) > self.max_patches or pending > allowed:
             self.create(self._merge(snapshot, patches), release)
 

@@ -23,6 +23,7 @@ from dosewatch.analyses.drugs import with_drug_class
 from dosewatch.analyses.exposure import visit_burden
 from dosewatch.analyses.interactions import FILL_COLUMNS, interacting_pairs
 from dosewatch.functions.clinical import is_acute
+from dosewatch.functions.sql import literal
 from dosewatch.operators.joins import lookup_join
 from dosewatch.operators.skew import reuse
 from dosewatch.sources.folder import Folder
@@ -54,7 +55,7 @@ def alert_on_acute_visits(
 
     def alert(batch: DataFrame, release: Folder) -> None:
         visits = materialize(batch)
-        fills = _touched_by(medications, visits, ["patient_id"])
+        fills = _still_active_for(medications, visits)
         release.write(_ALERTS, visit_burden(visits, fills, patients))
 
     acute = encounters.where(is_acute()).select("id", "patient_id", "encounterclass", "start")
@@ -77,8 +78,9 @@ def alert_on_interactions(
     """Append each interacting pair in the stream `medications` when its second fill arrives."""
 
     def alert(batch: DataFrame, release: Folder) -> None:
-        new = release.write(_FILLS, with_drug_class(batch, drug_keywords).select(*FILL_COLUMNS))
-        old = _touched_by(target.union(_FILLS, new.schema), new, ["patient_id"])
+        classified = with_drug_class(batch, drug_keywords).select(*FILL_COLUMNS)
+        new = release.write(_FILLS, classified.sortWithinPartitions("stop"))
+        old = _still_active_for(target.union(_FILLS, new.schema), new)
         # Either the fill that starts later is new, or only the one that starts earlier is.
         pairs = interacting_pairs(new.unionByName(old), new, rules).union(
             interacting_pairs(new, old, rules)
@@ -126,6 +128,16 @@ def _status_table(target: Releases) -> PatchedTable:
     return PatchedTable(target, PAIR_SCHEMA, SERIES)
 
 
+def _still_active_for(fills: DataFrame, batch: DataFrame) -> DataFrame:
+    """The fills of the batch's patients that had not stopped before its earliest row starts.
+
+    The test on `stop` reaches the scan, which skips the older parts of a table.
+    """
+    (earliest,) = batch.selectExpr("min(start)").first()
+    recent = fills.where(f"stop IS NULL OR stop >= {literal(earliest)}")
+    return _touched_by(recent, batch, ["patient_id"])
+
+
 def _touched_by(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The history of the batch's keys. For a small batch this is one scan and no shuffle."""
     return reuse(lookup_join(history, reuse(batch.select(*keys).distinct()), keys, "left_semi"))

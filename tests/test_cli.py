@@ -7,7 +7,8 @@ from pyspark.errors import AnalysisException
 
 from dosewatch import cli
 from dosewatch.plans.catalog import jobs
-from tests.support import sample_dir
+from dosewatch.session import size_shuffles
+from tests.support import configured, sample_dir
 
 
 @pytest.fixture(autouse=True)
@@ -29,6 +30,21 @@ def test_options_reach_the_job_and_output_is_never_overwritten(spark, tmp_path):
         cli.main(command)
 
 
+def test_a_mistyped_folder_is_named(tmp_path):
+    with pytest.raises(SystemExit, match="no folder .*typo"):
+        cli.main(["readmissions", str(tmp_path / "typo")])
+
+
+def test_shuffles_grow_with_the_input_unless_their_number_was_chosen(spark):
+    setting = "spark.sql.shuffle.partitions"
+    with configured(spark, {setting: "5"}):
+        size_shuffles(spark, 2**40)
+        assert spark.conf.get(setting) == "5"
+        spark.conf.unset(setting)
+        size_shuffles(spark, 2**40)
+        assert spark.conf.get(setting) == str(2**15)
+
+
 def test_sql_sees_the_tables_by_name(awkward_dir, capsys):
     cli.main(["sql", awkward_dir, "SELECT max(rule_id) * 111 FROM interaction_rules"])
     assert "777" in capsys.readouterr().out
