@@ -167,7 +167,12 @@ def interaction_exposure_days(
     finding = ["patient_id", "rule_id"]
     roles = "explode(IF(in_a AND in_b, array('both'), array(IF(in_a, 'a', 'b'), 'any'))) AS role"
     products = _by_patient(coverage(classified, [*TREATMENT, "code"], study_end))
-    in_roles = with_rule_sides(products, rules).selectExpr("*", roles)
+    taken = "collect_set(drug_class) OVER (PARTITION BY patient_id) AS taken"
+    in_roles = (
+        with_rule_sides(products.selectExpr("*", taken), rules)
+        .where("array_contains(taken, partner_class)")
+        .selectExpr("*", roles)
+    )
     pieces = overlay_spans(
         merge_spans(in_roles, [*finding, "role", "code"]),
         finding,

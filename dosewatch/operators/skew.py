@@ -35,6 +35,7 @@ _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def slice_rows(spark: SparkSession) -> int:
+    """The number of rows that a slice aims for in this session."""
     return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
 
 

@@ -21,10 +21,12 @@ def lapse_risk_model(
     target: str | None = None,
     split: date = lapse_risk.TRAINED_UNTIL,
     train: bool = True,
+    pending: bool = False,
 ) -> DataFrame:
     """Learn from fills before `split` which refills come late, and score the later ones.
 
     The model is saved under `target`. Without `train`, the model saved there is used as it is.
+    With `pending`, the fills scored are those still awaiting a refill, not those already judged.
     """
     tables, store = open_tables(spark, data_dir), open_target(spark, target, "lapse-model")
     fills = materialize(lapse_risk.describe_fills(tables["medications"], tables["patients"]))
@@ -33,8 +35,8 @@ def lapse_risk_model(
         save_model(model, store)
     else:
         model = load_model(store)
-    held_out = fills.where(f"lapsed IS NOT NULL AND date(start) >= {literal(split)}")
-    return lapse_risk.score(held_out, model)
+    wanted = "stop IS NOT NULL AND next_start IS NULL" if pending else "lapsed IS NOT NULL"
+    return lapse_risk.score(fills.where(f"{wanted} AND date(start) >= {literal(split)}"), model)
 
 
 def acute_visit_risk_model(

@@ -24,15 +24,18 @@ _DELIVERY_NUMBER = r"(\d+)/[^/]*$"
 def read_export(source: Folder) -> DataFrame:
     """The lines of an export, from wherever `source` keeps them.
 
-    That is its table `export_lines`; or else CSV files directly in it, which are delivery 1; or
-    else one subfolder of CSV files per delivery, each with a name that ends in its number.
+    That is its table `export_lines`; or CSV files directly in it, which are delivery 1; or one
+    subfolder of CSV files per delivery, each with a name that ends in its number. `source` may
+    also be a single CSV file.
     """
     if "export_lines" in source:
         return source["export_lines"]
+    if source.path.endswith(".csv"):
+        return read_csv_lines(source.spark, [source.path], delivery_id=1)
     files = [source.child(name).path for name in source.entries() if name.endswith(".csv")]
     if files:
         return read_csv_lines(source.spark, files, delivery_id=1)
-    return read_csv_lines(source.spark, [str(source.path)])
+    return read_csv_lines(source.spark, [source.path])
 
 
 def read_csv_lines(

@@ -7,6 +7,7 @@ deleted; earlier releases stay readable until their owner retires them.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -20,6 +21,7 @@ from dosewatch.sources.folder import Folder
 from dosewatch.sources.scratch import scratch_scope
 
 _MARKERS = "_published"
+_RELEASE_NAME = re.compile(r"(?P<number>\d+)-[0-9a-f]+")
 
 
 @dataclass(frozen=True)
@@ -47,8 +49,8 @@ class Releases:
 
     def published(self) -> dict[int, Folder]:
         """The finished releases by number, in ascending order."""
-        names = self.root.child(_MARKERS).entries()
-        return {int(name.partition("-")[0]): self.root.child(name) for name in names}
+        markers = map(_RELEASE_NAME.fullmatch, self.root.child(_MARKERS).entries())
+        return {int(name["number"]): self.root.child(name[0]) for name in markers if name}
 
     def latest(self) -> Folder:
         published = self.published()

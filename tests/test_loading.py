@@ -39,6 +39,7 @@ def test_line_numbers_hold_when_a_file_is_read_in_many_blocks(spark, tmp_path):
         numbered = read_export(Folder(spark, str(tmp_path)))
     expected = [(1, "a.csv", number, line) for number, line in enumerate(lines, start=1)]
     assert_same_rows(numbered, expected + [(1, "b.csv", *line[2:]) for line in expected[:3]])
+    assert_same_rows(read_export(Folder(spark, str(tmp_path / "a.csv"))), expected)
 
 
 @pytest.mark.parametrize("folders", [["north"], ["north_1", "south_1"]])

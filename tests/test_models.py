@@ -40,6 +40,8 @@ def test_lapse_risk_ranks_later_fills_well_and_can_be_reloaded(spark, sample, tm
     assert_same_rows([row[:3] for row in scored], query(sample, examples)[1])
     assert all(0 < row.risk < 1 for row in scored) and area_under_curve(scored) > 0.78
     assert_same_rows(modelling.lapse_risk_model(spark, sample, str(tmp_path), train=False), scored)
+    pending = modelling.lapse_risk_model(spark, sample, str(tmp_path), train=False, pending=True)
+    assert pending.selectExpr("count(lapsed) = 0 AND min(risk) > 0").first() == (True,)
 
 
 def test_lapse_risk_ignores_later_fills(spark, awkward, awkward_dir, tmp_path):
@@ -106,11 +108,12 @@ def test_imputation_never_sees_the_reasons_it_predicts(spark, awkward, awkward_d
     assert_same_rows(without, with_reasons)
 
 
-def test_segments_are_compact_and_distances_true(spark, sample):
-    diagnoses = pd.DataFrame(query(sample, "SELECT DISTINCT patient_id, code FROM conditions")[1])
+def segment_distances(spark, data_dir: str) -> tuple[np.ndarray, np.ndarray, float]:
+    """Checked distances to the own mean, those to the nearest mean, and the unsegmented total."""
+    diagnoses = pd.DataFrame(query(data_dir, "SELECT DISTINCT patient_id, code FROM conditions")[1])
     has = pd.crosstab(diagnoses[0], diagnoses[1])
     vectors = has.to_numpy() / np.sqrt(has.to_numpy().sum(axis=1, keepdims=True))
-    placed = sorted(modelling.patient_segments(spark, sample).collect())
+    placed = sorted(modelling.patient_segments(spark, data_dir).collect())
     assert [row.patient_id for row in placed] == list(has.index)
 
     segment = np.array([row.segment for row in placed])
@@ -118,8 +121,15 @@ def test_segments_are_compact_and_distances_true(spark, sample):
     distances = ((vectors[:, None] - means) ** 2).sum(axis=2)
     own = distances[np.arange(len(placed)), segment]
     assert [row.distance for row in placed] == pytest.approx(own, abs=1e-9)
-    assert np.mean(own <= distances.min(axis=1) + 1e-12) > 0.97
-    assert own.sum() < 0.9 * ((vectors - vectors.mean(axis=0)) ** 2).sum()
+    return own, distances.min(axis=1), ((vectors - vectors.mean(axis=0)) ** 2).sum()
+
+
+@pytest.mark.parametrize("name", ["awkward", "sf0.1"])
+def test_segments_are_compact_and_distances_true(spark, awkward_dir, name):
+    data_dir = awkward_dir if name == "awkward" else sample_dir(name)
+    own, nearest, unsegmented = segment_distances(spark, data_dir)
+    assert np.mean(own <= nearest + 1e-12) > 0.97
+    assert own.sum() < 0.9 * unsegmented
 
 
 def test_an_empty_segment_gets_a_mix_that_another_can_spare(spark):
@@ -129,8 +139,9 @@ def test_an_empty_segment_gets_a_mix_that_another_can_spare(spark):
     assert sorted(row.segment for row in filled) == [0, 1, 2, 3]
 
 
-@pytest.mark.parametrize("name", ["sf0.001", "sf0.1"])
-def test_propensities_are_those_of_newtons_method(spark, name):
+@pytest.mark.parametrize("name", ["awkward", "sf0.001", "sf0.1"])
+def test_propensities_are_those_of_newtons_method(spark, awkward_dir, name):
+    data_dir = awkward_dir if name == "awkward" else sample_dir(name)
     sql = f"""
         SELECT id, id IN (
                 SELECT patient_id FROM ({sql_definition("classified_fills")})
@@ -148,7 +159,7 @@ def test_propensities_are_those_of_newtons_method(spark, name):
         FROM patients p
         WHERE birthdate < '2020-01-01' AND coalesce(deathdate >= '2020-01-01', true)
     """
-    rows = query(sample_dir(name), sql)[1]
+    rows = query(data_dir, sql)[1]
     treated = np.array([row[1] for row in rows])
     features = np.array([row[2:] for row in rows], float)
     penalty, coefficients = np.diag([0.0, 1, 1, 1, 1]), np.zeros(5)
@@ -158,7 +169,7 @@ def test_propensities_are_those_of_newtons_method(spark, name):
         coefficients -= np.linalg.solve(features.T * (p * (1 - p)) @ features + penalty, gradient)
     weights = 1 / np.where(treated, p, 1 - p)
     expected = [(*row[:2], *values) for row, *values in zip(rows, p.tolist(), weights.tolist())]
-    assert_same_rows(modelling.propensity_weights(spark, sample_dir(name)), expected)
+    assert_same_rows(modelling.propensity_weights(spark, data_dir), expected)
 
 
 def test_discovery_finds_a_planted_interaction_and_not_a_risky_drug(spark, tmp_path):
