@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dosewatch.analyses.drugs import with_drug_class
 from dosewatch.analyses.visits import acute_visits
-from dosewatch.functions.clinical import ALLOWED_GAP_DAYS, adherence_status
+from dosewatch.functions.clinical import ALLOWED_GAP_DAYS, adherence_status, gap_days
 from dosewatch.functions.sql import aggregate_to_rows, exprs, literal
 from dosewatch.operators.intervals import count_points
 from dosewatch.operators.joins import lookup_join
@@ -54,7 +54,7 @@ def with_gaps(medications: DataFrame, policy: AdherencePolicy = DEFAULT_POLICY)
     """The fills in scope, each with `previous_stop` and `gap_days`. Equal starts go by id."""
     fills = policy.fills_in_scope(medications)
     paired = accumulate(fills, SERIES, FILL_ORDER, previous_stop=previous("stop"))
-    return paired.selectExpr("*", "datediff(date(start), date(previous_stop)) AS gap_days")
+    return paired.selectExpr("*", f"{gap_days('previous_stop', 'start')} AS gap_days")
 
 
 def fill_history(medications: DataFrame, policy: AdherencePolicy = DEFAULT_POLICY) -> DataFrame:
@@ -70,16 +70,23 @@ def adherence_pairs(
     policy: AdherencePolicy = DEFAULT_POLICY,
     traits: Sequence[str] = (),
 ) -> DataFrame:
-    """The judged pairs of known patients, with any `traits` (SQL over `patients`) appended.
+    """The judged pairs of known patients, with any `traits` (SQL over `patients`) appended."""
+    followed = with_gaps(medications, policy).where("gap_days IS NOT NULL")
+    gaps = followed.selectExpr(*SERIES, "description", "1 AS gaps", "gap_days AS worst_gap")
+    return judge_pairs(gaps, patients, policy, traits)
+
+
+def judge_pairs(
+    gaps: DataFrame, patients: DataFrame, policy: AdherencePolicy, traits: Sequence[str] = ()
+) -> DataFrame:
+    """Judge pairs from rows that each stand for some of their `gaps`, with the `worst_gap`.
 
     `total_fills` is the number of gaps plus one, so it leaves out a later fill that has no gap.
     """
     pairs = (
-        with_gaps(medications, policy)
-        .where("gap_days IS NOT NULL")
-        .groupBy(*SERIES, F.expr("description AS medication"))
-        .agg(*exprs("count(*) + 1 AS total_fills", "max(gap_days) AS max_gap_days"))
-        .where(f"total_fills >= {policy.min_fills}")
+        gaps.groupBy(*SERIES, F.expr("description AS medication"))
+        .agg(*exprs("sum(gaps) + 1 AS total_fills", "max(worst_gap) AS max_gap_days"))
+        .where(f"total_fills >= {policy.min_fills} AND max_gap_days IS NOT NULL")
         .selectExpr("*", f"{adherence_status('max_gap_days', policy.gap_days)} AS adherence_status")
     )
     return pairs.join(patients.selectExpr("id AS patient_id", *traits), "patient_id")

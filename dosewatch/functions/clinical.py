@@ -31,6 +31,11 @@ def polypharmacy_tier(count: str, tiers: tuple[int, int] = POLYPHARMACY_TIERS) -
     )
 
 
+def gap_days(stop: str, next_start: str) -> str:
+    """Calendar days from one fill's stop to the next one's start; null after an open-ended fill."""
+    return f"datediff(date({next_start}), date({stop}))"
+
+
 def adherence_status(gap: str, allowed: int | str = ALLOWED_GAP_DAYS) -> str:
     """The label for a worst gap, given the longest gap allowed."""
     return f"IF({gap} > {allowed}, 'non-adherent', 'adherent')"

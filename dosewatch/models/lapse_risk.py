@@ -18,7 +18,7 @@ from dosewatch.analyses.adherence import (
     AdherencePolicy,
     with_gaps,
 )
-from dosewatch.functions.clinical import years_between
+from dosewatch.functions.clinical import gap_days, years_between
 from dosewatch.functions.sql import literal
 from dosewatch.models.classifier import train_risk_model, with_risk
 from dosewatch.operators.joins import lookup_join
@@ -63,7 +63,7 @@ def describe_fills(
     fills = _with_gap_counts(fills, ["patient_id"], "patient")
     people = patients.selectExpr("id AS patient_id", "birthdate", "gender", "income")
     return lookup_join(reuse(fills), people, ["patient_id"], "left").selectExpr(
-        "*", f"datediff(date(next_start), date(stop)) > {policy.gap_days} AS lapsed"
+        "*", f"{gap_days('stop', 'next_start')} > {policy.gap_days} AS lapsed"
     )
 
 

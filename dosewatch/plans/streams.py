@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dosewatch.plans.locations import open_tables, open_target
-from dosewatch.streaming import ingest, quality, safety
+from dosewatch.streaming import adherence, alerts, ingest, quality
 from dosewatch.streaming.runner import Pace, table_stream
 
 
@@ -59,9 +59,9 @@ def stream_adverse_events(
     """Report a patient's medication burden as soon as an acute visit arrives."""
     tables, output = open_tables(spark, data_dir), open_target(spark, target, "alerts")
     visits = table_stream(tables, "encounters", Pace(max_files))
-    query = safety.alert_on_acute_visits(visits, tables["medications"], tables["patients"], output)
+    query = alerts.alert_on_acute_visits(visits, tables["medications"], tables["patients"], output)
     query.awaitTermination()
-    return safety.visit_alerts(output)
+    return alerts.visit_alerts(output)
 
 
 def stream_interaction_alerts(
@@ -71,8 +71,8 @@ def stream_interaction_alerts(
     tables, output = open_tables(spark, data_dir), open_target(spark, target, "alerts")
     fills = table_stream(tables, "medications", Pace(max_files))
     keywords, rules = tables["drug_keywords"], tables["interaction_rules"]
-    safety.alert_on_interactions(fills, keywords, rules, output).awaitTermination()
-    return safety.interaction_alerts(output)
+    alerts.alert_on_interactions(fills, keywords, rules, output).awaitTermination()
+    return alerts.interaction_alerts(output)
 
 
 def stream_adherence(
@@ -81,5 +81,5 @@ def stream_adherence(
     """Keep every patient's adherence status current as fills arrive, late ones included."""
     tables, output = open_tables(spark, data_dir), open_target(spark, target, "adherence")
     fills = table_stream(tables, "medications", Pace(max_files))
-    safety.track_adherence(fills, tables["patients"], output).awaitTermination()
-    return safety.adherence_status(output)
+    adherence.track_adherence(fills, tables["patients"], output).awaitTermination()
+    return adherence.current_adherence(output)

@@ -1,4 +1,4 @@
-"""The three medication analyses, kept current as visits and fills arrive.
+"""Alerts on acute visits and on interacting fills, raised as soon as the record arrives.
 
 A late fill can matter to any earlier one, so all fills have to be remembered. Keyed state would put
 a patient's whole history into one task; the history is a Parquet table instead, and each batch
@@ -7,29 +7,17 @@ runs the batch operators on the part of it that the new rows touch.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from dosewatch.analyses.adherence import (
-    DEFAULT_POLICY,
-    PAIR_SCHEMA,
-    SERIES,
-    AdherencePolicy,
-    adherence_pairs,
-)
 from dosewatch.analyses.drugs import with_drug_class
 from dosewatch.analyses.exposure import visit_burden
 from dosewatch.analyses.interactions import FILL_COLUMNS, interacting_pairs
 from dosewatch.functions.clinical import is_acute
-from dosewatch.functions.sql import literal
-from dosewatch.operators.joins import lookup_join
-from dosewatch.operators.skew import reuse
 from dosewatch.sources.folder import Folder
-from dosewatch.sources.patched import PatchedTable
 from dosewatch.sources.releases import Releases
 from dosewatch.sources.scratch import materialize
+from dosewatch.streaming.history import earliest, touched_by
 from dosewatch.streaming.runner import CATCH_UP, Pace, publish_batches
 
 _ALERTS = "alerts"
@@ -52,14 +40,14 @@ def alert_on_acute_visits(
     pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
     """Append the medication burden of each acute visit in the stream `encounters`."""
+    periods = medications.select("id", "patient_id", "encounter_id", "start", "stop")
 
     def alert(batch: DataFrame, release: Folder) -> None:
         visits = materialize(batch)
-        fills = _still_active_for(medications, visits)
+        fills = _still_active_for(periods, visits)
         release.write(_ALERTS, visit_burden(visits, fills, patients))
 
     acute = encounters.where(is_acute()).select("id", "patient_id", "encounterclass", "start")
-    medications = medications.select("id", "patient_id", "encounter_id", "start", "stop")
     return publish_batches(acute, target, alert, pace)
 
 
@@ -97,47 +85,7 @@ def interaction_alerts(target: Releases) -> DataFrame:
     return target.union(_ALERTS, _INTERACTION_SCHEMA)
 
 
-def track_adherence(
-    medications: DataFrame,
-    patients: DataFrame,
-    target: Releases,
-    pace: Pace = CATCH_UP,
-    policy: AdherencePolicy = DEFAULT_POLICY,
-) -> StreamingQuery:
-    """Judge anew every treatment that gets a fill from the stream `medications`.
-
-    A late fill takes its place in the order, so it can close a gap or even remove a pair.
-    """
-
-    def update(batch: DataFrame, release: Folder) -> None:
-        new = release.write(_FILLS, batch)
-        old = _touched_by(target.union(_FILLS, new.schema), new, SERIES)
-        pairs = adherence_pairs(new.unionByName(old), patients, policy)
-        _status_table(target).update(new.select(*SERIES).distinct(), pairs, release)
-
-    fills = policy.fills_in_scope(medications).select("id", *SERIES, "description", "start", "stop")
-    return publish_batches(fills, target, update, pace)
-
-
-def adherence_status(target: Releases) -> DataFrame:
-    """Every pair's status as of the last batch."""
-    return _status_table(target).read()
-
-
-def _status_table(target: Releases) -> PatchedTable:
-    return PatchedTable(target, PAIR_SCHEMA, SERIES)
-
-
 def _still_active_for(fills: DataFrame, batch: DataFrame) -> DataFrame:
-    """The fills of the batch's patients that had not stopped before its earliest row starts.
-
-    The test on `stop` reaches the scan, which skips the older parts of a table.
-    """
-    (earliest,) = batch.selectExpr("min(start)").first()
-    recent = fills.where(f"stop IS NULL OR stop >= {literal(earliest)}")
-    return _touched_by(recent, batch, ["patient_id"])
-
-
-def _touched_by(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The history of the batch's keys. For a small batch this is one scan and no shuffle."""
-    return reuse(lookup_join(history, reuse(batch.select(*keys).distinct()), keys, "left_semi"))
+    """The fills of the batch's patients that had not stopped before its earliest row starts."""
+    recent = fills.where(f"stop IS NULL OR stop >= {earliest(batch, 'start')}")
+    return touched_by(recent, batch, ["patient_id"])
