@@ -140,7 +140,7 @@ def lab_change_after_start(
         lookup_join(readings, first_starts(classified), ["patient_id"])
         .selectExpr("*", "date > index_start AS is_after", "abs(date - index_start) AS distance")
         .where(f"distance <= INTERVAL {within_days} DAYS")
-        .selectExpr("*", "struct(distance, -id AS newest_first, value_numeric AS value) AS reading")
+        .selectExpr("*", "struct(distance, ~id AS newest_first, value_numeric AS value) AS reading")
     )
     test = ["drug_class", "code", "units"]
     nearest = nearby.groupBy("patient_id", *test).agg(

@@ -21,6 +21,7 @@ from dosewatch.operators.intervals import count_overlaps, count_spanning, join_a
 from dosewatch.operators.joins import lookup_join, union_all
 from dosewatch.operators.skew import reuse
 from dosewatch.schema import SCHEMAS
+from dosewatch.sources.scratch import materialize
 
 # The built-in drug classes with their ingredient keywords. The first class that matches wins.
 STANDARD_CLASSES = {
@@ -227,7 +228,7 @@ def visits_during_interactions(
     fills = lookup_join(classified, mixed, ["code"], "left").selectExpr(
         "id", "patient_id", "encounter_id", "code", "start", "stop", kind
     )
-    exposed = count_exposed_products(visits, reuse(fills), ["kind"]).select("*", "kind.*")
+    exposed = count_exposed_products(visits, materialize(fills), ["kind"]).select("*", "kind.*")
     finding = ["encounter_id", "rule_id", "patient_id", "encounter_start", "interaction_risk"]
     return (
         with_rule_sides(exposed, rules)

@@ -25,9 +25,10 @@ def patient_segments(conditions: DataFrame, segments: int = 6, seed: int = 0) ->
     codes = conditions.groupBy("patient_id").agg(F.expr("sort_array(collect_set(code)) AS codes"))
     patients = reuse(codes.selectExpr("*", "sha1(to_json(codes)) AS mix"))
     mixes = materialize(patients.groupBy("mix", "codes").agg(F.expr("count(*) AS patients")))
-    if mixes.isEmpty():
-        return patients.selectExpr("patient_id", "0 AS segment", "0D AS distance")
-    assigned = use_every_segment(_cluster(mixes, segments, seed), segments)
+    # With no more mixes than segments there is nothing to cluster: each gets one of its own.
+    few = mixes.count() <= segments
+    clustered = mixes.selectExpr("*", "0 AS segment") if few else _cluster(mixes, segments, seed)
+    assigned = use_every_segment(clustered, segments)
     placed = lookup_join(patients.drop("codes"), _distances(assigned), ["mix"])
     return placed.select("patient_id", "segment", "distance")
 

@@ -164,10 +164,10 @@ class _Maker:
         return {"patient_id": patient_id, "encounter_id": encounter_id, **times}
 
     def numbered(self, make, count: int) -> list[dict]:
-        """Rows under shuffled ids with gaps; every tenth is there twice."""
+        """Rows under shuffled ids with gaps and extremes; every tenth is there twice."""
         rows = [make() for _ in range(count)]
         rows += rows[::10]
-        ids = self.rng.sample(range(2 * count), len(rows))
+        ids = [-(2**63), 2**63 - 1, *self.rng.sample(range(2 * count), len(rows))]
         return [{**row, "id": number} for row, number in zip(rows, ids)]
 
     def patients(self) -> list[dict]:

@@ -16,8 +16,6 @@ def spark(tmp_path_factory):
             # A failed task is tried once more, as it would be on a cluster.
             "spark.master": "local[*, 2]",
             "spark.driver.memory": "6g",
-            # The jobs are too short to repay the JVM's optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Stored times have no zone, so a zone with daylight saving must change no result.

@@ -132,6 +132,14 @@ def test_segments_are_compact_and_distances_true(spark, awkward_dir, name):
     assert own.sum() < 0.9 * unsegmented
 
 
+@pytest.mark.parametrize("codes", ["aa", "aabc"])
+def test_a_few_mixes_each_get_a_segment_of_their_own(spark, codes):
+    rows = [{"patient_id": str(number), "code": code} for number, code in enumerate(codes)]
+    placed = sorted(segments.patient_segments(frame(spark, "conditions", rows)).collect())
+    assert len({row.segment for row in placed}) == len(set(codes))
+    assert placed[0].segment == placed[1].segment and {row.distance for row in placed} == {0}
+
+
 def test_an_empty_segment_gets_a_mix_that_another_can_spare(spark):
     mixes = [("a", 9, 0), ("b", 1, 0), ("c", 2, 0), ("d", 1, 2)]
     assigned = frame(spark, "mix string, patients int, segment int", mixes)
