@@ -11,11 +11,27 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    AtomicType,
+    BinaryType,
+    NumericType,
+    StringType,
+    StructField,
+)
 
 from dosewatch.sources.folder import Folder, hadoop_path
 
+# A table may be broadcast if its rows, decoded, were measured to take up no more than this.
+BROADCAST_BYTES_SETTING = "spark.dosewatch.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+
+_ROW_OVERHEAD_BYTES = 32
+
 _made_in_scope: ContextVar[list[Folder] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -40,6 +56,35 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return folder.write("rows", rows, partition_by)
 
 
+@dataclass(frozen=True)
+class Measured:
+    """A written table, with its number of rows and their size in memory."""
+
+    rows: DataFrame
+    count: int
+    decoded_bytes: int
+
+    def for_join(self) -> DataFrame:
+        """The rows, marked for broadcast if they are small enough, and else left to a shuffle."""
+        return F.broadcast(self.rows) if self.fits_broadcast else self.rows
+
+    @property
+    def fits_broadcast(self) -> bool:
+        settings = self.rows.sparkSession.conf
+        limit = settings.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
+        return self.decoded_bytes <= int(limit)
+
+
+def measure(rows: DataFrame) -> Measured:
+    """`materialize` the rows and size them in the same pass, however well they compress."""
+    widths = " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *map(_width, rows.schema)])
+    totals = Observation()
+    size = F.expr(f"coalesce(sum({widths}), 0) AS bytes")
+    written = materialize(rows.observe(totals, F.expr("count(*) AS rows"), size))
+    found = totals.get
+    return Measured(written, found["rows"], found["bytes"])
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove, on leaving the block, the copies that `materialize` made inside it.
@@ -57,6 +102,17 @@ def scratch_scope() -> Iterator[None]:
             file_system.delete(path, True)
 
 
+def _width(field: StructField) -> str:
+    name, kind = f"`{field.name}`", field.dataType
+    if isinstance(kind, (StringType, BinaryType)):
+        return f"8 + coalesce(octet_length({name}), 0)"
+    if isinstance(kind, AtomicType):
+        return "8"
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return f"24 + 8L * coalesce(array_size({name}), 0)"
+    return f"8 + 4L * coalesce(octet_length(to_json({name})), 0)"
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
