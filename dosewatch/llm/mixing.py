@@ -86,30 +86,25 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def fit_budget(
-    lengths: np.ndarray, counts: np.ndarray, budget: int, exact_budget: int, rng: np.random.Generator
+    lengths: np.ndarray, counts: np.ndarray, budget: int, reserve: int, rng: np.random.Generator
 ) -> np.ndarray:
     """How many of the `counts` documents of each positive length to take to come near `budget`.
 
     The bulk is an equal share of every length, so that the selection keeps the source's
-    distribution of lengths. The rest is left to `nearest_subset_sum`.
+    distribution of lengths. Up to `reserve` tokens, or twice the longest length if that is more,
+    are left to `nearest_subset_sum`.
     """
-    share = max(budget - exact_budget, 0) / max(int(lengths @ counts), 1)
+    reserve = max(reserve, 2 * int(lengths.max(initial=0)))
+    share = max(budget - reserve, 0) / max(int(lengths @ counts), 1)
     taken = np.floor(counts * share).astype(np.int64)
     remaining = budget - int(lengths @ taken)
     # Round up in a random order that favours the lengths which rounding down has cost most.
     for index in np.argsort(rng.random(len(lengths)) - (counts * share - taken)):
-        if remaining > exact_budget and taken[index] < counts[index]:
-            if remaining - lengths[index] >= exact_budget // 2:
-                taken[index] += 1
-                remaining -= int(lengths[index])
-    # Documents too long for the table of sums are taken if that brings the total nearer.
-    for index in np.argsort(-lengths, kind="stable"):
-        while remaining > max(exact_budget, lengths[index] / 2) and taken[index] < counts[index]:
+        if remaining > reserve and taken[index] < counts[index]:
             taken[index] += 1
             remaining -= int(lengths[index])
     order = rng.permutation(len(lengths))
-    rest = min(max(remaining, 0), exact_budget)
-    taken[order] += nearest_subset_sum(lengths[order], (counts - taken)[order], rest)
+    taken[order] += nearest_subset_sum(lengths[order], (counts - taken)[order], remaining)
     return taken
 
 
