@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
 from itertools import chain
+from urllib.parse import quote
 
 import pyarrow as pa
 import zstandard
@@ -73,7 +74,7 @@ def write_archives(
     dictionary = _train_dictionary(pages, stamp, dictionary_bytes, sample_records)
     file_system, path = hadoop_path(folder.spark, target)
     file_system.mkdirs(path)
-    location = file_system.makeQualified(path).toUri().toASCIIString()
+    location = file_system.makeQualified(path).toUri().toString()
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name = f"part-{TaskContext.get().partitionId():06d}{SUFFIX}"
@@ -164,7 +165,7 @@ def _write_file(
     parts = (part for b in batches for part in pa.Table.from_batches([b]).to_batches(_ROWS_AT_ONCE))
     if (first := next(parts, None)) is None:
         return
-    file_system, path = FileSystem.from_uri(location)
+    file_system, path = _locate(location)
     unfinished = f"{path}.{uuid.uuid4().hex}.open"
     trained = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
     compressor = zstandard.ZstdCompressor(level, trained, write_checksum=True)
@@ -185,7 +186,7 @@ def _write_file(
 
 
 def _read_file(location: str) -> Iterator[dict]:
-    file_system, path = FileSystem.from_uri(location)
+    file_system, path = _locate(location)
     with file_system.open_input_file(path) as file:
         for headers, payload in read_records(file):
             kind, stated = headers.get("warc-type"), headers.get("warc-payload-digest", "")
@@ -200,3 +201,8 @@ def _read_file(location: str) -> Iterator[dict]:
                 "refers_to_record": headers.get("warc-refers-to"),
                 "payload": payload,
             }
+
+
+def _locate(uri: str) -> tuple[FileSystem, str]:
+    # Hadoop leaves characters outside ASCII as they are, which pyarrow refuses.
+    return FileSystem.from_uri(quote(uri, safe="%/:@"))
