@@ -1,59 +1,53 @@
 """Screening pairs of drug classes for interactions that no rule lists yet.
 
-Each patient's time on record is cut into periods with a constant set of active classes. A Poisson
-model explains the acute visits in them by the single classes, the known interactions and the
-patient's health. A pair stands out if its joint periods hold more visits than that model expects.
+Each patient's time on record is cut into periods with a constant set of active classes. A model
+that compares patients only with themselves, and so allows for their health, explains the acute
+visits by the single classes. The pairs that it explains worst then get terms of their own, and all
+are estimated together: a single drug cannot absorb a pair's effect, nor one pair another's.
 """
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dosewatch.analyses.coverage import TREATMENT, coverage
-from dosewatch.functions.clinical import STUDY_END, is_acute, years_between
-from dosewatch.functions.sql import exprs, literal
+from dosewatch.functions.clinical import ACUTE_CLASSES, STUDY_END
+from dosewatch.functions.sql import constant_table, exprs, literal, literals
+from dosewatch.models.case_series import fit_case_series
 from dosewatch.operators.intervals import join_active
-from dosewatch.operators.joins import lookup_join, union_all
-from dosewatch.operators.skew import reuse
-from dosewatch.sources.folder import Tables
+from dosewatch.operators.joins import union_all
 from dosewatch.sources.scratch import materialize
 
 _PAIR = ["class_a", "class_b"]
-_HEALTH = ["age", "routine_rate", "diagnoses"]
-# How many visits' worth of trust the model gets against a patient's own count of visits.
-_PRIOR_VISITS = 5
+_ESTIMATES = "class_a string, class_b string, rate_ratio double, ratio_lower_bound double"
 
 
 def discover_interactions(
-    tables: Tables,
+    patients: DataFrame,
+    visits: DataFrame,
     classified: DataFrame,
-    z: float = 2.576,
+    rules: DataFrame,
+    z: float = 3.0,
     min_patients: int = 3,
+    max_pairs: int = 300,
     study_end: date = STUDY_END,
 ) -> DataFrame:
     """Every unlisted pair of classes that was taken together, the most suspicious first.
 
-    `rate_ratio` is observed over expected visits, each plus a half to damp small counts, and
-    `ratio_lower_bound` lies `z` standard errors below it. A pair is `proposed` if that bound is
-    above 1 and at least `min_patients` different patients had a visit while on both.
+    `rate_ratio` is the factor by which joint use multiplies the days with an acute visit, beyond
+    what the two classes do alone. `ratio_lower_bound` lies `z` standard errors below it. A pair is
+    `proposed` if that bound is above 1 and at least `min_patients` patients had a visit on both.
+    Every pair is screened; beyond the `max_pairs` that stand out most, both figures are null.
     """
-    listed = tables["interaction_rules"].selectExpr(
-        "least(class_a, class_b) AS class_a", "greatest(class_a, class_b) AS class_b"
-    )
-    listed = listed.distinct()
-    people = reuse(_follow_up(tables, study_end))
-    regimens = materialize(_regimens(people, classified, tables["encounters"], study_end))
-    described = _with_listed_pairs(regimens, listed).join(people, "patient_id")
-    pairs = (
-        _class_pairs(_with_expected_visits(materialize(described)))
+    regimens = materialize(_regimens(patients, classified, visits, study_end))
+    pairs = materialize(
+        _class_pairs(regimens)
         .groupBy(*_PAIR, "patient_id")
-        .agg(*exprs("sum(days) AS days", "sum(visits) AS visits", "sum(expected) AS expected"))
+        .agg(*exprs("sum(days) AS days", "sum(events) AS visits"))
         .groupBy(*_PAIR)
         .agg(
             *exprs(
@@ -61,78 +55,89 @@ def discover_interactions(
                 "count_if(visits > 0) AS patients_with_visit",
                 "sum(days) AS joint_days",
                 "sum(visits) AS observed_visits",
-                "sum(expected) AS expected_visits",
             )
         )
     )
-    # The Wilson-Hilferty approximation to a quantile of the gamma distribution.
-    shape = "(observed_visits + 0.5D)"
-    lower = f"pow(greatest(1 - 1 / (9 * {shape}) - {z} / (3 * sqrt({shape})), 0), 3)"
+    estimates = constant_table(pairs.sparkSession, _estimate(regimens, z, max_pairs), _ESTIMATES)
+    listed = rules.selectExpr("least(class_a, class_b)", "greatest(class_a, class_b)").toDF(*_PAIR)
+    proposed = f"(ratio_lower_bound > 1 AND patients_with_visit >= {min_patients}) IS TRUE"
     return (
-        lookup_join(pairs, listed, _PAIR, "left_anti")
-        .selectExpr("*", f"{shape} / (expected_visits + 0.5) AS rate_ratio")
-        .selectExpr("*", f"rate_ratio * {lower} AS ratio_lower_bound")
-        .selectExpr(
-            "*", f"ratio_lower_bound > 1 AND patients_with_visit >= {min_patients} AS proposed"
-        )
+        pairs.join(listed, _PAIR, "left_anti")
+        .join(estimates, _PAIR, "left")
+        .selectExpr("*", f"{proposed} AS proposed")
         .orderBy(F.desc("ratio_lower_bound"), *_PAIR)
     )
 
 
-def _follow_up(tables: Tables, study_end: date) -> DataFrame:
-    """Each patient's health, and their days on record: from `entered` until before `left`."""
-    seen = tables["encounters"].groupBy("patient_id")
-    seen = seen.agg(*exprs("date(min(start)) AS entered", f"count_if(NOT {is_acute()}) AS routine"))
-    ill = tables["conditions"].groupBy("patient_id").agg(F.expr("count(DISTINCT code) AS codes"))
-    left = f"date_add(least(deathdate, {literal(study_end)}), 1) AS left"
-    return (
-        tables["patients"]
-        .selectExpr("id AS patient_id", "birthdate", left)
-        .join(seen, "patient_id")
-        .join(ill, "patient_id", "left")
-        .where("entered < left")
-        .selectExpr(
-            "patient_id",
-            "entered",
-            "left",
-            f"double({years_between('birthdate', 'entered')}) / 10 AS age",
-            "ln((routine + 1) / datediff(left, entered)) AS routine_rate",
-            "log1p(zeroifnull(codes)) AS diagnoses",
-        )
+def _estimate(regimens: DataFrame, z: float, max_pairs: int) -> list[dict]:
+    """Screen all pairs against a model of single classes, then fit the most surprising."""
+    in_use = regimens.selectExpr("explode(classes)").distinct().collect()
+    names = sorted(name for (name,) in in_use)
+    if len(names) < 2:
+        return []
+    taken = f"transform(classes, name -> array_position(array({literals(names)}), name) - 1)"
+    patients = materialize(
+        regimens.groupBy("patient_id")
+        .agg(F.expr(f"collect_list(struct({taken} AS taken, days, events, time)) AS periods"))
+        .where("size(periods) > 1 AND array_max(periods.events) > 0")
     )
+    singles = [(number, number) for number in range(len(names))]
+    surprise = fit_case_series(patients, len(names), singles).surprise
+    informative = ((a, b) for b in range(len(names)) for a in range(b) if surprise[a, b])
+    chosen = sorted(informative, key=lambda pair: -abs(surprise[pair]))[:max_pairs]
+    fit = fit_case_series(patients, len(names), chosen + singles)
+    return [
+        {
+            "class_a": names[a],
+            "class_b": names[b],
+            "rate_ratio": math.exp(effect),
+            "ratio_lower_bound": math.exp(effect - z * error),
+        }
+        for (a, b), effect, error in zip(chosen, fit.effects, fit.errors)
+    ]
 
 
 def _regimens(
-    people: DataFrame, classified: DataFrame, encounters: DataFrame, study_end: date
+    patients: DataFrame, classified: DataFrame, visits: DataFrame, study_end: date
 ) -> DataFrame:
-    """Per patient and set of active `classes`: the `days` spent on it and the acute `visits`."""
+    """Per patient and set of active `classes`: its `days`, their mean `time`, and the `events`.
+
+    An event is a day with an acute visit, so a visit that is reported twice counts once. Time runs
+    from the day after a patient's first visit, in half centuries, over which rates change about as
+    much as under a drug.
+    """
+    entered = visits.groupBy("patient_id").agg(F.expr("date_add(min(start), 1) AS entered"))
+    left = f"date_add(least(deathdate, {literal(study_end)}), 1) AS left"
+    people = materialize(patients.selectExpr("id AS patient_id", left).join(entered, "patient_id"))
     # Exposure begins the day after a treatment does, so the visit that led to it is not blamed.
-    spans = reuse(
+    spans = materialize(
         coverage(classified, TREATMENT, study_end).selectExpr(
             *TREATMENT, "date_add(first_day, 1) AS start", "last_day AS stop"
         )
     )
+    acute = visits.where(f"lower(trim(encounterclass)) IN ({literals(ACUTE_CLASSES)})")
     moments = union_all(
         [
             people.selectExpr("patient_id", "entered AS day"),
             spans.selectExpr("patient_id", "explode(array(start, date_add(stop, 1))) AS day"),
-            encounters.where(is_acute()).selectExpr("patient_id", "date(start) AS day", "id"),
+            acute.selectExpr("patient_id", "date(start) AS day", "1 AS events"),
         ]
     )
     following = "nvl(lead(day) OVER (PARTITION BY patient_id ORDER BY day), left)"
-    periods = reuse(
+    periods = materialize(
         moments.groupBy("patient_id", "day")
-        .agg(F.expr("count(id) AS visits"))
+        .agg(F.expr("zeroifnull(max(events)) AS events"))
         .join(people, "patient_id")
         .where("entered <= day AND day < left")
-        .selectExpr("patient_id", "day", f"datediff({following}, day) AS days", "visits")
+        .selectExpr("patient_id", "day", "entered", f"datediff({following}, day) AS days", "events")
     )
+    time = "sum(days * (datediff(day, entered) + days / 2)) / sum(days) / 18262.5D AS time"
     return (
         union_all([periods, join_active(periods, spans, ["patient_id"], "day")])
         .groupBy(*periods.columns)
         .agg(F.expr("sort_array(collect_list(drug_class)) AS classes"))
         .groupBy("patient_id", "classes")
-        .agg(*exprs("sum(days) AS days", "sum(visits) AS visits"))
+        .agg(*exprs("sum(days) AS days", "sum(events) AS events", time))
     )
 
 
@@ -140,32 +145,3 @@ def _class_pairs(rows: DataFrame) -> DataFrame:
     """The pairs among a row's `classes`, whose number the curated list of classes bounds."""
     firsts = rows.selectExpr("*", "posexplode(classes) AS (position, class_a)")
     return firsts.selectExpr("*", "explode(slice(classes, position + 2, size(classes))) AS class_b")
-
-
-def _with_listed_pairs(regimens: DataFrame, listed: DataFrame) -> DataFrame:
-    known = lookup_join(_class_pairs(regimens.select("classes").distinct()), listed, _PAIR)
-    flags = reuse(known.selectExpr("classes", "1D AS has_listed_pair").distinct())
-    return lookup_join(regimens, flags, ["classes"], "left").fillna(0, ["has_listed_pair"])
-
-
-def _with_expected_visits(regimens: DataFrame) -> DataFrame:
-    """Add the `expected` visits: the model's, scaled towards the patient's own total.
-
-    The scaling absorbs frailty that the covariates miss, and with it the shared placeholder record,
-    which is on every drug and has visits all the time.
-    """
-    visits, most_classes = regimens.selectExpr("sum(visits)", "max(size(classes))").first()
-    if not visits or most_classes < 2:
-        return regimens.selectExpr("*", "0D AS expected")
-    steps = [
-        CountVectorizer(inputCol="classes", outputCol="taken"),
-        VectorAssembler(inputCols=["taken", "has_listed_pair", *_HEALTH], outputCol="features"),
-        GeneralizedLinearRegression(
-            family="poisson", labelCol="visits", offsetCol="log_days", regParam=1e-3, tol=1e-3
-        ),
-    ]
-    timed = regimens.selectExpr("*", "ln(days) AS log_days")
-    fitted = Pipeline(stages=steps).fit(timed).transform(timed)
-    own = "OVER (PARTITION BY patient_id)"
-    frailty = f"(sum(visits) {own} + {_PRIOR_VISITS}) / (sum(prediction) {own} + {_PRIOR_VISITS})"
-    return fitted.selectExpr(*regimens.columns, f"prediction * {frailty} AS expected")

@@ -11,6 +11,7 @@ from dosewatch.models import acute_risk, lapse_risk, propensity, reason_codes, s
 from dosewatch.models.class_suggestions import suggest_classes
 from dosewatch.models.classifier import load_model, save_model
 from dosewatch.models.interaction_discovery import discover_interactions
+from dosewatch.operators.joins import union_all
 from dosewatch.plans.locations import classified_fills, open_tables, open_target
 from dosewatch.sources.scratch import materialize
 
@@ -89,9 +90,15 @@ def propensity_weights(
 
 
 def interaction_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unlisted pairs of classes whose joint use brings more acute visits than expected."""
+    """Unlisted pairs of classes whose joint use brings more acute visits than expected.
+
+    Visits that other providers report count too, if the folder has `outside_encounters`.
+    """
     tables = open_tables(spark, data_dir)
-    return discover_interactions(tables, classified_fills(tables))
+    sources = [name for name in ("encounters", "outside_encounters") if name in tables]
+    visits = union_all(tables[n].select("patient_id", "start", "encounterclass") for n in sources)
+    rules = tables["interaction_rules"]
+    return discover_interactions(tables["patients"], visits, classified_fills(tables), rules)
 
 
 def drug_class_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:

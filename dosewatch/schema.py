@@ -191,13 +191,21 @@ TABLES = {
     for table in (PATIENTS, ENCOUNTERS, CONDITIONS, MEDICATIONS, OBSERVATIONS, CAREPLANS, ALLERGIES)
 }
 
+# The feeds of corrections. Where two changes tie in time and id, the later feed here wins.
+FEEDS = ("medication_changes", "manual_changes")
+_FEED_SCHEMA = (
+    "change_id bigint, medication_id bigint, op string, "
+    "changed_at timestamp_ntz, received_at timestamp_ntz, "
+    + ", ".join(f"{field.name} {field.type}" for field in MEDICATIONS.fields[1:])
+)
+
 SCHEMAS = {
     **{name: table.schema for name, table in TABLES.items()},
+    **dict.fromkeys(FEEDS, _FEED_SCHEMA),
     "export_lines": "delivery_id bigint, file_name string, line_no bigint, line_text string",
-    "medication_changes": (
-        "change_id bigint, medication_id bigint, op string, "
-        "changed_at timestamp_ntz, received_at timestamp_ntz, "
-        + ", ".join(f"{field.name} {field.type}" for field in MEDICATIONS.fields[1:])
+    "outside_encounters": (
+        "id bigint, patient_id string, start timestamp_ntz, stop timestamp_ntz, "
+        "encounterclass string, reasondescription string"
     ),
     "drug_keywords": "priority bigint, keyword string, drug_class string",
     "drug_classes": "drug_class string, parent_class string, allowed_gap_days int",

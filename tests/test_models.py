@@ -180,27 +180,39 @@ def test_propensities_are_those_of_newtons_method(spark, awkward_dir, name):
     assert_same_rows(modelling.propensity_weights(spark, data_dir), expected)
 
 
-def test_discovery_finds_a_planted_interaction_and_not_a_risky_drug(spark, tmp_path):
+@pytest.mark.parametrize("shared_visits", [0, 3_000])
+def test_discovery_measures_planted_interactions_and_blames_no_risky_drug(
+    spark, tmp_path, shared_visits
+):
     rng, tables = random.Random(0), defaultdict(list)
     classes = ["alpha", "beta", "gamma", "delta", "risky"]
-    for number in range(900):
+    factors = {("alpha", "beta"): 5, ("alpha", "gamma"): 2, ("delta", "gamma"): 5}
+    for number in range(3_000):
         patient, taken = f"p{number}", set(rng.sample(classes, rng.randint(1, 2)))
         tables["patients"].append((patient, date(1950 + number % 40, 1, 1), day(730).date()))
         tables["encounters"].append((patient, patient, day(0), None, "wellness"))
         for name in sorted(taken):
             fill = (len(tables["medications"]), patient, patient, name, name, day(365))
             tables["medications"].append(fill)
-        interacting = taken in ({"alpha", "beta"}, {"gamma", "delta"})
-        rate = (4 if "risky" in taken else 1) * (5 if interacting else 1)
+        rate = (4 if "risky" in taken else 1) * factors.get(tuple(sorted(taken)), 1)
+        frailty = rng.uniform(0.5, 1.5) * len(taken)
         for offset in range(730):
-            if rng.random() < (rate if offset > 365 else 1) / 400:
+            if rng.random() < frailty * (rate if offset > 365 else 1) / 400:
                 visit = (f"{patient}/{offset}", patient, day(offset), None, "emergency")
                 tables["encounters"].append(visit)
+    tables["patients"].append(("shared", date(1950, 1, 1), day(730).date()))
+    for number, name in enumerate(classes, start=1):
+        tables["medications"].append((-number, "shared", "shared", name, name, day(100 * number)))
+    for number in range(shared_visits):
+        visit = (number, "shared", day(rng.randrange(730)), None, "Emergency ")
+        tables["outside_encounters"].append(visit)
     tables["drug_keywords"] = [(number, name, name) for number, name in enumerate(classes)]
     tables["interaction_rules"] = [(1, "gamma", "delta", "known")]
     pairs = modelling.interaction_discovery(spark, write_tables(tmp_path, tables)).collect()
     assert len(pairs) == 9
-    assert [pair[:2] for pair in pairs if pair.proposed] == [pairs[0][:2]] == [("alpha", "beta")]
+    proposed = {pair[:2]: pair.rate_ratio for pair in pairs if pair.proposed}
+    assert proposed == pytest.approx({pairs[0][:2]: 5, pairs[1][:2]: 2}, rel=0.2)
+    assert list(proposed) == [("alpha", "beta"), ("alpha", "gamma")]
 
 
 def test_suggestions_rest_on_stems_before_indications(spark, tmp_path):
