@@ -36,7 +36,12 @@ def plain_number(value: str) -> str:
 
 def _spelled_out(size: str) -> str:
     """Find the fewest digits that give the double back, and move the point by the exponent."""
-    attempts = f"transform(sequence(0, 16), n -> format_string(concat('%.', n, 'e'), {size}))"
+    rounded = f"transform(sequence(0, 16), n -> format_string(concat('%.', n, 'e'), {size}))"
+    # Doubles lie farther apart above a power of two, so the next decimal up may be the only fit.
+    mantissa = "substring_index(s, 'e', 1)"
+    raised = f"string(bigint(replace({mantissa}, '.')) + 1)"
+    above = f"concat(left({raised}, 1), '.', substring({raised}, 2), substring(s, instr(s, 'e')))"
+    attempts = f"flatten(transform({rounded}, s -> array(s, {above})))"
     digits = "replace(substring_index(s, 'e', 1), '.', '')"
     point = "(int(substring_index(s, 'e', -1)) + 1)"
     plain = f"""CASE

@@ -111,7 +111,7 @@ def test_plain_number_is_the_shortest_decimal(spark):
     values = [1720.0, -0.0004, 1e7, 12345678.9, 2e23, 1e23, 5e-324, 1.7976931348623157e308, 0.001]
     mantissas = [round(rng.uniform(-1, 1), rng.randint(1, 17)) for _ in range(4_000)]
     values += [mantissa * 10 ** (n % 44 - 20) for n, mantissa in enumerate(mantissas)]
-    values += [-7.047075777513194e18, 2.0**62, 2.0**63]
+    values += [-7.047075777513194e18, 2.0**62, 2.0**63, 5.641232424577593e-278]
     values += [struct.unpack("d", struct.pack("Q", rng.getrandbits(62)))[0] for _ in range(300)]
     plain = [format(Decimal(repr(value)), "f") for value in values]
     expected = [text if "." in text else f"{text}.0" for text in plain]
