@@ -18,9 +18,8 @@ from dosewatch.analyses.visits import acute_visits
 from dosewatch.functions.clinical import ALLOWED_GAP_DAYS, adherence_status, gap_days
 from dosewatch.functions.sql import aggregate_to_rows, exprs, literal
 from dosewatch.operators.intervals import count_points
-from dosewatch.operators.joins import lookup_join
 from dosewatch.operators.ordered import accumulate, previous, top_rows
-from dosewatch.operators.skew import reuse
+from dosewatch.sources.scratch import materialize
 
 SERIES = ["patient_id", "code"]
 FILL_ORDER = ["start", "id"]
@@ -46,6 +45,11 @@ class AdherencePolicy:
     def fills_in_scope(self, medications: DataFrame) -> DataFrame:
         return medications.where(f"contains(lower(description), lower({literal(self.form)}))")
 
+    def rejudge(self, pairs: DataFrame) -> DataFrame:
+        """Pairs with their status under this gap limit, whichever they were stored under."""
+        status = adherence_status("max_gap_days", self.gap_days)
+        return pairs.withColumn("adherence_status", F.expr(status))
+
 
 DEFAULT_POLICY = AdherencePolicy()
 
@@ -175,10 +179,10 @@ def by_class_threshold(
 ) -> DataFrame:
     """Judge each pair by its drug class's own limit, so that as-needed drugs are not flagged."""
     described = pairs.selectExpr(*SERIES, "medication AS description", "max_gap_days")
-    classified = with_drug_class(reuse(described), drug_keywords, keep_unclassified=True)
+    classified = with_drug_class(materialize(described), drug_keywords, keep_unclassified=True)
     limits = drug_classes.select("drug_class", "allowed_gap_days")
     allowed = f"nvl(allowed_gap_days, {default_gap_days})"
-    return lookup_join(classified, limits, ["drug_class"], "left").selectExpr(
+    return classified.join(limits, "drug_class", "left").selectExpr(
         *SERIES,
         "description AS medication",
         "drug_class",
@@ -200,7 +204,7 @@ def acute_visits_during_lapses(
         "start AS lapse_end",
         "gap_days",
     )
-    interiors = reuse(lapses).selectExpr(
+    interiors = materialize(lapses).selectExpr(
         "*",
         "lapse_start + INTERVAL 1 MICROSECOND AS start",
         "lapse_end - INTERVAL 1 MICROSECOND AS stop",

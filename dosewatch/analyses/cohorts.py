@@ -13,7 +13,7 @@ from dosewatch.functions.sql import exprs, literal
 from dosewatch.operators.intervals import contains, count_points
 from dosewatch.operators.joins import lookup_join, union_all
 from dosewatch.operators.ordered import number_rows
-from dosewatch.operators.skew import reuse
+from dosewatch.sources.scratch import materialize
 
 
 def first_starts(classified: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def matched_controls(cases: DataFrame, patients: DataFrame, seed: int = 0) -> Da
         "flagged IS TRUE AS is_case",
         f"xxhash64({seed}, id) AS draw",
     )
-    seats = number_rows(reuse(people), [*stratum, "is_case"], ["draw", "id"], "seat")
+    seats = number_rows(materialize(people), [*stratum, "is_case"], ["draw", "id"], "seat")
     couples = seats.groupBy(*stratum, "seat").agg(
         *exprs("max(IF(is_case, id, NULL)) AS case_id", "max(IF(is_case, NULL, id)) AS control_id")
     )
@@ -101,11 +101,11 @@ def self_controlled_rates(
     last_day = f"least(deathdate, {literal(study_end)}) AS left"
     visits = encounters.selectExpr("id", "patient_id", "date(start) AS day", f"{is_acute()} acute")
     visits = lookup_join(visits, patients.selectExpr("id AS patient_id", last_day), ["patient_id"])
-    visits = reuse(visits.where("day <= left"))
+    visits = materialize(visits.where("day <= left"))
     observed = visits.groupBy("patient_id", "left").agg(
         *exprs("min(day) AS entered", "count_if(acute) AS visits")
     )
-    spans = reuse(
+    spans = materialize(
         coverage(classified, TREATMENT, study_end)
         .join(observed, "patient_id")
         .selectExpr(

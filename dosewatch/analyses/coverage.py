@@ -24,7 +24,9 @@ from dosewatch.functions.clinical import (
 )
 from dosewatch.functions.sql import exprs, literal
 from dosewatch.operators.intervals import IS_PROPER
+from dosewatch.operators.joins import lookup_join
 from dosewatch.operators.spans import SPAN_DAYS, merge_spans, overlay_spans, summarise_runs
+from dosewatch.sources.scratch import materialize
 
 TREATMENT = ["patient_id", "drug_class"]
 
@@ -129,7 +131,7 @@ def polypharmacy_periods(
 ) -> DataFrame:
     """The runs of days on which a patient had many distinct products at once."""
     several, excessive = tiers
-    products = _by_patient(coverage(medications, ["patient_id", "code"], study_end))
+    products = coverage(medications, ["patient_id", "code"], study_end)
     crowded = overlay_spans(products, ["patient_id"], drugs="1").where(f"drugs >= {several}")
     periods = summarise_runs(
         crowded,
@@ -147,7 +149,7 @@ def therapeutic_duplication(
 
     A short overlap is usually a change of product, so a period must last `min_days`.
     """
-    products = _by_patient(coverage(classified, [*TREATMENT, "code"], study_end))
+    products = coverage(classified, [*TREATMENT, "code"], study_end)
     doubled = overlay_spans(products, TREATMENT, products="1").where("products > 1")
     return (
         summarise_runs(doubled, TREATMENT, "max(products) AS peak_products")
@@ -166,13 +168,10 @@ def interaction_exposure_days(
     """
     finding = ["patient_id", "rule_id"]
     roles = "explode(IF(in_a AND in_b, array('both'), array(IF(in_a, 'a', 'b'), 'any'))) AS role"
-    products = _by_patient(coverage(classified, [*TREATMENT, "code"], study_end))
-    taken = "collect_set(drug_class) OVER (PARTITION BY patient_id) AS taken"
-    in_roles = (
-        with_rule_sides(products.selectExpr("*", taken), rules)
-        .where("array_contains(taken, partner_class)")
-        .selectExpr("*", roles)
-    )
+    products = materialize(coverage(classified, [*TREATMENT, "code"], study_end))
+    taken = products.selectExpr("patient_id", "drug_class AS partner_class").distinct()
+    with_partner = lookup_join(with_rule_sides(products, rules), taken, taken.columns, "left_semi")
+    in_roles = with_partner.selectExpr("*", roles)
     pieces = overlay_spans(
         merge_spans(in_roles, [*finding, "role", "code"]),
         finding,
@@ -219,8 +218,3 @@ def acute_visit_rates(
         "zeroifnull(count) AS acute_visits",
         f"1000 * {DAYS_PER_YEAR}D * zeroifnull(count) / exposed_days AS rate",
     )
-
-
-def _by_patient(spans: DataFrame) -> DataFrame:
-    """One shuffle for all later steps. Many fills merge into few spans, so no patient is huge."""
-    return spans.repartition("patient_id")

@@ -14,7 +14,7 @@ from dosewatch.operators.components import connected_components
 from dosewatch.operators.hierarchy import ancestors
 from dosewatch.operators.joins import lookup_join
 from dosewatch.operators.keywords import match_keywords
-from dosewatch.operators.skew import reuse
+from dosewatch.sources.scratch import materialize, measure
 
 
 def with_drug_class(
@@ -24,12 +24,12 @@ def with_drug_class(
     matches = _keyword_matches(medications, drug_keywords).groupBy("description")
     classes = matches.agg(F.expr("min_by(drug_class, priority) AS drug_class"))
     how = "left" if keep_unclassified else "inner"
-    return lookup_join(medications, reuse(classes), ["description"], how)
+    return lookup_join(medications, classes, ["description"], how)
 
 
 def codes_per_ingredient(medications: DataFrame, drug_keywords: DataFrame) -> DataFrame:
     """Per keyword: the fills, codes, descriptions and patients it matches, and fills it wins."""
-    matches = reuse(
+    matches = measure(
         _keyword_matches(medications, drug_keywords).selectExpr(
             "description",
             "priority",
@@ -66,7 +66,7 @@ def class_rollup(classified: DataFrame, drug_classes: DataFrame) -> DataFrame:
     members = ancestors(links).selectExpr("node AS member", "ancestor AS drug_class")
     usage = classified.groupBy("patient_id", F.expr("drug_class AS member")).count()
     totals = (
-        lookup_join(usage, members, ["member"])
+        usage.join(members, "member")
         .groupBy("drug_class")
         .agg(
             *exprs(
@@ -83,8 +83,8 @@ def class_rollup(classified: DataFrame, drug_classes: DataFrame) -> DataFrame:
 def code_families(medications: DataFrame) -> DataFrame:
     """Group codes that shared a description, directly or through other codes, into families."""
     labels = medications.selectExpr("code AS node", "description").distinct()
-    links = reuse(labels.selectExpr("node", "lower(trim(description)) AS link"))
-    codes = reuse(
+    links = materialize(labels.selectExpr("node", "lower(trim(description)) AS link"))
+    codes = measure(
         links.select("node")
         .distinct()
         .join(connected_components(links), "node", "left")
@@ -98,8 +98,8 @@ def code_families(medications: DataFrame) -> DataFrame:
     usage = fills.groupBy("family_code").agg(
         *exprs("count(*) AS family_fills", "count(DISTINCT patient_id) AS family_patients")
     )
-    families = lookup_join(codes, usage, ["family_code"])
-    return families.select(*codes.columns, "family_fills", "family_patients")
+    families = codes.rows.join(usage, "family_code")
+    return families.select(*codes.rows.columns, "family_fills", "family_patients")
 
 
 def _keyword_matches(medications: DataFrame, drug_keywords: DataFrame) -> DataFrame:

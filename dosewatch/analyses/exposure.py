@@ -18,19 +18,25 @@ from dosewatch.operators.intervals import (
     contains,
     count_active,
     count_points,
-    join_active,
+    join_in_cells,
     without_overlap,
 )
-from dosewatch.operators.joins import lookup_join, union_all
+from dosewatch.operators.joins import lookup_join, salted_join, union_all
 from dosewatch.operators.ordered import top_rows
-from dosewatch.operators.skew import in_oversized_group, reuse
+from dosewatch.operators.skew import SALT, find_crowds
+from dosewatch.sources.scratch import materialize
 
 COUNT = "concurrent_medication_count"
 
 
-def known_acute_visits(encounters: DataFrame, patients: DataFrame, *details: str) -> DataFrame:
+def known_acute_visits(
+    encounters: DataFrame,
+    patients: DataFrame,
+    *details: str,
+    classes: tuple[str, ...] = ACUTE_CLASSES,
+) -> DataFrame:
     """The acute visits of registered patients, ready to be read several times."""
-    return reuse(of_known_patients(acute_visits(encounters, details), patients))
+    return materialize(of_known_patients(acute_visits(encounters, details, classes), patients))
 
 
 def count_exposures(
@@ -51,9 +57,9 @@ def count_exposed_products(
     product = ["patient_id", *per, "code"]
     fills = medications.selectExpr("id", *product, "start", "stop")
     # Once a code's fills no longer overlap, counting active fills counts distinct codes.
-    supply = reuse(without_overlap(fills, product).drop("code"))
+    supply = materialize(without_overlap(fills, product).drop("code"))
     own = _prescribed_at_visit(visits, medications, [*per, "code"])
-    own = reuse(own.groupBy("encounter_id", "encounter_start", *product).count())
+    own = materialize(own.groupBy("encounter_id", "encounter_start", *product).count())
     # A code drops out if the visit itself prescribed every one of its active fills.
     only_own = count_active(own, fills, product, "encounter_start", "all").where("all = count")
     return _count_net(visits, supply, only_own, per, "products")
@@ -64,9 +70,10 @@ def visit_burden(
     medications: DataFrame,
     patients: DataFrame,
     tiers: tuple[int, int] = POLYPHARMACY_TIERS,
+    classes: tuple[str, ...] = ACUTE_CLASSES,
 ) -> DataFrame:
     """One row per acute visit with an exposure: their number and the visit's `severity`."""
-    visits = known_acute_visits(encounters, patients, "encounterclass")
+    visits = known_acute_visits(encounters, patients, "encounterclass", classes=classes)
     counted = count_exposures(visits, medications, name=COUNT)
     return counted.selectExpr("*", f"{polypharmacy_tier(COUNT, tiers)} AS severity")
 
@@ -80,17 +87,8 @@ def adverse_events(
 ) -> DataFrame:
     """Every exposure with its visit's count and severity, the most burdened visits first."""
     visits = acute_visits(encounters, ["encounterclass"], classes)
-    visits = reuse(of_known_patients(visits, patients, "gender"))
-    crowded = in_oversized_group(medications, ["patient_id"])
-    if crowded is None:
-        listed = _list_then_count(visits, medications)
-    else:
-        # One visit of such a patient can have more exposures than a window should hold.
-        fills = medications.where(crowded)
-        counted = reuse(count_exposures(visits.where(crowded), fills, name=COUNT))
-        ordinary = _list_then_count(visits.where(~crowded), medications.where(~crowded))
-        listed = ordinary.unionByName(_list_exposures(counted, fills))
-    return listed.selectExpr(
+    visits = materialize(of_known_patients(visits, patients, "gender"))
+    return _list_exposures(visits, medications).selectExpr(
         "patient_id",
         "gender",
         "encounter_id",
@@ -125,7 +123,7 @@ def sample_per_tier(burden: DataFrame, size: int = 25, seed: int = 0) -> DataFra
     The visits with the lowest seeded hash are drawn. Spark keeps only `size` per tier in each task
     before it shuffles, so no tier is gathered whole.
     """
-    burden = reuse(burden.select("encounter_id", "patient_id", "severity", COUNT))
+    burden = materialize(burden.select("encounter_id", "patient_id", "severity", COUNT))
     draw = f"PARTITION BY severity ORDER BY xxhash64({seed}, encounter_id), encounter_id"
     drawn = burden.selectExpr("*", f"row_number() OVER ({draw}) AS draw").where(f"draw <= {size}")
     sized = drawn.join(severity_distribution(burden), "severity")
@@ -150,17 +148,26 @@ def top_implicated_drugs(
 
 
 def _list_exposures(visits: DataFrame, medications: DataFrame) -> DataFrame:
+    """The exposures with their visit's count. They are written, since a sort reads them twice."""
     fills = medications.selectExpr(
         "id", "patient_id", "encounter_id AS prescribed_at", "code", "description", "start", "stop"
     )
-    active = join_active(visits, fills, ["patient_id"], "encounter_start")
-    return active.where("prescribed_at != encounter_id")
-
-
-def _list_then_count(visits: DataFrame, medications: DataFrame) -> DataFrame:
-    # With the patient and time in its key, the window can use the partitions of the join.
-    count = "count(*) OVER (PARTITION BY patient_id, encounter_start, encounter_id)"
-    return _list_exposures(visits, medications).selectExpr("*", f"{count} AS {COUNT}")
+    crowds = find_crowds(fills, ["patient_id"])
+    active, cell = join_in_cells(visits, fills, ["patient_id"], "encounter_start", crowds)
+    # With the join's keys in its own, the window can use the partitions of the join.
+    count = f"count(*) OVER (PARTITION BY {', '.join(['patient_id', *cell])}, encounter_id)"
+    listed = materialize(
+        active.where("prescribed_at != encounter_id").selectExpr(
+            *visits.columns, "code", "description", *cell, f"{count} AS {COUNT}"
+        )
+    )
+    if crowds is None:
+        return listed
+    # A visit of a patient with very many fills has so far been counted only within each salt.
+    scattered, part = listed.where(f"{SALT} > 0").drop(COUNT), ["encounter_id", SALT]
+    total = f"sum(count) OVER (PARTITION BY encounter_id) AS {COUNT}"
+    totals = scattered.groupBy(part).count().selectExpr(*part, total)
+    return listed.where(f"{SALT} = 0").unionByName(scattered.join(totals, part))
 
 
 def _count_net(
@@ -171,7 +178,7 @@ def _count_net(
     if per:
         taken = intervals.groupBy(*keys).agg(F.expr("min(start) AS _since"))
         probes = lookup_join(visits, taken, ["patient_id"]).where("_since <= encounter_start")
-        probes = reuse(probes.drop("_since"))
+        probes = materialize(probes.drop("_since"))
     return (
         count_active(probes, intervals, keys, "encounter_start", "_active")
         .where("_active > 0")
@@ -188,4 +195,4 @@ def _prescribed_at_visit(
     key = ["encounter_id", "patient_id"]
     fills = medications.selectExpr("id", *key, "start", "stop", *details)
     starts = visits.selectExpr(*key, "encounter_start")
-    return lookup_join(fills, starts, key).where(contains("encounter_start"))
+    return salted_join(fills, starts, key).where(contains("encounter_start"))

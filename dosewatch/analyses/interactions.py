@@ -19,7 +19,6 @@ from dosewatch.analyses.visits import of_known_patients
 from dosewatch.functions.sql import constant_table, exprs, literal
 from dosewatch.operators.intervals import count_overlaps, count_spanning, join_active
 from dosewatch.operators.joins import lookup_join, union_all
-from dosewatch.operators.skew import reuse
 from dosewatch.schema import SCHEMAS
 from dosewatch.sources.scratch import materialize
 
@@ -89,7 +88,7 @@ def with_rule_sides(rows: DataFrame, rules: DataFrame) -> DataFrame:
         "drug_class = class_a AS in_a",
         "drug_class = class_b AS in_b",
     )
-    return lookup_join(rows, sides, ["drug_class"])
+    return rows.join(sides, "drug_class")
 
 
 def interacting_pairs(
@@ -136,11 +135,11 @@ def drug_interactions(
 ) -> DataFrame:
     """Every interacting pair of a known patient's fills, ordered by risk, then patient."""
     fills = standard_fills(medications, classes).selectExpr(*FILL_COLUMNS, "description")
-    fills = reuse(of_known_patients(fills, patients, "gender"))
+    fills = materialize(of_known_patients(fills, patients, "gender"))
     rules = standard_rules(medications.sparkSession, pairs)
-    return (
-        interacting_pairs(fills, fills, rules, ["description", "gender"])
-        .selectExpr(
+    # Written first, since a sort reads its input twice.
+    found = materialize(
+        interacting_pairs(fills, fills, rules, ["description", "gender"]).selectExpr(
             "patient_id",
             "a.gender",
             "a.description AS medication_a",
@@ -150,15 +149,14 @@ def drug_interactions(
             "interaction_risk",
             "b.id",
         )
-        # The id lets the sort divide one patient's pairs among tasks.
-        .orderBy("interaction_risk", "patient_id", "id")
-        .drop("id")
     )
+    # The id lets the sort divide one patient's pairs among tasks.
+    return found.orderBy("interaction_risk", "patient_id", "id").drop("id")
 
 
 def interactions_from_rules(classified: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per rule and interacting pair of fills, identified by their ids."""
-    fills = reuse(classified.selectExpr(*FILL_COLUMNS))
+    fills = materialize(classified.selectExpr(*FILL_COLUMNS))
     return interacting_pairs(fills, fills, rules).selectExpr(
         "rule_id",
         "a.id AS medication_id_a",
@@ -170,13 +168,15 @@ def interactions_from_rules(classified: DataFrame, rules: DataFrame) -> DataFram
     )
 
 
-def count_interactions(classified: DataFrame, rules: DataFrame) -> DataFrame:
-    """The number of interacting `pairs` per patient and risk, for those who have any.
+def count_interactions(
+    classified: DataFrame, rules: DataFrame, per: Sequence[str] = ("interaction_risk",)
+) -> DataFrame:
+    """The number of interacting `pairs` per patient and risk or rule, for those who have any.
 
     A sweep counts the pairs without forming them. A fill that stops before it starts has no place
     in a sweep; it pairs with the fills that span it, and those are counted apart.
     """
-    fills = reuse(classified.selectExpr(*FILL_COLUMNS))
+    fills = materialize(classified.selectExpr(*FILL_COLUMNS))
     sided = with_rule_sides(fills, rules)
     swept = count_overlaps(sided, ["patient_id", "rule_id"], side="in_a", partner="in_b")
     partner = ["patient_id", "partner_class"]
@@ -187,8 +187,9 @@ def count_interactions(classified: DataFrame, rules: DataFrame) -> DataFrame:
     counts = union_all([swept, count_spanning(inverted, partners, partner)])
     risks = rules.select("rule_id", "interaction_risk")
     return (
-        lookup_join(counts.where("pairs > 0"), risks, ["rule_id"])
-        .groupBy("patient_id", "interaction_risk")
+        counts.where("pairs > 0")
+        .join(risks, "rule_id")
+        .groupBy("patient_id", *per)
         .agg(F.expr("sum(pairs) AS pairs"))
     )
 
@@ -223,7 +224,7 @@ def visits_during_interactions(
     """
     # Codes are counted per class. Only one whose descriptions fall into several is kept apart.
     classes = classified.groupBy("code").agg(F.expr("min(drug_class) != max(drug_class) AS mixed"))
-    mixed = reuse(classes.where("mixed").selectExpr("code", "code AS mixed_code"))
+    mixed = classes.where("mixed").selectExpr("code", "code AS mixed_code")
     kind = "struct(drug_class, mixed_code) AS kind"
     fills = lookup_join(classified, mixed, ["code"], "left").selectExpr(
         "id", "patient_id", "encounter_id", "code", "start", "stop", kind

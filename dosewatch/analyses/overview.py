@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dosewatch.analyses.adherence import LAPSED, adherence_pairs
+from dosewatch.analyses.adherence import DEFAULT_POLICY, LAPSED, AdherencePolicy, adherence_pairs
 from dosewatch.analyses.exposure import COUNT, visit_burden
 from dosewatch.analyses.interactions import count_standard_interactions
 from dosewatch.functions.sql import exprs
@@ -16,7 +16,7 @@ from dosewatch.sources.folder import Tables
 _INPUTS = ("encounters", "medications", "patients")
 
 
-def patient_safety_profile(tables: Tables) -> DataFrame:
+def patient_safety_profile(tables: Tables, policy: AdherencePolicy = DEFAULT_POLICY) -> DataFrame:
     """One row per patient with their adherence, acute visits, interactions and drug allergies."""
     encounters, medications, patients = (tables[name] for name in _INPUTS)
     current_allergies = tables["allergies"].where("category = 'medication' AND stop IS NULL")
@@ -24,7 +24,7 @@ def patient_safety_profile(tables: Tables) -> DataFrame:
     findings = union_all(
         [
             patients.selectExpr("id AS patient_id", "gender"),
-            adherence_pairs(medications, patients).selectExpr(
+            adherence_pairs(medications, patients, policy).selectExpr(
                 "patient_id", f"{LAPSED} AS lapsed", "max_gap_days"
             ),
             visit_burden(encounters, medications, patients).select("patient_id", COUNT),

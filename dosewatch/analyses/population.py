@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from dosewatch.operators.components import connected_components
 from dosewatch.operators.itemsets import count_pairs
 from dosewatch.operators.joins import lookup_join, union_all
-from dosewatch.operators.skew import reuse
+from dosewatch.sources.scratch import materialize
 
 UNKNOWN_ZIP = "00000"
 
 
 def comorbidity_pairs(conditions: DataFrame, min_patients: int = 3) -> DataFrame:
     """Pairs of diagnosis codes that patients share, with their lift over independence."""
-    diagnoses = reuse(conditions.select("patient_id", "code").distinct())
-    prevalence = reuse(diagnoses.groupBy("code").count().where(f"count >= {min_patients}"))
+    diagnoses = materialize(conditions.select("patient_id", "code").distinct())
+    prevalence = materialize(diagnoses.groupBy("code").count().where(f"count >= {min_patients}"))
     # A rarer code cannot be part of a reported pair. The code list bounds a patient's array.
     code_sets = (
         lookup_join(diagnoses, prevalence, ["code"], "left_semi")

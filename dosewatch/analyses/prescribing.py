@@ -12,7 +12,6 @@ from dosewatch.functions.sql import exprs, literal
 from dosewatch.operators.intervals import IS_PROPER, join_active
 from dosewatch.operators.joins import lookup_join
 from dosewatch.operators.keywords import match_keywords
-from dosewatch.operators.skew import reuse
 from dosewatch.operators.spans import merge_spans
 
 # Reaction severities, the worst first.
@@ -39,9 +38,9 @@ def allergy_conflicts(allergies: DataFrame, medications: DataFrame) -> DataFrame
         "start AS medication_start",
         "date(start) AS day",
     )
-    allergens = reuse(drug_allergies.select("allergen").distinct())
+    allergens = drug_allergies.select("allergen").distinct()
     products = fills.select("medication").distinct()
-    ingredients = reuse(match_keywords(products, "medication", allergens, "allergen"))
+    ingredients = match_keywords(products, "medication", allergens, "allergen")
     suspects = lookup_join(fills, ingredients, ["medication"])
     return join_active(suspects, drug_allergies, ["patient_id", "allergen"], "day").selectExpr(
         "allergy_id",

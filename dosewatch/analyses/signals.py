@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from dosewatch.analyses.exposure import count_exposures
 from dosewatch.operators.itemsets import frequent_itemsets
 from dosewatch.operators.joins import lookup_join
-from dosewatch.operators.skew import reuse
+from dosewatch.sources.scratch import materialize
 
 
 def drug_event_signals(visits: DataFrame, classified: DataFrame, min_reports: int = 3) -> DataFrame:
@@ -22,11 +22,11 @@ def drug_event_signals(visits: DataFrame, classified: DataFrame, min_reports: in
     """
     visits = visits.withColumnRenamed("reasondescription", "reason").where("reason IS NOT NULL")
     exposed = count_exposures(visits, classified, per=["drug_class"])
-    cells = reuse(exposed.groupBy("drug_class", "reason").agg(F.expr("count(*) AS a")))
+    cells = materialize(exposed.groupBy("drug_class", "reason").agg(F.expr("count(*) AS a")))
     with_class = cells.groupBy("drug_class").agg(F.expr("sum(a) AS with_class"))
     with_reason = visits.groupBy("reason").agg(F.expr("count(*) AS with_reason"))
     return (
-        lookup_join(cells.where(f"a >= {min_reports}"), reuse(with_class), ["drug_class"])
+        lookup_join(cells.where(f"a >= {min_reports}"), with_class, ["drug_class"])
         .join(with_reason, "reason")
         .withColumn("visits", visits.selectExpr("count(*)").scalar())
         .selectExpr(

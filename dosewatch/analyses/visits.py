@@ -13,7 +13,7 @@ from dosewatch.functions.sql import exprs, literal
 from dosewatch.operators.intervals import count_active, without_overlap
 from dosewatch.operators.joins import lookup_join
 from dosewatch.operators.ordered import as_of_join
-from dosewatch.operators.skew import reuse
+from dosewatch.sources.scratch import materialize
 
 FOLLOW_UP_DAYS = 30
 
@@ -95,8 +95,8 @@ def readmissions(
     )
     fills = medications.select("id", "patient_id", "code", "start", "stop")
     # Once a code's fills no longer overlap, counting active fills counts distinct codes.
-    supply = reuse(without_overlap(fills, ["patient_id", "code"]).drop("code"))
-    discharged = reuse(count_active(stays, supply, ["patient_id"], "discharge", "drugs"))
+    supply = materialize(without_overlap(fills, ["patient_id", "code"]).drop("code"))
+    discharged = materialize(count_active(stays, supply, ["patient_id"], "discharge", "drugs"))
     followed = as_of_join(
         discharged,
         acute_visits(encounters),
@@ -130,7 +130,7 @@ def vitals_before_acute_visits(encounters: DataFrame, observations: DataFrame) -
         .drop("known_since")
     )
     latest = as_of_join(
-        reuse(wanted), readings, series, "encounter_start", ["reading_date", "observation_id"]
+        materialize(wanted), readings, series, "encounter_start", ["reading_date", "observation_id"]
     )
     reading = ["observation_id", "reading_date", "value_numeric", "units"]
     return latest.select("encounter_id", "code", "patient_id", *reading)

@@ -7,7 +7,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
-from typing import get_args, get_type_hints
+from typing import get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,7 +31,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     source = open_tables(spark, options["data_dir"])
     if not source.exists():
         raise SystemExit(f"There is no folder {source.path}")
-    size_shuffles(spark, sum(map(source.size, source.table_names())) or source.size())
+    # A stream's state keeps its first number of partitions, however far it outgrows this input.
+    if "state_partitions" not in options:
+        size_shuffles(spark, sum(map(source.size, source.table_names())) or source.size())
     result = job(spark, **options)
     if output is None:
         result.show(rows, truncate=60)
@@ -85,4 +87,5 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
         elif kind in _PARSERS:
             about = None if default is None else f"default: {default}"
-            command.add_argument(flag, type=_PARSERS[kind], default=default, help=about)
+            many = "+" if get_origin(hints[name]) is tuple else None
+            command.add_argument(flag, type=_PARSERS[kind], nargs=many, default=default, help=about)

@@ -6,18 +6,24 @@ with every required column; per medication, the one made last wins.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 
-from dosewatch.operators.joins import lookup_join, union_all
+from dosewatch.operators.joins import union_all
 from dosewatch.operators.ordered import accumulate, number_rows, previous
-from dosewatch.operators.skew import reuse
-from dosewatch.schema import MEDICATIONS
+from dosewatch.schema import FEEDS, MEDICATIONS
+from dosewatch.sources.folder import Folder
+from dosewatch.sources.scratch import materialize, measure
 
 VALUES = MEDICATIONS.columns[1:]
 CHANGE_ORDER = ["changed_at", "change_id"]
 # A state is a row of the table with the change that made it. A deleted row stays as a marker.
 STATE_SCHEMA = f"{MEDICATIONS.schema}, changed_at timestamp_ntz, change_id bigint, deleted boolean"
 
+# The winning changes that the medications of a release, or its results, already reflect.
+APPLIED = "applied_changes"
+
 _IS_COMPLETE = " AND ".join(f"{f.name} IS NOT NULL" for f in MEDICATIONS.fields[1:] if f.required)
 _COUNTS = f"(op = 'delete' OR (op = 'upsert' AND {_IS_COMPLETE}))"
 
@@ -33,9 +39,9 @@ def winning_changes(changes: DataFrame) -> DataFrame:
     return latest_states(_changed_states(changes))
 
 
-def latest_states(states: DataFrame) -> DataFrame:
+def latest_states(states: DataFrame, order: Sequence[str] = CHANGE_ORDER) -> DataFrame:
     """The last state of each id. Each task keeps one row per id before the shuffle."""
-    newest_first = "PARTITION BY id ORDER BY changed_at DESC, change_id DESC"
+    newest_first = "PARTITION BY id ORDER BY " + ", ".join(f"{column} DESC" for column in order)
     ranked = states.selectExpr("*", f"row_number() OVER ({newest_first}) AS recency")
     return ranked.where("recency = 1").drop("recency")
 
@@ -58,26 +64,38 @@ def visible_rows(states: DataFrame) -> DataFrame:
 
 def apply_states(medications: DataFrame, states: DataFrame) -> DataFrame:
     """The table with `states` in place of their ids' rows. Few states mean no shuffle of it."""
-    untouched = lookup_join(medications, states.select("id"), ["id"], "left_anti")
+    untouched = medications.join(measure(states.select("id")).for_join(), "id", "left_anti")
     return visible_rows(initial_states(untouched).unionByName(states))
 
 
-def apply_changes(medications: DataFrame, changes: DataFrame) -> DataFrame:
-    """The corrected table, with `last_change_id`."""
-    return apply_states(medications, reuse(winning_changes(changes)))
+def apply_feeds(tables: Folder, feeds: Mapping[str, DataFrame], release: Folder) -> DataFrame:
+    """Write the corrected medications, and the messages that did not count; return the table.
+
+    The winning changes, deletes included, are written beside it and compete with every later feed.
+    Feeds therefore give the same table in any order, and one that is applied again changes nothing.
+    """
+    rivals = [tables[APPLIED]] if APPLIED in tables else []
+    rejected = []
+    for name, feed in feeds.items():
+        rivals.append(_changed_states(feed).selectExpr("*", f"{FEEDS.index(name)} AS precedence"))
+        rejected.append(rejected_changes(feed).selectExpr("*", f"'{name}' AS feed"))
+    release.write("rejected_changes", union_all(rejected))
+    won = release.write(APPLIED, latest_states(union_all(rivals), [*CHANGE_ORDER, "precedence"]))
+    return release.write("medications", apply_states(tables["medications"], won.drop("precedence")))
 
 
 def versions(medications: DataFrame, changes: DataFrame) -> DataFrame:
     """Every version of each medication, valid from the change that made it until the next."""
-    changed = reuse(_changed_states(changes).distinct())
-    stored, touched = initial_states(medications), changed.select("id").distinct()
-    sequences = union_all([lookup_join(stored, touched, ["id"], "left_semi"), changed])
+    changed = materialize(_changed_states(changes).distinct())
+    stored = initial_states(medications)
+    touched = measure(changed.select("id").distinct()).for_join()
+    sequences = materialize(union_all([stored.join(touched, "id", "left_semi"), changed]))
     # A stored row has no change time, and a null sorts before every change.
     dated = accumulate(
-        reuse(sequences), ["id"], CHANGE_ORDER, descending=True, valid_to=previous("changed_at")
+        sequences, ["id"], CHANGE_ORDER, descending=True, valid_to=previous("changed_at")
     )
-    numbered = number_rows(reuse(dated.where("NOT deleted")), ["id"], CHANGE_ORDER, "earlier")
-    return union_all([numbered, lookup_join(stored, touched, ["id"], "left_anti")]).selectExpr(
+    numbered = number_rows(materialize(dated.where("NOT deleted")), ["id"], CHANGE_ORDER, "earlier")
+    return union_all([numbered, stored.join(touched, "id", "left_anti")]).selectExpr(
         "id AS medication_id",
         "int(zeroifnull(earlier) + 1) AS version",
         "change_id",

@@ -10,14 +10,11 @@ from dosewatch.analyses.adherence import (
     AdherencePolicy,
     adherence_pairs,
 )
-from dosewatch.corrections.changes import apply_states, latest_states, winning_changes
+from dosewatch.corrections.changes import APPLIED, apply_states, latest_states, winning_changes
 from dosewatch.operators.joins import lookup_join, union_all
 from dosewatch.sources.patched import PatchedTable
 from dosewatch.sources.releases import Releases
-from dosewatch.sources.scratch import materialize
-
-# The winning changes that a release's results already reflect.
-_APPLIED = "applied_changes"
+from dosewatch.sources.scratch import materialize, measure
 
 
 def stored_adherence(target: Releases) -> PatchedTable:
@@ -49,17 +46,17 @@ def refresh_adherence(
     published if no change is new.
     """
     winners, last_release = winning_changes(changes), target.latest()
-    applied = last_release[_APPLIED] if _APPLIED in last_release else winners.where("false")
+    applied = last_release[APPLIED] if APPLIED in last_release else winners.where("false")
     current = materialize(latest_states(applied.unionByName(winners)))
-    fresh = current.join(applied, ["id", "change_id"], "left_anti").select("id")
-    if fresh.isEmpty():
+    fresh = measure(current.join(applied, ["id", "change_id"], "left_anti").select("id"))
+    if not fresh.count:
         return
     with target.draft() as release:
         # A fill can move between patients, so both its old and its new owner are redone.
         owners = union_all(t.select("id", "patient_id") for t in (medications, applied, current))
-        touched = lookup_join(owners, fresh, ["id"], "left_semi").select("patient_id")
+        touched = owners.join(fresh.for_join(), "id", "left_semi").select("patient_id")
         affected = materialize(touched.dropna().distinct())
         corrected = apply_states(medications, current)
         fills = lookup_join(corrected, affected, ["patient_id"], "left_semi")
         stored_adherence(target).update(affected, adherence_pairs(fills, patients, policy), release)
-        release.write(_APPLIED, current)
+        release.write(APPLIED, current)

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 
 from dosewatch.functions import csv_text
 from dosewatch.functions.sql import exprs, literal, once
-from dosewatch.ingest.records import FILE, PLACE, header_names, loaded_columns, of_tables, per_file
+from dosewatch.ingest.records import PLACE, header_names, of_tables, per_file
 from dosewatch.operators.joins import lookup_join
-from dosewatch.operators.skew import reuse
 from dosewatch.schema import TABLES, TEXT, Table
+from dosewatch.sources.export import FILE
+from dosewatch.sources.export_columns import loaded_columns
 
 ALL_TABLES = tuple(TABLES.values())
 # The tables whose primary key comes from the export.
@@ -73,7 +74,7 @@ def duplicate_ids(records: DataFrame) -> DataFrame:
 def duplicate_id_faults(records: DataFrame) -> DataFrame:
     """One `duplicate_id` fault for every record that shares its Id, the first one too."""
     ids, key = _record_ids(records, KEYED_TABLES), ["file_name", "record_id"]
-    repeated = reuse(ids.groupBy(*key).count().where("count > 1"))
+    repeated = ids.groupBy(*key).count().where("count > 1")
     return lookup_join(ids, repeated, key, "left_semi").selectExpr(
         *PLACE, "'Id' AS column_name", "'duplicate_id' AS fault"
     )

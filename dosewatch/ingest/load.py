@@ -16,19 +16,12 @@ from pyspark.sql import functions as F
 from dosewatch.functions.sql import exprs
 from dosewatch.ingest import constraints
 from dosewatch.ingest.constraints import ALL_TABLES
-from dosewatch.ingest.records import (
-    FILE,
-    PLACE,
-    export_files,
-    of_tables,
-    parse_records,
-    typed_columns,
-)
+from dosewatch.ingest.records import PLACE, of_tables, parse_records, typed_columns
 from dosewatch.operators.joins import lookup_join, union_all
 from dosewatch.operators.ordered import accumulate, number_rows, total
-from dosewatch.operators.skew import reuse
 from dosewatch.parallel import run_together
 from dosewatch.schema import Table
+from dosewatch.sources.export import FILE, Export
 from dosewatch.sources.folder import Folder
 from dosewatch.sources.scratch import materialize
 
@@ -40,29 +33,51 @@ MANIFEST = "load_manifest"
 FAULTS = "load_faults"
 
 
-def load_table(lines: DataFrame, table: Table, output: Folder) -> DataFrame:
+def load_table(export: Export, table: Table, output: Folder) -> DataFrame:
     """Write one typed table, with its manifest and faults, and return the manifest.
 
     Each file loads whole or not at all. Types, required columns, lengths and the primary key are
     checked; foreign keys are not.
     """
-    return _load(lines, [table], output, whole_deliveries=False)
+    return _load(export, [table], output, whole_deliveries=False)
 
 
-def load_deliveries(lines: DataFrame, output: Folder) -> DataFrame:
+def load_deliveries(export: Export, output: Folder) -> DataFrame:
     """Write all seven typed tables, with their manifest and faults, and return the manifest.
 
     A delivery loads only if all its files are there and no record breaks a constraint, so the
     tables never hold an event without its patient or visit.
     """
-    return _load(lines, ALL_TABLES, output, whole_deliveries=True)
+    return _load(export, ALL_TABLES, output, whole_deliveries=True)
+
+
+def load_good_records(export: Export, table: Table, output: Folder) -> DataFrame:
+    """Write one typed table without its bad records, and their faults; return the table.
+
+    A bad record does not refuse its file. Keys are not checked, and assigned ids count the good
+    records from 1, by delivery and line.
+    """
+    faults = f"{constraints.record_faults(table)} AS faults"
+    checked = materialize(parse_records(export, [table]).selectExpr("*", faults))
+    output.write(FAULTS, checked.selectExpr(*PLACE, "inline(faults)"))
+    rows = checked.where("size(faults) = 0").selectExpr(*PLACE, *typed_columns(table))
+    if table.numbered:
+        rows = number_rows(rows, ["file_name"], ["delivery_id", "line_no"], "rows_before")
+        rows = rows.selectExpr("*", "1 + rows_before AS id")
+    written = output.write(table.name, rows.select(*table.columns))
+    bad, records = checked.selectExpr("count_if(size(faults) > 0)", "count(*)").first()
+    log.info("Loaded %d rows into %s", records - bad, table.name)
+    if bad:
+        log.warning("Set aside %d records; see %s", bad, output.table_path(FAULTS))
+    return written
 
 
 def _load(
-    lines: DataFrame, tables: Sequence[Table], output: Folder, whole_deliveries: bool
+    export: Export, tables: Sequence[Table], output: Folder, whole_deliveries: bool
 ) -> DataFrame:
-    records = materialize(parse_records(lines, tables), partition_by="file_name")
-    files = reuse(export_files(lines))
+    records = materialize(parse_records(export, tables), partition_by="file_name")
+    sizes = records.groupBy(*FILE).agg(F.expr("count(*) AS records"))
+    files = materialize(export.files.join(sizes, FILE, "left").fillna(0, ["records"]))
     expected = _expected_files(files, tables)
     found = [constraints.field_faults(records, tables), constraints.absent_columns(files, tables)]
     if not all(table.numbered for table in tables):
@@ -77,7 +92,7 @@ def _load(
     faults = output.write(FAULTS, union_all(found))
     manifest = output.write(MANIFEST, _manifest(expected, faults))
     jobs = {table.name: partial(_write_table, records, manifest, table, output) for table in tables}
-    run_together(lines.sparkSession, {**jobs, "report": partial(_report, manifest, output)})
+    run_together(output.spark, {**jobs, "report": partial(_report, manifest, output)})
     return manifest
 
 
@@ -104,7 +119,7 @@ def _manifest(expected: DataFrame, faults: DataFrame) -> DataFrame:
         .selectExpr("*", "IF(refused, 0, records) AS rows_loaded")
     )
     counted = accumulate(
-        reuse(judged), ["table_name"], ["delivery_id"], rows_before=total("rows_loaded")
+        materialize(judged), ["table_name"], ["delivery_id"], rows_before=total("rows_loaded")
     )
     return counted.selectExpr(
         "delivery_id",

@@ -9,38 +9,21 @@ columns of their own, so that checking them does not mean reading all fields.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dosewatch.functions import csv_text
 from dosewatch.functions.sql import literal, literals, once
 from dosewatch.operators.joins import lookup_join
-from dosewatch.operators.skew import reuse, spread
 from dosewatch.schema import ID_LENGTH, NUMBER, SERIAL, TEXT, Field, Table
+from dosewatch.sources.export import FILE, Export
+from dosewatch.sources.export_columns import KEY_HEADERS, SPLIT_VALUE, header_of, loaded_columns
+from dosewatch.sources.scratch import Measured
 
-FILE = ["delivery_id", "file_name"]
 PLACE = [*FILE, "line_no"]
 IS_RECORD = "line_no > 1 AND line_text != ''"
 
-# The header names of the keys. Any other column's is its stored name in upper case.
-KEY_HEADERS = {"id": "Id", "patient_id": "PATIENT", "encounter_id": "ENCOUNTER"}
-
 _LINE_FIELDS = once(csv_text.split_line("line_text"))
-# A reading is exported as one value of mixed type, with a tag that says which.
-_SPLIT_VALUE = ("value_numeric", "value_text")
-_TAGGED_VALUE = (Field("VALUE"), Field("TYPE"))
-
-
-def loaded_columns(table: Table) -> list[Field]:
-    """The columns that a table's file must have, under their header names."""
-    plain = [
-        replace(field, name=_header(field))
-        for field in table.fields
-        if field.type != SERIAL and field.name not in _SPLIT_VALUE
-    ]
-    return [*plain, *_TAGGED_VALUE] if "value_text" in table.columns else plain
 
 
 def per_file(tables: Sequence[Table], expression: Callable[[Table], str]) -> str:
@@ -54,44 +37,32 @@ def of_tables(rows: DataFrame, tables: Sequence[Table]) -> DataFrame:
     return rows.where(f"file_name IN ({literals(table.file_name for table in tables)})")
 
 
-def headers(lines: DataFrame) -> DataFrame:
-    """The `header` of each file that has one, as an array of names."""
-    return lines.where("line_no = 1").selectExpr(*FILE, f"{_LINE_FIELDS} AS header")
-
-
-def split_records(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+def split_records(lines: DataFrame, layouts: DataFrame | Measured) -> DataFrame:
     """Each record with the `texts` of all its fields, and its file's row of `layouts` or nulls."""
-    records = spread(lines.where(IS_RECORD), *FILE, "line_no div 2000")
-    described = lookup_join(records, layouts, FILE, "left")
+    described = lookup_join(lines.where(IS_RECORD), layouts, FILE, "left")
     return described.selectExpr("* EXCEPT (line_text)", f"{_LINE_FIELDS} AS texts")
 
 
-def export_files(lines: DataFrame) -> DataFrame:
-    """One row per delivered file, with its `header`, if any, and its number of `records`."""
-    sizes = lines.groupBy(*FILE).agg(F.expr(f"count_if({IS_RECORD}) AS records"))
-    return sizes.join(headers(lines), FILE, "left")
-
-
 def header_names(tables: Sequence[Table]) -> str:
     """SQL for the names of the loaded columns of a row's file."""
     return per_file(tables, lambda t: f"array({literals(c.name for c in loaded_columns(t))})")
 
 
-def parse_records(lines: DataFrame, tables: Sequence[Table]) -> DataFrame:
+def parse_records(export: Export, tables: Sequence[Table]) -> DataFrame:
     """The records of these tables' files, all in one pass.
 
     `absent` names the loaded columns that the file's header lacks; their fields are null. In a
     file without a header, `absent` and `fields` are null themselves.
     """
-    lines, names = of_tables(lines, tables), header_names(tables)
-    layouts = headers(lines).selectExpr(
+    names = header_names(tables)
+    layouts = of_tables(export.files, tables).selectExpr(
         *FILE,
         f"transform({names}, name -> int(array_position(header, name)) - 1) AS positions",
         f"array_except({names}, header) AS absent",
     )
     fields = f"transform(positions, p -> {csv_text.null_if_marker('get(texts, p)')})"
     return (
-        split_records(lines, reuse(layouts))
+        split_records(of_tables(export.lines, tables), layouts)
         .selectExpr(*PLACE, "absent", f"{once(fields)} AS fields")
         .selectExpr("*", *(_key_column(tables, header) for header in KEY_HEADERS.values()))
     )
@@ -101,9 +72,9 @@ def typed_columns(table: Table) -> list[str]:
     """SQL for the stored columns of a faultless record, except an id that the loader assigns."""
 
     def value(field: Field) -> str:
-        if field.name in _SPLIT_VALUE:
+        if field.name in SPLIT_VALUE:
             return _split_value(table)[field.name]
-        text = _field_text(table, _header(field))
+        text = _field_text(table, header_of(field))
         if field.type == TEXT:
             return csv_text.cut_padding(text, field.limit)
         return csv_text.convert(text, field.type)
@@ -134,7 +105,3 @@ def _split_value(table: Table) -> dict[str, str]:
         "value_numeric": f"IF({is_numeric} AND {readable}, {number}, NULL)",
         "value_text": f"IF({is_numeric}, NULL, {text})",
     }
-
-
-def _header(field: Field) -> str:
-    return KEY_HEADERS.get(field.name, field.name.upper())

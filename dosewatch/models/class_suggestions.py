@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from dosewatch.analyses.drugs import with_drug_class
 from dosewatch.functions.sql import exprs, literal
 from dosewatch.operators.joins import lookup_join, union_all
-from dosewatch.operators.skew import reuse
 from dosewatch.sources.scratch import materialize
 
 MIN_STEM_LENGTH = 4
@@ -30,7 +29,7 @@ def suggest_classes(
     a `new_stem` shared only with other unclassified ingredients, which suggests a new class, or
     similar `indications`. `closest_class` and `similarity` always give the latter's view.
     """
-    usage = reuse(medications.groupBy("description", "reasoncode").count())
+    usage = materialize(medications.groupBy("description", "reasoncode").count())
     usage = materialize(with_drug_class(usage, drug_keywords, keep_unclassified=True))
     products = materialize(_with_ingredient(usage))
     suggestions = products.join(_by_stem(products, drug_keywords), "keyword", "left").join(

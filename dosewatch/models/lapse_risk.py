@@ -23,7 +23,7 @@ from dosewatch.functions.sql import literal
 from dosewatch.models.classifier import train_risk_model, with_risk
 from dosewatch.operators.joins import lookup_join
 from dosewatch.operators.ordered import accumulate, previous, total
-from dosewatch.operators.skew import reuse
+from dosewatch.sources.scratch import materialize
 
 TRAINED_UNTIL = date(2022, 1, 1)
 
@@ -58,11 +58,11 @@ def describe_fills(
     )
     fills = _with_gap_counts(fills, SERIES, "treatment")
     fills = accumulate(
-        reuse(fills), SERIES, FILL_ORDER, descending=True, next_start=previous("start")
+        materialize(fills), SERIES, FILL_ORDER, descending=True, next_start=previous("start")
     )
     fills = _with_gap_counts(fills, ["patient_id"], "patient")
     people = patients.selectExpr("id AS patient_id", "birthdate", "gender", "income")
-    return lookup_join(reuse(fills), people, ["patient_id"], "left").selectExpr(
+    return lookup_join(materialize(fills), people, ["patient_id"], "left").selectExpr(
         "*", f"{gap_days('stop', 'next_start')} > {policy.gap_days} AS lapsed"
     )
 
@@ -82,7 +82,7 @@ def score(described: DataFrame, model: PipelineModel) -> DataFrame:
 def _with_gap_counts(fills: DataFrame, keys: list[str], scope: str) -> DataFrame:
     """Add `<scope>_gaps` and `<scope>_lapses`, up to and including the gap before this fill."""
     counted = accumulate(
-        reuse(fills),
+        materialize(fills),
         keys,
         FILL_ORDER,
         gaps=total("int(gap_days IS NOT NULL)"),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from dosewatch.functions.sql import literal
 from dosewatch.operators.joins import lookup_join
-from dosewatch.operators.skew import reuse
+from dosewatch.sources.scratch import Measured, materialize, measure
 
 TRAINED_UNTIL = date(2023, 1, 1)
 
@@ -32,18 +32,17 @@ def impute_reason_codes(
     """Learn from the fills with a reason that started before `until`, and predict all others."""
     is_training = f"reasoncode IS NOT NULL AND date(start) < {literal(until)}"
     training, others = medications.where(is_training), medications.where(f"NOT ({is_training})")
-    uses = reuse(training.groupBy("code", "reasoncode").count())
-    treatments = reuse(others.select(*_TREATMENT).distinct())
+    uses = measure(training.groupBy("code", "reasoncode").count())
+    treatments = materialize(others.select(*_TREATMENT).distinct())
 
     habits = training.groupBy(*_TREATMENT).agg(F.expr("max_by(reasoncode, (start, id)) AS habit"))
     plausible = _diagnosed_uses(treatments, uses, conditions)
-    overall = _most_frequent(uses.groupBy("reasoncode").agg(F.expr("sum(count) AS count")), [], "_")
+    reasons = uses.rows.groupBy("reasoncode").agg(F.expr("sum(count) AS count"))
+    overall = _most_frequent(reasons, [], "_")
     evidence = treatments.join(habits, _TREATMENT, "left").join(
         _most_frequent(plausible, _TREATMENT, "diagnosed"), _TREATMENT, "left"
     )
-    guesses = lookup_join(
-        reuse(evidence), _most_frequent(uses, ["code"], "usual"), ["code"], "left"
-    ).select(
+    guesses = evidence.join(_most_frequent(uses.rows, ["code"], "usual"), "code", "left").select(
         *_TREATMENT,
         F.coalesce("habit", "diagnosed", "usual", overall.scalar()).alias("predicted_reasoncode"),
     )
@@ -51,7 +50,7 @@ def impute_reason_codes(
     return lookup_join(fills, guesses, _TREATMENT).drop(*_TREATMENT)
 
 
-def _diagnosed_uses(treatments: DataFrame, uses: DataFrame, conditions: DataFrame) -> DataFrame:
+def _diagnosed_uses(treatments: DataFrame, uses: Measured, conditions: DataFrame) -> DataFrame:
     """Each treatment with those of its product's `uses` that the patient has been diagnosed with.
 
     Most patients have a few diagnoses, so these are the candidates. For one with many, such as a
@@ -59,7 +58,7 @@ def _diagnosed_uses(treatments: DataFrame, uses: DataFrame, conditions: DataFram
     """
     diagnoses = conditions.selectExpr("patient_id", "code AS reasoncode").distinct()
     has_many = f"count(*) OVER (PARTITION BY patient_id) > {MANY_DIAGNOSES} AS has_many"
-    diagnoses = reuse(diagnoses.selectExpr("*", has_many))
+    diagnoses = materialize(diagnoses.selectExpr("*", has_many))
     few, many = diagnoses.where("NOT has_many"), diagnoses.where("has_many")
     by_diagnosis = lookup_join(treatments.join(few, "patient_id"), uses, ["code", "reasoncode"])
     by_use = lookup_join(treatments.join(many, "patient_id", "left_semi"), uses, ["code"])

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from dosewatch.functions.sql import exprs, literal
 from dosewatch.operators.joins import lookup_join
-from dosewatch.operators.skew import reuse
 from dosewatch.sources.scratch import materialize
 
 _EVERY_CODE = 2**31 - 1
@@ -23,7 +22,7 @@ _EVERY_CODE = 2**31 - 1
 def patient_segments(conditions: DataFrame, segments: int = 6, seed: int = 0) -> DataFrame:
     """Each diagnosed patient's `segment`, and their squared `distance` from its mean."""
     codes = conditions.groupBy("patient_id").agg(F.expr("sort_array(collect_set(code)) AS codes"))
-    patients = reuse(codes.selectExpr("*", "sha1(to_json(codes)) AS mix"))
+    patients = materialize(codes.selectExpr("*", "sha1(to_json(codes)) AS mix"))
     mixes = materialize(patients.groupBy("mix", "codes").agg(F.expr("count(*) AS patients")))
     # With no more mixes than segments there is nothing to cluster: each gets one of its own.
     few = mixes.count() <= segments
@@ -69,5 +68,5 @@ def _distances(assigned: DataFrame) -> DataFrame:
         .selectExpr("*", f"sum(mean * mean) {in_segment} AS squared_norm")
     )
     distance = "greatest(1 - 2 * sum(entry * mean) + max(squared_norm), 0D) AS distance"
-    matched = lookup_join(entries, reuse(means), ["segment", "code"])
+    matched = lookup_join(entries, means, ["segment", "code"])
     return matched.groupBy("mix", "segment").agg(F.expr(distance))

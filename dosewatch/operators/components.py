@@ -7,13 +7,14 @@ by a constant factor per step, so even a long chain takes a logarithmic number o
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dosewatch.functions.sql import exprs
 from dosewatch.operators.joins import lookup_join
-from dosewatch.operators.skew import reuse
-from dosewatch.sources.scratch import materialize
+from dosewatch.sources.scratch import Measured, materialize, measure
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -25,19 +26,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = materialize(_star_edges(links))
     merges = []
     while True:
-        merge = reuse(_lowest_neighbours(edges, seed=len(merges)))
+        merge = measure(_lowest_neighbours(edges, seed=len(merges)))
         merges.append(merge)
         edges = materialize(_contract(edges, merge))
         if edges.isEmpty():
             break
     roots = merges.pop()
     for merge in reversed(merges):
-        roots = reuse(_follow(merge, "parent", roots))
-    roots = materialize(roots)
-    names = roots.groupBy("parent").agg(
+        roots = measure(_follow(merge.rows, "parent", roots))
+    names = roots.rows.groupBy("parent").agg(
         *exprs("min(node) AS component", "count(*) AS component_size")
     )
-    return lookup_join(roots, names, ["parent"]).drop("parent")
+    return lookup_join(roots.rows, names, ["parent"]).drop("parent")
 
 
 def _star_edges(links: DataFrame) -> DataFrame:
@@ -56,13 +56,13 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, merge: Measured) -> DataFrame:
     moved = _follow(_follow(edges, "low", merge), "high", merge).where("low != high")
     return moved.selectExpr("least(low, high) AS low", "greatest(low, high) AS high").distinct()
 
 
-def _follow(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
+def _follow(rows: DataFrame, column: str, merge: Measured) -> DataFrame:
     """Replace the vertex in `column` by the one it was merged into, if any."""
-    targets = merge.selectExpr(f"node AS {column}", "parent AS _target")
-    moved = lookup_join(rows, targets, [column], "left")
+    targets = merge.rows.selectExpr(f"node AS {column}", "parent AS _target")
+    moved = lookup_join(rows, replace(merge, rows=targets), [column], "left")
     return moved.withColumn(column, F.coalesce("_target", column)).drop("_target")

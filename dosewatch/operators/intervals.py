@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dosewatch.functions.sql import exprs
-from dosewatch.operators.joins import salt_oversized_keys, union_all
+from dosewatch.operators.joins import union_all
 from dosewatch.operators.ordered import accumulate, greatest, least, total
-from dosewatch.operators.skew import find_slices, in_oversized_group, is_small, slice_rows, spread
+from dosewatch.operators.skew import SALT, SLICE, Crowds, find_crowds, row_hash, slice_rows
 
 IS_PROPER = "(stop IS NULL OR start <= stop)"
 
@@ -36,28 +36,33 @@ def contains(at: str) -> str:
 
 
 def join_active(points: DataFrame, intervals: DataFrame, keys: Sequence[str], at: str) -> DataFrame:
-    """One row per point and interval with equal keys that contains the point's time `at`.
+    """One row per point and interval with equal keys that contains the point's time `at`."""
+    matches, cell = join_in_cells(points, intervals, keys, at, find_crowds(intervals, keys))
+    return matches.drop(*cell)
+
+
+def join_in_cells(
+    points: DataFrame, intervals: DataFrame, keys: Sequence[str], at: str, crowds: Crowds | None
+) -> tuple[DataFrame, list[str]]:
+    """`join_active`, given the `crowds` of the intervals; also the columns added to the join keys.
 
     An oversized key is spread over a grid. Its points are cut along time, and an interval goes
     only to the slices that it touches; its intervals are salted as well if they are many.
     """
-    spark, intervals = points.sparkSession, intervals.where(IS_PROPER)
-    if is_small(points) and is_small(intervals):
-        return spread(points, *keys, at).join(F.broadcast(intervals), keys).where(contains(at))
-
-    hashed = points.selectExpr("*", "xxhash64(*) AS _tie")
+    spark, intervals, cell = points.sparkSession, intervals.where(IS_PROPER), []
     points_per_slice = max(2, slice_rows(spark) // _POINT_SLICE_DIVISOR)
-    slices = find_slices(hashed, keys, [at, "_tie"], points_per_slice)
-    intervals, points, cell = salt_oversized_keys(intervals, hashed, keys)
-    if slices is not None:
-        points = points.withColumn("_slice", slices.of_row())
-        intervals = intervals.withColumn("_slice", F.explode(slices.of_range("start", "stop")))
-        cell.append("_slice")
+    if busy := find_crowds(points, keys, [at, row_hash(points)], points_per_slice):
+        slices = busy.slices()
+        points, intervals = slices.place(points), slices.cover(intervals, "start", "stop")
+        cell.append(SLICE)
+    if crowds:
+        intervals, points = crowds.salt(intervals, points)
+        cell.append(SALT)
     if cell:
         # Spark sizes tasks by their input, and would merge cells that produce far more than that.
         tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
         points, intervals = (side.repartition(tasks, *keys, *cell) for side in (points, intervals))
-    return points.join(intervals, [*keys, *cell]).where(contains(at)).drop("_tie", *cell)
+    return points.join(intervals, [*keys, *cell]).where(contains(at)), cell
 
 
 def count_active(
@@ -126,20 +131,20 @@ def count_spanning(ranges: DataFrame, intervals: DataFrame, keys: Sequence[str])
     listed. In an oversized one, all time up to `low` is written as a few aligned cells; among the
     intervals that start in one of them, what is left to count is whether they contain `high`.
     """
-    crowded = in_oversized_group(intervals, keys)
-    ordinary = F.lit(True) if crowded is None else ~crowded
-    listed = join_active(ranges.where(ordinary), intervals.where(ordinary), keys, "high")
+    crowds = find_crowds(intervals, keys)
+    if crowds:
+        (ranges, many_ranges), (intervals, many_intervals) = map(crowds.split, (ranges, intervals))
+    listed, _ = join_in_cells(ranges, intervals, keys, "high", crowds=None)
     listed = listed.where("start <= low").selectExpr(*ranges.columns, "1L AS pairs")
-    if crowded is None:
+    if crowds is None:
         return listed
 
     widths = f"explode(sequence(0, 63, {_CELL_BITS})) AS _width"
-    starts = intervals.where(crowded).selectExpr("*", widths)
+    starts = many_intervals.selectExpr("*", widths)
     starts = starts.selectExpr("*", f"shiftright({_microseconds('start')}, _width) AS _cell")
     # At each width: the cells before the one just past `low`, within the same wider cell.
     cells = (
-        ranges.where(crowded)
-        .selectExpr("*", widths)
+        many_ranges.selectExpr("*", widths)
         .selectExpr("*", f"shiftright({_microseconds('low')} + 1, _width) AS _past")
         .selectExpr("*", f"explode(sequence(_past & -{2**_CELL_BITS}, _past)) AS _cell")
         .where("_cell < _past")

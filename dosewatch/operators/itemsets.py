@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dosewatch.operators.joins import lookup_join, union_all
-from dosewatch.operators.skew import reuse
-from dosewatch.sources.scratch import materialize
+from dosewatch.sources.scratch import materialize, measure
 
 TILE_ITEMS = 64
 
@@ -50,8 +49,8 @@ def frequent_itemsets(baskets: DataFrame, min_holders: int) -> DataFrame:
     levels = []
     while True:
         holders = candidates.groupBy("itemset").agg(F.expr("count(DISTINCT owner) AS holders"))
-        frequent = reuse(holders.where(f"holders >= {min_holders}"))
-        levels.append(frequent)
+        frequent = measure(holders.where(f"holders >= {min_holders}"))
+        levels.append(frequent.rows)
         candidates = _extend(lookup_join(candidates, frequent, ["itemset"], "left_semi"))
         if candidates.isEmpty():
             return union_all(levels)

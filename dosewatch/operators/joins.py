@@ -1,4 +1,7 @@
-"""Equi-joins in which one side may pile up on a single key."""
+"""Equi-joins in which one side may pile up on a single key.
+
+A join on a key that is unique, or to a curated list, needs neither of these.
+"""
 
 from __future__ import annotations
 
@@ -6,40 +9,37 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from dosewatch.operators.skew import find_slices, is_small
+from dosewatch.operators.skew import SALT, find_crowds
+from dosewatch.sources.scratch import Measured, measure
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    facts: DataFrame, lookup: DataFrame | Measured, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join `facts` to a `lookup` that has few rows per key.
+    """Join `facts` to a `lookup` that has few rows per key and may well be small.
 
-    A lookup that is known to be small is broadcast. Otherwise both sides are shuffled, with the
-    oversized keys of `facts` salted. `how` is inner, left, left_semi or left_anti.
+    The lookup is computed once and measured. It is broadcast if it fits, and else this is a
+    `salted_join`. `how` is inner, left, left_semi or left_anti.
     """
-    if is_small(lookup):
-        return facts.join(F.broadcast(lookup), list(keys), how)
-    facts, lookup, salt = salt_oversized_keys(facts, lookup, keys)
-    return facts.join(lookup, [*keys, *salt], how).drop(*salt)
+    lookup = lookup if isinstance(lookup, Measured) else measure(lookup)
+    if lookup.fits_broadcast:
+        return facts.join(lookup.for_join(), list(keys), how)
+    return salted_join(facts, lookup.rows, keys, how)
 
 
-def salt_oversized_keys(
-    many: DataFrame, few: DataFrame, keys: Sequence[str]
-) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Scatter the oversized keys of `many`, and copy those keys' rows of `few` to each part.
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join `facts` to a `lookup` that has few rows per key, with the oversized keys salted.
 
-    Returns both sides and the columns to add to the join keys. The salt is a hash of the whole
-    row, so `many` should include an id if its rows can otherwise be equal. A stream cannot be
-    sampled, and is left to Spark's adaptive handling of skewed joins.
+    A stream cannot be sampled, and is left to Spark's adaptive handling of skewed joins.
     """
-    hashed = many.selectExpr("*", "xxhash64(*) AS _row_hash")
-    parts = None if many.isStreaming or is_small(many) else find_slices(hashed, keys, ["_row_hash"])
-    if parts is None:
-        return many, few, []
-    scattered = hashed.withColumn("_salt", parts.of_row()).drop("_row_hash")
-    return scattered, few.withColumn("_salt", F.explode(parts.of_range())), ["_salt"]
+    crowds = None if facts.isStreaming else find_crowds(facts, keys)
+    if crowds is None:
+        return facts.join(lookup, list(keys), how)
+    facts, lookup = crowds.salt(facts, lookup)
+    return facts.join(lookup, [*keys, SALT], how).drop(SALT)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from dosewatch.functions.sql import exprs
 from dosewatch.operators.joins import lookup_join
 from dosewatch.operators.ordered import accumulate, total
-from dosewatch.operators.skew import reuse
 
 
 def exact_median(
@@ -25,7 +24,7 @@ def exact_median(
     An even count takes the mean of the two middle values. The result's `frequency` column holds
     the size of the group.
     """
-    sizes = reuse(histogram.groupBy(*keys).agg(F.expr(f"sum({frequency}) AS _size")))
+    sizes = histogram.groupBy(*keys).agg(F.expr(f"sum({frequency}) AS _size"))
     ranked = accumulate(histogram, keys, [value], _below=total(frequency))
     middle = lookup_join(ranked, sizes, keys).where(
         f"2 * _below <= _size AND _size <= 2 * (_below + {frequency})"

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from dosewatch.functions.sql import exprs
 from dosewatch.operators.joins import union_all
-from dosewatch.operators.skew import Slices, find_slices, is_small
+from dosewatch.operators.skew import SLICE, Slices, find_crowds
+from dosewatch.sources.scratch import measure
 
 
 @dataclass(frozen=True)
@@ -71,9 +72,8 @@ def accumulate(
     still be sliced.
     """
     sliced_order = [*order, tiebreak] if tiebreak else order
-    slices = None if is_small(rows) else find_slices(rows, keys, sliced_order)
-    if slices is not None:
-        return _accumulate_in_slices(rows, slices, descending, results)
+    if crowds := find_crowds(rows, keys, sliced_order):
+        return _accumulate_in_slices(rows, crowds.slices(), descending, results)
     earlier = _earlier_rows(keys, order, descending)
     nothing = F.lit(None)
     return rows.withColumns(
@@ -88,8 +88,8 @@ def _accumulate_in_slices(
     rows: DataFrame, slices: Slices, descending: bool, results: dict[str, Running]
 ) -> DataFrame:
     keys, order = slices.keys, slices.order
-    sliced = rows.withColumn("_slice", slices.of_row())
-    place = F.struct(*keys, "_slice")
+    sliced = slices.place(rows)
+    place = F.struct(*keys, SLICE).alias("_place")
     final_value = F.min_by if descending else F.max_by
 
     def summary(result: Running) -> Column:
@@ -98,30 +98,29 @@ def _accumulate_in_slices(
             return final_value(value, F.struct(*order))
         return result.aggregate(value)
 
-    earlier_slices = _earlier_rows(keys, ["_slice"], descending)
-    carried = (
-        sliced.where(slices.is_cut)
-        .groupBy(*keys, "_slice")
+    earlier_slices = _earlier_rows(keys, [SLICE], descending)
+    carried = measure(
+        sliced.where(f"{SLICE} > 0")
+        .groupBy(*keys, SLICE)
         .agg(*(summary(result).alias(name) for name, result in results.items()))
         .select(
-            place.alias("_place"),
+            place,
             *(
                 result.aggregate(F.col(name)).over(earlier_slices).alias(f"_far_{name}")
                 for name, result in results.items()
             ),
         )
     )
-    earlier = _earlier_rows([*keys, "_slice"], order, descending)
+    earlier = _earlier_rows([*keys, SLICE], order, descending)
     local = sliced.select(
         "*",
-        F.when(slices.is_cut, place).alias("_place"),
+        place,
         *(
             result.aggregate(F.expr(result.value)).over(earlier).alias(name)
             for name, result in results.items()
         ),
     )
-    # One row per slice, of which there are at most MAX_CUTS + MAX_GROUPS.
-    return local.join(F.broadcast(carried), "_place", "left").select(
+    return local.join(carried.for_join(), "_place", "left").select(
         *rows.columns,
         *(
             result.combine(F.col(name), F.col(f"_far_{name}")).alias(name)

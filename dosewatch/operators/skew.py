@@ -1,37 +1,37 @@
-"""Finding oversized groups and cutting them into slices that fit a task.
+"""Finding oversized groups, and salting them or cutting them into slices that fit a task.
 
-A placeholder record shared by all unidentified patients can hold a third of a table. A sample
-finds such groups and picks cut points along their sort order. The cut points become constants of
-the plan, so every branch, and every retried task, puts a row in the same slice.
+A placeholder record shared by all unidentified patients can hold a third of a table. One sample of
+a table finds such groups, however well they compress, and picks cut points along their sort order.
+Both are written as tables, so their number has no limit, and every branch of a plan and every
+retried task puts a row in the same slice.
 
-The sample decides only how work is spread. Any cut points give the same results.
+The sample decides only how work is spread. Any sample gives the same results.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from dosewatch.sources.scratch import Measured, measure
 
-from dosewatch.sources.scratch import materialize
 
-# Inputs up to this many bytes may be broadcast and are not searched for oversized groups.
-SMALL_INPUT_SETTING = "spark.dosewatch.smallInputBytes"
-DEFAULT_SMALL_INPUT_BYTES = 8 * 1024 * 1024
 # The number of rows that a slice aims for; a group is cut from twice that size.
 SLICE_ROWS_SETTING = "spark.dosewatch.sliceRows"
 DEFAULT_SLICE_ROWS = 20_000
 
-# Bounds on what is collected into a plan. Beyond them slices grow, and the remaining groups, each
-# under a thousandth of the rows, stay whole.
-MAX_GROUPS = 1_000
-MAX_CUTS = 10_000
+# The added columns. Both are 0 in an ordinary group and positive in an oversized one.
+SALT, SLICE = "_salt", "_slice"
 
 _SAMPLES_PER_SLICE = 16
-_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+# A group's cut points form a search tree, whose nodes hold about this many.
+_CUTS_PER_NODE = 32
+# What slice numbers have room for. Chance gives a node more only once in 10^13 times.
+_MAX_CHILDREN = 1023
 
 
 def slice_rows(spark: SparkSession) -> int:
@@ -39,150 +39,131 @@ def slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether everything that `rows` is computed from is known to be small. Runs no job."""
-    if rows.isStreaming:
-        return False
-    budget = int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT_BYTES)))
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    for index in range(sources.size()):
-        budget -= int(str(sources.apply(index).stats().sizeInBytes()))
-        if budget < 0:
-            return False
-    return True
-
-
-def reuse(rows: DataFrame) -> DataFrame:
-    """Prepare a result for being read several times: write it, unless redoing it is cheaper."""
-    return rows if is_small(rows) else materialize(rows)
-
-
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Share a small input among all cores before costly per-row work; a large one already is."""
-    if not is_small(rows):
-        return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *map(F.expr, keys))
-
-
 @dataclass(frozen=True)
 class Slices:
-    """Cut points of the oversized groups. Every other group is one slice, numbered 0.
+    """Cut points of the oversized groups. Slice numbers follow the order within each group.
 
-    `cuts` is a constant sorted array of (group hash, order columns), named `_0`, `_1` and so on. A
-    row's slice is the number of cuts at or before it, so slices follow the order in each group.
+    Each of `levels` has the sorted `_cuts` of one level of the groups' search trees, by `_group`
+    and by the slice reached so far. A row thus meets a few dozen cuts, however many its group has.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    groups: Sequence[int]
-    cuts: Column
-    cut_count: int
-
-    @property
-    def is_cut(self) -> Column:
-        """Whether a row belongs to an oversized group."""
-        return _in_groups(_group_hash(self.keys), self.groups)
+    levels: Sequence[Measured]
 
-    def of_row(self) -> Column:
-        """The slice of a row that has the key and order columns."""
-        position = F.expr(_position(self.keys, self.order))
-        return self._count_cuts(lambda cut: cut <= position)
+    def place(self, rows: DataFrame) -> DataFrame:
+        """Add the `SLICE` of rows that have the key and order columns."""
+        return self._descend(rows, _count_cuts(f"cut <= {_position(self.order)}"))
 
-    def of_range(self, low: str = "NULL", high: str = "NULL") -> Column:
-        """The slices of a row's group in which the first order column may lie within bounds.
+    def cover(self, rows: DataFrame, low: str, high: str) -> DataFrame:
+        """Each row once per `SLICE` in which the first order column may lie within its bounds.
 
-        A null bound is open, so by default these are all slices of the group.
+        A null `high` is open.
         """
-        group, low_value, high_value = F.expr(_group_hash(self.keys)), F.expr(low), F.expr(high)
+        first = _count_cuts(f"cut._0 < {low}")
+        last = _count_cuts(f"{high} IS NULL OR cut._0 <= {high}")
+        return self._descend(rows, f"explode(sequence({first}, {last}))")
 
-        def cuts_before(within_group: Callable[[Column], Column]) -> Column:
-            return self._count_cuts(
-                lambda cut: (cut["_0"] < group) | ((cut["_0"] == group) & within_group(cut["_1"]))
-            )
+    def _descend(self, rows: DataFrame, child: str) -> DataFrame:
+        rows = rows.selectExpr("*", _group(self.keys), f"0L AS {SLICE}")
+        for level in self.levels:
+            rows = _step_down(rows, level, child)
+        return rows.drop("_group")
 
-        return F.sequence(
-            cuts_before(lambda value: value < low_value),
-            cuts_before(lambda value: high_value.isNull() | (value <= high_value)),
-        )
 
-    def _count_cuts(self, precedes: Callable[[Column], Column]) -> Column:
-        """Binary search for the number of leading cuts that satisfy `precedes`."""
-        steps = F.lit([1 << bit for bit in reversed(range(self.cut_count.bit_length()))])
-
-        def advance(found: Column, step: Column) -> Column:
-            candidate = F.get(self.cuts, found + step - 1)
-            return F.when(precedes(candidate), found + step).otherwise(found)
+@dataclass(frozen=True)
+class Crowds:
+    """What one pass over a table has found: its oversized `groups`, and a `sample` of positions."""
 
-        return F.when(self.is_cut, F.aggregate(steps, F.lit(0), advance)).otherwise(0)
+    keys: Sequence[str]
+    order: Sequence[str]
+    groups: DataFrame
+    sample: DataFrame
+    samples_per_slice: int
+    most_slices: int
 
+    def salt(self, many: DataFrame, few: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Scatter the oversized groups of `many` by `SALT`, and copy those of `few` to each part.
 
-def in_oversized_group(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A test for the keys that are oversized in `rows`, or None if there are none."""
-    if is_small(rows):
-        return None
-    sizes = _oversized_groups(*_sample_positions(rows, keys, (), slice_rows(rows.sparkSession)))
-    return _in_groups(_group_hash(keys), list(sizes)) if sizes else None
+        The salt is a hash of the column `id`, so that scans can still skip the others. Rows without
+        one are hashed whole.
+        """
+        scatter = f"nvl(1 + pmod({row_hash(many)}, _parts), 0) AS {SALT}"
+        copy = f"explode(nvl(sequence(1L, _parts), array(0L))) AS {SALT}"
+        return (
+            self._with_parts(many).selectExpr(*many.columns, scatter),
+            self._with_parts(few).selectExpr(*few.columns, copy),
+        )
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows whose keys are ordinary, and those whose keys are oversized."""
+        sized = self._with_parts(rows)
+        ordinary, oversized = sized.where("_parts IS NULL"), sized.where("_parts IS NOT NULL")
+        return ordinary.select(rows.columns), oversized.select(rows.columns)
 
-def find_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], rows_per_slice: int | None = None
-) -> Slices | None:
-    """Cut the oversized groups of `rows` along `order`; None if every group fits a task.
+    def slices(self) -> Slices:
+        """Cut the oversized groups along the order. Rows that tie on it share a slice.
 
-    Rows that tie on `order` share a slice, so it should end in something unique. The search costs
-    one pass over these columns.
-    """
+        The upper levels of a tree take ever denser random parts of the sample, and the lowest cuts
+        evenly. No task sorts more of the sample than falls into one node.
+        """
+        stride = self.samples_per_slice
+        sample = self.sample.join(self.groups, "_group", "left_semi")
+        sample, levels = sample.selectExpr("*", f"0L AS {SLICE}"), []
+        for height in reversed(range(math.ceil(math.log(self.most_slices, _CUTS_PER_NODE)))):
+            is_cut = f"pmod(xxhash64(_position), {stride * _CUTS_PER_NODE**height}) = 0"
+            at_random = f"sort_array(collect_set(IF({is_cut}, _position, NULL)))"
+            evenly = f"filter(sort_array(collect_set(_position)), (p, n) -> (n + 1) % {stride} = 0)"
+            cuts = f"slice({at_random if height else evenly}, 1, {_MAX_CHILDREN - 1}) AS _cuts"
+            levels.append(measure(sample.groupBy("_group", SLICE).agg(F.expr(cuts))))
+            sample = _step_down(sample, levels[-1], _count_cuts("cut <= _position"))
+        return Slices(self.keys, self.order, levels)
+
+    @cached_property
+    def _written_groups(self) -> DataFrame:
+        return measure(self.groups).for_join()
+
+    def _with_parts(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", _group(self.keys)).join(self._written_groups, "_group", "left")
+
+
+def find_crowds(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), rows_per_slice: int = 0
+) -> Crowds | None:
+    """Profile `rows` in one pass over `keys` and `order`; None if every group fits a task."""
     size = rows_per_slice or slice_rows(rows.sparkSession)
-    sample, stride = _sample_positions(rows, keys, order, size)
-    sample.persist()
-    try:
-        sizes = _oversized_groups(sample, stride)
-        cuts = _cut_points(sample, sizes, stride) if sizes else []
-    finally:
-        sample.unpersist()
-    if not cuts:
+    stride = min(_SAMPLES_PER_SLICE, size)
+    columns = [_group(keys), f"{_position(order)} AS _position"] if order else [_group(keys)]
+    sample = measure(rows.sample(stride / size, seed=0).selectExpr(*columns))
+    if sample.count < 2 * stride:
         return None
-    cut_type = ArrayType(sample.schema["position"].dataType)
-    array = F.from_json(F.lit(f"[{','.join(cuts)}]"), cut_type, _EXACT_TIMES)
-    return Slices(keys, order, list(sizes), array, len(cuts))
-
-
-def _sample_positions(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], rows_per_slice: int
-) -> tuple[DataFrame, int]:
-    """A sample of sort positions, and how many of them stand for one slice."""
-    stride = min(_SAMPLES_PER_SLICE, rows_per_slice)
-    sample = rows.sample(stride / rows_per_slice, seed=0)
-    return sample.selectExpr(f"{_position(keys, order)} AS position"), stride
+    groups = sample.rows.groupBy("_group").count().where(f"count >= {2 * stride}")
+    groups = groups.selectExpr("_group", f"ceil(count / {stride}) AS _parts")
+    largest = groups.orderBy(F.expr("-_parts")).first()
+    return largest and Crowds(keys, order, groups, sample.rows, stride, largest["_parts"])
 
 
-def _oversized_groups(sample: DataFrame, stride: int) -> dict[int, int]:
-    sizes = sample.groupBy("position._0").count().where(f"count >= {2 * stride}")
-    return dict(sizes.orderBy(F.desc("count")).limit(MAX_GROUPS).collect())
+def row_hash(rows: DataFrame) -> str:
+    """SQL for a hash that tells rows apart: of their `id`, or else of all their columns."""
+    return f"xxhash64({'id' if 'id' in rows.columns else ', '.join(rows.columns)})"
 
 
-def _cut_points(sample: DataFrame, sizes: dict[int, int], stride: int) -> list[str]:
-    share = min(1.0, 0.9 * MAX_CUTS * stride / sum(sizes.values()))
-    rank = F.row_number().over(Window.partitionBy("position._0").orderBy("position"))
-    cuts = (
-        sample.where(_in_groups("position._0", list(sizes)))
-        .sample(share, seed=1)
-        .withColumn("rank", rank)
-        .where(f"rank % {stride} = 0")
-        .orderBy("position")
-        .limit(MAX_CUTS)
-    )
-    return [text for (text,) in cuts.select(F.to_json("position", _EXACT_TIMES)).collect()]
+def _step_down(rows: DataFrame, level: Measured, child: str) -> DataFrame:
+    """Refine each row's slice by the `child` that it takes of its node."""
+    at_node = rows.join(level.for_join(), ["_group", SLICE], "left")
+    refined = f"{SLICE} * {_MAX_CHILDREN + 1} + _child AS {SLICE}"
+    kept = (refined if name == SLICE else name for name in rows.columns)
+    return at_node.selectExpr("*", f"{child} AS _child").selectExpr(*kept)
 
 
-def _group_hash(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(keys)})"
+def _count_cuts(precedes: str) -> str:
+    """The child of a node, from 1, that follows the cuts with `precedes`; 0 without a node."""
+    return f"nvl(1 + array_size(filter(_cuts, cut -> {precedes})), 0)"
 
 
-def _position(keys: Sequence[str], order: Sequence[str]) -> str:
-    parts = (f"{part} AS _{index}" for index, part in enumerate([_group_hash(keys), *order]))
-    return f"struct({', '.join(parts)})"
+def _group(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(keys)}) AS _group"
 
 
-def _in_groups(group: str, hashes: Sequence[int]) -> Column:
-    return F.expr(f"{group} IN ({', '.join(f'{value}L' for value in hashes)})")
+def _position(order: Sequence[str]) -> str:
+    return f"struct({', '.join(f'{part} AS _{index}' for index, part in enumerate(order))})"

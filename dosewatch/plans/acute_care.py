@@ -7,13 +7,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from dosewatch.analyses import coverage, exposure, signals, visits
-from dosewatch.functions.clinical import STUDY_END
+from dosewatch.functions.clinical import ACUTE_CLASSES, POLYPHARMACY_TIERS, STUDY_END
 from dosewatch.plans.locations import classified_fills, open_tables
 
 
-def adverse_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def adverse_events(
+    spark: SparkSession,
+    data_dir: str,
+    visit_classes: tuple[str, ...] = ACUTE_CLASSES,
+    tiers: tuple[int, int] = POLYPHARMACY_TIERS,
+) -> DataFrame:
     """The medications active when each acute visit began, with its polypharmacy tier."""
-    return exposure.adverse_events(*_inputs(spark, data_dir))
+    return exposure.adverse_events(*_inputs(spark, data_dir), visit_classes, tiers)
 
 
 def adverse_event_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,9 +26,15 @@ def adverse_event_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposure.summary(exposure.visit_burden(*_inputs(spark, data_dir)))
 
 
-def severity_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def severity_distribution(
+    spark: SparkSession,
+    data_dir: str,
+    visit_classes: tuple[str, ...] = ACUTE_CLASSES,
+    tiers: tuple[int, int] = POLYPHARMACY_TIERS,
+) -> DataFrame:
     """The number of acute visits in each polypharmacy tier."""
-    return exposure.severity_distribution(exposure.visit_burden(*_inputs(spark, data_dir)))
+    burden = exposure.visit_burden(*_inputs(spark, data_dir), tiers, visit_classes)
+    return exposure.severity_distribution(burden)
 
 
 def top_implicated_drugs(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:

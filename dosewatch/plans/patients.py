@@ -7,14 +7,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from dosewatch.analyses import cohorts, overview, population, visits
+from dosewatch.analyses.adherence import AdherencePolicy
 from dosewatch.analyses.interactions import count_standard_interactions
-from dosewatch.functions.clinical import STUDY_END
+from dosewatch.functions.clinical import ALLOWED_GAP_DAYS, STUDY_END
 from dosewatch.plans.locations import classified_fills, open_tables
 
 
-def patient_safety_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_safety_profile(
+    spark: SparkSession, data_dir: str, gap_days: int = ALLOWED_GAP_DAYS
+) -> DataFrame:
     """One row per patient with their lapses, acute visits, interactions and drug allergies."""
-    return overview.patient_safety_profile(open_tables(spark, data_dir))
+    policy = AdherencePolicy(gap_days=gap_days)
+    return overview.patient_safety_profile(open_tables(spark, data_dir), policy)
 
 
 def findings_without_flagged_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dosewatch.analyses.adherence import AdherencePolicy
+from dosewatch.functions.clinical import ALLOWED_GAP_DAYS
 from dosewatch.plans.locations import open_tables, open_target
 from dosewatch.streaming import adherence, alerts, ingest, quality
 from dosewatch.streaming.runner import Pace, table_stream
@@ -27,7 +29,7 @@ def stream_medication_upsert(
 ) -> DataFrame:
     """Keep a copy of the medications table current from the stream of corrections."""
     tables, output = open_tables(spark, data_dir), open_target(spark, target, "medications")
-    feed = table_stream(tables, "medication_changes", Pace(max_files))
+    feed = table_stream(tables, "medication_changes", output.root, Pace(max_files))
     ingest.upsert_medications(feed, tables["medications"], output).awaitTermination()
     return ingest.current_medications(output)
 
@@ -37,19 +39,26 @@ def stream_validation_log(
 ) -> DataFrame:
     """Validate arriving readings and visits. The written log also has `detected_at`."""
     tables, output = open_tables(spark, data_dir), open_target(spark, target, "validation").root
-    pace = Pace(max_files)
-    streams = {name: table_stream(tables, name, pace) for name in ("observations", "encounters")}
+    streams = {
+        name: table_stream(tables, name, output, Pace(max_files))
+        for name in ("observations", "encounters")
+    }
     quality.log_violations(streams, tables["patients"], output).awaitTermination()
     return quality.logged_violations(output).drop("detected_at")
 
 
 def stream_daily_reading_quality(
-    spark: SparkSession, data_dir: str, target: str | None = None, max_files: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    max_files: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep a daily scorecard of arriving readings: volume, repeats and missing units."""
     tables, output = open_tables(spark, data_dir), open_target(spark, target, "scorecard")
-    readings = table_stream(tables, "observations", Pace(max_files))
-    quality.score_daily_readings(readings, output).awaitTermination()
+    readings = table_stream(tables, "observations", output.root, Pace(max_files))
+    query = quality.score_daily_readings(readings, output, state_partitions=state_partitions)
+    query.awaitTermination()
     return quality.daily_scorecard(output)
 
 
@@ -58,7 +67,7 @@ def stream_adverse_events(
 ) -> DataFrame:
     """Report a patient's medication burden as soon as an acute visit arrives."""
     tables, output = open_tables(spark, data_dir), open_target(spark, target, "alerts")
-    visits = table_stream(tables, "encounters", Pace(max_files))
+    visits = table_stream(tables, "encounters", output.root, Pace(max_files))
     query = alerts.alert_on_acute_visits(visits, tables["medications"], tables["patients"], output)
     query.awaitTermination()
     return alerts.visit_alerts(output)
@@ -69,17 +78,22 @@ def stream_interaction_alerts(
 ) -> DataFrame:
     """Raise an alert when an arriving fill overlaps an interacting fill seen before."""
     tables, output = open_tables(spark, data_dir), open_target(spark, target, "alerts")
-    fills = table_stream(tables, "medications", Pace(max_files))
+    fills = table_stream(tables, "medications", output.root, Pace(max_files))
     keywords, rules = tables["drug_keywords"], tables["interaction_rules"]
     alerts.alert_on_interactions(fills, keywords, rules, output).awaitTermination()
     return alerts.interaction_alerts(output)
 
 
 def stream_adherence(
-    spark: SparkSession, data_dir: str, target: str | None = None, max_files: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    max_files: int | None = None,
+    gap_days: int = ALLOWED_GAP_DAYS,
 ) -> DataFrame:
     """Keep every patient's adherence status current as fills arrive, late ones included."""
     tables, output = open_tables(spark, data_dir), open_target(spark, target, "adherence")
-    fills = table_stream(tables, "medications", Pace(max_files))
-    adherence.track_adherence(fills, tables["patients"], output).awaitTermination()
-    return adherence.current_adherence(output)
+    fills = table_stream(tables, "medications", output.root, Pace(max_files))
+    policy = AdherencePolicy(gap_days=gap_days)
+    adherence.track_adherence(fills, tables["patients"], output, policy=policy).awaitTermination()
+    return policy.rejudge(adherence.current_adherence(output))

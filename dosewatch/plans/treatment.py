@@ -53,17 +53,21 @@ def adherence_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return adherence.threshold_sweep(_pairs(spark, data_dir))
 
 
-def adherence_by_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+def adherence_by_demographics(
+    spark: SparkSession, data_dir: str, gap_days: int = ALLOWED_GAP_DAYS
+) -> DataFrame:
     """Non-adherence by gender, race and decade of birth, with all subtotals."""
-    tables = open_tables(spark, data_dir)
-    return adherence.by_demographics(tables["medications"], tables["patients"])
+    tables, policy = open_tables(spark, data_dir), AdherencePolicy(gap_days=gap_days)
+    return adherence.by_demographics(tables["medications"], tables["patients"], policy)
 
 
-def adherence_by_class_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Adherence under each drug class's own gap limit."""
+def adherence_by_class_threshold(
+    spark: SparkSession, data_dir: str, gap_days: int = ALLOWED_GAP_DAYS
+) -> DataFrame:
+    """Adherence under each drug class's own gap limit, or `gap_days` where it has none."""
     tables = open_tables(spark, data_dir)
     return adherence.by_class_threshold(
-        _pairs(spark, data_dir), tables["drug_keywords"], tables["drug_classes"]
+        _pairs(spark, data_dir), tables["drug_keywords"], tables["drug_classes"], gap_days
     )
 
 

@@ -1,4 +1,4 @@
-"""Jobs that apply the feed of corrections, `medication_changes`."""
+"""Jobs that apply the feeds of corrections, `medication_changes` and `manual_changes`."""
 
 from __future__ import annotations
 
@@ -6,23 +6,28 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dosewatch.analyses.adherence import AdherencePolicy
 from dosewatch.corrections import changes, refresh
+from dosewatch.functions.clinical import ALLOWED_GAP_DAYS
 from dosewatch.functions.sql import literal
 from dosewatch.plans.locations import open_tables, open_target
 
 
 def medication_upsert(
-    spark: SparkSession, data_dir: str, target: str | None = None, as_of: date = date.max
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    as_of: date = date.max,
+    feed: str = "medication_changes",
 ) -> DataFrame:
     """Publish the corrected medications table, beside the messages that did not count.
 
-    With `as_of`, later changes are left out, which gives the table as it stood on that day.
+    With `as_of`, the feed's later changes are left out, which gives the table as it stood then.
     """
     tables = open_tables(spark, data_dir)
-    feed = tables["medication_changes"].where(f"date(changed_at) <= {literal(as_of)}")
+    messages = tables[feed].where(f"date(changed_at) <= {literal(as_of)}")
     with open_target(spark, target, "medications").draft() as release:
-        release.write("rejected_changes", changes.rejected_changes(feed))
-        return release.write("medications", changes.apply_changes(tables["medications"], feed))
+        return changes.apply_feeds(tables, {feed: messages}, release)
 
 
 def medication_versions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -34,7 +39,7 @@ def medication_versions(spark: SparkSession, data_dir: str, target: str | None =
 
 
 def adherence_incremental_refresh(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, gap_days: int = ALLOWED_GAP_DAYS
 ) -> DataFrame:
     """Update stored adherence results for the corrections, redoing only the patients affected.
 
@@ -45,4 +50,4 @@ def adherence_incremental_refresh(
     if not results.published():
         refresh.store_adherence(medications, patients, results)
     refresh.refresh_adherence(medications, tables["medication_changes"], patients, results)
-    return refresh.stored_adherence(results).read()
+    return AdherencePolicy(gap_days=gap_days).rejudge(refresh.stored_adherence(results).read())

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from dosewatch.functions.sql import aggregate_to_rows, constant_table, exprs
-from dosewatch.operators.joins import lookup_join, union_all
+from dosewatch.operators.joins import salted_join, union_all
 from dosewatch.schema import TABLES, Table
 from dosewatch.sources.folder import Tables
 
@@ -38,7 +38,7 @@ def encounter_patient_mismatches(tables: Tables) -> DataFrame:
         "id AS encounter_id", "patient_id AS encounter_patient_id"
     )
     return (
-        lookup_join(events, owners, ["encounter_id"])
+        salted_join(events, owners, ["encounter_id"])
         .where("patient_id != encounter_patient_id")
         .selectExpr(*events.columns, "encounter_patient_id")
     )

@@ -8,7 +8,6 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 
 from dosewatch.functions.sql import constant_table, literal
-from dosewatch.operators.joins import lookup_join
 from dosewatch.operators.ordered import number_rows
 from dosewatch.quality.rules import RULES, Rule, violations
 from dosewatch.sources.folder import Tables
@@ -24,7 +23,7 @@ def validation_log(
     detected_at = detected_at or datetime.now(timezone.utc).replace(tzinfo=None)
     found = materialize(violations(tables, rules))
     numbered = number_rows(found, RULE_KEY, ["record_id"], "rows_before")
-    return lookup_join(numbered, _first_ids(found, rules), RULE_KEY).selectExpr(
+    return numbered.join(_first_ids(found, rules), RULE_KEY).selectExpr(
         "first_id + rows_before AS id", *found.columns, f"{literal(detected_at)} AS detected_at"
     )
 

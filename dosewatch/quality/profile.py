@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dosewatch.functions.csv_text import null_if_marker
-from dosewatch.functions.sql import aggregate_to_rows, exprs, percent
-from dosewatch.ingest.records import FILE, headers, split_records
+from dosewatch.functions.sql import aggregate_to_rows, constant_table, exprs, percent
+from dosewatch.ingest.records import split_records
 from dosewatch.operators.joins import lookup_join, union_all
 from dosewatch.operators.sketches import approx_distinct_per_column
-from dosewatch.operators.skew import reuse
 from dosewatch.schema import TABLES, TEXT
+from dosewatch.sources.export import FILE, headers
 from dosewatch.sources.folder import Tables
+from dosewatch.sources.scratch import materialize, measure
 
 Columns = Mapping[str, Sequence[str]]
 
@@ -48,11 +49,16 @@ def max_lengths(tables: Tables, columns: Columns = TEXT_COLUMNS) -> DataFrame:
 
 
 def cardinality(tables: Tables, columns: Columns = TEXT_COLUMNS) -> DataFrame:
-    """The exact number of distinct texts in each column with rows, and whether it is constant."""
-    values = _cells(tables, columns).distinct().groupBy(*_COLUMN)
-    return values.agg(
-        *exprs("count(value) AS distinct_count", "count(value) = 1 AND count(*) = 1 AS is_constant")
+    """The exact number of distinct texts in each column, and whether it is constant."""
+    values = _cells(tables, columns).distinct()
+    # One more row per column keeps those of an empty table listed.
+    declared = constant_table(
+        values.sparkSession,
+        (dict(zip(_COLUMN, (table, name))) for table, names in columns.items() for name in names),
+        "table_name string, column_name string",
     )
+    counts = ("count(value) AS distinct_count", "count(value) = 1 AND count(*) = 2 AS is_constant")
+    return union_all([values, declared]).groupBy(*_COLUMN).agg(*exprs(*counts))
 
 
 def approx_cardinality(tables: Tables, columns: Columns = ALL_COLUMNS) -> DataFrame:
@@ -68,7 +74,7 @@ def value_counts(tables: Tables, columns: Columns = CATEGORICAL_COLUMNS) -> Data
     Ranks are worked out per distinct count, not per value. A column of n rows has at most
     sqrt(2n) distinct counts, so the window stays small even for free text.
     """
-    counts = reuse(
+    counts = materialize(
         _cells(tables, columns)
         .where("value IS NOT NULL")
         .groupBy(*_COLUMN, "value")
@@ -86,7 +92,7 @@ def value_counts(tables: Tables, columns: Columns = CATEGORICAL_COLUMNS) -> Data
             f"int(1 + {more_frequent}) AS frequency_rank",
         )
     )
-    ranked = lookup_join(counts, reuse(ranks), [*_COLUMN, "row_count"])
+    ranked = lookup_join(counts, ranks, [*_COLUMN, "row_count"])
     listed = ranked.select(*_COLUMN, "value", "row_count", "share", "frequency_rank")
     return listed.orderBy(*_COLUMN, "frequency_rank", "value")
 
@@ -94,25 +100,29 @@ def value_counts(tables: Tables, columns: Columns = CATEGORICAL_COLUMNS) -> Data
 def duplicate_keys(tables: Tables) -> DataFrame:
     """Per table without source ids: how often its natural key repeats, and the repeats disagree.
 
-    The other columns are compared by a 64-bit fingerprint, so that long texts are not shuffled.
+    Keys are counted alone. Only the rows of a repeated key are shuffled whole, to compare them.
     """
 
     def of_table(name: str) -> DataFrame:
         table = TABLES[name]
-        key = ["patient_id", "encounter_id", "code", table.event_time]
-        # The hash skips nulls, so it is also told where they are.
-        rest = ", ".join(f"{c}, {c} IS NULL" for c in table.columns[1:] if c not in key)
-        rows = tables[name].selectExpr(*key, f"xxhash64({rest}) AS fingerprint")
-        keys = rows.groupBy(*key).agg(
-            *exprs("count(*) AS rows", "min(fingerprint) != max(fingerprint) AS conflicting")
-        )
-        return keys.selectExpr(
+        columns = ["patient_id", "encounter_id", "code", table.event_time]
+        # Inside a struct, nulls are equal.
+        key = f"struct({', '.join(columns)}) AS key"
+        rows = tables[name].selectExpr(key, *(c for c in table.columns if c not in columns))
+        repeated = measure(rows.groupBy("key").count().where("count > 1"))
+        variants = lookup_join(rows, repeated, ["key"], "left_semi").drop("id").distinct()
+        parts = [
+            rows.selectExpr("count(*) AS rows"),
+            repeated.rows.selectExpr("count(*) AS repeated", "sum(count - 1) AS surplus"),
+            variants.groupBy("key").count().selectExpr("count_if(count > 1) AS conflicting"),
+        ]
+        return union_all(parts).selectExpr(
             f"'{name}' AS table_name",
-            "zeroifnull(sum(rows)) AS row_count",
-            "count(*) AS distinct_keys",
-            "count_if(rows > 1) AS repeated_keys",
-            "zeroifnull(sum(rows - 1)) AS duplicate_rows",
-            "count_if(conflicting) AS conflicting_keys",
+            "sum(rows) AS row_count",
+            "sum(rows) - zeroifnull(sum(surplus)) AS distinct_keys",
+            "sum(repeated) AS repeated_keys",
+            "zeroifnull(sum(surplus)) AS duplicate_rows",
+            "sum(conflicting) AS conflicting_keys",
         )
 
     return union_all(of_table(name) for name, table in TABLES.items() if table.numbered)
@@ -125,7 +135,7 @@ def export_columns(lines: DataFrame) -> DataFrame:
     """
     column = "struct(name AS column_name, int(array_position(header, name)) AS position)"
     columns = f"transform(array_distinct(header), name -> {column}) AS columns"
-    layouts = reuse(headers(lines).selectExpr(*FILE, columns))
+    layouts = measure(headers(lines).selectExpr(*FILE, columns))
     value = null_if_marker("get(texts, position - 1)")
     fields = (
         split_records(lines, layouts)
@@ -133,7 +143,7 @@ def export_columns(lines: DataFrame) -> DataFrame:
         .selectExpr("file_name", "column_name", f"{value} AS value", "1 AS records")
     )
     # A file without records still has its columns listed.
-    declared = layouts.selectExpr(
+    declared = layouts.rows.selectExpr(
         "file_name", "explode(columns.column_name) AS column_name", "0 AS records"
     )
     return (

@@ -16,9 +16,8 @@ from dosewatch.operators.joins import lookup_join
 from dosewatch.operators.medians import exact_median
 from dosewatch.operators.ordered import accumulate, previous
 from dosewatch.operators.sketches import distinct_sketch, heavy_hitters
-from dosewatch.operators.skew import reuse
 from dosewatch.quality.rules import IS_MEASUREMENT
-from dosewatch.sources.scratch import materialize
+from dosewatch.sources.scratch import materialize, measure
 
 # Scales a median absolute deviation to the standard deviation of a normal distribution
 # (Iglewicz and Hoaglin, "How to detect and handle outliers", 1993).
@@ -39,7 +38,7 @@ def series_statistics(observations: DataFrame) -> DataFrame:
             "stddev_samp(value_numeric) AS stddev_value",
         )
     )
-    medians = _medians(reuse(_histogram(readings))).drop("count")
+    medians = _medians(materialize(_histogram(readings))).drop("count")
     return moments.join(medians, "series").selectExpr("series.*", "* EXCEPT (series)")
 
 
@@ -47,12 +46,12 @@ def outliers(observations: DataFrame, max_score: float = 3.5, min_readings: int
     """Readings whose modified z-score, from their series' median and MAD, is beyond `max_score`."""
     readings = _numeric_readings(observations)
     histogram = materialize(_histogram(readings))
-    medians = materialize(_medians(histogram).where(f"count >= {min_readings}").drop("count"))
+    medians = measure(_medians(histogram).where(f"count >= {min_readings}").drop("count"))
     deviations = lookup_join(histogram, medians, ["series"]).selectExpr(
         "series", "abs(value_numeric - median_value) AS deviation", "count"
     )
     spreads = exact_median(deviations, ["series"], "deviation", "count", "mad").where("mad > 0")
-    limits = reuse(medians.join(spreads, "series"))
+    limits = medians.rows.join(spreads, "series")
     return (
         lookup_join(readings.drop("patient_id"), limits, ["series"])
         .selectExpr(

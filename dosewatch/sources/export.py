@@ -1,83 +1,183 @@
-"""CSV exports as one table of numbered lines: delivery_id, file_name, line_no, line_text.
+"""CSV exports as numbered lines: delivery_id, file_name, line_no, line_text.
 
 Spark's CSV reader binds all files to one header and forgets where a row came from. Exports order
 their columns freely, and a fault must be reported with its line, so the files are read as text.
+Raw lines hold names and identity numbers, and are never written to shared storage.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dosewatch.functions.sql import exprs, literal
-from dosewatch.operators.joins import lookup_join
+from dosewatch.functions.csv_text import split_line
+from dosewatch.functions.sql import exprs, literal, literals, once
+from dosewatch.sources.export_columns import LOADED_HEADERS
 from dosewatch.sources.folder import Folder
-from dosewatch.sources.scratch import materialize
+from dosewatch.sources.scratch import measure
 
-_CSV_FILES = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true"}
+FILE = ["delivery_id", "file_name"]
+# A record of more lines than this is taken for a quote that was never closed.
+MAX_RECORD_LINES = 100_000
 
 # The digits that end the name of a file's folder, as in `17/` or `delivery_17/`.
 _DELIVERY_NUMBER = r"(\d+)/[^/]*$"
+_BLOCK = ["path", "block", "block_length", "task"]
+_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
 
-def read_export(source: Folder) -> DataFrame:
-    """The lines of an export, from wherever `source` keeps them.
+@dataclass(frozen=True)
+class Export:
+    """The `lines`, and the `files` with their `header`, which can be read without the lines' text.
+
+    A header is an array in which at least the loaded columns are named; null if there is no line 1.
+    """
+
+    lines: DataFrame
+    files: DataFrame
+
+
+def read_export(source: Folder, file_names: Sequence[str] = (), multiline: bool = False) -> Export:
+    """An export, or only its files with `file_names`, from wherever `source` keeps it.
 
     That is its table `export_lines`; or CSV files directly in it, which are delivery 1; or one
     subfolder of CSV files per delivery, each with a name that ends in its number. `source` may
-    also be a single CSV file.
+    also be a single CSV file. With `multiline`, quoted fields of CSV files may hold line breaks.
     """
     if "export_lines" in source:
-        return source["export_lines"]
+        wanted = f"file_name IN ({literals(file_names)})" if file_names else "true"
+        return export_of_lines(source["export_lines"].where(wanted))
     if source.path.endswith(".csv"):
-        return read_csv_lines(source.spark, [source.path], delivery_id=1)
-    files = [source.child(name).path for name in source.entries() if name.endswith(".csv")]
-    if files:
-        return read_csv_lines(source.spark, files, delivery_id=1)
-    return read_csv_lines(source.spark, [source.path])
+        files = [source.path]
+    else:
+        files = [source.child(name).path for name in source.entries() if name.endswith(".csv")]
+    delivery_id = 1 if files else None
+    return read_csv_files(source.spark, files or [source.path], delivery_id, file_names, multiline)
 
 
-def read_csv_lines(
-    spark: SparkSession, paths: Sequence[str], delivery_id: int | None = None
-) -> DataFrame:
-    """Number the lines of all CSV files under `paths`.
+def export_of_lines(lines: DataFrame) -> Export:
+    """The export that a table of numbered lines holds."""
+    files = lines.select(*FILE).distinct().join(headers(lines), FILE, "left")
+    # Parsing costs far more than scanning, so a scan that would leave cores idle is shared out.
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if 2 * lines.rdd.getNumPartitions() <= cores:
+        lines = lines.repartition(cores, *FILE, F.expr("line_no div 2000"))
+    return Export(lines, files)
+
 
-    A large file is read in blocks by many tasks. Each task numbers its lines consecutively, and a
-    small table of block sizes turns that into line numbers, without sorting the lines.
+def headers(lines: DataFrame) -> DataFrame:
+    """The whole `header` of each file that has one, as an array of names."""
+    names = once(split_line("line_text"))
+    return lines.where("line_no = 1").selectExpr(*FILE, f"{names} AS header")
+
+
+def read_csv_files(
+    spark: SparkSession,
+    paths: Sequence[str],
+    delivery_id: int | None = None,
+    file_names: Sequence[str] = (),
+    multiline: bool = False,
+) -> Export:
+    """Number the lines of the CSV files under `paths`.
+
+    A large file is read in blocks by many tasks. A first pass notes each block's size and each
+    file's header. That small table turns a task's own count into line numbers, without a sort. A
+    record that spans lines has the number of its first.
     """
-    text = spark.read.options(**_CSV_FILES).text(list(paths))
-    if text.isEmpty():
+    text = _scan(spark, paths, file_names, multiline)
+    digits = f"regexp_extract(url_decode(path), {literal(_DELIVERY_NUMBER)}, 1)"
+    delivery = f"try_cast({digits if delivery_id is None else delivery_id} AS bigint)"
+    blocks = measure(_describe_blocks(text).selectExpr("*", f"{delivery} AS delivery_id"))
+    if not blocks.count:
         # Far more often a wrong folder than a wish to replace the tables by nothing.
-        raise FileNotFoundError(f"There are no CSV lines under {', '.join(paths)}")
-    lines = materialize(
-        text.selectExpr(
-            "_metadata.file_path AS path",
-            "_metadata.file_name AS file_name",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS serial",
-            "value AS line_text",
-        )
+        raise FileNotFoundError(f"There are no CSV lines to read under {', '.join(paths)}")
+    _check_delivery_numbers(blocks.rows)
+    stale = "concat(path, ', or the size of its blocks, changed while it was being read.')"
+    lines = text.join(blocks.for_join().drop("file_name"), _BLOCK, "left")
+    lines = lines.selectExpr("*", f"serial + nvl(shift, raise_error({stale})) AS line_no")
+    return Export(
+        (_join_quoted_lines(lines) if multiline else lines).select(*FILE, "line_no", "line_text"),
+        blocks.rows.where("block = 0").select(*FILE, "header"),
     )
-    digits = f"regexp_extract(url_decode(path), {literal(_DELIVERY_NUMBER)}, 1)"
-    lines_before = "sum(lines) OVER (PARTITION BY path ORDER BY block) - lines"
-    blocks = materialize(
-        lines.groupBy("path", "file_name", "block")
-        .agg(*exprs("min(serial) AS first_serial", "count(*) AS lines"))
-        .selectExpr(
-            "path",
-            "file_name",
-            "block",
-            f"try_cast({digits if delivery_id is None else delivery_id} AS bigint) AS delivery_id",
-            f"{lines_before} + 1 - first_serial AS shift",
+
+
+def _scan(
+    spark: SparkSession, paths: Sequence[str], file_names: Sequence[str], multiline: bool
+) -> DataFrame:
+    # Both passes must cut the files alike, even if executors come or go in between.
+    if spark.conf.get(_SPLITS_SETTING, None) is None:
+        spark.conf.set(_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
+    text = spark.read.text(
+        list(paths),
+        lineSep="\n" if multiline else None,
+        pathGlobFilter=f"{{{','.join(file_names)}}}" if file_names else "*.csv",
+        recursiveFileLookup=True,
+    )
+    quotes = """octet_length(value) - octet_length(replace(value, '"'))""" if multiline else "0"
+    return text.selectExpr(
+        "_metadata.file_path AS path",
+        "_metadata.file_name AS file_name",
+        "_metadata.file_block_start AS block",
+        "_metadata.file_block_length AS block_length",
+        "spark_partition_id() AS task",
+        "monotonically_increasing_id() AS serial",
+        f"{quotes} AS quotes",
+        "value AS line_text",
+    )
+
+
+def _describe_blocks(text: DataFrame) -> DataFrame:
+    earlier = "OVER (PARTITION BY path ORDER BY block)"
+    # Where a header is missing, the first line is a record, so only known names are kept.
+    known = f"name -> IF(name IN ({literals(LOADED_HEADERS)}), name, NULL)"
+    sizes = text.groupBy(*_BLOCK, "file_name").agg(
+        *exprs(
+            "min(serial) AS first_serial",
+            "count(*) AS lines",
+            "sum(quotes) AS quotes",
+            r"trim(TRAILING '\r' FROM min_by(line_text, serial)) AS first_line",
         )
     )
-    _check_delivery_numbers(blocks)
-    return lookup_join(lines, blocks.drop("file_name"), ["path", "block"]).selectExpr(
-        "delivery_id", "file_name", "serial + shift AS line_no", "line_text"
+    return sizes.selectExpr(
+        *_BLOCK,
+        "file_name",
+        f"sum(lines) {earlier} - lines + 1 - first_serial AS shift",
+        f"sum(quotes) {earlier} - quotes AS quotes_before",
+        f"IF(block = 0, transform({split_line('first_line')}, {known}), NULL) AS header",
     )
 
 
+def _join_quoted_lines(lines: DataFrame) -> DataFrame:
+    """Append each line that starts inside quotes, after an odd number of them, to the one before.
+
+    This is done block by block. Only the pieces at the edges of blocks then meet by file.
+    """
+
+    def joined(rows: DataFrame, within: list[str]) -> DataFrame:
+        in_order = f"OVER (PARTITION BY {', '.join(within)} ORDER BY line_no)"
+        grouped = rows.selectExpr("*", f"max(IF(starts, line_no, NULL)) {in_order} AS record")
+        runaway = "raise_error(concat('A quote is never closed in ', path))"
+        records = grouped.groupBy(*within, *FILE, "record").agg(
+            *exprs(
+                "min(line_no) AS line_no",
+                r"array_join(sort_array(collect_list((line_no, line_text))).line_text, '\n')"
+                " AS line_text",
+                "any(starts) AS starts",
+                f"IF(count(*) > {MAX_RECORD_LINES}, {runaway}, sum(quotes)) AS quotes",
+            )
+        )
+        return records.drop("record")
+
+    seen = "quotes_before + sum(quotes) OVER (PARTITION BY path, block ORDER BY line_no) - quotes"
+    pieces = joined(lines.selectExpr("*", f"({seen}) % 2 = 0 AS starts"), ["path", "block"])
+    is_whole = F.expr("starts AND quotes % 2 = 0")
+    records = pieces.where(is_whole).drop("block").union(joined(pieces.where(~is_whole), ["path"]))
+    return records.withColumn("line_text", F.expr(r"trim(TRAILING '\r' FROM line_text)"))
+
+
 def _check_delivery_numbers(blocks: DataFrame) -> None:
     unclear = (
         blocks.groupBy("delivery_id", "file_name")

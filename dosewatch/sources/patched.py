@@ -8,18 +8,22 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from dosewatch.functions.sql import exprs
-from dosewatch.operators.joins import lookup_join, union_all
+from dosewatch.operators.joins import union_all
 from dosewatch.sources.folder import Folder
 from dosewatch.sources.releases import Releases
+from dosewatch.sources.scratch import measure
+
+# The subfolder of a release whose patch stands for all since the snapshot, which it names.
+_MERGED = "merged"
 
 
 @dataclass(frozen=True)
 class PatchedTable:
     """A full snapshot, followed by patches that each replace all rows of some keys.
 
-    An update writes only its own rows. Once the patches number over `max_patches`, or outgrow
-    `max_patch_share` of the snapshot's size, they are folded into a new snapshot, which keeps
-    reading cheap.
+    An update writes only its own rows. Once the patches number over `max_patches`, they are merged
+    with each other, which keeps reading cheap. The table is rewritten only when they outgrow
+    `max_patch_share` of the snapshot's size.
     """
 
     releases: Releases
@@ -43,8 +47,13 @@ class PatchedTable:
         patches.append(release)
         pending = sum(patch.size("patch_rows") for patch in patches)
         allowed = self.max_patch_share * snapshot.size("snapshot")
-        if len(patches) > self.max_patches or pending > allowed:
+        if pending > allowed:
             self.create(self._merge(snapshot, patches), release)
+        elif len(patches) > self.max_patches:
+            for name, merged in zip(("patch_keys", "patch_rows"), self._as_one(patches)):
+                release.child(_MERGED).write(name, merged)
+            numbers = {folder: number for number, folder in self.releases.published().items()}
+            release.child(_MERGED).child("since").touch(str(numbers[snapshot]))
 
     def read(self) -> DataFrame:
         """The table as of the latest release; empty before the first."""
@@ -54,10 +63,12 @@ class PatchedTable:
         return self._merge(snapshot, patches)
 
     def _live_releases(self) -> tuple[Folder | None, list[Folder]]:
-        patches: list[Folder] = []
-        for release in reversed(self.releases.published().values()):
+        published, patches = self.releases.published(), []
+        for release in reversed(published.values()):
             if "snapshot" in release:
                 return release, patches
+            if notes := release.child(_MERGED).child("since").entries():
+                return published[int(notes[0])], [release.child(_MERGED), *patches]
             patches.insert(0, release)
         return None, patches
 
@@ -65,12 +76,17 @@ class PatchedTable:
         stored = self._scan(snapshot, "snapshot")
         if not patches:
             return stored
+        replaced, patched = self._as_one(patches)
+        untouched = stored.join(measure(replaced).for_join(), list(self.keys), "left_anti")
+        return untouched.unionByName(patched).select(*stored.columns)
+
+    def _as_one(self, patches: list[Folder]) -> tuple[DataFrame, DataFrame]:
+        """The keys that the patches replace, and the rows that these are left with."""
         keys = list(self.keys)
         replaced = self._stack(patches, "patch_keys").groupBy(*keys)
         newest = replaced.agg(*exprs("max(_patch) AS _patch"))
         patched = self._stack(patches, "patch_rows").join(newest, [*keys, "_patch"], "left_semi")
-        untouched = lookup_join(stored, newest, keys, "left_anti")
-        return untouched.unionByName(patched.drop("_patch")).select(*stored.columns)
+        return newest.drop("_patch"), patched.drop("_patch")
 
     def _stack(self, patches: list[Folder], name: str) -> DataFrame:
         return union_all(

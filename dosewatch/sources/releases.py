@@ -21,12 +21,14 @@ from dosewatch.sources.folder import Folder
 from dosewatch.sources.scratch import scratch_scope
 
 _MARKERS = "_published"
+# Tables that say how the record tables of their release came about.
+_PROVENANCE = {"load_manifest", "load_faults", "applied_changes", "rejected_changes"}
 _RELEASE_NAME = re.compile(r"(?P<number>\d+)-[0-9a-f]+")
 
 
 @dataclass(frozen=True)
 class _Gathered(Folder):
-    """Tables that lie in several releases, presented as one folder for reading."""
+    """Tables that lie in several releases, presented as part of their root folder for reading."""
 
     locations: Mapping[str, str]
 
@@ -34,7 +36,7 @@ class _Gathered(Folder):
         return self.locations.get(name) or super().table_path(name)
 
     def table_names(self) -> list[str]:
-        return sorted(self.locations)
+        return sorted({*self.locations, *super().table_names()})
 
 
 @dataclass(frozen=True)
@@ -59,18 +61,20 @@ class Releases:
         return published[max(published)]
 
     def current(self) -> Folder:
-        """Every table as last published; the root folder itself if nothing has been.
+        """Every table as last published, or else as it lies in the root folder.
 
-        A release with all seven record tables starts afresh, so that a log or a finding never
-        outlives the load that it was derived from.
+        The root is the place for what no job publishes, such as curated lists and feeds. Publishing
+        any record table hides all earlier logs and findings, which it may have made untrue.
         """
-        releases, locations = list(self.published().values()), {}
-        for release in reversed(releases):
-            own = {name: release.table_path(name) for name in release.table_names()}
-            locations = own | locations
-            if own.keys() >= TABLES.keys():
+        locations: dict[str, str] = {}
+        for release in reversed(self.published().values()):
+            names = set(release.table_names()) - locations.keys()
+            if locations.keys() & TABLES:
+                names &= {*TABLES, *_PROVENANCE} if names & TABLES.keys() else set()
+            locations |= {name: release.table_path(name) for name in names}
+            if locations.keys() >= TABLES.keys():
                 break
-        return _Gathered(self.root.spark, releases[-1].path, locations) if releases else self.root
+        return _Gathered(self.root.spark, self.root.path, locations)
 
     def union(self, name: str, schema: str | StructType, since: int = 0) -> DataFrame:
         """One table's rows in all releases from number `since` on; none if there is no release."""

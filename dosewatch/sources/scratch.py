@@ -13,7 +13,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -31,6 +31,7 @@ BROADCAST_BYTES_SETTING = "spark.dosewatch.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
 _ROW_OVERHEAD_BYTES = 32
+_FILES_PER_TASK = 32
 
 _made_in_scope: ContextVar[list[Folder] | None] = ContextVar("made_in_scope", default=None)
 
@@ -45,44 +46,37 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
 
     The copy lasts until the enclosing `scratch_scope` ends, or else until the application does.
     """
-    folder = new_folder(rows.sparkSession, "scratch")
-    made = _made_in_scope.get()
-    if made is None:
-        file_system, path = hadoop_path(folder.spark, folder.path)
-        file_system.mkdirs(path)
-        file_system.deleteOnExit(path)
-    else:
-        made.append(folder)
-    return folder.write("rows", rows, partition_by)
+    return _scratch_folder(rows.sparkSession).write("rows", rows, partition_by)
 
 
 @dataclass(frozen=True)
 class Measured:
-    """A written table, with its number of rows and their size in memory."""
+    """A written table, with its number of rows and whether they are small enough to broadcast."""
 
     rows: DataFrame
     count: int
-    decoded_bytes: int
+    fits_broadcast: bool
 
     def for_join(self) -> DataFrame:
-        """The rows, marked for broadcast if they are small enough, and else left to a shuffle."""
+        """The rows, marked for broadcast if they fit, and else left to a shuffle."""
         return F.broadcast(self.rows) if self.fits_broadcast else self.rows
 
-    @property
-    def fits_broadcast(self) -> bool:
-        settings = self.rows.sparkSession.conf
-        limit = settings.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        return self.decoded_bytes <= int(limit)
-
 
 def measure(rows: DataFrame) -> Measured:
-    """`materialize` the rows and size them in the same pass, however well they compress."""
-    widths = " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *map(_width, rows.schema)])
-    totals = Observation()
-    size = F.expr(f"coalesce(sum({widths}), 0) AS bytes")
-    written = materialize(rows.observe(totals, F.expr("count(*) AS rows"), size))
-    found = totals.get
-    return Measured(written, found["rows"], found["bytes"])
+    """`materialize` the rows and find their size in memory, however well they compress.
+
+    A table that is too large even on disk is only counted, which reads none of its columns. An
+    `Observation` would save this pass, but in Spark 4.1 it breaks MLlib's models in the session.
+    """
+    folder = _scratch_folder(rows.sparkSession)
+    written = folder.write("rows", rows)
+    file_system, path = hadoop_path(folder.spark, folder.path)
+    files = file_system.getContentSummary(path)
+    limit = int(folder.spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    width = " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *map(_width, rows.schema)])
+    fits = f"nvl(sum({width}), 0) <= {limit}" if files.getLength() <= limit else "false"
+    tasks = 1 + files.getFileCount() // _FILES_PER_TASK
+    return Measured(written, *written.coalesce(tasks).selectExpr("count(*)", fits).collect()[0])
 
 
 @contextmanager
@@ -102,6 +96,18 @@ def scratch_scope() -> Iterator[None]:
             file_system.delete(path, True)
 
 
+def _scratch_folder(spark: SparkSession) -> Folder:
+    folder = new_folder(spark, "scratch")
+    made = _made_in_scope.get()
+    if made is None:
+        file_system, path = hadoop_path(spark, folder.path)
+        file_system.mkdirs(path)
+        file_system.deleteOnExit(path)
+    else:
+        made.append(folder)
+    return folder
+
+
 def _width(field: StructField) -> str:
     name, kind = f"`{field.name}`", field.dataType
     if isinstance(kind, (StringType, BinaryType)):

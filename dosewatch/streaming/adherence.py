@@ -25,12 +25,17 @@ from dosewatch.operators.ordered import accumulate, previous
 from dosewatch.sources.folder import Folder
 from dosewatch.sources.patched import PatchedTable
 from dosewatch.sources.releases import Releases
-from dosewatch.streaming.history import earliest, touched_by
+from dosewatch.sources.scratch import materialize
+from dosewatch.streaming.history import History, touched_by
 from dosewatch.streaming.runner import CATCH_UP, Pace, publish_batches
 
-_FILLS = "fills"
-_SUMMARIES = "day_summaries"
 _DAY = [*SERIES, "day"]
+_DAY_SCHEMA = "patient_id string, code string, day date, description string"
+_FILL = "start timestamp_ntz, id bigint, stop timestamp_ntz"
+_SUMMARY = (
+    "summary struct<day_fills bigint, gaps bigint, worst_gap int, "
+    f"first struct<start timestamp_ntz, id bigint>, last struct<{_FILL}>>"
+)
 
 
 def track_adherence(
@@ -41,13 +46,16 @@ def track_adherence(
     policy: AdherencePolicy = DEFAULT_POLICY,
 ) -> StreamingQuery:
     """Judge anew every treatment that gets a fill from the stream `medications`."""
+    past_fills = History(target, "fills", f"{_DAY_SCHEMA}, {_FILL}", "day")
+    summaries = History(target, "day_summaries", f"{_DAY_SCHEMA}, {_SUMMARY}", "day", _newest)
 
     def update(batch: DataFrame, release: Folder) -> None:
-        new = release.write(_FILLS, batch)
-        recent = target.union(_FILLS, new.schema).where(f"day >= {earliest(new, 'day')}")
-        same_days = new.unionByName(touched_by(recent, new, _DAY))
-        redone = release.write(_SUMMARIES, _summarise_days(same_days))
-        older = touched_by(target.union(_SUMMARIES, redone.schema), new, SERIES)
+        new = materialize(batch)
+        same_days = materialize(touched_by(past_fills.near(new, since="day"), new, _DAY))
+        redone = materialize(_summarise_days(new.unionByName(same_days)))
+        past_fills.append(new, release)
+        summaries.append(redone, release)
+        older = touched_by(summaries.near(new), new, SERIES)
         pairs = judge_pairs(_gaps_per_day(redone.unionByName(older)), patients, policy)
         _status_table(target).update(new.select(*SERIES).distinct(), pairs, release)
 
@@ -91,9 +99,13 @@ def _summarise_days(fills: DataFrame) -> DataFrame:
     )
 
 
+def _newest(summaries: DataFrame) -> DataFrame:
+    return summaries.groupBy(*_DAY, "description").agg(*exprs("max(summary) AS summary"))
+
+
 def _gaps_per_day(summaries: DataFrame) -> DataFrame:
     """The newest summaries, with the gap that leads up to each day's first fill added."""
-    newest = summaries.groupBy(*_DAY, "description").agg(*exprs("max(summary) AS summary"))
+    newest = _newest(summaries)
     earlier_days = "ORDER BY day RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     placed = newest.select("*", "summary.*").selectExpr(
         "*",

@@ -14,14 +14,17 @@ from dosewatch.analyses.drugs import with_drug_class
 from dosewatch.analyses.exposure import visit_burden
 from dosewatch.analyses.interactions import FILL_COLUMNS, interacting_pairs
 from dosewatch.functions.clinical import is_acute
+from dosewatch.functions.sql import literal
 from dosewatch.sources.folder import Folder
 from dosewatch.sources.releases import Releases
 from dosewatch.sources.scratch import materialize
-from dosewatch.streaming.history import earliest, touched_by
+from dosewatch.streaming.history import History, touched_by
 from dosewatch.streaming.runner import CATCH_UP, Pace, publish_batches
 
 _ALERTS = "alerts"
-_FILLS = "fills"
+_FILL_SCHEMA = (
+    "id bigint, patient_id string, drug_class string, start timestamp_ntz, stop timestamp_ntz"
+)
 _BURDEN_SCHEMA = (
     "encounter_id string, patient_id string, encounterclass string, encounter_start timestamp_ntz, "
     "concurrent_medication_count bigint, severity string"
@@ -44,7 +47,9 @@ def alert_on_acute_visits(
 
     def alert(batch: DataFrame, release: Folder) -> None:
         visits = materialize(batch)
-        fills = _still_active_for(periods, visits)
+        (earliest,) = visits.selectExpr("min(start)").first()
+        recent = periods.where(f"stop IS NULL OR stop >= {literal(earliest)}")
+        fills = materialize(touched_by(recent, visits, ["patient_id"]))
         release.write(_ALERTS, visit_burden(visits, fills, patients))
 
     acute = encounters.where(is_acute()).select("id", "patient_id", "encounterclass", "start")
@@ -64,11 +69,12 @@ def alert_on_interactions(
     pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
     """Append each interacting pair in the stream `medications` when its second fill arrives."""
+    history = History(target, "fills", _FILL_SCHEMA, "stop")
 
     def alert(batch: DataFrame, release: Folder) -> None:
-        classified = with_drug_class(batch, drug_keywords).select(*FILL_COLUMNS)
-        new = release.write(_FILLS, classified.sortWithinPartitions("stop"))
-        old = _still_active_for(target.union(_FILLS, new.schema), new)
+        new = materialize(with_drug_class(batch, drug_keywords).select(*FILL_COLUMNS))
+        old = materialize(touched_by(history.near(new, since="start"), new, ["patient_id"]))
+        history.append(new, release)
         # Either the fill that starts later is new, or only the one that starts earlier is.
         pairs = interacting_pairs(new.unionByName(old), new, rules).union(
             interacting_pairs(new, old, rules)
@@ -83,9 +89,3 @@ def alert_on_interactions(
 def interaction_alerts(target: Releases) -> DataFrame:
     """The interacting pairs reported so far."""
     return target.union(_ALERTS, _INTERACTION_SCHEMA)
-
-
-def _still_active_for(fills: DataFrame, batch: DataFrame) -> DataFrame:
-    """The fills of the batch's patients that had not stopped before its earliest row starts."""
-    recent = fills.where(f"stop IS NULL OR stop >= {earliest(batch, 'start')}")
-    return touched_by(recent, batch, ["patient_id"])

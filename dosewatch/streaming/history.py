@@ -1,21 +1,88 @@
-"""Finding the part of a stored table that a micro-batch can affect."""
+"""What a stream remembers, laid out so that a micro-batch reads only the part it can affect."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dosewatch.functions.sql import literal
 from dosewatch.operators.joins import lookup_join
-from dosewatch.operators.skew import reuse
+from dosewatch.sources.folder import Folder
+from dosewatch.sources.releases import Releases
+
+_BUCKET = "int(pmod(xxhash64(patient_id), 65536)) AS bucket"
+# A scan's filter names at most this many ranges of buckets; a larger batch gets wider ones.
+_MAX_RANGES = 128
+_SEGMENTS_PER_MERGE = 8
+# Parquet skips whole pages by their least and greatest bucket.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
+
+
+@dataclass(frozen=True)
+class History:
+    """A growing table of patients' rows, kept under `name` in the releases of a stream.
+
+    Each batch adds one segment, sorted by a hash of the patient and by the column `time`. Every
+    8th batch merges the last 8 into its segment, every 64th the last 64, and so on. A read thus
+    opens a logarithmic number of segments, and in them only the pages of the batch's patients.
+    `compact` may drop superseded rows during a merge.
+    """
+
+    releases: Releases
+    name: str
+    schema: str
+    time: str
+    compact: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+    def append(self, rows: DataFrame, release: Folder) -> None:
+        """Add `rows` as of `release`, which must be the next one."""
+        number = max(self.releases.published(), default=0) + 1
+        if _span(number) > 1:
+            earlier = self._segments(after=number - _span(number)).drop("bucket")
+            rows = self.compact(earlier.unionByName(rows))
+        ordered = rows.selectExpr("*", _BUCKET).orderBy("bucket", self.time)
+        ordered.write.options(**_SMALL_PAGES).parquet(release.table_path(self.name))
+
+    def near(self, batch: DataFrame, since: str | None = None) -> DataFrame:
+        """At least the rows of the batch's patients, as a scan that skips most others.
+
+        With `since`, only those whose time is null or not before that column of the patient's rows
+        in the batch. A very late row therefore brings back its own patient's past, not everyone's.
+        """
+        earliest = F.expr(f"min({since or 0})")
+        ranges, width = dict(batch.groupBy(F.expr(_BUCKET)).agg(earliest).collect()), 1
+        while len(ranges) > _MAX_RANGES:
+            by_time = sorted(ranges.items(), key=lambda entry: entry[1], reverse=True)
+            ranges, width = {number // 2: time for number, time in by_time}, 2 * width
+
+        def wanted(number: int, time: object) -> str:
+            buckets = f"bucket >= {number * width} AND bucket < {(number + 1) * width}"
+            recent = f"({self.time} IS NULL OR {self.time} >= {literal(time)})"
+            return f"({buckets} AND {recent if since else 'true'})"
+
+        filters = ["false", *map(wanted, ranges, ranges.values())]
+        return self._segments().where(" OR ".join(filters)).drop("bucket")
+
+    def _segments(self, after: int = 0) -> DataFrame:
+        published, paths = self.releases.published(), []
+        number = max(published, default=0)
+        while number > after:
+            paths.append(published[number].table_path(self.name))
+            number -= _span(number)
+        return self.releases.root.spark.read.schema(f"{self.schema}, bucket int").parquet(*paths)
 
 
 def touched_by(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The history of the batch's keys. For a small batch this is one scan and no shuffle."""
-    return reuse(lookup_join(history, reuse(batch.select(*keys).distinct()), keys, "left_semi"))
+    """The rows of `history` with the batch's keys. For a small batch this takes no shuffle."""
+    return lookup_join(history, batch.select(*keys).distinct(), keys, "left_semi")
 
 
-def earliest(batch: DataFrame, column: str) -> str:
-    """A column's least value as a literal, so that a filter on it lets a scan skip older data."""
-    return literal(batch.selectExpr(f"min({column})").first()[0])
+def _span(number: int) -> int:
+    """How many batches, up to its own, the segment of a release holds."""
+    span = 1
+    while number % (span * _SEGMENTS_PER_MERGE) == 0:
+        span *= _SEGMENTS_PER_MERGE
+    return span

@@ -15,14 +15,13 @@ from dosewatch.corrections.changes import (
 )
 from dosewatch.functions.sql import constant_table
 from dosewatch.ingest.constraints import record_faults
-from dosewatch.ingest.records import PLACE, parse_records, typed_columns
-from dosewatch.operators.joins import lookup_join
+from dosewatch.ingest.records import PLACE, of_tables, parse_records, typed_columns
 from dosewatch.schema import OBSERVATIONS, SCHEMAS
-from dosewatch.sources.export import read_csv_lines
+from dosewatch.sources.export import Export, export_of_lines, read_csv_files
 from dosewatch.sources.folder import Folder
 from dosewatch.sources.patched import PatchedTable
 from dosewatch.sources.releases import Releases
-from dosewatch.sources.scratch import materialize
+from dosewatch.sources.scratch import materialize, measure
 from dosewatch.streaming.runner import ANY_FILE_AGE, CATCH_UP, Pace, publish_batches, table_stream
 
 _READING_SCHEMA = "delivery_id bigint, line_no bigint, " + ", ".join(
@@ -47,12 +46,14 @@ def load_observation_files(
     if "export_lines" in source:
         # A size limit could split one file's lines over two batches.
         pace = Pace(max_bytes=None, interval=interval)
-        return publish_batches(table_stream(source, "export_lines", pace), target, _load, pace)
+        lines = table_stream(source, "export_lines", target.root, pace)
+        return publish_batches(of_tables(lines, [OBSERVATIONS]), target, _load_lines, pace)
 
     def load_listed(files: DataFrame, release: Folder) -> None:
-        paths = [file.path for file in files.collect()]
-        nothing = constant_table(source.spark, [], SCHEMAS["export_lines"])
-        _load(read_csv_lines(source.spark, paths) if paths else nothing, release)
+        if paths := [file.path for file in files.collect()]:
+            _load(read_csv_files(source.spark, paths), release)
+        else:
+            _load_lines(constant_table(source.spark, [], SCHEMAS["export_lines"]), release)
 
     pace = Pace(max_files=_CSV_FILES_PER_BATCH, interval=interval)
     arrivals = (
@@ -88,10 +89,10 @@ def upsert_medications(
 
     def merge(batch: DataFrame, release: Folder) -> None:
         release.write("rejected_changes", rejected_changes(batch))
-        proposed = materialize(winning_changes(batch))
+        proposed = measure(winning_changes(batch))
         corrected = table.read().where("change_id IS NOT NULL")
-        rivals = lookup_join(corrected, proposed.select("id"), ["id"], "left_semi")
-        table.update(proposed, latest_states(rivals.unionByName(proposed)), release)
+        rivals = corrected.join(proposed.for_join().select("id"), "id", "left_semi")
+        table.update(proposed.rows, latest_states(rivals.unionByName(proposed.rows)), release)
 
     return publish_batches(changes, target, merge, pace)
 
@@ -111,8 +112,12 @@ def _medication_states(target: Releases) -> PatchedTable:
     return PatchedTable(target, STATE_SCHEMA, ["id"])
 
 
-def _load(lines: DataFrame, release: Folder) -> None:
-    records = parse_records(lines, [OBSERVATIONS])
+def _load_lines(lines: DataFrame, release: Folder) -> None:
+    _load(export_of_lines(lines), release)
+
+
+def _load(export: Export, release: Folder) -> None:
+    records = parse_records(export, [OBSERVATIONS])
     checked = materialize(records.selectExpr("*", f"{record_faults(OBSERVATIONS)} AS faults"))
     good, bad = checked.where("size(faults) = 0"), checked.where("size(faults) > 0")
     typed = good.selectExpr("delivery_id", "line_no", *typed_columns(OBSERVATIONS))

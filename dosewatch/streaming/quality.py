@@ -27,6 +27,7 @@ _SCORECARD_SCHEMA = (
 )
 _DAILY_COUNTS = ["readings", "duplicate_readings", "measurements", "missing_units"]
 _READING_KEY = ["patient_id", "encounter_id", "code", "date"]
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -52,13 +53,19 @@ def logged_violations(target: Folder) -> DataFrame:
 
 
 def score_daily_readings(
-    observations: DataFrame, target: Releases, pace: Pace = CATCH_UP
+    observations: DataFrame,
+    target: Releases,
+    pace: Pace = CATCH_UP,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Publish, after each batch, every day's count of readings, repeats and missing units.
 
     A repeat may arrive any time after its original, so the state holds every key ever seen. It is
     kept on disk, partitioned by the whole key, which spreads even one patient's readings evenly.
     Each batch yields only its own counts, which are added to the scorecard before it.
+
+    The first run fixes `state_partitions` for good, so choose them for the size that the state will
+    reach. They default to the session's shuffle partitions.
     """
     arrivals = observations.selectExpr(
         "date",
@@ -84,7 +91,7 @@ def score_daily_readings(
         rate = f"zeroifnull({percent('missing_units', 'measurements')}) AS missing_rate"
         release.write(_SCORECARD, totals.selectExpr("*", rate))
 
-    with _state_on_disk(observations.sparkSession):
+    with _state_settings(observations.sparkSession, state_partitions):
         return publish_batches(counts, target, add_up, pace, output_mode="update")
 
 
@@ -94,13 +101,17 @@ def daily_scorecard(target: Releases) -> DataFrame:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
     """Have queries that start in the block use RocksDB, unless the session names a state store."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in (_STATE_STORE_SETTING, _PARTITIONS_SETTING)}
+    spark.conf.set(_STATE_STORE_SETTING, before[_STATE_STORE_SETTING] or _ROCKSDB)
+    if partitions:
+        spark.conf.set(_PARTITIONS_SETTING, partitions)
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

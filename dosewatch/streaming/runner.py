@@ -45,10 +45,24 @@ CATCH_UP = Pace()
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
-def table_stream(source: Folder, name: str, pace: Pace = CATCH_UP) -> DataFrame:
-    """A table as a stream of the files that are added to it, with its declared schema."""
+def table_stream(source: Folder, name: str, target: Folder, pace: Pace = CATCH_UP) -> DataFrame:
+    """A table as a stream of the files that are added to it, for a query that writes to `target`.
+
+    A table that was published anew has all its rows in new files, and a stream that resumed on it
+    would take them in twice. The target therefore remembers which release it follows.
+    """
+    path = source.table_path(name)
+    if name not in source:
+        raise FileNotFoundError(f"There is no table {path}")
+    folder, _, entry = path.rpartition("/")
+    release = folder.removeprefix(source.path).strip("/") or "root"
+    followed = target.child("_follows").child(name)
+    if not (known := followed.entries()):
+        followed.touch(release)
+    elif known != [release]:
+        raise ValueError(f"{name} was replaced since {target.path} was begun. Use a new target.")
     # A file source refuses the plain path of a single file, but takes a pattern that matches one.
-    pattern = source.table_path(f"{{{name}}}")
+    pattern = f"{folder}/{{{entry}}}"
     return pace.reader(source.spark).options(**ANY_FILE_AGE).schema(SCHEMAS[name]).parquet(pattern)
 
 

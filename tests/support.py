@@ -3,25 +3,29 @@
 from __future__ import annotations
 
 import io
+import json
 import math
 import os
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from dosewatch.operators.skew import SLICE_ROWS_SETTING, SMALL_INPUT_SETTING
+from dosewatch.operators.skew import SLICE_ROWS_SETTING
 from dosewatch.plans.catalog import sql_definition
 from dosewatch.schema import SCHEMAS
+from dosewatch.sources.folder import Folder
+from dosewatch.sources.scratch import BROADCAST_BYTES_SETTING
 
 # Treats every input as large and every group of a dozen rows as oversized.
-AS_IF_HUGE = {SMALL_INPUT_SETTING: "0", SLICE_ROWS_SETTING: "6"}
+AS_IF_HUGE = {BROADCAST_BYTES_SETTING: "0", SLICE_ROWS_SETTING: "6"}
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -43,6 +47,8 @@ def day(offset: float) -> datetime:
 
 def sample_dir(name: str) -> str:
     """One of the sample data sets under TEST_DATA_DIR."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -96,6 +102,47 @@ def physical_plan(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Collect the physical plan of every table, intermediate or not, that the block writes."""
+    plans, write = [], Folder.write
+
+    def explain_and_write(folder: Folder, name: str, rows: DataFrame, *options) -> DataFrame:
+        plans.append(physical_plan(rows))
+        return write(folder, name, rows, *options)
+
+    with patch.object(Folder, "write", explain_and_write):
+        yield plans
+
+
+def rows_read_by_tasks(
+    spark: SparkSession, action: Callable[[], object], folder: Path
+) -> list[tuple[int, int]]:
+    """The rows that each task of `action` read from files and from shuffles, by an event log."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    settings = context.getConf()
+    for option in ("compress", "rolling.enabled"):
+        settings.set(f"spark.eventLog.{option}", "false")
+    logger = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    context.listenerBus().waitUntilEmpty()
+    logger.start()
+    context.addSparkListener(logger)
+    try:
+        action()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(logger)
+        logger.stop()
+    events = map(json.loads, (folder / "events").read_bytes().splitlines())
+    return [
+        (read["Input Metrics"]["Records Read"], read["Shuffle Read Metrics"]["Total Records Read"])
+        for event in events
+        if (read := event.get("Task Metrics"))
+    ]
+
+
 def query(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The columns and rows of a DuckDB statement over a folder; absent tables are empty."""
     with duckdb.connect() as connection:

@@ -30,6 +30,28 @@ def test_options_reach_the_job_and_output_is_never_overwritten(spark, tmp_path):
         cli.main(command)
 
 
+def test_a_site_sets_its_own_visit_classes_and_tiers(spark, awkward_dir, tmp_path):
+    options = ["--visit-classes", "emergency", "--tiers", "1", "2", "--output", f"{tmp_path}/out"]
+    cli.main(["adverse_events", awkward_dir, *options])
+    found = spark.read.parquet(f"{tmp_path}/out").collect()
+    assert {row.encounterclass for row in found} == {"emergency"}
+    assert "low" not in {row.severity for row in found}
+
+
+@pytest.mark.parametrize(
+    "name, lapses",
+    [
+        ("adherence_by_demographics", "nonadherent_pairs > 0"),
+        ("patient_safety_profile", "nonadherent_pairs > 0"),
+        ("stream_adherence", "adherence_status = 'non-adherent'"),
+        ("adherence_incremental_refresh", "adherence_status = 'non-adherent'"),
+    ],
+)
+def test_no_gap_is_a_lapse_under_a_limit_of_a_century(spark, name, lapses):
+    result = jobs()[name](spark, sample_dir("sf0.01"), gap_days=36_500)
+    assert not result.isEmpty() and result.where(lapses).isEmpty()
+
+
 def test_a_mistyped_folder_is_named(tmp_path):
     with pytest.raises(SystemExit, match="no folder .*typo"):
         cli.main(["readmissions", str(tmp_path / "typo")])

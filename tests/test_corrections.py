@@ -27,7 +27,7 @@ def test_changes_that_do_not_count_are_set_aside(spark, awkward_dir, tmp_path):
     streams.stream_medication_upsert(spark, awkward_dir, stream)
 
     others = f"FROM medication_changes EXCEPT ({sql_definition('counting_changes')})"
-    rejected = open_tables(spark, batch)["rejected_changes"].collect()
+    rejected = open_tables(spark, batch)["rejected_changes"].drop("feed").collect()
     assert_same_rows([row[:-1] for row in rejected], query(awkward_dir, others)[1])
     assert {row.reason for row in rejected} == {"unknown_op", "missing_required_value"}
     assert_same_rows(set_aside_changes(open_target(spark, stream, "medications")), rejected)

@@ -6,11 +6,20 @@ import re
 
 import pytest
 
-from dosewatch.operators.skew import SMALL_INPUT_SETTING
-from dosewatch.plans import acute_care, profiling, treatment, validation
-from tests.support import AS_IF_HUGE, configured, physical_plan, sample_dir
-
-NO_BROADCASTS = {SMALL_INPUT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+from dosewatch.analyses import coverage
+from dosewatch.plans import acute_care, drug_safety, profiling, treatment, updates, validation
+from dosewatch.sources.scratch import BROADCAST_BYTES_SETTING
+from tests.support import (
+    AS_IF_HUGE,
+    configured,
+    frame,
+    physical_plan,
+    rows_read_by_tasks,
+    sample_dir,
+    written_plans,
+)
+
+NO_BROADCASTS = {BROADCAST_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture
@@ -22,6 +31,16 @@ def plan_of(spark):
     return explain
 
 
+@pytest.fixture
+def all_plans_of(spark):
+    def explain(job, settings=NO_BROADCASTS) -> list[str]:
+        with configured(spark, settings), written_plans() as plans:
+            result = job(spark, sample_dir("sf0.001"))
+            return [*plans, physical_plan(result)]
+
+    return explain
+
+
 def shuffle_keys(plan: str) -> list[str]:
     return re.findall(r"hashpartitioning\((.*), \d+\)", re.sub(r"#\d+L?", "", plan))
 
@@ -41,8 +60,49 @@ def test_adherence_groups_its_gaps_without_a_second_shuffle(plan_of):
     assert sorted(keys) == ["patient_id", "patient_id", "patient_id, code"]
 
 
-def test_exposures_are_counted_in_the_partitions_of_their_join(plan_of):
-    assert shuffle_keys(plan_of(acute_care.adverse_events)) == ["patient_id", "patient_id"]
+def test_exposures_are_counted_in_the_partitions_of_their_join(all_plans_of):
+    (plan,) = (plan for plan in all_plans_of(acute_care.adverse_events) if "Window" in plan)
+    assert shuffle_keys(plan) == ["patient_id", "patient_id"]
+
+
+@pytest.mark.parametrize("job", [acute_care.adverse_events, drug_safety.drug_interactions])
+def test_each_side_of_a_pair_join_is_profiled_once_and_the_sort_does_not_repeat_it(
+    all_plans_of, job
+):
+    plans = all_plans_of(job, {**AS_IF_HUGE, BROADCAST_BYTES_SETTING: "1000000"})
+    assert sum(") Sample" in plan for plan in plans) == 2
+    assert sum("_salt" in plan and "_cuts" in plan for plan in plans) == 1
+    assert "_cuts" not in plans[-1] and len(plans) <= 9
+
+
+def test_a_salted_join_reads_no_column_that_the_rules_do_not_need(plan_of):
+    plan = plan_of(validation.check_results, AS_IF_HUGE)
+    (columns,) = re.findall(r"encounters.parquet\].*?ReadSchema: (.*?)\n", plan, re.DOTALL)
+    assert "_salt" in plan and "description" not in columns
+
+
+def test_joins_on_unique_ids_search_for_no_oversized_keys(all_plans_of):
+    assert ") Sample" not in "".join(all_plans_of(updates.medication_upsert, AS_IF_HUGE))
+
+
+@pytest.mark.parametrize("analysis", ["polypharmacy", "duplication", "interactions"])
+def test_no_task_gets_all_spans_of_a_patient_on_thousands_of_products(spark, tmp_path, analysis):
+    fills = spark.range(40_000).selectExpr(
+        "'shared' AS patient_id",
+        "string(id div 10) AS code",
+        "IF(id < 20000, 'a', 'b') AS drug_class",
+        "TIMESTAMP_NTZ '2020-01-01' + make_dt_interval(id % 10 * 40) AS start",
+        "start + INTERVAL 20 DAYS AS stop",
+    )
+    rules = frame(spark, "interaction_rules", [(1, "a", "b", "risk")])
+    run = {
+        "polypharmacy": coverage.polypharmacy_periods,
+        "duplication": coverage.therapeutic_duplication,
+        "interactions": lambda rows: coverage.interaction_exposure_days(rows, rules),
+    }[analysis]
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        tasks = rows_read_by_tasks(spark, lambda: run(fills).collect(), tmp_path)
+    assert 0 < max(shuffled for _, shuffled in tasks) < 40_000 / 3
 
 
 def test_the_window_of_an_oversized_patient_is_sliced(plan_of):

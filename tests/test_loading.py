@@ -9,24 +9,28 @@ import logging
 from datetime import date
 
 import pytest
+from pyspark.errors import PySparkException
 
 from dosewatch.ingest.load import FAULTS, MANIFEST
 from dosewatch.plans import end_to_end, loading
 from dosewatch.plans.catalog import sql_definition
-from dosewatch.plans.locations import open_tables
+from dosewatch.plans.locations import open_tables, open_target
 from dosewatch.schema import TABLES
 from dosewatch.sources.export import read_export
 from dosewatch.sources.folder import Folder
+from tests.awkward import csv_line
 from tests.support import (
     assert_matches_definition,
     assert_same_rows,
     configured,
     query,
+    rows_read_by_tasks,
     sample_dir,
     write_deliveries,
     write_file,
 )
 
+SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": "4096"}
 CONDITIONS_HEADER = "SSN,CODE,PATIENT,ENCOUNTER,DESCRIPTION,START,STOP"
 FINDINGS = ("medication_adherence", "adverse_events", "drug_interactions")
 
@@ -35,11 +39,53 @@ def test_line_numbers_hold_when_a_file_is_read_in_many_blocks(spark, tmp_path):
     lines = [f"{number},{'x' * (number % 50)}" * (number % 9 != 0) for number in range(1, 2_000)]
     write_file(tmp_path / "a.csv", *lines, ending="\r\n", encoding="utf-8-sig")
     write_file(tmp_path / "b.csv", *lines[:3])
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        numbered = read_export(Folder(spark, str(tmp_path)))
     expected = [(1, "a.csv", number, line) for number, line in enumerate(lines, start=1)]
-    assert_same_rows(numbered, expected + [(1, "b.csv", *line[2:]) for line in expected[:3]])
-    assert_same_rows(read_export(Folder(spark, str(tmp_path / "a.csv"))), expected)
+    with configured(spark, SMALL_BLOCKS):
+        numbered = read_export(Folder(spark, str(tmp_path))).lines
+        assert_same_rows(numbered, expected + [(1, "b.csv", *line[2:]) for line in expected[:3]])
+    assert_same_rows(read_export(Folder(spark, str(tmp_path / "a.csv"))).lines, expected)
+    with pytest.raises(PySparkException, match="changed while"):
+        numbered.select("line_no").collect()
+
+
+def test_quoted_line_breaks_stay_as_they_are_across_blocks(spark, tmp_path):
+    texts = ["plain", 'a,\n"b"', "\n\n", "c\r\nd\r", "é\n" * 5_000, '"\n"'] * 40
+    records = [
+        csv_line(["p", "v", "2020-01-01T00:00:00", "", str(n), "two\nlines", "", "text", text])
+        for n, text in enumerate(texts)
+    ]
+    records[7] = records[7].replace("2020-01-01", "unreadable")
+    header = "PATIENT,ENCOUNTER,DATE,CATEGORY,CODE,DESCRIPTION,UNITS,TYPE,VALUE"
+    for delivery, part in ((2, records[:100]), (10, records[100:])):
+        file = tmp_path / "export" / str(delivery) / "observations.csv"
+        write_file(file, header, *part, "", ending="\r\n", encoding="utf-8-sig")
+    source, target = str(tmp_path / "export"), str(tmp_path / "target")
+    with configured(spark, {**SMALL_BLOCKS, "spark.sql.files.maxPartitionNum": "8"}):
+        loaded = loading.load_good_records(spark, source, target, multiline=True)
+    assert_same_rows(loaded.select("id", "value_text"), enumerate(texts[:7] + texts[8:], start=1))
+    line = 2 + sum(record.count("\n") + 1 for record in records[:7])
+    faults = [(2, "observations.csv", line, "DATE", "unreadable")]
+    assert_same_rows(open_tables(spark, target)["load_faults"], faults)
+
+
+def test_a_load_reads_only_its_files_and_stores_no_identity_number(spark, tmp_path, monkeypatch):
+    # The identity number is made up for the test.
+    record, stored, write = "999-00-1111,c,p,v,Cough,2020-01-01,", [], Folder.write
+    write_file(tmp_path / "1" / "conditions.csv", CONDITIONS_HEADER, record)
+    write_file(tmp_path / "2" / "conditions.csv", record, record)
+    write_file(tmp_path / "1" / "observations.csv", *["unread"] * 500)
+
+    def write_and_keep(*arguments):
+        table = write(*arguments)
+        stored.extend(table.collect())
+        return table
+
+    monkeypatch.setattr(Folder, "write", write_and_keep)
+    source = str(tmp_path)
+    tasks = rows_read_by_tasks(spark, lambda: loading.load_conditions(spark, source), tmp_path)
+    assert "Cough" in str(stored) and "999-00" not in str(stored)
+    assert sum("Cough" in str(row) for row in stored) == 2
+    assert max(read for read, _ in tasks) < 20
 
 
 @pytest.mark.parametrize("folders", [["north"], ["north_1", "south_1"]])
@@ -97,7 +143,7 @@ def test_a_refresh_publishes_only_sound_deliveries(spark, awkward, awkward_dir,
     manifest = loading.full_refresh(spark, str(tmp_path / "export"), str(tmp_path / "target"))
     assert_matches_definition(manifest, "full_refresh", awkward_dir)
 
-    published = open_tables(spark, str(tmp_path / "target"))
+    published = open_target(spark, str(tmp_path / "target"), "tables").latest()
     reasons = {fault for (fault,) in published[FAULTS].select("fault").collect()}
     of_fields = {"missing", "unreadable", "too_long"}
     assert reasons == of_fields | {"no_column", "no_file", "no_parent", "duplicate_id"}
@@ -118,7 +164,7 @@ def test_the_whole_run_is_consistent_and_survives_a_failure(spark, tmp_path, mon
     expected = []
     for name in (*TABLES, *FINDINGS, "validation_log", "validation_report"):
         sql = f"SELECT * FROM {name}" if name in TABLES else sql_definition(name)
-        columns, rows = query(published.path, sql)
+        columns, rows = query(open_target(spark, target, "findings").latest().path, sql)
         assert_same_rows(spark.table(name).drop("detected_at"), rows)
         key = "id" if name == "patients" else "patient_id"
         patients = len({row[columns.index(key)] for row in rows}) if key in columns else None

@@ -19,6 +19,7 @@ from dosewatch.operators.joins import lookup_join
 from dosewatch.operators.keywords import match_keywords
 from dosewatch.operators.medians import exact_median
 from dosewatch.operators.spans import merge_spans
+from dosewatch.sources.scratch import materialize, measure
 from tests.support import AS_IF_HUGE, assert_same_rows, configured, day, frame, physical_plan
 
 KEYS = ["hot"] * 6 + ["warm"] * 2 + ["a", "b"]
@@ -139,18 +140,26 @@ def test_salted_lookup_join_equals_a_plain_join(spark, points, how):
 
 def test_a_mass_of_tied_rows_is_cut_into_even_slices(spark):
     rows = spark.range(90_000).selectExpr("id", "IF(id < 30000, -1, id) AS key", "0 AS time")
-    with configured(spark, {skew.SMALL_INPUT_SETTING: "0"}):
-        slices = skew.find_slices(rows, ["key"], ["time", "id"], rows_per_slice=1_000)
-    sizes = rows.groupBy("key", slices.of_row()).count()
-    assert len(slices.groups) == 1
+    crowds = skew.find_crowds(rows, ["key"], ["time", "id"], rows_per_slice=1_000)
+    sizes = crowds.slices().place(rows).groupBy("key", skew.SLICE).count()
+    assert crowds.groups.count() == 1
     assert sizes.agg(F.max("count")).first()[0] < 2_500
 
 
-def test_an_input_of_unknown_size_is_not_taken_for_small(spark):
-    known = spark.range(10)
-    assert skew.is_small(known)
-    assert not skew.is_small(spark.range(10**9))
-    assert not skew.is_small(known.union(spark.createDataFrame(known.rdd, known.schema)))
+def test_slices_stay_small_for_any_number_of_groups_and_cuts(spark):
+    rows = spark.range(800_000).selectExpr("id", "IF(id < 500000, -1, id % 1500) AS key")
+    slices = skew.find_crowds(rows, ["key"], ["id"], rows_per_slice=32).slices()
+    placed = slices.place(rows).groupBy("key", skew.SLICE)
+    spans = sorted(placed.agg(F.min("id"), F.max("id"), F.count("*")).collect())
+    assert len(slices.levels) == 3 and len(spans) > 20_000
+    assert max(span[-1] for span in spans) < 80
+    assert all(a[3] < b[2] for a, b in zip(spans, spans[1:]) if a.key == b.key)
+
+
+def test_a_table_that_compresses_to_nothing_is_neither_broadcast_nor_left_whole(spark):
+    rows = materialize(spark.range(1_000_000).selectExpr("'shared' AS key", "0 AS time"))
+    assert not measure(rows).fits_broadcast and measure(rows.distinct()).fits_broadcast
+    assert skew.find_crowds(rows, ["key"]).most_slices > 40
 
 
 def test_top_rows_are_numbered_in_order(spark):

@@ -10,7 +10,7 @@ import pytest
 
 from dosewatch.plans import validation
 from dosewatch.plans.locations import open_tables
-from dosewatch.quality import scorecard
+from dosewatch.quality import profile, scorecard
 from dosewatch.quality.log import validation_log
 from dosewatch.quality.rules import RULES, select_rules, stop_before_start, violations
 from dosewatch.schema import TABLES
@@ -111,3 +111,12 @@ def test_a_new_run_replaces_the_log(spark, awkward_dir, empty_dir, tmp_path):
     assert written.select("detected_at").dropna().distinct().count() == 1
     validation.validation_log(spark, empty_dir, str(tmp_path))
     assert open_tables(spark, str(tmp_path))["validation_log"].isEmpty()
+
+
+def test_cardinality_lists_empty_tables_and_a_null_spoils_a_constant(spark):
+    texts = [("x", "x", "x"), ("x", None, "X")]
+    rows = frame(spark, "same string, gappy string, cased string", texts)
+    tables = {"full": rows, "empty": rows.limit(0)}
+    found = profile.cardinality(tables, {"full": rows.columns, "empty": ["same"]})
+    expected = [("full", "same", 1, True), ("full", "gappy", 1, False), ("full", "cased", 2, False)]
+    assert_same_rows(found, [*expected, ("empty", "same", 0, False)])

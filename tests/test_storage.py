@@ -40,7 +40,7 @@ def test_a_failed_run_leaves_the_previous_release_current(spark, releases):
     assert releases.union("numbers", "id bigint").count() == 8
 
 
-def test_each_table_comes_from_its_last_release_until_a_full_load(spark, releases):
+def test_each_table_comes_from_its_last_release_and_no_log_outlives_its_records(spark, releases):
     def publish(rows: int, *names: str) -> dict[str, int]:
         with releases.draft() as release:
             for name in names:
@@ -48,24 +48,29 @@ def test_each_table_comes_from_its_last_release_until_a_full_load(spark, release
         current = releases.current()
         return {name: current[name].count() for name in current.table_names()}
 
-    publish(1, "patients", "validation_log")
-    assert publish(2, "patients") == {"patients": 2, "validation_log": 1}
+    publish(1, "medications", "applied_changes", "validation_log")
+    kept = {"medications": 1, "applied_changes": 1}
+    assert publish(4, "adverse_events") == kept | {"validation_log": 1, "adverse_events": 4}
+    assert publish(2, "patients") == kept | {"patients": 2}
     assert publish(3, *schema.TABLES) == dict.fromkeys(schema.TABLES, 3)
     assert "validation_log" not in releases.current()
 
 
-def test_patches_replace_whole_keys_and_are_folded_into_a_snapshot(spark, releases):
-    table = PatchedTable(releases, "key int, value int", ["key"], max_patches=2, max_patch_share=99)
+@pytest.mark.parametrize("share", [99, 0], ids=["small patches", "large patches"])
+def test_patches_replace_whole_keys_and_only_large_ones_rewrite_the_table(spark, releases, share):
+    table = PatchedTable(releases, "key int, value int", ["key"], 2, max_patch_share=share)
     assert table.read().isEmpty()
     expected: dict[int, list[int]] = {}
-    for change in ({1: [10, 11], 2: [20], 3: [30]}, {1: [12], 2: []}, {1: [], 4: [40]}, {2: [21]}):
+    changes = [{1: [10, 11], 2: [20], 3: [30]}, {1: [12], 2: []}, {1: [], 4: [40]}, {2: [21]}]
+    for change in [*changes, {4: [41]}, {3: []}]:
         rows = frame(spark, table.schema, [(k, v) for k, values in change.items() for v in values])
         with releases.draft() as release:
             table.update(frame(spark, "key int", zip(change)), rows, release)
         expected |= change
         assert_same_rows(table.read(), [(k, v) for k, values in expected.items() for v in values])
     snapshots = ["snapshot" in release for release in releases.published().values()]
-    assert snapshots == [True, False, False, True]
+    assert snapshots == [True] + [share == 0] * 5
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) <= 4
 
 
 def test_a_scope_removes_only_the_copies_made_inside_it(spark):
@@ -89,6 +94,8 @@ def test_all_tables_come_back_from_the_database_with_their_foreign_keys(spark):
     assert write_tables(tables, database) == {name: rows.count() for name, rows in tables.items()}
     with pytest.raises(Py4JJavaError, match="foreign key"):
         write_tables(tables | {"encounters": tables["encounters"].limit(1)}, database)
+    with pytest.raises(ValueError, match="Cannot empty patients while encounters"):
+        write_tables({"patients": tables["patients"]}, database)
     for name, table in schema.TABLES.items():
         assert_same_rows(read_table(spark, table, database), tables[name].collect())
 

@@ -14,12 +14,14 @@ from dosewatch.plans.catalog import jobs
 from dosewatch.plans.locations import open_target
 from dosewatch.sources.folder import Folder
 from dosewatch.streaming import ingest
+from dosewatch.streaming.history import History
 from tests.support import (
     add_file,
     assert_matches_definition,
     assert_same_rows,
     day,
     query,
+    rows_read_by_tasks,
     write_deliveries,
 )
 
@@ -70,9 +72,11 @@ def test_a_crash_loses_and_doubles_nothing(
     publish = Folder.touch
 
     def crash(folder: Folder, marker: str) -> None:
-        if published:
+        is_release = folder.path.endswith("_published")
+        if published or not is_release:
             publish(folder, marker)
-        raise InterruptedError
+        if is_release:
+            raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(Folder, "touch", crash)
@@ -112,3 +116,26 @@ def test_arriving_files_load_with_bad_records_set_aside(spark, awkward, awkward_
     place = ["delivery_id", "line_no"]
     accounted_for = loaded.select(place).union(set_aside.select(place))
     assert_same_rows(accounted_for, query(awkward_dir, records)[1])
+
+
+def test_a_late_row_reads_a_small_part_of_a_long_history(spark, tmp_path):
+    target = open_target(spark, str(tmp_path), "history")
+    history = History(target, "fills", "patient_id string, day bigint", "day")
+    fills = spark.range(0, 20_000, 1, 1).selectExpr("string(id) AS patient_id")
+    for number in range(18):
+        with target.draft(number + 1) as release:
+            history.append(fills.selectExpr("*", f"{number}L AS day"), release)
+
+    def past_of(patients: str, since: int):
+        return history.near(fills.where(patients).selectExpr("*", f"{since} AS day"), since="day")
+
+    late = past_of("patient_id = 7", 0)
+    assert len({path.rpartition("/")[0] for path in late.inputFiles()}) == 4
+    assert sum(read for read, _ in rows_read_by_tasks(spark, late.collect, tmp_path)) < 360_000 / 40
+    assert late.where("patient_id = 7").count() == 18
+    assert past_of("patient_id < 5000", 15).where("patient_id < 5000").count() == 15_000
+
+
+def test_results_survive_the_merging_of_history(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr("dosewatch.streaming.history._SEGMENTS_PER_MERGE", 2)
+    arrive_in_parts(spark, "stream_adherence", awkward, tmp_path)
