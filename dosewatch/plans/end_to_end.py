@@ -1,4 +1,4 @@
-"""The whole run, from a CSV export to the findings."""
+"""Whole runs, from a CSV export or from feeds of corrections to the findings."""
 
 from __future__ import annotations
 
@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from dosewatch.analyses.adherence import AdherencePolicy, medication_adherence
 from dosewatch.analyses.exposure import adverse_events
 from dosewatch.analyses.interactions import drug_interactions
+from dosewatch.analyses.review import SENSITIVE, Setting, write_review
+from dosewatch.corrections.changes import APPLIED, apply_feeds
+from dosewatch.corrections.impact import changed_findings
 from dosewatch.functions.clinical import ALLOWED_GAP_DAYS
 from dosewatch.functions.sql import constant_table, exprs
 from dosewatch.ingest.load import load_deliveries
@@ -15,9 +18,9 @@ from dosewatch.parallel import run_together
 from dosewatch.plans.locations import open_tables, open_target
 from dosewatch.quality.log import validation_log
 from dosewatch.quality.scorecard import validation_report
-from dosewatch.schema import TABLES
+from dosewatch.schema import FEEDS, TABLES
 from dosewatch.sources.export import read_export
-from dosewatch.sources.folder import Folder, Tables
+from dosewatch.sources.folder import Folder
 
 
 def export_to_findings(
@@ -41,7 +44,67 @@ def export_to_findings(
     return _count_outputs(spark, {**tables, **findings})
 
 
-def _write_findings(tables: Tables, out: Folder, policy: AdherencePolicy) -> dict[str, DataFrame]:
+def export_safety_review(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    lists: str | None = None,
+    gap_days: int = SENSITIVE.gap_days,
+    visit_classes: tuple[str, ...] = SENSITIVE.visit_classes,
+    tiers: tuple[int, int] = SENSITIVE.tiers,
+) -> DataFrame:
+    """Load and publish an export, then review every loaded patient as `safety_review` does.
+
+    The curated drug lists are in the folder `lists`, or else beside the export.
+    """
+    published = open_target(spark, target, "review")
+    with published.draft() as release:
+        load_deliveries(read_export(open_tables(spark, data_dir)), release)
+    loaded = published.root.path
+    return safety_review(spark, loaded, loaded, lists or data_dir, gap_days, visit_classes, tiers)
+
+
+def safety_review(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    lists: str | None = None,
+    gap_days: int = SENSITIVE.gap_days,
+    visit_classes: tuple[str, ...] = SENSITIVE.visit_classes,
+    tiers: tuple[int, int] = SENSITIVE.tiers,
+) -> DataFrame:
+    """Review every stored patient by curated drug lists, under standard and sensitive settings.
+
+    `gap_days`, `visit_classes` and `tiers` are the site's own, sensitive setting. The lists are in
+    the folder `lists`, or else beside the tables. The review is published with its findings.
+    """
+    settings = {"standard": Setting(), "sensitive": Setting(gap_days, visit_classes, tiers)}
+    tables, curated = open_tables(spark, data_dir), open_tables(spark, lists or data_dir)
+    with open_target(spark, target, "review").draft() as release:
+        return write_review(tables, curated, settings, release)
+
+
+def corrections_to_findings(
+    spark: SparkSession, data_dir: str, target: str | None = None, feeds: tuple[str, ...] = FEEDS
+) -> DataFrame:
+    """Merge feeds of corrections, renew the log and the analyses, and say whose findings changed.
+
+    The medications, the log and the findings are published as one release. With `data_dir` as its
+    own target, each run builds on the last, and feeds may come in any order or more than once.
+    """
+    before = open_tables(spark, data_dir)
+    with open_target(spark, target, "findings").draft() as release:
+        apply_feeds(before, {name: before[name] for name in feeds}, release)
+        tables = {name: before[name] for name in TABLES if name in before}
+        tables["medications"] = release["medications"]
+        findings = _write_findings(tables, release, AdherencePolicy())
+        changed = changed_findings(before, release[APPLIED], findings)
+        return release.write("changed_findings", changed)
+
+
+def _write_findings(
+    tables: dict[str, DataFrame], out: Folder, policy: AdherencePolicy
+) -> dict[str, DataFrame]:
     visits, fills, patients = tables["encounters"], tables["medications"], tables["patients"]
     written: dict[str, DataFrame] = {}
 
@@ -50,7 +113,8 @@ def _write_findings(tables: Tables, out: Folder, policy: AdherencePolicy) -> dic
 
     def validate() -> None:
         write("validation_log", validation_log(tables))
-        write("validation_report", validation_report(tables, written["validation_log"]))
+        if all(name in tables for name in TABLES):
+            write("validation_report", validation_report(tables, written["validation_log"]))
 
     steps = {
         "validation": validate,
