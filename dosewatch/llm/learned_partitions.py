@@ -147,7 +147,7 @@ def _exact_top(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
 def _top(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """Each query's best `k` among the rows of the partitions that it is listed for."""
-    both = rows.selectExpr("*", "false AS asks").unionByName(queries.selectExpr("*", "true AS asks"))
+    both = rows.selectExpr("*", "false AS asks").union(queries.selectExpr("*", "true AS asks"))
     found = compare_in_tiles(
         both.selectExpr("*", "NOT asks AS offers"),
         ["partition"],

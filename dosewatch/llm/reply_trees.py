@@ -118,7 +118,12 @@ def _leaves_and_links(messages: DataFrame) -> DataFrame:
     )
     answered = nodes.selectExpr("tree_id", "parent_id AS message_id").distinct()
     leaves = nodes.join(answered, ["tree_id", "message_id"], "left_anti").selectExpr(
-        "tree_id", "message_id AS origin", "message_id", "is_root", "0L AS height", "false AS is_jump"
+        "tree_id",
+        "message_id AS origin",
+        "message_id",
+        "is_root",
+        "0L AS height",
+        "false AS is_jump",
     )
     replies = nodes.selectExpr("tree_id", "message_id AS origin", "parent_id AS message_id")
     links = replies.join(nodes, ["tree_id", "message_id"]).selectExpr(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 import numpy as np
 import pytest
 
@@ -43,7 +45,7 @@ def test_the_traversal_visits_exactly_the_nearest_cells_in_order():
     rng = np.random.default_rng(1)
     vectors = unit(rng.normal(size=(200, 9)))
     grid = ProductGrid.fit(vectors, 7, rng)
-    centres = np.array([[*row, *column] for row in grid.codebooks[0] for column in grid.codebooks[1]])
+    centres = np.array([[*row, *column] for row, column in product(*grid.codebooks)])
     for margin in (0, 0.3, 100):
         owner, cell = grid.nearest_cells(vectors, margin)
         for number, vector in enumerate(vectors):

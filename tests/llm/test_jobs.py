@@ -48,7 +48,9 @@ def test_every_stage_acts_on_its_planted_cases_and_on_nothing_else(spark, tmp_pa
     assert [row.doc_id for row in stages["line_dedup"] if NOTICE in (row.text or "")] == [100]
     assert all(row.n_chars == len(row.text) for row in stages["line_dedup"] if row.text)
     assert ids["line_dedup"] - ids["near_dedup"] == {300, 301}
-    before, after = (sum(len(words_of(r.text)) for r in stages[s]) for s in ("near_dedup", "mixing"))
+    before, after = (
+        sum(len(words_of(row.text)) for row in stages[name]) for name in ("near_dedup", "mixing")
+    )
     assert after == pytest.approx(1.5 * before, abs=2)
     assert max(Counter(row.doc_id for row in stages["mixing"]).values()) == 2
     assert_packed(stages["packing"], [(row.doc_id, row.text) for row in stages["mixing"]], 2048)

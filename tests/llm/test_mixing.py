@@ -62,7 +62,8 @@ def test_documents_longer_than_the_table_of_sums():
 def test_sources_get_their_targets_for_any_partitioning(spark, either_join):
     rng = random.Random(1)
     names = ["hot"] * 6 + ["Z", "a", "é", "￿", "🙂", "", None] * 2 + ["b"]
-    docs = [(n, rng.choice(names), prose(rng, rng.choice([7, rng.randrange(60)]))) for n in range(2000)]
+    lengths = (rng.choice([7, rng.randrange(60)]) for _ in range(2000))
+    docs = [(n, rng.choice(names), prose(rng, length)) for n, length in enumerate(lengths)]
     docs += [(2000, "blank", None), (2001, "blank", " "), (2002, "hot", "a\xa0b\x0bc")]
     rows = table(spark, SOURCED, docs)
     plan = sorted(plan_mix(rows, **MIX, exact_budget=512).collect())
@@ -74,7 +75,8 @@ def test_sources_get_their_targets_for_any_partitioning(spark, either_join):
         taken[row.source] += row.size * row.copies
     targets = reshared_targets(sizes)
     for row in plan:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert abs(taken[row.source] - row.target) <= 0.5 and 0 <= row.copies <= 2
 
 

@@ -18,7 +18,8 @@ def clustered(rng: np.random.Generator, count: int) -> np.ndarray:
 
 def search(spark, rows: list[tuple], queries: str, k: int) -> list:
     embeddings = with_clashing_columns(table(spark, EMBEDDINGS, rows), "id", "partition", "rank")
-    return sorted(nearest_neighbours(build_index(embeddings), embeddings.where(queries), k).collect())
+    found = nearest_neighbours(build_index(embeddings), embeddings.where(queries), k)
+    return sorted(found.collect())
 
 
 def test_parts_are_balanced_cut_few_edges_and_can_be_learned():
