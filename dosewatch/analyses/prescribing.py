@@ -13,6 +13,7 @@ from dosewatch.operators.intervals import IS_PROPER, join_active
 from dosewatch.operators.joins import lookup_join
 from dosewatch.operators.keywords import match_keywords
 from dosewatch.operators.spans import merge_spans
+from dosewatch.sources.scratch import materialize
 
 # Reaction severities, the worst first.
 SEVERITIES = ("SEVERE", "MODERATE", "MILD")
@@ -38,7 +39,7 @@ def allergy_conflicts(allergies: DataFrame, medications: DataFrame) -> DataFrame
         "start AS medication_start",
         "date(start) AS day",
     )
-    allergens = drug_allergies.select("allergen").distinct()
+    allergens = materialize(drug_allergies.select("allergen").distinct())
     products = fills.select("medication").distinct()
     ingredients = match_keywords(products, "medication", allergens, "allergen")
     suspects = lookup_join(fills, ingredients, ["medication"])

@@ -13,7 +13,7 @@ from dosewatch.functions.sql import exprs, literal
 from dosewatch.operators.intervals import count_active, without_overlap
 from dosewatch.operators.joins import lookup_join
 from dosewatch.operators.ordered import as_of_join
-from dosewatch.sources.scratch import materialize
+from dosewatch.sources.scratch import materialize, sized
 
 FOLLOW_UP_DAYS = 30
 
@@ -29,7 +29,8 @@ def acute_visits(
 
 def of_known_patients(rows: DataFrame, patients: DataFrame, *traits: str) -> DataFrame:
     """The rows whose `patient_id` is a registered patient, with the patient's `traits` appended."""
-    known = lookup_join(rows, patients.selectExpr("id AS patient_id", *traits), ["patient_id"])
+    people = sized(patients.selectExpr("id AS patient_id", *traits))
+    known = lookup_join(rows, people, ["patient_id"])
     return known.selectExpr(*rows.columns, *traits)
 
 

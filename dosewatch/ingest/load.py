@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -23,7 +24,7 @@ from dosewatch.parallel import run_together
 from dosewatch.schema import Table
 from dosewatch.sources.export import FILE, Export
 from dosewatch.sources.folder import Folder
-from dosewatch.sources.scratch import materialize
+from dosewatch.sources.scratch import Measured, materialize, sized
 
 log = logging.getLogger(__name__)
 
@@ -91,7 +92,8 @@ def _load(
 
     faults = output.write(FAULTS, union_all(found))
     manifest = output.write(MANIFEST, _manifest(expected, faults))
-    jobs = {table.name: partial(_write_table, records, manifest, table, output) for table in tables}
+    passed = sized(manifest.where("rows_loaded > 0"))
+    jobs = {table.name: partial(_write_table, records, passed, table, output) for table in tables}
     run_together(output.spark, {**jobs, "report": partial(_report, manifest, output)})
     return manifest
 
@@ -132,10 +134,10 @@ def _manifest(expected: DataFrame, faults: DataFrame) -> DataFrame:
     )
 
 
-def _write_table(records: DataFrame, manifest: DataFrame, table: Table, output: Folder) -> None:
-    loading = manifest.where(f"table_name = '{table.name}' AND rows_loaded > 0")
+def _write_table(records: DataFrame, passed: Measured, table: Table, output: Folder) -> None:
+    loading = passed.rows.where(f"table_name = '{table.name}'").select("delivery_id", "first_id")
     rows = lookup_join(
-        of_tables(records, [table]), loading.select("delivery_id", "first_id"), ["delivery_id"]
+        of_tables(records, [table]), replace(passed, rows=loading), ["delivery_id"]
     ).selectExpr("delivery_id", "line_no", "first_id", *typed_columns(table))
     if table.numbered:
         rows = number_rows(rows, ["delivery_id"], ["line_no"], "rows_before")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from dosewatch.operators.joins import lookup_join
+from dosewatch.sources.scratch import sized
 
 _ANCHOR_LENGTH = 3
 
@@ -27,5 +28,5 @@ def match_keywords(texts: DataFrame, text: str, keywords: DataFrame, keyword: st
         f"lower({keyword}) AS _keyword",
         f"left(lower({keyword}), {_ANCHOR_LENGTH}) AS _anchor",
     )
-    candidates = lookup_join(anchored_texts, anchored_keywords, ["_anchor"])
+    candidates = lookup_join(anchored_texts, sized(anchored_keywords), ["_anchor"])
     return candidates.where("contains(_text, _keyword)").drop("_anchor", "_text", "_keyword")

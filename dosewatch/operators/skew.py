@@ -17,7 +17,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from dosewatch.sources.scratch import Measured, measure
+from dosewatch.sources.scratch import Measured, materialize, measure
 
 
 # The number of rows that a slice aims for; a group is cut from twice that size.
@@ -134,13 +134,15 @@ def find_crowds(
     size = rows_per_slice or slice_rows(rows.sparkSession)
     stride = min(_SAMPLES_PER_SLICE, size)
     columns = [_group(keys), f"{_position(order)} AS _position"] if order else [_group(keys)]
-    sample = measure(rows.sample(stride / size, seed=0).selectExpr(*columns))
-    if sample.count < 2 * stride:
-        return None
-    groups = sample.rows.groupBy("_group").count().where(f"count >= {2 * stride}")
-    groups = groups.selectExpr("_group", f"ceil(count / {stride}) AS _parts")
-    largest = groups.orderBy(F.expr("-_parts")).first()
-    return largest and Crowds(keys, order, groups, sample.rows, stride, largest["_parts"])
+    sample = rows.sample(stride / size, seed=0).selectExpr(*columns).persist()
+    try:
+        largest = _oversized(sample, stride).orderBy(F.expr("-_parts")).first()
+        if largest is None:
+            return None
+        written = materialize(sample)
+    finally:
+        sample.unpersist()
+    return Crowds(keys, order, _oversized(written, stride), written, stride, largest["_parts"])
 
 
 def row_hash(rows: DataFrame) -> str:
@@ -148,6 +150,11 @@ def row_hash(rows: DataFrame) -> str:
     return f"xxhash64({'id' if 'id' in rows.columns else ', '.join(rows.columns)})"
 
 
+def _oversized(sample: DataFrame, stride: int) -> DataFrame:
+    groups = sample.groupBy("_group").count().where(f"count >= {2 * stride}")
+    return groups.selectExpr("_group", f"ceil(count / {stride}) AS _parts")
+
+
 def _step_down(rows: DataFrame, level: Measured, child: str) -> DataFrame:
     """Refine each row's slice by the `child` that it takes of its node."""
     at_node = rows.join(level.for_join(), ["_group", SLICE], "left")

@@ -16,6 +16,7 @@ from dosewatch.functions.sql import literal
 from dosewatch.functions.text import message, plain_number
 from dosewatch.operators.joins import lookup_join, union_all
 from dosewatch.sources.folder import Tables
+from dosewatch.sources.scratch import sized
 
 COMPLETENESS = "Completeness"
 CONSISTENCY = "Consistency"
@@ -175,7 +176,7 @@ def checked_rows(tables: Tables, name: str, rules: Sequence[Rule]) -> DataFrame:
     if not any(rule.needs_deathdate for rule in rules):
         return tables[name]
     deceased = tables["patients"].where("deathdate IS NOT NULL")
-    deaths = deceased.selectExpr("id AS patient_id", "deathdate")
+    deaths = sized(deceased.selectExpr("id AS patient_id", "deathdate"))
     return lookup_join(tables[name], deaths, ["patient_id"], "left")
 
 

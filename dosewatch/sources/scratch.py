@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,7 +51,7 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
 
 @dataclass(frozen=True)
 class Measured:
-    """A written table, with its number of rows and whether they are small enough to broadcast."""
+    """A table, with its number of rows and whether they are small enough to broadcast."""
 
     rows: DataFrame
     count: int
@@ -72,11 +72,17 @@ def measure(rows: DataFrame) -> Measured:
     written = folder.write("rows", rows)
     file_system, path = hadoop_path(folder.spark, folder.path)
     files = file_system.getContentSummary(path)
-    limit = int(folder.spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    width = " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *map(_width, rows.schema)])
-    fits = f"nvl(sum({width}), 0) <= {limit}" if files.getLength() <= limit else "false"
+    if files.getLength() > _broadcast_limit(folder.spark):
+        return Measured(written, written.count(), fits_broadcast=False)
     tasks = 1 + files.getFileCount() // _FILES_PER_TASK
-    return Measured(written, *written.coalesce(tasks).selectExpr("count(*)", fits).collect()[0])
+    return replace(sized(written.coalesce(tasks)), rows=written)
+
+
+def sized(rows: DataFrame) -> Measured:
+    """Like `measure` without the copy, for rows that come straight from a stored table."""
+    width = " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *map(_width, rows.schema)])
+    ((count, size),) = rows.selectExpr("count(*)", f"nvl(sum({width}), 0)").collect()
+    return Measured(rows, count, size <= _broadcast_limit(rows.sparkSession))
 
 
 @contextmanager
@@ -108,6 +114,10 @@ def _scratch_folder(spark: SparkSession) -> Folder:
     return folder
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def _width(field: StructField) -> str:
     name, kind = f"`{field.name}`", field.dataType
     if isinstance(kind, (StringType, BinaryType)):

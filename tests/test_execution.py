@@ -81,8 +81,9 @@ def test_a_salted_join_reads_no_column_that_the_rules_do_not_need(plan_of):
     assert "_salt" in plan and "description" not in columns
 
 
-def test_joins_on_unique_ids_search_for_no_oversized_keys(all_plans_of):
-    assert ") Sample" not in "".join(all_plans_of(updates.medication_upsert, AS_IF_HUGE))
+def test_joins_on_unique_ids_search_for_no_oversized_keys(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "sample", lambda *_, **__: pytest.fail("Sampled."))
+    plan_of(updates.medication_upsert, AS_IF_HUGE)
 
 
 @pytest.mark.parametrize("analysis", ["polypharmacy", "duplication", "interactions"])
