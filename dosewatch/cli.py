@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from typing import get_args, get_origin, get_type_hints
 
@@ -19,11 +19,12 @@ from dosewatch.session import build_session, size_shuffles
 from dosewatch.sources.database import Database, write_tables
 
 _PARSERS = {str: str, int: int, float: float, date: date.fromisoformat}
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, and show its result or write it to a new folder."""
-    options = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, offered: Jobs | None = None) -> None:
+    """Run one job, of the catalog or of those `offered`, and show or write its result."""
+    options = vars(build_parser(offered).parse_args(argv))
     job, output, file_format, rows = map(options.pop, ("job", "output", "format", "rows"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("dosewatch").setLevel(logging.INFO)
@@ -43,10 +44,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.write.format(file_format).save(output)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Jobs | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("dosewatch", description="Medication-safety analytics.")
     commands = parser.add_subparsers(metavar="job", required=True)
-    for name, job in {**jobs(), "sql": run_sql, "to_database": copy_to_database}.items():
+    offered = offered or {**jobs(), "sql": run_sql, "to_database": copy_to_database}
+    for name, job in offered.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
