@@ -44,12 +44,16 @@ def with_checksums(pieces: DataFrame) -> DataFrame:
     return pieces.selectExpr("doc_id", "start", "length", "crc32(token_ids) AS ids_crc32", *place)
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as one training text, with the spans that the loss is computed on."""
+    return _formatted(Folder(spark, data_dir)["conversations"])
+
+
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Format each conversation, and digest the turns and the trained text that can be read back."""
-    formatted = format_conversations(best_paths(as_reply_chains(conversations)), ["tree_id"])
     turns = r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '')"
-    return read_back(formatted).selectExpr(
-        "tree_id AS conv_id",
+    return read_back(_formatted(conversations)).selectExpr(
+        "conv_id",
         "bigint(size(turns)) AS n_turns",
         f"sha2({turns}, 256) AS turns_sha256",
         "bigint(length(loss_text)) AS loss_chars",
@@ -58,6 +62,11 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     )
 
 
+def _formatted(conversations: DataFrame) -> DataFrame:
+    turns = best_paths(as_reply_chains(conversations)).withColumnRenamed("tree_id", "conv_id")
+    return format_conversations(turns, ["conv_id"])
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability for each kind of harm, and whether it is rejected as toxic."""
     docs = Folder(spark, data_dir)["documents"]
@@ -135,3 +144,17 @@ def archived_pages(spark: SparkSession, data_dir: str, target: str | None = None
     target = target or new_folder(spark, "archives").path
     write_archives(Folder(spark, data_dir)["pages"], target)
     return describe_payloads(read_archives(spark, target))
+
+
+ALL = (
+    toxicity_scores,
+    quality_scores,
+    deduplicated_lines,
+    near_duplicate_documents,
+    near_duplicate_embeddings,
+    similar_embeddings,
+    source_mix,
+    packed_documents,
+    formatted_conversations,
+    archived_pages,
+)
