@@ -8,13 +8,14 @@ trees are added until a pair at the threshold is found with the target probabili
 
 Only components are wanted, so a pair that is already connected needs no confirming. Each document
 first tries its likeliest partner, which joins a group of n near copies with about n comparisons
-of full sets. Later passes try all remaining candidates between different components.
+of full sets. The candidates that are then left between components fall into families, and each
+family is compared in full once, in however many trees its members met. No step lists pairs.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial, reduce
@@ -27,17 +28,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dosewatch.functions.sql import exprs
-from dosewatch.llm.arrays import offsets, rank_in_run, text_slices
-from dosewatch.llm.components import smallest_reachable
-from dosewatch.llm.shingles import hashed_shingles, minwise_tokens, numbered_shingles, shared_count
+from dosewatch.llm.arrays import offsets, text_slices
+from dosewatch.llm.components import merge_roots, smallest_reachable
+from dosewatch.llm.shingles import hashed_shingles, minwise_tokens, numbered_shingles
 from dosewatch.llm.tables import unused_name, with_group_totals
-from dosewatch.llm.tiles import Tile, compare_in_tiles, in_group_order, text_groups
+from dosewatch.llm.tiles import Tile, compare_in_tiles
+from dosewatch.operators.joins import lookup_join
 from dosewatch.sources.scratch import materialize, measure
 
-# The candidates that a document tries after its likeliest one. The last pass takes all.
-_PARTNERS_IN_LATER_PASSES = (32, math.inf)
-# The documents of an oversized node that the others try in the first pass.
+# The documents of an oversized leaf among which the others look for their likeliest partner.
 _HUBS = 8
+_BLOCK_ROWS = 1024
+# In a tile of texts, a document counts as one more row for so many shingles.
+_SHINGLES_PER_ROW = 512
 
 
 @dataclass(frozen=True)
@@ -66,6 +69,11 @@ class ChosenPath:
         """The equal sketch positions that a candidate needs; this takes half the allowed misses."""
         return max(1, int(np.searchsorted(self._matches().cumsum(), (1 - self.recall) / 2)))
 
+    @property
+    def sure_matches(self) -> int:
+        """The equal positions from which a candidate will very likely be confirmed."""
+        return int(np.searchsorted(self._matches().cumsum(), 0.995))
+
     @property
     def trees(self) -> int:
         """The fewest trees that together lose no more than the other half."""
@@ -167,70 +175,85 @@ def _one_row_each(sketches: DataFrame) -> DataFrame:
 
 
 def _leaves(sets: DataFrame, join: ChosenPath) -> DataFrame:
-    """Grow all trees a level at a time: (`node`, `id`, `size`) for leaves of two or more."""
+    """Grow all trees together: (`node`, `id`, `size`) for the leaves of two or more documents.
+
+    Sizing the nodes takes a shuffle, so those that stay crowded descend ever further in between.
+    """
     branches, extra = divmod(1 / join.threshold, 1)
     selected = f"{branches:.0f} + int(pmod(xxhash64(node), 1000000) < {extra * 1e6:.0f})"
     token = f"tokens[int(pmod(xxhash64(node, branch), {join.sketch_size}))]"
-    children = f"transform(sequence(1, {selected}), branch -> xxhash64(node, branch, {token}))"
-    descend = f"explode(flatten(transform(nodes, node -> {children}))) AS node"
     roots = ", ".join(f"xxhash64({join.seed}L, {tree})" for tree in range(join.trees))
-    frontier, leaves = sets.selectExpr("id", "tokens", f"array({roots}) AS nodes"), []
-    for depth in range(1, join.depth + 1):
-        members = frontier.selectExpr(descend, "id")
-        level = with_group_totals(members, ["node"], "id", {"size": ("sum", "1")}, "size > 1")
-        level = materialize(level)
+    frontier, leaves, depth = sets.selectExpr("id", "tokens", f"array({roots}) AS nodes"), [], 0
+    for stride in count(1):
+        members = frontier.selectExpr("id", "tokens", "explode(nodes) AS node")
+        for _ in range(min(stride, join.depth - depth)):
+            members = members.selectExpr("*", f"explode(sequence(1, {selected})) AS branch")
+            members = members.selectExpr("id", "tokens", f"xxhash64(node, branch, {token}) AS node")
+            depth += 1
+        members, size = members.drop("tokens"), {"size": ("sum", "1")}
+        level = materialize(with_group_totals(members, ["node"], "id", size, "size > 1"))
         splits = F.expr(f"size > {join.leaf_rows} AND {depth < join.depth}")
         leaves.append(level.where(~splits))
+        if level.where(splits).isEmpty():
+            return reduce(DataFrame.unionByName, leaves)
         crowded = measure(level.where(splits).groupBy("id").agg(F.expr("array_agg(node) AS nodes")))
-        if not crowded.count:
-            break
         frontier = sets.select("id", "tokens").join(crowded.for_join(), "id")
-    return reduce(DataFrame.unionByName, leaves)
 
 
 def _components(sets: DataFrame, texts: DataFrame, join: ChosenPath) -> DataFrame:
     """(`id`, `component_id`) of the distinct sets that reach a smaller id."""
     leaves = _leaves(sets, join)
-    oversized = leaves.where(f"size > {join.leaf_rows}")
-    proposed = _likeliest_partners(_first_roles(leaves, oversized, join), sets, join, 1)
+    stars = materialize(_likeliest_partners(leaves, sets, join))
     # Whoever has no candidate after being compared with all of its leaves never gets one.
-    open_ids = proposed.select("id").union(oversized.select("id"))
-    involved = measure(sets.join(open_ids, "id", "left_semi").select("id", "text_hash")).for_join()
+    open_ids = stars.select("id").union(leaves.where(f"size > {join.leaf_rows}").select("id"))
+    involved = sets.join(open_ids.distinct(), "id").select("id", "text_hash", "n_shingles")
+    involved = measure(involved).for_join()
     texts = texts.join(involved, ["id", "text_hash"], "left_semi")
-    texts = materialize(texts.select("id", "text").dropDuplicates(["id"]))
-    leaves, sets = (rows.join(involved, "id", "left_semi") for rows in (leaves, sets))
+    texts = materialize(texts.selectExpr("id", "binary(text) AS text").dropDuplicates(["id"]))
 
-    tried = _confirm(proposed, texts, join)
-    components = _connect(tried)
-    for partners in _PARTNERS_IN_LATER_PASSES:
-        proposed = _likeliest_partners(_later_roles(leaves, components), sets, join, partners)
-        checked = _confirm(proposed.join(tried, ["low", "high"], "left_anti"), texts, join)
-        tried = tried.union(checked)
-        if not checked.where("linked").isEmpty():
-            components = _connect(tried)
-        if proposed.where(F.col("rank") == partners).isEmpty():
-            break
-    return components
+    roles = _with_centres(stars).selectExpr("*", "id != node AS asks", "id = node AS offers")
+    components = smallest_reachable(_confirm(roles.join(involved, "id"), texts, join))
+    roles = _across_components(leaves.join(involved, "id", "left_semi"), components.for_join())
+    forest = _compare_sketches(roles, sets, join, _candidate_forest, "id long, root long")
+    families = smallest_reachable(materialize(forest))
+    if families.count:
+        roles = _across_components(_with_centres(families.rows), components.for_join())
+        links = _confirm(roles.join(involved, "id"), texts, join)
+        components = smallest_reachable(components.rows.union(links))
+    return components.for_join()
 
 
-def _connect(tried: DataFrame) -> DataFrame:
-    return smallest_reachable(tried.where("linked").select("high", "low")).for_join()
+def _likeliest_partners(leaves: DataFrame, sets: DataFrame, join: ChosenPath) -> DataFrame:
+    """Each `id` that has candidates, with the best.
 
-
-def _first_roles(leaves: DataFrame, oversized: DataFrame, join: ChosenPath) -> DataFrame:
-    """All compare with all, but in an oversized leaf only with those that have the most company."""
-    central = oversized.selectExpr("node", "id", "sum(size) OVER (PARTITION BY id) AS company")
-    place = "row_number() OVER (PARTITION BY node ORDER BY company DESC, id) AS place"
-    hubs = central.selectExpr("node", "id", place).where(f"place <= {_HUBS}")
-    member = ("node", "id", "id AS component")
-    return leaves.selectExpr(*member, "true AS asks", f"size <= {join.leaf_rows} AS offers").union(
-        hubs.selectExpr(*member, "false AS asks", "true AS offers")
+    Among sure ones that is the one with the most company in all its leaves, so that a whole group
+    turns to its central text. In an oversized leaf, only the few with the most are considered.
+    """
+    members = leaves.selectExpr(
+        "node",
+        "id",
+        "id AS component",
+        "sum(size) OVER (PARTITION BY id) AS company",
+        "true AS asks",
+        f"size <= {join.leaf_rows} AS offers",
     )
+    place = "row_number() OVER (PARTITION BY node ORDER BY company DESC, id) AS place"
+    hubs = members.where("NOT offers").selectExpr("*", place).where(f"place <= {_HUBS}")
+    roles = materialize(members.union(hubs.selectExpr(*members.columns[:-2], "false", "true")))
+    schema = "id long, matches long, company long, partner long"
+    found = _compare_sketches(roles, sets, join, _best_candidates, schema)
+    return found.groupBy("id").agg(F.expr("max((matches, company, partner)).partner AS partner"))
+
 
+def _with_centres(stars: DataFrame) -> DataFrame:
+    """From ids with their centres: groups of (`id`, `node`) that the centres belong to as well."""
+    members = stars.toDF("id", "node")
+    return members.union(members.selectExpr("node AS id", "node").distinct())
 
-def _later_roles(leaves: DataFrame, components: DataFrame) -> DataFrame:
-    """In leaves that span components, those outside the largest one compare with all."""
-    members = leaves.join(components, "id", "left").selectExpr(
+
+def _across_components(groups: DataFrame, components: DataFrame) -> DataFrame:
+    """In groups that span components, those outside the largest one ask, and all offer."""
+    members = groups.join(components, "id", "left").selectExpr(
         "node", "id", "coalesce(component_id, id) AS component"
     )
     shares = members.groupBy("node", "component").count()
@@ -238,68 +261,76 @@ def _later_roles(leaves: DataFrame, components: DataFrame) -> DataFrame:
         *exprs("max((count, component)).component AS largest", "count(*) AS components")
     )
     mixed = measure(nodes.where("components > 1").drop("components"))
-    return members.join(mixed.for_join(), "node").selectExpr(
+    return lookup_join(members, mixed, ["node"]).selectExpr(
         "node", "id", "component", "component != largest AS asks", "true AS offers"
     )
 
 
-def _likeliest_partners(
-    members: DataFrame, sets: DataFrame, join: ChosenPath, partners: float
+def _compare_sketches(
+    roles: DataFrame, sets: DataFrame, join: ChosenPath, compare: Callable, schema: str
 ) -> DataFrame:
-    """Each asking `id` with its best candidates, as pairs (`low`, `high`) met in a `tile`."""
     sketch_type = np.dtype((np.uint8, join.sketch_size))
-    found = compare_in_tiles(
-        members,
+    return compare_in_tiles(
+        roles,
         ["node"],
-        join.leaf_rows,
-        partial(_compare_sketches, join.min_matches, partners),
-        "id long, partner long, matches long, tile long",
+        _BLOCK_ROWS,
+        partial(compare, range(join.min_matches, join.sure_matches)),
+        schema,
         {"sketch": lambda column: np.frombuffer(b"".join(column.to_pylist()), sketch_type)},
         payload=sets.select("id", "sketch"),
     )
-    pairs = found.groupBy("id", "partner", "matches").agg(F.expr("min(tile) AS tile"))
-    ranked = pairs.selectExpr(
-        "id",
-        "least(id, partner) AS low",
-        "greatest(id, partner) AS high",
-        "tile",
-        "row_number() OVER (PARTITION BY id ORDER BY matches DESC, partner) AS rank",
-    )
-    return materialize(ranked.where(F.col("rank") <= partners))
 
 
-def _compare_sketches(min_matches: int, partners: float, tile: Tile) -> tuple | None:
-    asks, offers = tile["asks"], tile["offers"]
-    ids, component, sketch = tile["id"], tile["component"], tile["sketch"]
-    matches = (sketch[asks, None] == sketch[offers]).sum(axis=2, dtype=np.int16)
-    apart = component[asks, None] != component[offers]
-    asker, offer = np.nonzero(apart & (matches >= min_matches))
-    if not len(asker):
+def _matches(doubtful: range, tile: Tile) -> np.ndarray:
+    """Equal positions per asking and offering row, capped where sure; 0 for no candidate."""
+    asks, offers, component = tile["asks"], tile["offers"], tile["component"]
+    offered = tile["sketch"][offers]
+    parts = np.array_split(tile["sketch"][asks, None], asks.sum() // 128 + 1)
+    equal = np.concatenate([(part == offered).sum(axis=2, dtype=np.int16) for part in parts])
+    is_candidate = (equal >= doubtful.start) & (component[asks, None] != component[offers])
+    return np.minimum(equal, doubtful.stop) * is_candidate
+
+
+def _best_candidates(doubtful: range, tile: Tile) -> tuple | None:
+    matches = _matches(doubtful, tile)
+    if not matches.any():
         return None
-    asker, partner, matches = ids[asks][asker], ids[offers][offer], matches[asker, offer]
-    order = np.lexsort((partner, -matches, asker))
-    best = order[rank_in_run(asker[order]) < partners]
-    name = tile["node"][0] ^ (tile["ask_block"][0] << 32 | tile["offer_block"][0])
-    return asker[best], partner[best], matches[best], np.full(len(best), name)
-
-
-def _confirm(proposed: DataFrame, texts: DataFrame, join: ChosenPath) -> DataFrame:
-    """(`low`, `high`, `linked`), by the full sets. A text goes to a tile once, not once per pair."""
-    needed = Fraction(str(join.threshold))
-    pairs = proposed.groupBy("low", "high").agg(F.expr("min(tile) AS tile"))
-    ends = pairs.selectExpr("tile", "stack(2, low, high, high, NULL) AS (id, partner)")
-    wanted = ends.groupBy("id", "tile").agg(F.expr("array_agg(partner) AS partners"))
-
-    def confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_groups(batches, ["tile"]):
-            ids, first = np.unique(batch["id"].to_numpy(), return_index=True)
-            sets = dict(zip(ids, numbered_shingles(batch["text"].take(first), join.shingle_words)))
-            low = np.repeat(batch["id"].to_numpy(), batch["partners"].value_lengths().to_numpy())
-            high, linked = batch["partners"].flatten(), []
-            for one, other in zip(low.tolist(), high.to_pylist()):
-                shared = shared_count(sets[one], sets[other])
-                linked.append(shared >= needed * (len(sets[one]) + len(sets[other]) - shared))
-            yield pa.record_batch({"low": low, "high": high, "linked": linked})
-
-    rows = in_group_order(wanted.join(texts, "id"), ["tile"])
-    return materialize(rows.mapInArrow(confirm, "low long, high long, linked boolean"))
+    partners, company = tile["id"][tile["offers"]], tile["company"][tile["offers"]]
+    preferred, has_any = np.lexsort((partners, company))[::-1], matches.any(axis=1)
+    best = preferred[matches[has_any][:, preferred].argmax(axis=1)]
+    return tile["id"][tile["asks"]][has_any], matches[has_any, best], company[best], partners[best]
+
+
+def _candidate_forest(doubtful: range, tile: Tile) -> tuple:
+    asker, offer = np.nonzero(_matches(doubtful, tile))
+    ends = np.flatnonzero(tile["asks"])[asker], np.flatnonzero(tile["offers"])[offer]
+    return _as_links(tile["id"], merge_roots(np.arange(len(tile["id"])), *ends))
+
+
+def _confirm(roles: DataFrame, texts: DataFrame, join: ChosenPath) -> DataFrame:
+    """A forest that connects whichever asking and offering rows of a `node` are truly linked."""
+    threshold = Fraction(join.threshold).limit_denominator()
+    compare = partial(_linked_forest, threshold, join.shingle_words)
+    bulk, schema = f"1 + n_shingles DIV {_SHINGLES_PER_ROW}", "id long, root long"
+    links = compare_in_tiles(roles, ["node"], _BLOCK_ROWS, compare, schema, {}, texts, bulk)
+    return materialize(links)
+
+
+def _linked_forest(threshold: Fraction, width: int, tile: Tile) -> tuple:
+    sets = numbered_shingles(pa.array(tile["text"], pa.binary()).view(pa.string()), width)
+    sizes, offers = np.array(list(map(len, sets))), np.flatnonzero(tile["offers"])
+    offered, starts = np.concatenate([sets[row] for row in offers]), offsets(sizes[offers])[:-1]
+    has, roots = np.zeros(max(each[-1] for each in sets) + 1, bool), np.arange(len(sets))
+    for row in np.flatnonzero(tile["asks"]):
+        has[sets[row]] = True
+        shared = np.add.reduceat(has[offered], starts, dtype=np.int64)
+        has[sets[row]] = False
+        united = sizes[row] + sizes[offers] - shared
+        linked = offers[shared * threshold.denominator >= united * threshold.numerator]
+        roots = merge_roots(roots, np.full(len(linked), row), linked)
+    return _as_links(tile["id"], roots)
+
+
+def _as_links(ids: np.ndarray, roots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    has_other_root = ids != ids[roots]
+    return ids[has_other_root], ids[roots[has_other_root]]

@@ -18,18 +18,21 @@ from pyspark.sql import functions as F
 from dosewatch.functions.sql import exprs
 from dosewatch.sources.scratch import Measured, measure
 
-# Arrow batches that a task collapses at once: two million links at Spark's default batch size.
+_LINKS_PER_TASK = 1_000_000
+# Arrow batches that a task collapses at once: twice its share, at Spark's default batch size.
 _BATCHES_AT_ONCE = 200
 
 
 def smallest_reachable(links: DataFrame) -> Measured:
     """From two columns of linked ids: (`id`, `component_id`), the smallest id that it reaches.
 
-    Ids that are the smallest of their component are left out.
+    Ids that are the smallest of their component are left out. The links are read twice, so they
+    should come from a written table.
     """
-    links = links.toDF("id", "parent")
+    # Collapsing before the first shuffle leaves even a hub with only one link from each task.
+    links = links.coalesce(links.count() // _LINKS_PER_TASK + 1)
     while True:
-        stars = measure(links.repartition("id").mapInArrow(_stars, "id long, component_id long"))
+        stars = measure(links.mapInArrow(_stars, "id long, component_id long"))
         forest = stars.rows.toDF("id", "parent")
         if _is_settled(forest):
             return stars
@@ -37,7 +40,7 @@ def smallest_reachable(links: DataFrame) -> Measured:
         hooks = forest.join(best, "id").where("parent != best").select("parent", "best").distinct()
         above = best.toDF("best", "above")
         jumps = best.join(above, "best", "left").selectExpr("id", "coalesce(above, best) AS parent")
-        links = jumps.union(hooks)
+        links = jumps.union(hooks).repartition("id")
 
 
 def merge_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

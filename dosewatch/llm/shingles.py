@@ -38,13 +38,6 @@ def numbered_shingles(texts: pa.Array, width: int) -> list[np.ndarray]:
     return _shingle_sets(numbers, counts, width, _number_pairs)
 
 
-def shared_count(first: np.ndarray, second: np.ndarray) -> int:
-    """The size of the intersection of two sorted sets."""
-    merged = np.concatenate([first, second])
-    merged.sort(kind="stable")
-    return int(np.count_nonzero(merged[1:] == merged[:-1]))
-
-
 def minwise_tokens(hashes: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
     """For each order that an odd 32-bit multiplier defines, 32 bits of the set's first shingle."""
     halves = hashes.view(np.uint32).reshape(-1, 2)

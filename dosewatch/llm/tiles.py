@@ -12,13 +12,12 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from dosewatch.functions.sql import exprs
-from dosewatch.llm.arrays import SLICE_BYTES, offsets, run_bounds
+from dosewatch.llm.arrays import run_bounds
 from dosewatch.sources.scratch import measure
 
 Tile = Mapping[str, np.ndarray]
@@ -33,12 +32,14 @@ def compare_in_tiles(
     schema: str,
     decoders: Decoders,
     payload: DataFrame | None = None,
+    bulk: str = "1",
 ) -> DataFrame:
     """Run `compare` on tiles of about `block_rows` asking and as many offering rows at most.
 
     `rows` has non-null `keys`, an `id` that is unique in its group, and the flags `asks` and
     `offers`. `compare` gets the columns as arrays (`decoders` convert those that are not plain) and
-    returns the columns of `schema`, or None. `payload` holds further columns by `id`.
+    returns the columns of `schema`, or None. `payload` holds further columns by `id`. Where rows
+    differ in size, `bulk` is SQL for how many each counts as.
     """
     tile_keys = [*keys, "ask_block", "offer_block"]
     output = to_arrow_schema(StructType.fromDDL(schema))
@@ -54,7 +55,7 @@ def compare_in_tiles(
             if found := list(filter(None, results)):
                 yield pa.record_batch(list(map(np.concatenate, zip(*found))), schema=output)
 
-    dealt = _deal(rows, keys, block_rows)
+    dealt = _deal(rows, keys, block_rows, bulk)
     dealt = dealt if payload is None else dealt.join(payload, "id")
     return in_group_order(dealt, tile_keys).mapInArrow(run, schema)
 
@@ -82,19 +83,11 @@ def whole_groups(
         yield batch, np.array([0, len(batch)])
 
 
-def text_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """`whole_groups` in slices of about `SLICE_BYTES` of their `text` column."""
-    for batch, bounds in whole_groups(batches, keys):
-        ends = offsets(pc.binary_length(batch["text"]).to_numpy())[bounds[1:]]
-        for start, stop in pairwise(bounds[run_bounds(ends // SLICE_BYTES)]):
-            yield batch.slice(start, stop - start)
-
-
-def _deal(rows: DataFrame, keys: Sequence[str], block_rows: int) -> DataFrame:
+def _deal(rows: DataFrame, keys: Sequence[str], block_rows: int, bulk: str) -> DataFrame:
     grids = rows.groupBy(*keys).agg(
         *exprs(
-            f"greatest(1, ceil(count_if(asks) / {block_rows})) AS ask_blocks",
-            f"greatest(1, ceil(count_if(offers) / {block_rows})) AS offer_blocks",
+            f"greatest(1, ceil(sum(IF(asks, {bulk}, 0)) / {block_rows})) AS ask_blocks",
+            f"greatest(1, ceil(sum(IF(offers, {bulk}, 0)) / {block_rows})) AS offer_blocks",
         )
     )
     oversized = measure(grids.where("ask_blocks > 1 OR offer_blocks > 1"))
