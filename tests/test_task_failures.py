@@ -9,6 +9,7 @@ from dosewatch import schema
 from dosewatch.analyses import adherence, exposure
 from dosewatch.ingest.load import load_table
 from dosewatch.sources.database import Database, read_table, write_tables
+from dosewatch.sources.export import export_of_lines
 from dosewatch.sources.folder import Folder
 from tests.support import AS_IF_HUGE, assert_matches_definition, configured
 
@@ -46,7 +47,7 @@ def test_salted_and_sliced_joins(unreliable, awkward_dir):
 
 def test_ids_in_load_order(spark, unreliable, awkward_dir, tmp_path):
     output = Folder(spark, str(tmp_path))
-    load_table(unreliable("export_lines"), schema.MEDICATIONS, output)
+    load_table(export_of_lines(unreliable("export_lines")), schema.MEDICATIONS, output)
     assert_matches_definition(output["medications"], "load_medications", awkward_dir)
 
 
