@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterator
 from itertools import chain, pairwise
 
@@ -10,13 +11,15 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer, pre_tokenizers
 
-from dosewatch.llm.arrays import cut_strings, offsets, run_bounds, sorted_distinct, string_bytes
+from dosewatch.llm.arrays import cut_strings, offsets, run_bounds, string_bytes
 
 # First bytes of UTF-8 characters that are certainly not white space.
 _STARTS_VISIBLE = np.isin(
     np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]
 )
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 _WORDS_PER_STRING = 64
+_WORDS_PER_LOOKUP = 1 << 16
 # The tokenizer's results take a hundred times the memory of their text.
 _BYTES_PER_CALL = 256 * 1024
 
@@ -45,10 +48,14 @@ class Encoder:
         if self._token_bytes is None or not len(data):
             ids, counts = map(np.concatenate, zip(*self._encode_parts(data, bounds)))
             return ids, offsets(counts)
-        cuts = sorted_distinct(np.concatenate([bounds, np.flatnonzero(_starts_word(data))]))
-        words = cut_strings(data, cuts).dictionary_encode()
-        encoded = self._encode_words(words.dictionary).take(words.indices)
-        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
+        words, first_words = _cut_into_words(data, bounds)
+        known, codes = self._encode_words(words.dictionary), words.indices
+        starts = offsets(known.value_lengths().cast(pa.int32()).take(codes).to_numpy())
+        ids = np.empty(starts[-1], np.uint32)
+        for first in range(0, len(codes), _WORDS_PER_LOOKUP):
+            found = known.take(codes[first : first + _WORDS_PER_LOOKUP]).values
+            ids[starts[first] : starts[first] + len(found)] = found
+        return ids, starts[first_words]
 
     def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
         """Encode words many to a string, and tell them apart again by their tokens' lengths."""
@@ -71,6 +78,16 @@ class Encoder:
             yield np.fromiter(ids, np.uint32), list(map(len, found))
 
 
+def _cut_into_words(data: np.ndarray, bounds: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Also returns where each text starts among the words. Commas and stops are cut off letters."""
+    is_cut = np.append(_starts_word(data), True)
+    marks = np.flatnonzero((data == ord(",")) | (data == ord(".")))
+    is_cut[marks[_IS_LETTER[data[marks - 1]]]] = True
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    return cut_strings(data, cuts).dictionary_encode(), np.searchsorted(cuts, bounds)
+
+
 def _starts_word(data: np.ndarray) -> np.ndarray:
     return np.append((data[:-1] == ord(" ")) & _STARTS_VISIBLE[data[1:]], False)
 
@@ -84,7 +101,8 @@ def _encodes_words_apart(tokenizer: Tokenizer) -> bool:
         and not splitter.add_prefix_space
         and all(
             token.content.isascii()
-            and not (" " in token.content or token.lstrip or token.rstrip or token.single_word)
+            and set(token.content).isdisjoint(" ,.")
+            and not (token.lstrip or token.rstrip or token.single_word)
             for token in tokenizer.get_added_tokens_decoder().values()
         )
     )

@@ -26,7 +26,7 @@ from dosewatch.llm.tokens import Encoder
 from tests.llm.corpus import DOCS, prose, table, with_clashing_columns
 
 FRAGMENTS = [" ", "  ", "\n", "\t", "\xa0", " ", "　", "\x85", "a", "Word", "'s", "'", "12"]
-FRAGMENTS += ["é", "語", "🙂", "!", "<|endoftext|>", "\x00", "—"]
+FRAGMENTS += ["é", "語", "🙂", "!", "<|endoftext|>", "\x00", "—", ",", "."]
 
 
 @cache
