@@ -1,8 +1,8 @@
 """Removing lines that recur across documents, such as menus, notices and licence headers.
 
 One pass fills a pair of Bloom filters. A second keeps only the lines that the twice-seen filter
-suspects, and these alone are shuffled, to be counted by their actual text. The filters only save
-work: the result is exact whatever their size.
+suspects, and these alone are shuffled: first their hashes, and where those are frequent enough,
+their actual text. The filters only save work. The result is exact whatever their size.
 """
 
 from __future__ import annotations
@@ -52,14 +52,13 @@ def find_repeated_lines(
     (lines,) = docs.selectExpr(f"count(*) + coalesce(sum({breaks}), 0)").first()
     words = max(1, min(lines * BITS_PER_ITEM // 64, max_filter_bytes // 8))
     twice = twice_seen_filter(texts.select("text"), _key_hashes, words)
-    suspects = materialize(_suspects(texts, twice).where(f"length(string(key)) >= {min_chars}"))
-    repeats = with_group_totals(
-        suspects,
-        ["key"],
-        "doc_id",
-        {"documents": ("sum", "1"), "first": ("min", "(doc_id, text_hash)")},
-        f"documents >= {min_documents}",
-    )
+    suspects = _suspects(texts, twice).where(f"length(string(key)) >= {min_chars}")
+    suspects = materialize(suspects.selectExpr("*", "xxhash64(key) AS key_hash"))
+    counted, often = {"documents": ("sum", "1")}, f"documents >= {min_documents}"
+    frequent = with_group_totals(suspects, ["key_hash"], "doc_id", counted, often)
+    frequent = materialize(frequent.drop("key_hash", "documents"))
+    first = {"first": ("min", "(doc_id, text_hash)")}
+    repeats = with_group_totals(frequent, ["key"], "doc_id", counted | first, often)
     skipped = "int(first = (doc_id, text_hash))" if keep_first else "0"
     drops = repeats.selectExpr(
         "doc_id", "text_hash", f"explode(slice(numbers, 1 + {skipped}, size(numbers))) AS number"
