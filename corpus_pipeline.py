@@ -3,7 +3,8 @@
     spark-submit corpus_pipeline.py DATA_DIR TARGET
 
 DATA_DIR holds `documents.parquet` and `labels.parquet`. Each stage's result is written as Parquet,
-and the next stage works on what was written. All but the last keep the columns of `documents`.
+and the next stage works on what was written. All but the last keep the columns of `documents`,
+extra ones included. Every stage reads whole texts, and turns no rows into no rows.
 """
 
 from __future__ import annotations
@@ -25,29 +26,46 @@ from dosewatch.sources.scratch import new_folder, scratch_scope
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier chain, fitted to the folder's labels, finds toxic."""
+    """Drop the documents that a classifier chain, fitted to the folder's labels, finds toxic.
+
+    Only the text decides. Null and empty texts stay, as does everything if there are no labels.
+    """
     chain = jobs.fit_harm_chain(docs, Folder(spark, sf_dir)["labels"])
     return drop_toxic(docs, chain, "toxic", jobs.TOXIC_FROM)
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep a line that ten or more documents share only once, and drop documents left blank."""
+    """Keep a line that ten or more documents share only once, and drop documents left blank.
+
+    The line stays in the document of smallest id, a null one first. Repeated rows count separately
+    and are cleaned alike. Texts that were null or empty to begin with stay.
+    """
     cleaned = remove_repeated_lines(docs, min_documents=10, keep_first=True)
     return cleaned.withColumn("n_chars", F.expr("bigint(length(text))"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose five-word shingles are at least 0.8 alike."""
+    """Keep the first document of each group whose five-word shingles are at least 0.8 alike.
+
+    Of rows that share an id, one stays. Rows without an id or without words all stay.
+    """
     return drop_near_duplicates(docs, ChosenPath(threshold=0.8, shingle_words=5))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat whole documents until each source has its share of the words."""
+    """Leave out or repeat whole documents until each source has its share of the words.
+
+    A repeat keeps its id. Null is a source like any other, a seed breaks ties between documents of
+    one length, and documents without words go.
+    """
     return apply_mix(docs, plan_mix(docs, **jobs.MIX))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every copy of every document, and place its pieces in sequences of 2048 tokens."""
+    """Tokenise every copy of every document, and place its pieces in sequences of 2048 tokens.
+
+    Rows that share an id, or have none, are numbered by `copy`. A null text counts as empty.
+    """
     return jobs.with_checksums(pack_documents(docs))
 
 
