@@ -146,7 +146,7 @@ def rows_read_by_tasks(
 def query(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The columns and rows of a DuckDB statement over a folder; absent tables are empty."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in {*SCHEMAS, *(path.stem for path in Path(data_dir).glob("*.parquet"))}:
             path = Path(data_dir) / f"{name}.parquet"
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
