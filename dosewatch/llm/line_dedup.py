@@ -51,7 +51,11 @@ def find_repeated_lines(
     breaks = r"octet_length(text) - octet_length(replace(text, '\n'))"
     (lines,) = docs.selectExpr(f"count(*) + coalesce(sum({breaks}), 0)").first()
     words = max(1, min(lines * BITS_PER_ITEM // 64, max_filter_bytes // 8))
-    twice = twice_seen_filter(texts.select("text"), _key_hashes, words)
+    if lines <= 64 * words:
+        twice = twice_seen_filter(texts.select("text"), _key_hashes, words)
+    else:
+        # With less than a bit for each line, the pass would only set every bit.
+        twice = ~np.zeros(1, np.uint64)
     suspects = _suspects(texts, twice).where(f"length(string(key)) >= {min_chars}")
     suspects = materialize(suspects.selectExpr("*", "xxhash64(key) AS key_hash"))
     counted, often = {"documents": ("sum", "1")}, f"documents >= {min_documents}"

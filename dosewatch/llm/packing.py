@@ -4,7 +4,7 @@ Follows Ding et al., "Fewer truncations improve language modeling" (2024): only
 than a window are cut, into full windows and a rest. Pieces are then placed from the longest down,
 each into the open window that it fills most tightly.
 
-Documents are dealt by a hash of their id into shards of equal size, each packed by one task. Every
+Documents are dealt by a hash of their id into shards of equal size, each packed on its own. Every
 shard has the length distribution of the whole corpus, so it packs about as tightly. The text is
 shuffled once and tokenised once; token ids are never shuffled.
 """
@@ -32,6 +32,8 @@ _PIECES = (
     "offset long, token_ids binary"
 )
 _TOKENS_PER_BATCH = 1 << 20
+# A shuffle gets slow with more; each task then packs several shards in turn.
+_MAX_TASKS = 50_000
 
 
 def pack_documents(
@@ -50,21 +52,23 @@ def pack_documents(
 
     A null or empty text is just `end_id`, and a text of any length is packed whole. Every row is
     packed: rows that share a `doc_id`, or have none, are told apart by `copy`, from 0. Pieces of
-    equal length are placed in order of id. Other columns are ignored; no rows give no rows.
+    equal length are placed in a fixed order. Other columns are ignored; no rows give no rows.
     """
     path = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_VOCABULARY)
     vocabulary = docs.sparkSession.sparkContext.broadcast(path.read_text("utf-8"))
     texts = docs.selectExpr("CAST(doc_id AS long) AS doc_id", "coalesce(text, '') AS text")
     (total_bytes,) = texts.selectExpr("coalesce(sum(octet_length(text) + 16L), 0)").first()
-    shards = texts.repartition(total_bytes // shard_bytes + 1, "doc_id").selectExpr(
+    tasks = min(total_bytes // shard_bytes + 1, _MAX_TASKS)
+    # The window also puts a task's documents in the order of a hash, which mixes its shards.
+    shards = texts.repartition(tasks, "doc_id").selectExpr(
         "doc_id",
-        "row_number() OVER (PARTITION BY doc_id ORDER BY text) - 1 AS copy",
+        "row_number() OVER (PARTITION BY xxhash64(doc_id), doc_id ORDER BY text) - 1 AS copy",
         "make_valid_utf8(text) AS text",
     )
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequences = 0
-        for shard in _at_most(batches, 2 * shard_bytes):
+        for shard in _at_most(batches, shard_bytes * 5 // 4):
             ids, bounds = Encoder(vocabulary.value).encode(shard["text"])
             ids = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False)
             pieces = _cut(shard, np.diff(bounds) + 1, window)
@@ -144,7 +148,7 @@ class _OpenWindows:
 
 
 def _at_most(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    """A task's rows as one batch, or as several if a much-repeated id has overfilled the task."""
+    """A task's rows as batches of about `limit` bytes at most."""
     held, size = [], 0
     for batch in text_slices(batches):
         held.append(batch)
