@@ -1,16 +1,18 @@
 """A pair of Bloom filters that tells which hashes may have been seen twice.
 
-A hash sets a few bits of one 64-bit word in the once-seen filter, and those that were already set
-there in the twice-seen filter. Two such pairs merge without loss: a bit was seen twice if either
-saw it twice or both saw it once. A repeated hash is therefore never missed.
+A hash sets a few bits of one 64-bit word in the once-seen filter. If they were all set already, it
+enters the twice-seen filter, so a repeated hash is never missed.
 
-Tasks send only the words that they touched, and each segment of the filters is merged by a task of
-its own. The once-seen filter never leaves the executors.
+The filters are cut into segments, each filled by a task of its own. The once-seen filter grows with
+the input and never leaves the executors. The twice-seen filter is folded down to the size that the
+repeats alone need before it is handed out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
 from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
@@ -18,76 +20,109 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from dosewatch.llm.arrays import run_bounds
+from dosewatch.llm.arrays import offsets, rank_in_run, run_bounds
 from dosewatch.llm.tiles import in_group_order
 
-# With these, about two in a hundred hashes that occur once are suspected too.
+# With these, a full filter holds about two in a hundred hashes that never entered it.
 BITS_PER_ITEM = 10
 _BITS_SET = 4
 
-_SEGMENT_WORDS = 1 << 16
-_TOUCHED = np.dtype([("word", "<u2"), ("once", "<u8"), ("twice", "<u8")])
+# A task holds two filters of at most this many words, 32 MB each.
+_MAX_SEGMENT_WORDS = 1 << 22
 
 
-def twice_seen_filter(
-    rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], np.ndarray], words: int
-) -> np.ndarray:
-    """The twice-seen filter, `words` long, of the 64-bit hashes that `hashes_of` finds in rows."""
+@dataclass(frozen=True)
+class SegmentedFilter:
+    """A Bloom filter whose segment i is the `words` from `bounds[i]` to `bounds[i + 1]`."""
+
+    words: np.ndarray
+    bounds: np.ndarray
+
 
-    def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def twice_seen_filter(
+    rows: DataFrame,
+    hashes_of: Callable[[pa.RecordBatch], np.ndarray],
+    words: int,
+    max_bytes: int = 128 * 1024 * 1024,
+) -> SegmentedFilter:
+    """The twice-seen filter of the 64-bit hashes that `hashes_of` finds in rows.
+
+    The once-seen filter is at least `words` long. The result has at most `max_bytes`, or one word
+    for each segment. If the repeats need more, it holds more hashes that occur only once.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    segments = max(min(tasks, words), -(-words // _MAX_SEGMENT_WORDS))
+    segment_words = _power_of_two_from(-(-words // segments))
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(hashes := hashes_of(batch)):
-                yield _touched_words(hashes, words)
+                yield _by_segment(hashes, segments)
 
-    schema = "segment long, words binary"
-    merged = in_group_order(rows.mapInArrow(build, schema), ["segment"]).mapInArrow(_merge, schema)
-    twice = np.zeros((-(-words // _SEGMENT_WORDS), _SEGMENT_WORDS), np.uint64)
-    for segment, bits in merged.collect():
-        twice[segment] = np.frombuffer(bits, np.uint64)
-    return twice.ravel()[:words]
+    dealt = in_group_order(rows.mapInArrow(deal, "segment long, hashes binary"), ["segment"])
+    fill = partial(_fill_segments, segments, segment_words, max(1, max_bytes // 8 // segments))
+    parts = [np.zeros(1, np.uint64)] * segments
+    for segment, bits in dealt.mapInArrow(fill, "segment long, words binary").collect():
+        parts[segment] = np.frombuffer(bits, np.uint64)
+    return SegmentedFilter(np.concatenate(parts), offsets(list(map(len, parts))))
 
 
-def may_repeat(twice: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+def may_repeat(twice: SegmentedFilter, hashes: np.ndarray) -> np.ndarray:
     """Which hashes the twice-seen filter holds."""
-    word, mask = _locate(hashes, len(twice))
-    return twice[word] & mask == mask
+    sizes = np.diff(twice.bounds)
+    place, segment = _locate(hashes, len(sizes))
+    mask = _masks(hashes)
+    return twice.words[twice.bounds[segment] + place % sizes[segment]] & mask == mask
+
+
+def _locate(hashes: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each hash's place, still to be taken modulo the length of its segment, and that segment."""
+    return np.divmod((hashes >> np.uint64(6 * _BITS_SET)).astype(np.int64), segments)
 
 
-def _locate(hashes: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+def _masks(hashes: np.ndarray) -> np.ndarray:
     mask = np.zeros(len(hashes), np.uint64)
-    for _ in range(_BITS_SET):
-        mask |= np.uint64(1) << (hashes & np.uint64(63))
-        hashes = hashes >> np.uint64(6)
-    return (hashes % np.uint64(words)).astype(np.int64), mask
-
-
-def _touched_words(hashes: np.ndarray, words: int) -> pa.RecordBatch:
-    """The filters of these hashes alone, as one row of non-zero words per segment."""
-    word, mask = _locate(hashes, words)
-    order = np.argsort(word)
-    word, once = word[order], mask[order]
-    twice = np.zeros_like(once)
-    # Merge neighbours at doubling distances, until the first of a word's hashes holds them all.
-    step = 1
-    while len(near := np.flatnonzero(word[:-step] == word[step:])):
-        twice[near] |= twice[near + step] | (once[near] & once[near + step])
-        once[near] |= once[near + step]
-        step *= 2
-    first = run_bounds(word)[:-1]
-    segment, within = np.divmod(word[first], _SEGMENT_WORDS)
-    touched = np.rec.fromarrays([within, once[first], twice[first]], dtype=_TOUCHED)
+    for bit in range(_BITS_SET):
+        mask |= np.uint64(1) << (hashes >> np.uint64(6 * bit) & np.uint64(63))
+    return mask
+
+
+def _by_segment(hashes: np.ndarray, segments: int) -> pa.RecordBatch:
+    """One row of sorted hashes per segment. Even the most frequent hash is sent only twice."""
+    hashes = np.sort(hashes)
+    hashes = hashes[rank_in_run(hashes) < 2]
+    _, segment = _locate(hashes, segments)
+    order = np.argsort(segment, kind="stable")
+    hashes, segment = hashes[order], segment[order]
     bounds = run_bounds(segment)
-    parts = [touched[start:stop].tobytes() for start, stop in pairwise(bounds)]
-    return pa.record_batch({"segment": segment[bounds[:-1]], "words": parts})
+    parts = [hashes[start:stop].tobytes() for start, stop in pairwise(bounds)]
+    return pa.record_batch({"segment": segment[bounds[:-1]], "hashes": parts})
 
 
-def _merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fill_segments(
+    segments: int, words: int, max_words: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     rows = chain.from_iterable(batch.to_pylist() for batch in batches)
     for segment, parts in groupby(rows, itemgetter("segment")):
-        once, twice = np.zeros((2, _SEGMENT_WORDS), np.uint64)
+        (once, twice), repeats = np.zeros((2, words), np.uint64), 0
         for part in parts:
-            touched = np.frombuffer(part["words"], _TOUCHED)
-            word = touched["word"]
-            twice[word] |= touched["twice"] | (once[word] & touched["once"])
-            once[word] |= touched["once"]
-        yield pa.record_batch({"segment": [segment], "words": [twice.tobytes()]})
+            hashes = np.frombuffer(part["hashes"], np.uint64)
+            word, mask = _locate(hashes, segments)[0] % words, _masks(hashes)
+            seen = (once[word] & mask == mask) | (rank_in_run(hashes) > 0)
+            enters = seen & (twice[word] & mask != mask)
+            np.bitwise_or.at(once, word, mask)
+            np.bitwise_or.at(twice, word[enters], mask[enters])
+            repeats += int(enters.sum())
+        folded = _fold(twice, _power_of_two_from(-(-repeats * BITS_PER_ITEM // 64)), max_words)
+        yield pa.record_batch({"segment": [segment], "words": [folded.tobytes()]})
+
+
+def _fold(words: np.ndarray, wanted: int, limit: int) -> np.ndarray:
+    """Lay a filter's halves over each other until it is short enough. No hash gets lost."""
+    while len(words) > min(wanted, limit):
+        words = np.bitwise_or(*np.split(words, 2))
+    return words
+
+
+def _power_of_two_from(number: int) -> int:
+    return 1 << max(number - 1, 0).bit_length()

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from dosewatch.functions.sql import once
 from dosewatch.llm.arrays import text_slices
-from dosewatch.llm.bloom import BITS_PER_ITEM, may_repeat, twice_seen_filter
+from dosewatch.llm.bloom import BITS_PER_ITEM, SegmentedFilter, may_repeat, twice_seen_filter
 from dosewatch.llm.tables import unused_name, with_group_totals
 from dosewatch.sources.scratch import materialize, measure
 
@@ -39,8 +39,9 @@ def find_repeated_lines(
     `min_documents` rows loses all its lines; with `keep_first`, all but its first line in the
     document of smallest id. Documents that lose nothing are not listed.
 
-    The filter that is broadcast takes ten bits per line, and `max_filter_bytes` at most. Beyond
-    that, more lines are suspected and shuffled.
+    The once-seen filter grows with the number of lines. The twice-seen filter, which is broadcast,
+    grows only with the distinct lines that repeat, and up to `max_filter_bytes`. Beyond that, more
+    lines are suspected and shuffled.
 
     A null or empty text is one empty line. Every row counts as a document; rows equal in id and
     text lose the same lines, and a null id is the smallest. Other columns are ignored.
@@ -50,12 +51,8 @@ def find_repeated_lines(
     texts = docs.selectExpr("doc_id", "xxhash64(text) AS text_hash", "binary(text) AS text")
     breaks = r"octet_length(text) - octet_length(replace(text, '\n'))"
     (lines,) = docs.selectExpr(f"count(*) + coalesce(sum({breaks}), 0)").first()
-    words = max(1, min(lines * BITS_PER_ITEM // 64, max_filter_bytes // 8))
-    if lines <= 64 * words:
-        twice = twice_seen_filter(texts.select("text"), _key_hashes, words)
-    else:
-        # With less than a bit for each line, the pass would only set every bit.
-        twice = ~np.zeros(1, np.uint64)
+    words = lines * BITS_PER_ITEM // 64 + 1
+    twice = twice_seen_filter(texts.select("text"), _key_hashes, words, max_filter_bytes)
     suspects = _suspects(texts, twice).where(f"length(string(key)) >= {min_chars}")
     suspects = materialize(suspects.selectExpr("*", "xxhash64(key) AS key_hash"))
     counted, often = {"documents": ("sum", "1")}, f"documents >= {min_documents}"
@@ -106,7 +103,7 @@ def _without_lines(docs: DataFrame, drops: DataFrame) -> tuple[DataFrame, str]:
     return cleaned.drop(doc, text_hash, lines), dropped
 
 
-def _suspects(texts: DataFrame, twice: np.ndarray) -> DataFrame:
+def _suspects(texts: DataFrame, twice: SegmentedFilter) -> DataFrame:
     """One row per document and suspected `key`, with the `numbers` of the lines that have it."""
     shared = texts.sparkSession.sparkContext.broadcast(twice)
 

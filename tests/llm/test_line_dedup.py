@@ -40,6 +40,23 @@ def test_the_filters_miss_no_repeat_and_suspect_few_others(spark):
     assert suspected[counts > 1].all() and suspected[counts == 1].mean() < 0.03
 
 
+@pytest.mark.parametrize(
+    "max_bytes, most_bytes, most_suspected", [(1 << 20, 1 << 16, 0.03), (64, 64, 1)]
+)
+def test_the_filter_that_is_handed_out_follows_the_repeats_and_keeps_its_bound(
+    spark, max_bytes, most_bytes, most_suspected
+):
+    # A third of the rows have one hash, and a thousand others occur in two tasks each.
+    value = "CASE WHEN id % 3 = 0 THEN -1 ELSE id % 1498500 END"
+    hashes = spark.range(0, 1_500_000, 1, 4).selectExpr(f"xxhash64({value}) AS hash")
+    words = 1_500_000 * BITS_PER_ITEM // 64
+    twice = twice_seen_filter(hashes, lambda b: b[0].to_numpy().view("u8"), words, max_bytes)
+    values, counts = np.unique(hashes.toArrow()[0].to_numpy().view("u8"), return_counts=True)
+    suspected = may_repeat(twice, values)
+    assert twice.words.nbytes <= most_bytes and (counts > 1).sum() == 1001
+    assert suspected[counts > 1].all() and suspected[counts == 1].mean() <= most_suspected
+
+
 @pytest.mark.parametrize("min_chars, keep_first, filter_bytes", [(1, False, 1 << 20), (2, True, 8)])
 def test_results_are_exact_for_any_filter(spark, either_join, min_chars, keep_first, filter_bytes):
     rng = random.Random(0)
