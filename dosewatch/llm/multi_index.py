@@ -3,7 +3,8 @@
 Every vector lives in its nearest cell of a product grid, and visits further cells in order of
 distance up to a margin that is fitted to the target recall. Visitors are verified against the
 residents by their exact cosine. A pair is examined once, from the lower of its two cells. Tasks
-return counts and a spanning forest, so that a group of n near copies yields no n * n rows.
+return counts and a spanning forest, so that a group of n near copies yields no n * n rows. The
+links within a large, tight group are not examined at all, but counted from its size.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from dosewatch.functions.sql import exprs
 from dosewatch.llm.arrays import as_matrix, run_bounds
+from dosewatch.llm.cliques import NO_CLIQUE, Cliques
 from dosewatch.llm.components import merge_roots, smallest_reachable
 from dosewatch.llm.product_grid import ProductGrid
 from dosewatch.llm.tables import with_group_totals
@@ -102,6 +104,9 @@ def _find_links(
         return vectors.rows.selectExpr("id", "id AS links", "id AS root"), 1.0
     rng = np.random.default_rng(seed)
     sample = unit(sample_columns(vectors, sample_rows, seed)["vector"])
+    cliques = Cliques.fit(sample, threshold, rng)
+    # A crowd would otherwise draw many codewords to itself, and its members would visit them all.
+    sample = cliques.thinned(sample)
     (largest,) = vectors.rows.groupBy("label").count().selectExpr("max(count)").first()
     size = min(math.sqrt(largest / _ROWS_PER_CELL), len(sample) / _MIN_SAMPLES_PER_CODEWORD)
     grid = ProductGrid.fit(sample, math.ceil(size), rng)
@@ -110,8 +115,9 @@ def _find_links(
     truth = measure(_exact_link_counts(vectors, threshold, measured, seed + 1))
     (expected,) = truth.rows.selectExpr("sum(links)").first()
     while True:
-        visits = _visits(vectors.rows, grid, margin)
-        links = materialize(_verify(visits, vectors.rows, grid.size, threshold))
+        visits = _visits(vectors.rows, grid, cliques, margin)
+        verified = _verify(visits, vectors.rows, grid.size, threshold)
+        links = materialize(verified.union(_links_within_cliques(visits)))
         (found,) = links.join(truth.for_join(), "id", "left_semi").selectExpr("sum(links)").first()
         recall = (found or 0) / expected if expected else 1.0
         log.info("Margin %.3f on %d cells gives a recall of %.4f", margin, grid.size**2, recall)
@@ -150,13 +156,17 @@ def _exact_link_counts(vectors: Measured, threshold: float, limit: int, seed: in
     return found.groupBy("id").agg(*exprs("sum(links) AS links"))
 
 
-def _visits(vectors: DataFrame, grid: ProductGrid, margin: float) -> DataFrame:
-    """Per `id` and `grid_row` that it visits: the `columns` there, and its own cell as `home`."""
+def _visits(vectors: DataFrame, grid: ProductGrid, cliques: Cliques, margin: float) -> DataFrame:
+    """Per `id` and `grid_row` that it visits: the `columns` there, and whether it `is_resident`.
+
+    `home` is the vector's own cell.
+    """
 
     def traverse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in pa.Table.from_batches([whole]).to_batches(_BLOCK_ROWS):
-                owner, cell = grid.nearest_cells(unit(as_matrix(batch["vector"])), margin)
+                directions = unit(as_matrix(batch["vector"]))
+                owner, cell = grid.nearest_cells(directions, margin)
                 home = cell[: len(batch)]
                 order = np.lexsort((cell, owner))
                 order = order[cell[order] >= home[owner[order]]]
@@ -164,34 +174,61 @@ def _visits(vectors: DataFrame, grid: ProductGrid, margin: float) -> DataFrame:
                 bounds = run_bounds(owner, row)
                 owner, row = owner[bounds[:-1]], row[bounds[:-1]]
                 columns = {
-                    "id": batch["id"].take(owner),
-                    "label": batch["label"].take(owner),
+                    **{name: batch[name].take(owner) for name in ("id", "label", "weight")},
+                    "clique": cliques.of(directions)[owner],
                     "grid_row": row,
                     "columns": pa.ListArray.from_arrays(bounds, column.astype(np.int32)),
                     "home": home[owner],
                 }
                 yield pa.record_batch(columns)
 
-    schema = "id long, label string, grid_row long, columns array<int>, home long"
-    return materialize(vectors.mapInArrow(traverse, schema))
+    visitor = "id long, label string, weight long, clique long"
+    schema = f"{visitor}, grid_row long, columns array<int>, home long"
+    visits = materialize(vectors.mapInArrow(traverse, schema))
+    return visits.selectExpr("*", f"home DIV {grid.size} = grid_row AS is_resident")
+
+
+def _links_within_cliques(visits: DataFrame) -> DataFrame:
+    members = visits.where(f"is_resident AND clique != {NO_CLIQUE}")
+    totals = {"members": ("sum", "weight"), "root": ("min", "id")}
+    counted = with_group_totals(members, ["label", "clique"], "id", totals, "members > 1")
+    return counted.selectExpr("id", "members - weight AS links", "root")
+
+
+def _roles(visits: DataFrame) -> DataFrame:
+    """Who asks and who offers, so that the members of a grid row's largest clique never meet.
+
+    They ask `apart` from the other visitors, where only the residents outside the clique offer.
+    """
+    members = visits.where(f"is_resident AND clique != {NO_CLIQUE}")
+    largest = members.groupBy("label", "grid_row").agg(F.expr("mode(clique, true) AS largest"))
+    sides = visits.join(measure(largest).for_join(), ["label", "grid_row"], "left").selectExpr(
+        *visits.columns,
+        "clique <=> largest AS is_member",
+        "explode(IF(largest IS NULL, array(false), array(false, true))) AS apart",
+    )
+    roles = sides.selectExpr(
+        "*", "apart = is_member AS asks", "is_resident AND NOT (apart AND is_member) AS offers"
+    )
+    return roles.where("asks OR offers").drop("is_member", "is_resident")
 
 
 def _verify(visits: DataFrame, vectors: DataFrame, size: int, threshold: float) -> DataFrame:
     """A vector travels to a row of the grid once, however many of its cells it visits."""
     return compare_in_tiles(
-        visits.selectExpr("*", "true AS asks", f"home DIV {size} = grid_row AS offers"),
-        ["label", "grid_row"],
+        _roles(visits),
+        ["label", "grid_row", "apart"],
         _BLOCK_ROWS,
         partial(_links_in_tile, size, threshold),
         "id long, links long, root long",
         {"vector": lambda column: rescaled(as_matrix(column))},
-        payload=vectors.select("id", "vector", "weight"),
+        payload=vectors.select("id", "vector"),
     )
 
 
 def _links_in_tile(size: int, threshold: float, tile: Tile) -> tuple:
     ids, vectors, homes, weights = (tile[name] for name in ("id", "vector", "home", "weight"))
-    askers = np.flatnonzero(tile["asks"])
+    askers, cliques = np.flatnonzero(tile["asks"]), tile["clique"]
     visitors = np.repeat(askers, list(map(len, tile["columns"][askers])))
     visited = np.concatenate(tile["columns"][askers])
     lives_in = np.where(tile["offers"], homes % size, -1)
@@ -200,6 +237,7 @@ def _links_in_tile(size: int, threshold: float, tile: Tile) -> tuple:
         guests, hosts = visitors[visited == column], np.flatnonzero(lives_in == column)
         linked = _cosines(vectors[guests], vectors[hosts]) >= threshold
         linked &= (homes[guests, None] != homes[hosts[0]]) | (ids[guests, None] < ids[hosts])
+        linked &= (cliques[guests, None] != cliques[hosts]) | (cliques[hosts] == NO_CLIQUE)
         if linked.any():
             links[guests] += linked @ weights[hosts]
             links[hosts] += weights[guests] @ linked

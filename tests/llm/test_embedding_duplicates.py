@@ -8,10 +8,12 @@ import numpy as np
 import pytest
 
 from dosewatch.llm import multi_index
+from dosewatch.llm.cliques import NO_CLIQUE, Cliques
 from dosewatch.llm.multi_index import embedding_duplicates
 from dosewatch.llm.product_grid import ProductGrid
 from dosewatch.llm.vectors import unit
 from tests.llm.corpus import smallest_in_component, table, with_clashing_columns
+from tests.support import rows_read_by_tasks
 
 EMBEDDINGS = "vec_id long, embedding array<double>, label int"
 
@@ -60,6 +62,30 @@ def test_links_and_components_equal_all_pairs_across_tiles(spark, crowd, either_
     assert duplicates(spark, rows, target_recall=1.0) == expected
 
 
+def test_all_members_of_a_clique_are_linked_even_across_its_rim():
+    angles = np.linspace(-0.5, 0.5, 2001)
+    vectors = np.column_stack([np.cos(angles), np.sin(angles)])
+    numbers = Cliques.fit(vectors, 0.93, np.random.default_rng(2)).of(vectors)
+    together = (numbers[:, None] == numbers) & (numbers != NO_CLIQUE)
+    assert 0.93 <= (vectors @ vectors.T)[together].min() < 0.931
+
+
+def test_a_large_group_of_near_copies_is_counted_with_linear_work(spark, tmp_path, monkeypatch):
+    """Comparing the 3,000 copies in tiles of 32 would shuffle over half a million rows."""
+    monkeypatch.setattr(multi_index, "_BLOCK_ROWS", 32)
+    rng, found = np.random.default_rng(3), []
+    spread = np.repeat([0.02, 0.3, 50], [3000, 30, 30])[:, None]
+    vectors = rng.normal(size=15) + spread * rng.normal(size=(len(spread), 15))
+    rows = [(number, vector, 0) for number, vector in enumerate(vectors.tolist())]
+    tasks = rows_read_by_tasks(
+        spark, lambda: found.extend(duplicates(spark, rows, target_recall=1.0)), tmp_path
+    )
+    linked = unit(vectors) @ unit(vectors).T >= 0.93
+    assert [row[1] for row in found] == (linked.sum(axis=1) - 1).tolist()
+    assert {row[2] for row in found[:3000]} == {0}
+    assert sum(shuffled for _, shuffled in tasks) < 30 * len(rows)
+
+
 def test_a_margin_that_proves_too_narrow_is_widened(spark, crowd, monkeypatch):
     monkeypatch.setattr(multi_index, "_pairs_at", lambda cosine, sample, rng: (sample, sample))
     rows, expected = crowd
