@@ -41,6 +41,15 @@ def new_folder(spark: SparkSession, purpose: str) -> Folder:
     return Folder(spark, f"{_shared_root(spark)}/dosewatch-{purpose}-{uuid.uuid4().hex}")
 
 
+def application_folder(spark: SparkSession) -> Folder:
+    """A new folder that outlasts any `scratch_scope`, and is removed when the application ends."""
+    folder = new_folder(spark, "scratch")
+    file_system, path = hadoop_path(spark, folder.path)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
+
+
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once and cut their lineage.
 
@@ -103,14 +112,10 @@ def scratch_scope() -> Iterator[None]:
 
 
 def _scratch_folder(spark: SparkSession) -> Folder:
-    folder = new_folder(spark, "scratch")
     made = _made_in_scope.get()
     if made is None:
-        file_system, path = hadoop_path(spark, folder.path)
-        file_system.mkdirs(path)
-        file_system.deleteOnExit(path)
-    else:
-        made.append(folder)
+        return application_folder(spark)
+    made.append(folder := new_folder(spark, "scratch"))
     return folder
 
 

@@ -14,11 +14,10 @@ from dosewatch.analyses.drugs import with_drug_class
 from dosewatch.analyses.exposure import visit_burden
 from dosewatch.analyses.interactions import FILL_COLUMNS, interacting_pairs
 from dosewatch.functions.clinical import is_acute
-from dosewatch.functions.sql import literal
 from dosewatch.sources.folder import Folder
 from dosewatch.sources.releases import Releases
 from dosewatch.sources.scratch import materialize
-from dosewatch.streaming.history import History, touched_by
+from dosewatch.streaming.history import History, StaticTable, touched_by
 from dosewatch.streaming.runner import CATCH_UP, Pace, publish_batches
 
 _ALERTS = "alerts"
@@ -44,13 +43,14 @@ def alert_on_acute_visits(
 ) -> StreamingQuery:
     """Append the medication burden of each acute visit in the stream `encounters`."""
     periods = medications.select("id", "patient_id", "encounter_id", "start", "stop")
+    supply = StaticTable(periods, "stop")
+    register = StaticTable(patients.selectExpr("id AS patient_id"))
 
     def alert(batch: DataFrame, release: Folder) -> None:
         visits = materialize(batch)
-        (earliest,) = visits.selectExpr("min(start)").first()
-        recent = periods.where(f"stop IS NULL OR stop >= {literal(earliest)}")
-        fills = materialize(touched_by(recent, visits, ["patient_id"]))
-        release.write(_ALERTS, visit_burden(visits, fills, patients))
+        fills = materialize(touched_by(supply.near(visits, since="start"), visits, ["patient_id"]))
+        known = register.near(visits).toDF("id")
+        release.write(_ALERTS, visit_burden(visits, fills, known))
 
     acute = encounters.where(is_acute()).select("id", "patient_id", "encounterclass", "start")
     return publish_batches(acute, target, alert, pace)

@@ -12,6 +12,7 @@ from dosewatch.functions.sql import literal
 from dosewatch.operators.joins import lookup_join
 from dosewatch.sources.folder import Folder
 from dosewatch.sources.releases import Releases
+from dosewatch.sources.scratch import application_folder
 
 _BUCKET = "int(pmod(xxhash64(patient_id), 65536)) AS bucket"
 # A scan's filter names at most this many ranges of buckets; a larger batch gets wider ones.
@@ -43,8 +44,7 @@ class History:
         if _span(number) > 1:
             earlier = self._segments(after=number - _span(number)).drop("bucket")
             rows = self.compact(earlier.unionByName(rows))
-        ordered = rows.selectExpr("*", _BUCKET).orderBy("bucket", self.time)
-        ordered.write.options(**_SMALL_PAGES).parquet(release.table_path(self.name))
+        _write_by_patient(rows, self.time, release.table_path(self.name))
 
     def near(self, batch: DataFrame, since: str | None = None) -> DataFrame:
         """At least the rows of the batch's patients, as a scan that skips most others.
@@ -52,19 +52,7 @@ class History:
         With `since`, only those whose time is null or not before that column of the patient's rows
         in the batch. A very late row therefore brings back its own patient's past, not everyone's.
         """
-        earliest = F.expr(f"min({since or 0})")
-        ranges, width = dict(batch.groupBy(F.expr(_BUCKET)).agg(earliest).collect()), 1
-        while len(ranges) > _MAX_RANGES:
-            by_time = sorted(ranges.items(), key=lambda entry: entry[1], reverse=True)
-            ranges, width = {number // 2: time for number, time in by_time}, 2 * width
-
-        def wanted(number: int, time: object) -> str:
-            buckets = f"bucket >= {number * width} AND bucket < {(number + 1) * width}"
-            recent = f"({self.time} IS NULL OR {self.time} >= {literal(time)})"
-            return f"({buckets} AND {recent if since else 'true'})"
-
-        filters = ["false", *map(wanted, ranges, ranges.values())]
-        return self._segments().where(" OR ".join(filters)).drop("bucket")
+        return _pages_near(self._segments(), self.time, batch, since)
 
     def _segments(self, after: int = 0) -> DataFrame:
         published, paths = self.releases.published(), []
@@ -75,11 +63,64 @@ class History:
         return self.releases.root.spark.read.schema(f"{self.schema}, bucket int").parquet(*paths)
 
 
+class StaticTable:
+    """Patients' rows that stay the same while a stream runs, with the `near` of a `History`.
+
+    The first batch scans the table, which is all that a run of one batch needs. The second sorts a
+    copy by patient and `time`, so that it and every later batch read only their patients' pages.
+    """
+
+    def __init__(self, rows: DataFrame, time: str | None = None) -> None:
+        self._rows, self._time = rows, time
+        self._was_scanned = False
+        self._sorted: DataFrame | None = None
+
+    def near(self, batch: DataFrame, since: str | None = None) -> DataFrame:
+        """At least the rows of the batch's patients that have not ended before `since`."""
+        if not self._was_scanned:
+            self._was_scanned = True
+            if since is None:
+                return self._rows
+            (earliest,) = batch.selectExpr(f"min({since})").first()
+            return self._rows.where(_not_before(self._time, earliest))
+        if self._sorted is None:
+            path = application_folder(self._rows.sparkSession).table_path("rows")
+            _write_by_patient(self._rows, self._time, path)
+            self._sorted = self._rows.sparkSession.read.parquet(path)
+        return _pages_near(self._sorted, self._time, batch, since)
+
+
 def touched_by(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of `history` with the batch's keys. For a small batch this takes no shuffle."""
     return lookup_join(history, batch.select(*keys).distinct(), keys, "left_semi")
 
 
+def _write_by_patient(rows: DataFrame, time: str | None, path: str) -> None:
+    ordered = rows.selectExpr("*", _BUCKET).orderBy("bucket", time or "patient_id")
+    ordered.write.options(**_SMALL_PAGES).parquet(path)
+
+
+def _pages_near(
+    rows: DataFrame, time: str | None, batch: DataFrame, since: str | None
+) -> DataFrame:
+    earliest = F.expr(f"min({since or 0})")
+    ranges, width = dict(batch.groupBy(F.expr(_BUCKET)).agg(earliest).collect()), 1
+    while len(ranges) > _MAX_RANGES:
+        by_time = sorted(ranges.items(), key=lambda entry: entry[1], reverse=True)
+        ranges, width = {number // 2: moment for number, moment in by_time}, 2 * width
+
+    def wanted(number: int, moment: object) -> str:
+        buckets = f"bucket >= {number * width} AND bucket < {(number + 1) * width}"
+        return f"({buckets} AND {_not_before(time, moment) if since else 'true'})"
+
+    filters = ["false", *map(wanted, ranges, ranges.values())]
+    return rows.where(" OR ".join(filters)).drop("bucket")
+
+
+def _not_before(time: str, moment: object) -> str:
+    return f"({time} IS NULL OR {time} >= {literal(moment)})"
+
+
 def _span(number: int) -> int:
     """How many batches, up to its own, the segment of a release holds."""
     span = 1

@@ -13,8 +13,9 @@ from dosewatch.plans import streams
 from dosewatch.plans.catalog import jobs
 from dosewatch.plans.locations import open_target
 from dosewatch.sources.folder import Folder
+from dosewatch.sources.scratch import scratch_scope
 from dosewatch.streaming import ingest
-from dosewatch.streaming.history import History
+from dosewatch.streaming.history import History, StaticTable
 from tests.support import (
     add_file,
     assert_matches_definition,
@@ -136,6 +137,20 @@ def test_a_late_row_reads_a_small_part_of_a_long_history(spark, tmp_path):
     assert past_of("patient_id < 5000", 15).where("patient_id < 5000").count() == 15_000
 
 
+def test_later_batches_read_a_small_part_of_a_static_table(spark, tmp_path):
+    fills = spark.range(200_000).selectExpr(
+        "string(id % 20000) AS patient_id", "nullif(id div 20000, 0) AS stop"
+    )
+    table = StaticTable(Folder(spark, str(tmp_path)).write("fills", fills), "stop")
+    batch = spark.sql("SELECT '7' AS patient_id, 8 AS start")
+    for _ in range(3):
+        with scratch_scope():
+            near = table.near(batch, since="start")
+        assert_same_rows(near.where("patient_id = '7'"), [("7", None), ("7", 8), ("7", 9)])
+    assert sum(read for read, _ in rows_read_by_tasks(spark, near.collect, tmp_path)) <= 2000
+    assert table.near(batch.limit(0), since="start").isEmpty()
+
+
 def test_results_survive_the_merging_of_history(spark, awkward, tmp_path, monkeypatch):
     monkeypatch.setattr("dosewatch.streaming.history._SEGMENTS_PER_MERGE", 2)
     arrive_in_parts(spark, "stream_adherence", awkward, tmp_path)
