@@ -32,8 +32,9 @@ NULL_MARKERS = (
     "-1.#QNAN",
 )
 
-# Possessive quantifiers keep matching linear, and off the stack, for fields of any length.
-_FIELD_AND_COMMA = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
+# Possessive and atomic groups keep matching linear, and off the stack, for fields of any length.
+# The quotes around a field that holds none itself are skipped, which saves cutting them off.
+_FIELD_AND_COMMA = r'(?:"(?=(?>[^"]*)",))?+((?<=")(?>[^"]*)|"[^"]*+(?:""[^"]*+)*+"|(?>[^,]*))"?,'
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _HOUR_AND_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
@@ -49,10 +50,19 @@ VALUE_TYPES = tuple(_FORMS)
 
 def split_line(line: str) -> str:
     """The unquoted fields of a line, however many. Quotes are doubled; a backslash is text."""
+    return f"transform({raw_fields(line)}, f -> {unquote('f')})"
+
+
+def raw_fields(line: str) -> str:
+    """The fields of a line, of which those that are wanted have yet to pass through `unquote`."""
     quoted = f"regexp_extract_all(concat({line}, ','), {literal(_FIELD_AND_COMMA)}, 1)"
-    inside = """replace(substring(f, 2, length(f) - 2), '""', '"')"""
-    unquoted = f"""transform({quoted}, f -> IF(startswith(f, '"'), {inside}, f))"""
-    return f"""IF(contains({line}, '"'), {unquoted}, split({line}, ','))"""
+    return f"""IF(contains({line}, '"'), {quoted}, split({line}, ','))"""
+
+
+def unquote(field: str) -> str:
+    """The text of one of the `raw_fields`."""
+    inside = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"""IF(startswith({field}, '"'), {inside}, {field})"""
 
 
 def null_if_marker(text: str) -> str:

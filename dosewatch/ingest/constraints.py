@@ -41,7 +41,13 @@ def record_faults(table: Table) -> str:
     """SQL for an array of all (column_name, fault) of one record, absent columns included."""
     fault = f"IF({_IS_PRESENT}, {_fault([table])}, 'no_column')"
     verdict = f"struct(rule.name AS column_name, {fault} AS fault)"
-    return f"filter(transform({_column_rules(table)}, rule -> {verdict}), v -> v.fault IS NOT NULL)"
+    verdicts = f"transform({_column_rules(table)}, rule -> {verdict})"
+    # Spark interprets lambdas, so a compiled test spares them the records that have no fault.
+    first_fault = f"coalesce({', '.join(_fault([table], rule) for rule in _rules(table))})"
+    return (
+        f"IF(size(absent) = 0 AND {first_fault} IS NULL, array(),"
+        f" filter({verdicts}, v -> v.fault IS NOT NULL))"
+    )
 
 
 def absent_columns(files: DataFrame, tables: Sequence[Table]) -> DataFrame:
@@ -99,24 +105,28 @@ def _record_ids(records: DataFrame, tables: Sequence[Table]) -> DataFrame:
 
 def _column_rules(table: Table) -> str:
     """The constraints as data, so that one small expression checks every column of every file."""
-    rules = (
+    return f"array({', '.join(_rules(table))})"
+
+
+def _rules(table: Table) -> list[str]:
+    return [
         f"struct({index} AS index, '{column.name}' AS name, '{column.type}' AS type,"
         f" {column.required} AS required, int({literal(column.limit)}) AS max_length)"
         for index, column in enumerate(loaded_columns(table))
-    )
-    return f"array({', '.join(rules)})"
+    ]
 
 
-def _fault(tables: Sequence[Table]) -> str:
-    text = "get(fields, rule.index)"
+def _fault(tables: Sequence[Table], rule: str = "rule") -> str:
+    text, limit = f"get(fields, {rule}.index)", f"{rule}.max_length"
     in_use = {column.type for table in tables for column in loaded_columns(table)}
     typed = " ".join(
-        f"WHEN rule.type = '{kind}' THEN IF({csv_text.is_readable(text, kind)}, NULL, 'unreadable')"
+        f"WHEN {rule}.type = '{kind}'"
+        f" THEN IF({csv_text.is_readable(text, kind)}, NULL, 'unreadable')"
         for kind in csv_text.VALUE_TYPES
         if kind in in_use
     )
-    too_long = f"octet_length({text}) > rule.max_length AND length(rtrim({text})) > rule.max_length"
+    too_long = f"octet_length({text}) > {limit} AND length(rtrim({text})) > {limit}"
     return (
-        f"CASE WHEN {text} IS NULL THEN IF(rule.required, 'missing', NULL)"
-        f" WHEN rule.type = '{TEXT}' THEN IF({too_long}, 'too_long', NULL) {typed} END"
+        f"CASE WHEN {text} IS NULL THEN IF({rule}.required, 'missing', NULL)"
+        f" WHEN {rule}.type = '{TEXT}' THEN IF({too_long}, 'too_long', NULL) {typed} END"
     )

@@ -58,12 +58,17 @@ def load_good_records(export: Export, table: Table, output: Folder) -> DataFrame
     A bad record does not refuse its file. Keys are not checked, and assigned ids count the good
     records from 1, by delivery and line.
     """
-    faults = f"{constraints.record_faults(table)} AS faults"
-    checked = materialize(parse_records(export, [table]).selectExpr("*", faults))
+    checked = materialize(
+        parse_records(export, [table])
+        .selectExpr("*", f"{constraints.record_faults(table)} AS faults")
+        .selectExpr(*PLACE, "faults", "IF(size(faults) = 0, fields, NULL) AS fields")
+        .selectExpr(*PLACE, "faults", *typed_columns(table))
+    )
     output.write(FAULTS, checked.selectExpr(*PLACE, "inline(faults)"))
-    rows = checked.where("size(faults) = 0").selectExpr(*PLACE, *typed_columns(table))
+    rows = checked.where("size(faults) = 0")
     if table.numbered:
-        rows = number_rows(rows, ["file_name"], ["delivery_id", "line_no"], "rows_before")
+        order = ["delivery_id", "line_no"]
+        rows = number_rows(rows, ["file_name"], order, "rows_before", ends_in_counter=True)
         rows = rows.selectExpr("*", "1 + rows_before AS id")
     written = output.write(table.name, rows.select(*table.columns))
     bad, records = checked.selectExpr("count_if(size(faults) > 0)", "count(*)").first()
@@ -140,7 +145,7 @@ def _write_table(records: DataFrame, passed: Measured, table: Table, output: Fol
         of_tables(records, [table]), replace(passed, rows=loading), ["delivery_id"]
     ).selectExpr("delivery_id", "line_no", "first_id", *typed_columns(table))
     if table.numbered:
-        rows = number_rows(rows, ["delivery_id"], ["line_no"], "rows_before")
+        rows = number_rows(rows, ["delivery_id"], ["line_no"], "rows_before", ends_in_counter=True)
         rows = rows.selectExpr("*", "first_id + rows_before AS id")
     output.write(table.name, rows.selectExpr(*table.columns))
 

@@ -23,8 +23,6 @@ from dosewatch.sources.scratch import Measured
 PLACE = [*FILE, "line_no"]
 IS_RECORD = "line_no > 1 AND line_text != ''"
 
-_LINE_FIELDS = once(csv_text.split_line("line_text"))
-
 
 def per_file(tables: Sequence[Table], expression: Callable[[Table], str]) -> str:
     """SQL that picks, by a row's `file_name`, the expression for its table."""
@@ -37,10 +35,14 @@ def of_tables(rows: DataFrame, tables: Sequence[Table]) -> DataFrame:
     return rows.where(f"file_name IN ({literals(table.file_name for table in tables)})")
 
 
-def split_records(lines: DataFrame, layouts: DataFrame | Measured) -> DataFrame:
+def split_records(
+    lines: DataFrame,
+    layouts: DataFrame | Measured,
+    split: Callable[[str], str] = csv_text.split_line,
+) -> DataFrame:
     """Each record with the `texts` of all its fields, and its file's row of `layouts` or nulls."""
     described = lookup_join(lines.where(IS_RECORD), layouts, FILE, "left")
-    return described.selectExpr("* EXCEPT (line_text)", f"{_LINE_FIELDS} AS texts")
+    return described.selectExpr("* EXCEPT (line_text)", f"{once(split('line_text'))} AS texts")
 
 
 def header_names(tables: Sequence[Table]) -> str:
@@ -60,9 +62,16 @@ def parse_records(export: Export, tables: Sequence[Table]) -> DataFrame:
         f"transform({names}, name -> int(array_position(header, name)) - 1) AS positions",
         f"array_except({names}, header) AS absent",
     )
-    fields = f"transform(positions, p -> {csv_text.null_if_marker('get(texts, p)')})"
+    # Written out field by field, since Spark compiles this but would interpret a lambda.
+    slots = range(max(len(loaded_columns(table)) for table in tables))
+    picked = ", ".join(f"get(texts, get(positions, {slot})) AS raw_{slot}" for slot in slots)
+    unquoted = (f"{csv_text.unquote(f'raw_{slot}')} AS text_{slot}" for slot in slots)
+    values = ", ".join(csv_text.null_if_marker(f"text_{slot}") for slot in slots)
+    fields = f"slice(array({values}), 1, array_size(positions))"
     return (
-        split_records(of_tables(export.lines, tables), layouts)
+        split_records(of_tables(export.lines, tables), layouts, csv_text.raw_fields)
+        .selectExpr(*PLACE, "absent", "positions", f"inline(array(struct({picked})))")
+        .selectExpr(*PLACE, "absent", "positions", *unquoted)
         .selectExpr(*PLACE, "absent", f"{once(fields)} AS fields")
         .selectExpr("*", *(_key_column(tables, header) for header in KEY_HEADERS.values()))
     )

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from dosewatch.functions.sql import exprs
 from dosewatch.operators.joins import union_all
-from dosewatch.operators.skew import SLICE, Slices, find_crowds
-from dosewatch.sources.scratch import measure
+from dosewatch.operators.skew import SLICE, Slices, find_crowds, slice_rows
+from dosewatch.sources.scratch import materialize, measure
 
 
 @dataclass(frozen=True)
@@ -134,9 +134,31 @@ def _earlier_rows(keys: Sequence[str], order: Sequence[str], descending: bool) -
     return Window.partitionBy(*keys).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Add the column `name`, which counts each group's rows from 0 in a unique `order`."""
-    return accumulate(rows, keys, order, **{name: total("1")})
+def number_rows(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    name: str,
+    *,
+    ends_in_counter: bool = False,
+) -> DataFrame:
+    """Add the column `name`, which counts each group's rows from 0 in a unique `order`.
+
+    With `ends_in_counter`, the last column of `order` is an integer such as a line number. Equal
+    ranges of it then serve as slices, and no row has to search for its own.
+    """
+    if not ends_in_counter:
+        return accumulate(rows, keys, order, **{name: total("1")})
+    *leading, counter = order
+    sliced = rows.selectExpr("*", f"{counter} div {slice_rows(rows.sparkSession)} AS _range")
+    slice_keys = [*keys, *leading, "_range"]
+    place = F.struct(*slice_keys).alias("_place")
+    sizes = materialize(sliced.groupBy(*slice_keys).agg(F.expr("count(*) AS _rows")))
+    counted = accumulate(sizes, keys, [*leading, "_range"], _far=total("_rows"))
+    carried = measure(counted.select(place, "_far"))
+    near = F.row_number().over(Window.partitionBy(*slice_keys).orderBy(counter)).alias("_near")
+    numbered = sliced.select("*", near).select("*", place).join(carried.for_join(), "_place")
+    return numbered.select(*rows.columns, F.expr("_far + _near - 1").alias(name))
 
 
 def as_of_join(

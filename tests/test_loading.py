@@ -6,6 +6,7 @@ The files, with their names, identity numbers and faults, are made up for the te
 from __future__ import annotations
 
 import logging
+import random
 from datetime import date
 
 import pytest
@@ -16,10 +17,11 @@ from dosewatch.plans import end_to_end, loading
 from dosewatch.plans.catalog import sql_definition
 from dosewatch.plans.locations import open_tables, open_target
 from dosewatch.schema import TABLES
-from dosewatch.sources.export import read_export
+from dosewatch.sources.export import MAX_RECORD_LINES, read_export
 from dosewatch.sources.folder import Folder
 from tests.awkward import csv_line
 from tests.support import (
+    AS_IF_HUGE,
     assert_matches_definition,
     assert_same_rows,
     configured,
@@ -68,6 +70,56 @@ def test_quoted_line_breaks_stay_as_they_are_across_blocks(spark, tmp_path):
     assert_same_rows(open_tables(spark, target)["load_faults"], faults)
 
 
+def test_a_load_of_quoted_line_breaks_shuffles_records_but_not_their_lines(spark, tmp_path):
+    text = "\n".join("abcdefghij")
+    records = [csv_line(["", str(n), "p", "v", text, "2020-01-01", ""]) for n in range(2_000)]
+    write_file(tmp_path / "export" / "conditions.csv", CONDITIONS_HEADER, *records)
+    source, target = str(tmp_path / "export"), str(tmp_path / "target")
+
+    def load():
+        loading.load_good_records(spark, source, target, "conditions", multiline=True)
+
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "16384"}):
+        tasks = rows_read_by_tasks(spark, load, tmp_path)
+    loaded = open_tables(spark, target)["conditions"].select("id", "code", "description")
+    assert_same_rows(loaded, [(n + 1, str(n), text) for n in range(len(records))])
+    assert sum(shuffled for _, shuffled in tasks) < 1.1 * len(records)
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_HUGE], ids=["broadcast", "shuffled"])
+def test_records_stay_whole_wherever_blocks_and_batches_end(spark, tmp_path, settings):
+    rng, expected = random.Random(0), []
+    for delivery in (1, 2, 3):
+        lines = rng.choices(["a", "", '"', 'b,"é', '""', '"c","'], [9, 2, 1, 1, 2, 1], k=3_000)
+        lines[1_000:1_000] = ["no quote in a whole block"] * 400 + ["x" * 10_000]
+        if "".join(lines).count('"') % 2 != delivery % 2:
+            lines.append('"')
+        write_file(tmp_path / str(delivery) / "a.csv", *lines, "end")
+        quotes = 0
+        for number, line in enumerate([*lines, "end"], start=1):
+            if quotes % 2:
+                expected[-1][-1] += f"\n{line}"
+            else:
+                expected.append([delivery, "a.csv", number, line])
+            quotes += line.count('"')
+    batches = {
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+        "spark.sql.files.maxPartitionNum": "20",
+    }
+    with configured(spark, SMALL_BLOCKS | batches | settings):
+        records = read_export(Folder(spark, str(tmp_path)), multiline=True).lines
+        assert_same_rows(records, expected)
+    with pytest.raises(PySparkException, match="changed while"):
+        records.select("line_text").collect()
+
+
+@pytest.mark.parametrize("last_line", ["end", 'another stray"'])
+def test_a_quote_that_swallows_a_file_is_reported_with_its_line(spark, tmp_path, last_line):
+    write_file(tmp_path / "a.csv", "A", "sound", 'stray"', *["x"] * MAX_RECORD_LINES, last_line)
+    with pytest.raises(PySparkException, match="never closed in delivery 1, a.csv, line 3"):
+        read_export(Folder(spark, str(tmp_path)), multiline=True).lines.collect()
+
+
 def test_a_load_reads_only_its_files_and_stores_no_identity_number(spark, tmp_path, monkeypatch):
     # The identity number is made up for the test.
     record, stored, write = "999-00-1111,c,p,v,Cough,2020-01-01,", [], Folder.write

@@ -138,6 +138,17 @@ def test_salted_lookup_join_equals_a_plain_join(spark, points, how):
     assert_same_rows(salted, facts.join(lookup, "key", how).collect())
 
 
+def test_rows_are_numbered_along_a_counter_with_gaps(spark, either_way):
+    rng, expected = random.Random(0), []
+    for key in ("a", "b", None):
+        lines = sorted(rng.sample(range(-20, 200), 60))
+        places = [(file, line) for file in (None, 2, 10) for line in (None, *lines, 2**40)]
+        expected += [(key, *place, number) for number, place in enumerate(places)]
+    rows = frame(spark, "key string, file int, line bigint", rng.sample(expected, len(expected)))
+    numbered = ordered.number_rows(rows, ["key"], ["file", "line"], "n", ends_in_counter=True)
+    assert_same_rows(numbered, expected)
+
+
 def test_a_mass_of_tied_rows_is_cut_into_even_slices(spark):
     rows = spark.range(90_000).selectExpr("id", "IF(id < 30000, -1, id) AS key", "0 AS time")
     crowds = skew.find_crowds(rows, ["key"], ["time", "id"], rows_per_slice=1_000)
